@@ -58,8 +58,9 @@ def hashed_vector(text: str) -> str:
     signed_cells = f"""list_transform(
         list_filter(string_split({text}, ' '), lambda word: word <> ''),
         lambda word: (('0x' || md5(word)[1:4])::INT % 384 + 1) * (1 - 2 * (('0x' || md5(word)[5:6])::INT % 2)))"""
-    return f"""list_transform([list_aggregate({signed_cells}, 'histogram')], lambda counts: list_transform(
-        range(1, 385), lambda cell: coalesce(counts[cell], 0)::DOUBLE - coalesce(counts[-cell], 0)::DOUBLE))[1]"""
+    return f"""list_transform([{signed_cells}], lambda cells: list_transform(range(1, 385), lambda cell: CASE
+        WHEN cell NOT IN cells AND -cell NOT IN cells THEN 0
+        ELSE list_sum(list_transform(cells, lambda hit: (hit = cell)::INT - (hit = -cell)::INT))::DOUBLE END))[1]"""
 
 
 def short_prompt(text: str, examples: str) -> str:

@@ -39,7 +39,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def _sort_key(value) -> str:
     if isinstance(value, float):
         return f"{value + 0.0:.6g}"
-    return str([_sort_key(item) for item in value]) if isinstance(value, list | tuple) else repr(value)
+    if isinstance(value, tuple):
+        return str([_sort_key(item) for item in value])
+    return repr([item for item in value if item] if isinstance(value, list) else value)
 
 
 def _close(left, right) -> bool:

@@ -14,9 +14,7 @@ from casebook.operators.labels import payment_labels
 from casebook.operators.sizing import spread
 from casebook.session import checkpoint
 from casebook.sources.vector_index import searchable_rows
-
-# Words are many and each says little, so they are held back more than other features.
-_WORD_PENALTY = 3.0
+from casebook.sources.versions import Version
 
 
 def score_payments(transactions: DataFrame, model_folder: str, estimator: Estimator | None = None) -> DataFrame:
@@ -40,11 +38,11 @@ def score_vectors(
     return classifiers.with_score(model, entries).select("transaction_id", "is_fraud", "held_out", "score")
 
 
-def train_text_classifier(requests: DataFrame, model_folder: str, estimator: Estimator | None = None) -> None:
+def train_text_classifier(requests: DataFrame, model_folder: str, estimator: Estimator | None = None) -> Version:
     """Learn from the requests' verdicts. Another `estimator` may read `text` instead of `features`."""
     decided = requests.where(has_text("text") & F.col("verdict").isin(0, 1) & ~is_held_out("request_id"))
     examples = classifiers.text_features(decided.select("text", F.col("verdict").alias("label")))
-    classifiers.train_classifier(examples, model_folder, estimator)
+    return classifiers.train_classifier(examples, model_folder, estimator)
 
 
 def classify_texts(texts: DataFrame, model_folder: str) -> DataFrame:

@@ -4,3 +4,34 @@
 fresh folder under `spark.checkpoint.dir`. Beside most modules lies a `_sql` module that states the
 same results in DuckDB's SQL; the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = (
+    "transactions",
+    "profiling",
+    "embedding",
+    "indexing",
+    "search",
+    "neighbours",
+    "justification",
+    "velocity",
+    "training",
+    "scoring",
+    "streams",
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query: the public functions of this package's modules, in the order of their topics."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

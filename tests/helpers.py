@@ -1,16 +1,22 @@
 """Comparing results with DuckDB, and small tools for building test rows."""
 
 import datetime
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from casebook.schemas import DIMENSION
+from casebook.functions.arrow import to_vectors
+from casebook.schemas import DIMENSION, STAGED_VECTORS, subset
 from casebook.sources.tables import TABLES, table_path
 
 NAN, INF = float("nan"), float("inf")
@@ -26,6 +32,52 @@ def vector(*leading: float | None) -> list[float | None]:
     return [None if value is None else float(value) for value in leading] + [0.0] * (DIMENSION - len(leading))
 
 
+def payment(transaction_id: int | None, **changed) -> tuple:
+    """A complete, made-up row of the transaction table, with `changed` columns."""
+    usual = dict(user_id=1, amount=10.0, category="food", txn_ts=at(), country="US", device_type="phone", is_fraud=0)
+    return transaction_id, *(usual | changed).values()
+
+
+def as_table(rows: Sequence[Sequence], schema: StructType) -> pa.Table:
+    """`rows` under `schema`."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def write_rows(path: Path, rows: Sequence[Sequence], schema: StructType) -> str:
+    """Write `rows` as the Parquet file `path`."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_table(rows, schema), path)
+    return str(path)
+
+
+def parquet_bytes(content: pa.Table | Sequence[Sequence]) -> bytes:
+    """A batch file of any table, or of (transaction_id, text, embedding) rows."""
+    if not isinstance(content, pa.Table):
+        content = as_table(content, subset(STAGED_VECTORS, "transaction_id", "text", "embedding"))
+    buffer = io.BytesIO()
+    pq.write_table(content, buffer)
+    return buffer.getvalue()
+
+
+def vector_frame(spark: SparkSession, matrix: np.ndarray, key: str = "transaction_id", **columns) -> DataFrame:
+    """One row per row of `matrix`, with its position as `key`."""
+    table = pa.table({key: np.arange(len(matrix)), **columns, "embedding": to_vectors(matrix.astype(np.float32))})
+    return spark.createDataFrame(table).repartition(3)
+
+
+def sound_vectors(table: pa.Table, key: str = "transaction_id") -> dict[int, np.ndarray]:
+    """By `key`, the vectors of `table` that can be searched."""
+    arrays = (np.array(cells, float) for cells in table["embedding"].to_pylist())
+    pairs = zip(table[key].to_pylist(), arrays)
+    return {number: cells for number, cells in pairs if len(cells) == DIMENSION and np.isfinite(cells).all()}
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The distance of every row of `left` to every row of `right`, one pair at a time."""
+    left, right = (side.astype(np.float32).astype(float) for side in (left, right))
+    return np.array([np.square(right - row).cumsum(axis=1)[:, -1] for row in left])
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB `sql` over the tables of `data_dir`."""
     with duckdb.connect() as connection:
@@ -85,5 +137,5 @@ def area_under_curve(labelled_scores: Iterable[tuple[int, float]]) -> float:
     """The chance that a row labelled 1 scores above one labelled 0, ties counting half."""
     labels, scores = map(np.array, zip(*labelled_scores))
     honest = np.sort(scores[labels == 0])
-    beaten = np.searchsorted(honest, scores[labels == 1], "left") + np.searchsorted(honest, scores[labels == 1], "right")
+    beaten = sum(np.searchsorted(honest, scores[labels == 1], side) for side in ("left", "right"))
     return beaten.mean() / 2 / len(honest)

@@ -17,6 +17,12 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def row_bytes(matrix: np.ndarray) -> pa.FixedSizeBinaryArray:
+    """The bytes of each row of `matrix`."""
+    content = pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1] * matrix.itemsize), len(matrix), [None, content])
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each row of `left` with the same row of `right`, in double precision."""
     return np.einsum("ij,ij->i", left, right, dtype=np.float64)

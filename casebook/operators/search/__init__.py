@@ -8,5 +8,6 @@ dimension and finite. Inputs are read more than once, so checkpoint those that a
 - `approximate`: a cell index of which a query reads only a few cells.
 - `cells`: k-means cells, and bounds on how near a cell can come to a query.
 - `joins`: how blocks of the two sides meet in a task, by broadcast or by shuffle.
-- `tiles`: the arithmetic on two blocks that have met.
+- `tiles`: choosing the hits of two blocks that have met.
+- `metrics`: the distances, and their lower bounds.
 """

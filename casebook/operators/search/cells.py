@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casebook.functions.arrow import row_dots, to_matrix
 from casebook.functions.draws import uniform
 from casebook.operators.matrices import reduce_matrix
-from casebook.operators.search.tiles import EUCLIDEAN, Metric
+from casebook.operators.search.metrics import EUCLIDEAN, Metric
 from casebook.operators.sizing import spread
 from casebook.schemas import DIMENSION
 

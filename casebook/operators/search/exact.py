@@ -23,7 +23,8 @@ from casebook.operators.search.joins import (
     broadcast_queries,
     join_by_cell,
 )
-from casebook.operators.search.tiles import EARLIER, EUCLIDEAN, HIGHER_ID, UNLIMITED, Condition, Metric
+from casebook.operators.search.metrics import EUCLIDEAN, Metric
+from casebook.operators.search.tiles import EARLIER, HIGHER_ID, UNLIMITED, Condition
 from casebook.operators.sizing import count_if_small, spread
 from casebook.session import checkpoint
 
@@ -71,6 +72,19 @@ def without_surplus_copies(corpus: DataFrame, k: int) -> DataFrame:
     return corpus.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
 
 
+def _without_late_copies(corpus: DataFrame, k: int) -> DataFrame:
+    """Where only earlier rows count, a copy is surplus if the first ones are also no later than it."""
+    cutoffs = (
+        without_surplus_copies(corpus, k)
+        .groupBy(F.col("embedding").alias("vector"))
+        .agg(F.count("*").alias("copies"), F.max("transaction_id").alias("last_id"), F.max("txn_ts").alias("last_ts"))
+        .where(F.col("copies") > k)
+    )
+    same_vector = (F.xxhash64("embedding") == F.xxhash64("vector")) & (F.col("embedding") == F.col("vector"))
+    behind = (F.col("transaction_id") > F.col("last_id")) & (F.col("txn_ts") >= F.col("last_ts"))
+    return corpus.join(cutoffs, same_vector & behind, "anti")
+
+
 def to_cells(queries: DataFrame, visited: Column) -> DataFrame:
     """One row per query and `cell` in its array `visited`, which is worked out once."""
     routed = checkpoint(queries.withColumn("cells", visited).where(F.size("cells") > 0))
@@ -84,9 +98,9 @@ class _DividedCorpus:
     in_reach: Column
 
 
-def _divide(corpus: DataFrame, metric: Metric, limits: Limits) -> _DividedCorpus:
+def _divide(corpus: DataFrame, metric: Metric, cell_rows: float) -> _DividedCorpus:
     n_rows = corpus.count()
-    centres = cells.fit_centres(corpus, n_rows, min(math.ceil(n_rows / limits.cell_rows), _MAX_BOUNDED_CELLS), metric)
+    centres = cells.fit_centres(corpus, n_rows, min(math.ceil(n_rows / cell_rows), _MAX_BOUNDED_CELLS), metric)
     rows = checkpoint(spread(corpus).withColumn("cell", cells.cell_of(centres, metric)))
     margins = cells.cell_margins(rows, centres, metric)
     return _DividedCorpus(rows, centres, cells.cells_in_reach(centres, margins, metric))
@@ -94,12 +108,11 @@ def _divide(corpus: DataFrame, metric: Metric, limits: Limits) -> _DividedCorpus
 
 def _nearest_by_cell(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
     """Search each query's home cell, then only the cells that could beat its k-th hit there."""
-    if EARLIER not in match.conditions:
-        corpus = checkpoint(without_surplus_copies(corpus, k))
-    divided = _divide(corpus, match.metric, limits)
+    thin_out = _without_late_copies if EARLIER in match.conditions else without_surplus_copies
+    divided = _divide(checkpoint(thin_out(corpus, k)), match.metric, limits.cell_rows)
     at_home = checkpoint(queries.withColumn("cell", cells.cell_of(divided.centres, match.metric)))
     home_hits = checkpoint(join_by_cell(at_home, divided.rows, match, limits.tile_rows))
-    last_hits = home_hits.where(F.col("hit_rank") == k).select("query_id", F.col("distance").alias("reach"))
+    last_hits = home_hits.where(F.col("hit_rank") == k).groupBy("query_id").agg(F.min("distance").alias("reach"))
     limited = at_home.join(last_hits.hint("shuffle_hash"), "query_id", "left").fillna({"reach": UNLIMITED})
     abroad = to_cells(limited, F.array_remove(divided.in_reach, F.col("cell")))
     return home_hits.unionByName(join_by_cell(abroad, divided.rows, match, limits.tile_rows))
@@ -168,7 +181,8 @@ def _radius_join(queries: DataFrame, corpus: DataFrame, limit: float, match: Mat
         return broadcast_queries(queries, corpus, match)
     if small_side is corpus:
         return broadcast_corpus(queries, corpus, match)
-    divided = _divide(corpus, match.metric, limits)
+    # A radius reaches few cells however small they are, so finer ones pay off.
+    divided = _divide(corpus, match.metric, limits.cell_rows / 4)
     return join_by_cell(to_cells(queries, divided.in_reach), divided.rows, match, limits.tile_rows)
 
 

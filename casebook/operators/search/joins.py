@@ -1,17 +1,21 @@
 """The ways in which blocks of queries and of the corpus are brought together as tiles."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.search.tiles import EUCLIDEAN, Condition, Metric, Tile
+from casebook.operators.search.metrics import EUCLIDEAN, Metric
+from casebook.operators.search.tiles import Block, Condition, Tile
 from casebook.operators.sizing import BROADCAST_ROWS
 
 MAX_CELLS = 2**20
 
+_TASKS_PER_FULL_TILE = 4
+_MAX_TASKS = 2**17
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -19,12 +23,13 @@ class Limits:
 
     broadcast_rows: a side with at most this many rows is sent to every task.
     tile_rows: how many rows of each side a task holds at a time.
-    cell_rows: the average number of corpus rows that an exact search puts in one cell.
+    cell_rows: the average number of corpus rows that an exact search puts in one cell. Smaller
+        cells rule out more rows, but a query is shuffled once for each cell that it must visit.
     """
 
     broadcast_rows: int = BROADCAST_ROWS
     tile_rows: int = 16_384
-    cell_rows: int = 1024
+    cell_rows: int = 8192
 
 
 @dataclass(frozen=True)
@@ -36,43 +41,47 @@ class Matcher:
     metric: Metric = EUCLIDEAN
     conditions: Sequence[Condition] = ()
 
-    def __call__(self, queries: pa.Table, corpus: pa.Table) -> Iterator[pa.RecordBatch]:
-        if len(queries) and len(corpus):
-            yield from self.compute(Tile(queries, corpus, self.metric, self.conditions))
+    def __call__(self, query_blocks: Iterable[pa.Table], corpus: pa.Table) -> Iterator[pa.RecordBatch]:
+        block = None
+        for queries in query_blocks:
+            if len(queries) and len(corpus):
+                block = block or Block(corpus, self.metric)
+                yield from self.compute(Tile(queries, block, self.conditions))
 
 
-def _against_broadcast(large: DataFrame, small: DataFrame, match: Callable, schema: str) -> DataFrame:
-    shared = large.sparkSession.sparkContext.broadcast(small.toArrow())
+def broadcast_queries(queries: DataFrame, corpus: DataFrame, match: Matcher) -> DataFrame:
+    """Scan the corpus once, where it lies. The caller has checked that `queries` is small."""
+    shared = corpus.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from match(pa.Table.from_batches([batch]), shared.value)
+            yield from match([shared.value], pa.table(batch))
 
-    return large.mapInArrow(scan, schema)
-
-
-def broadcast_queries(queries: DataFrame, corpus: DataFrame, match: Matcher) -> DataFrame:
-    """Scan the corpus once, where it lies. The caller has checked that `queries` is small."""
-    return _against_broadcast(corpus, queries, lambda block, shared: match(shared, block), match.schema)
+    return corpus.mapInArrow(scan, match.schema)
 
 
 def broadcast_corpus(queries: DataFrame, corpus: DataFrame, match: Matcher) -> DataFrame:
     """Answer each query where it lies. The caller has checked that `corpus` is small."""
-    return _against_broadcast(queries, corpus, match, match.schema)
+    shared = queries.sparkSession.sparkContext.broadcast(corpus.toArrow().combine_chunks())
+    return queries.mapInArrow(lambda batches: match(map(pa.table, batches), shared.value), match.schema)
 
 
 def join_by_cell(queries: DataFrame, corpus: DataFrame, match: Matcher, tile_rows: int) -> DataFrame:
     """Match the queries and corpus rows that have the same `cell`, a number below `MAX_CELLS`.
 
     A crowded cell is cut into a grid of tiles with about `tile_rows` rows of each side, so a task's
-    memory and time are bounded whatever share of the rows one cell holds.
+    memory and time are bounded whatever share of the rows one cell holds. The number of tasks
+    follows the pairs to compare, which the shuffled bytes say little about.
     """
-
-    def part_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}_parts"))
-
+    spark = queries.sparkSession
+    both = queries.select("cell", F.lit(True).alias("is_query")).union(corpus.select("cell", F.lit(False)))
+    counts = F.count_if("is_query").alias("query_rows"), F.count_if(~F.col("is_query")).alias("corpus_rows")
     # At most MAX_CELLS rows of three numbers.
-    grid = F.broadcast(part_counts(queries, "query").join(part_counts(corpus, "corpus"), "cell"))
+    sizes = both.groupBy("cell").agg(*counts).where("query_rows > 0 AND corpus_rows > 0").toArrow()
+    parts = {f"{side}_parts": F.ceil(F.col(f"{side}_rows") / tile_rows) for side in ("query", "corpus")}
+    grid = F.broadcast(spark.createDataFrame(sizes).withColumns(parts))
+    full_tiles = sizes["query_rows"].to_numpy() / tile_rows @ sizes["corpus_rows"].to_numpy() / tile_rows
+    tasks = max(spark.sparkContext.defaultParallelism, min(int(_TASKS_PER_FULL_TILE * full_tiles), _MAX_TASKS))
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         identity = F.xxhash64(*side.drop("embedding").columns)
@@ -88,7 +97,8 @@ def join_by_cell(queries: DataFrame, corpus: DataFrame, match: Matcher, tile_row
     def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
         is_query = rows["is_query"].to_numpy()
-        yield from match(rows.select(query_columns).filter(is_query), rows.select(corpus_columns).filter(~is_query))
+        yield from match([rows.select(query_columns).filter(is_query)], rows.select(corpus_columns).filter(~is_query))
 
     dealt = deal(queries, "query", "corpus").unionByName(deal(corpus, "corpus", "query"), allowMissingColumns=True)
-    return dealt.groupBy("cell", "query_part", "corpus_part").applyInArrow(match_tile, match.schema)
+    tile = ("cell", "query_part", "corpus_part")
+    return dealt.repartition(tasks, *tile).groupBy(*tile).applyInArrow(match_tile, match.schema)

@@ -1,9 +1,10 @@
 """What a task does with a tile: one bounded block of queries and one of the corpus.
 
-A matrix product gives a lower bound for every distance. Only pairs that the bound can't rule out
-are measured directly in double precision, so results are exact and pairs never become rows.
+Every distance gets a cheap lower bound. Only pairs that the bound can't rule out are measured
+directly in double precision, so results are exact and pairs never become rows.
 """
 
+import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -11,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from casebook.functions.arrow import row_cosines, row_dots, to_matrix, unit_rows
+from casebook.functions.arrow import row_bytes, row_dots, to_matrix
+from casebook.operators.search.metrics import Metric
 
 _STRIP_ROWS = 256
-_PAIRS_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 256
+_MANY_RIVALS = 32
 UNLIMITED = 1e300
 
 
@@ -32,156 +35,141 @@ HIGHER_ID = Condition("query_id", np.less, "transaction_id")
 EARLIER = Condition("txn_ts", np.greater, "txn_ts")
 
 
-def _product_error(vectors: np.ndarray, dtype: type) -> float:
-    """Twice the worst relative rounding error of a dot product of these vectors."""
-    return 2 * (vectors.shape[1] + 2) * float(np.finfo(dtype).eps)
+class Block:
+    """Corpus rows made ready for any number of queries, sorted so that an earlier position wins a tie."""
 
+    def __init__(self, corpus: pa.Table, metric: Metric):
+        scope = ["scope"] if "scope" in corpus.column_names else []
+        order = scope + [name for name in corpus.column_names if name not in ("scope", "embedding")]
+        positions = pc.sort_indices(corpus, [(name, "ascending") for name in order], null_placement="at_start")
+        self.metric = metric
+        self.entries = corpus.drop_columns("embedding").take(positions).combine_chunks()
+        self.vectors = to_matrix(corpus["embedding"])[positions.to_numpy()]
+        self.bounds = metric.bounds(self.vectors)
+        self.scopes = self.entries["scope"].unique() if scope else None
 
-def _extended(vectors: np.ndarray, dtype: type, *columns) -> np.ndarray:
-    extra = [np.broadcast_to(column, len(vectors))[:, None] for column in columns]
-    return np.concatenate([vectors, *extra], axis=1, dtype=dtype)
-
-
-class SquaredEuclidean:
-    """The squared Euclidean distance."""
-
-    resolution = None
-
-    def factors(self, queries: np.ndarray, corpus: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
-        """Two matrices whose product bounds the distances from below, and whether it equals them."""
-        query_squares, corpus_squares = row_dots(queries, queries), row_dots(corpus, corpus)
-        largest = query_squares.max() + corpus_squares.max()
-        dtype = np.float32 if largest < 1e36 else np.float64
-        exact = largest < 2**22 and all((side == np.rint(side)).all() for side in (queries, corpus))
-        shrink, underflow = (1, 0) if exact else (1 - _product_error(corpus, dtype), 1e-36)
-        left = _extended(queries * dtype(-2), dtype, 1, shrink * query_squares - underflow)
-        return left, _extended(corpus, dtype, shrink * corpus_squares, 1), exact
-
-    def measure(self, queries: np.ndarray, corpus: np.ndarray) -> np.ndarray:
-        """The distance of each row of `queries` to the same row of `corpus`, summed in order."""
-        return np.square(queries.astype(np.float64) - corpus).cumsum(axis=1)[:, -1]
-
-    def points(self, vectors: np.ndarray) -> np.ndarray:
-        """The vectors as points of the Euclidean space in which cells are drawn."""
-        return vectors
-
-    def radius(self, distances: np.ndarray) -> np.ndarray:
-        """How far apart the points of two vectors at each distance can lie."""
-        return np.sqrt(distances)
-
-
-class NegativeCosine:
-    """Minus the cosine, so that less is nearer. It is ranked at nine decimals."""
-
-    resolution = 1e-9
-
-    def factors(self, queries: np.ndarray, corpus: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
-        """Two matrices whose product bounds the distances from below, and whether it equals them."""
-        left = _extended(-unit_rows(queries), np.float32, -_product_error(corpus, np.float32))
-        return left, _extended(unit_rows(corpus), np.float32, 1), False
+    @functools.cached_property
+    def vector_numbers(self) -> np.ndarray:
+        """A number per entry that is equal where the vectors are."""
+        return row_bytes(self.vectors).dictionary_encode().indices.to_numpy()
 
-    def measure(self, queries: np.ndarray, corpus: np.ndarray) -> np.ndarray:
-        """The distance of each row of `queries` to the same row of `corpus`."""
-        return -row_cosines(queries, corpus)
+    def scope_numbers(self, side: pa.Table) -> np.ndarray:
+        """For each row of `side`, the place of its scope among the block's, or -1 if it isn't one."""
+        if self.scopes is None:
+            return np.zeros(len(side), np.int32)
+        return pc.index_in(side["scope"], self.scopes).fill_null(-1).to_numpy()
 
-    def points(self, vectors: np.ndarray) -> np.ndarray:
-        """The vectors as points of the Euclidean space in which cells are drawn."""
-        return unit_rows(vectors)
 
-    def radius(self, distances: np.ndarray) -> np.ndarray:
-        """How far apart the points of two vectors at each distance can lie, rounding included."""
-        return np.sqrt(2 + 2 * distances + 1e-5)
+@dataclass(frozen=True)
+class Strip:
+    """Lower `bounds` from the queries at the positions `rows` to the entries from `start` on."""
 
+    rows: np.ndarray
+    start: int
+    bounds: np.ndarray
 
-Metric = SquaredEuclidean | NegativeCosine
-EUCLIDEAN, COSINE = SquaredEuclidean(), NegativeCosine()
+    @property
+    def barred(self) -> float:
+        """The bound of a pair that is out of the question."""
+        return np.inf if self.bounds.dtype.kind == "f" else np.iinfo(self.bounds.dtype).max
 
+    def within(self, limits: np.ndarray) -> np.ndarray:
+        """Which pairs aren't barred and may be as near as their query's limit."""
+        highest = np.finfo(self.bounds.dtype).max if self.bounds.dtype.kind == "f" else self.barred - 1
+        return self.bounds <= limits.clip(-2, highest).astype(self.bounds.dtype)[:, None]
 
-def _scope_codes(queries: pa.Table, corpus: pa.Table) -> list[np.ndarray]:
-    """For sides sorted by `scope`, ascending numbers that are equal where the scopes are."""
-    if "scope" not in corpus.column_names:
-        return [np.zeros(len(side), np.int32) for side in (queries, corpus)]
-    scopes = pa.chunked_array(queries["scope"].chunks + corpus["scope"].chunks).unique().sort()
-    return [pc.index_in(side["scope"], scopes).to_numpy() for side in (queries, corpus)]
+    def pairs(self, chosen: np.ndarray) -> np.ndarray:
+        """The (query position, corpus position) of every true cell of `chosen`."""
+        lines, columns = np.divmod(np.flatnonzero(chosen), chosen.shape[1])
+        return np.column_stack([self.rows[lines], self.start + columns])
 
 
 class Tile:
-    """Two non-empty blocks. The corpus is sorted so that an earlier position wins a tie."""
+    """A non-empty block of queries and the corpus block that they are searched in."""
 
-    def __init__(self, queries: pa.Table, corpus: pa.Table, metric: Metric, conditions: Sequence[Condition]):
-        scope = ["scope"] if "scope" in corpus.column_names else []
-        order = scope + [name for name in corpus.column_names if name not in ("scope", "embedding")]
-        queries = queries.sort_by("scope") if scope else queries
-        corpus = corpus.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-        self.metric = metric
+    def __init__(self, queries: pa.Table, corpus: Block, conditions: Sequence[Condition]):
+        self.corpus = corpus
         self.query_ids = queries["query_id"].combine_chunks()
-        self.entries = corpus.drop_columns("embedding").combine_chunks()
-        self.query_vectors, self.corpus_vectors = to_matrix(queries["embedding"]), to_matrix(corpus["embedding"])
-        self.left, self.right, self.exact = metric.factors(self.query_vectors, self.corpus_vectors)
+        self.query_vectors = to_matrix(queries["embedding"])
         limited = "reach" in queries.column_names
         self.reach = queries["reach"].to_numpy() if limited else np.full(len(queries), UNLIMITED)
-        self.query_scopes, self.corpus_scopes = _scope_codes(queries, corpus)
+        self.query_scopes, self.corpus_scopes = corpus.scope_numbers(queries), corpus.scope_numbers(corpus.entries)
         self.tests = [
-            (queries[test.query_column].to_numpy(), test.compare, corpus[test.corpus_column].to_numpy())
+            (queries[test.query_column].to_numpy(), test.compare, corpus.entries[test.corpus_column].to_numpy())
             for test in conditions
         ]
-        if scope:
+        if corpus.scopes is not None:
             self.tests.append((self.query_scopes, np.equal, self.corpus_scopes))
 
-    def strips(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """A few queries at a time: their positions, a corpus offset, and lower bounds from there on.
-
-        The bound of a pair that isn't allowed is infinite.
-        """
-        for first in range(0, len(self.left), _STRIP_ROWS):
-            rows = np.arange(first, min(first + _STRIP_ROWS, len(self.left)))
-            start = np.searchsorted(self.corpus_scopes, self.query_scopes[rows[0]], "left")
-            stop = np.searchsorted(self.corpus_scopes, self.query_scopes[rows[-1]], "right")
-            if start < stop:
-                bounds = self.left[rows] @ self.right[start:stop].T
+    def strips(self) -> Iterator[Strip]:
+        """A few queries at a time, alike in scope and length, against the entries of their scopes."""
+        order = np.lexsort((row_dots(self.query_vectors, self.query_vectors), self.query_scopes))
+        for first in range(0, len(order), _STRIP_ROWS):
+            rows = np.sort(order[first : first + _STRIP_ROWS])
+            scopes = self.query_scopes[rows]
+            span = slice(*np.searchsorted(self.corpus_scopes, [scopes.min(), scopes.max() + 1]))
+            if span.start < span.stop:
+                strip = Strip(rows, span.start, self.corpus.bounds(self.query_vectors[rows], span))
                 for query_values, compare, corpus_values in self.tests:
-                    np.copyto(bounds, np.inf, where=~compare(query_values[rows, None], corpus_values[start:stop]))
-                yield rows, start, bounds
+                    np.copyto(strip.bounds, strip.barred, where=~compare(query_values[rows, None], corpus_values[span]))
+                yield strip
 
     def distances(self, pairs: np.ndarray) -> np.ndarray:
         """The exact distance of each (query position, corpus position) pair."""
-        result = np.empty(len(pairs))
+        result, corpus = np.empty(len(pairs)), self.corpus
         for first in range(0, len(pairs), _PAIRS_AT_ONCE):
             part = slice(first, first + _PAIRS_AT_ONCE)
-            result[part] = self.metric.measure(self.query_vectors[pairs[part, 0]], self.corpus_vectors[pairs[part, 1]])
+            result[part] = corpus.metric.measure(self.query_vectors[pairs[part, 0]], corpus.vectors[pairs[part, 1]])
         return result
 
     def hits(self, pairs: np.ndarray, **columns: np.ndarray) -> list[pa.RecordBatch]:
         """The pairs as rows: `query_id`, the corpus columns except the vector, then `columns`."""
-        entries = self.entries.take(pairs[:, 1])
+        entries = self.corpus.entries.take(pairs[:, 1])
         carried = dict(zip(entries.column_names, entries.columns))
         return pa.table({"query_id": self.query_ids.take(pairs[:, 0]), **carried, **columns}).to_batches(65_536)
 
 
-def _not_ruled_out(rows: np.ndarray, start: int, bounds: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    limits = np.minimum(limits, np.finfo(bounds.dtype).max).astype(bounds.dtype)
-    lines, columns = np.divmod(np.flatnonzero(bounds <= limits[:, None]), bounds.shape[1])
-    return np.column_stack([rows[lines], start + columns])
+def _take_lowest(strip: Strip, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's `k` pairs with the lowest bounds within `reach`, and those bounds. Bars them."""
+    lines, pairs, bounds = np.arange(len(strip.rows)), [], []
+    for _ in range(k):
+        best = strip.bounds.argmin(axis=1)
+        lowest = strip.bounds[lines, best]
+        found = (lowest <= reach) & (lowest != strip.barred)
+        pairs.append(np.column_stack([strip.rows, strip.start + best])[found])
+        bounds.append(lowest[found])
+        strip.bounds[lines, best] = strip.barred
+    return np.concatenate(pairs), np.concatenate(bounds, dtype=np.float64) + 0.0
+
+
+def _rivals(tile: Tile, strip: Strip, limits: np.ndarray, k: int) -> np.ndarray:
+    """The pairs that may be as near as their query's limit. Of equal vectors only the first `k` can win."""
+    near = strip.within(limits)
+    for line in near:
+        if np.count_nonzero(line) > _MANY_RIVALS:
+            columns = np.flatnonzero(line)
+            numbers = tile.corpus.vector_numbers[strip.start + columns]
+            order = numbers.argsort(kind="stable")
+            line[columns[order[k:]]] = numbers[order[k:]] != numbers[order[:-k]]
+    return strip.pairs(near)
 
 
 def nearest_in_tile(tile: Tile, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's `k` nearest entries, with `distance` and `hit_rank`; none beyond its reach."""
-    for rows, start, bounds in tile.strips():
-        lines, reach, picks = rows - rows[0], tile.reach[rows], []
-        for _ in range(k):
-            best = bounds.argmin(axis=1)
-            picks.append(np.column_stack([rows, start + best])[bounds[lines, best] <= reach])
-            bounds[lines, best] = np.inf
-        pairs = np.concatenate(picks)
-        distances = tile.distances(pairs)
-        if not tile.exact:
-            # Rounding may have hidden entries that are as near as the farthest pick.
-            farthest = np.full(len(rows), -np.inf)
-            np.maximum.at(farthest, pairs[:, 0] - rows[0], distances)
-            rivals = _not_ruled_out(rows, start, bounds, np.minimum(farthest, reach))
+    """Each query's `k` nearest entries, with `distance` and `hit_rank`. Those beyond its reach may lack."""
+    bounds, resolution = tile.corpus.bounds, tile.corpus.metric.resolution
+    for strip in tile.strips():
+        reach = tile.reach[strip.rows]
+        pairs, distances = _take_lowest(strip, reach, k)
+        lines = np.searchsorted(strip.rows, pairs[:, 0])
+        loose = ~(bounds.is_exact(tile.query_vectors[strip.rows])[lines] & bounds.exact_rows[pairs[:, 1]])
+        if loose.any():
+            # A pick that is farther than its bound may have displaced entries that are nearer than it.
+            distances[loose] = tile.distances(pairs[loose])
+            farthest = np.full(len(reach), -np.inf)
+            np.maximum.at(farthest, lines[loose], distances[loose])
+            rivals = _rivals(tile, strip, np.minimum(farthest, reach), k)
             pairs, distances = np.concatenate([pairs, rivals]), np.concatenate([distances, tile.distances(rivals)])
-        compared = np.rint(distances / tile.metric.resolution) if tile.metric.resolution else distances
-        order = np.lexsort((pairs[:, 1], compared, pairs[:, 0]))
+        order = np.lexsort((pairs[:, 1], np.rint(distances / resolution) if resolution else distances, pairs[:, 0]))
         ranks = (np.arange(len(order)) - np.searchsorted(pairs[order, 0], pairs[order, 0]) + 1).astype(np.int32)
         kept = order[ranks <= k]
         yield from tile.hits(pairs[kept], distance=distances[kept], hit_rank=ranks[ranks <= k])
@@ -189,8 +177,8 @@ def nearest_in_tile(tile: Tile, k: int) -> Iterator[pa.RecordBatch]:
 
 def within_reach_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
     """Every entry within each query's reach, with its `distance`."""
-    for rows, start, bounds in tile.strips():
-        pairs = _not_ruled_out(rows, start, bounds, tile.reach[rows])
+    for strip in tile.strips():
+        pairs = strip.pairs(strip.within(tile.reach[strip.rows]))
         distances = tile.distances(pairs)
         close = distances <= tile.reach[pairs[:, 0]]
         yield from tile.hits(pairs[close], distance=distances[close])
@@ -198,17 +186,19 @@ def within_reach_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
 
 def links_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
     """At most one (`node`, `other`) link per id, connecting the same ids as all pairs within reach."""
-    sides = [tile.query_ids.to_numpy(), tile.entries["transaction_id"].to_numpy()]
+    sides = [tile.query_ids.to_numpy(), tile.corpus.entries["transaction_id"].to_numpy()]
     ids, nodes = np.unique(np.concatenate(sides), return_inverse=True)
     roots = np.arange(len(ids))
-    for rows, start, bounds in tile.strips():
-        pairs = _not_ruled_out(rows, start, bounds, tile.reach[rows])
-        ends = nodes[pairs + [0, len(tile.query_ids)]]
-        apart = roots[ends[:, 0]] != roots[ends[:, 1]]
-        ends = ends[apart][tile.distances(pairs[apart]) <= tile.reach[pairs[apart, 0]]]
-        while (roots[ends[:, 0]] != roots[ends[:, 1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
+    for strip in tile.strips():
+        pairs = strip.pairs(strip.within(tile.reach[strip.rows]))
+        # Pairs are measured a few at a time, because those that are connected by then need no measuring.
+        for part in np.split(pairs, range(len(ids), len(pairs), len(ids))):
+            ends = nodes[part + [0, len(tile.query_ids)]]
+            apart = roots[ends[:, 0]] != roots[ends[:, 1]]
+            ends = ends[apart][tile.distances(part[apart]) <= tile.reach[part[apart, 0]]]
+            while (roots[ends[:, 0]] != roots[ends[:, 1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
     linked = roots != np.arange(len(ids))
     yield pa.record_batch({"node": ids[linked], "other": ids[roots[linked]]})

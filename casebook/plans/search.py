@@ -10,7 +10,7 @@ from casebook.jobs import layouts
 from casebook.operators.justify import summarise_evidence
 from casebook.operators.labels import only_fraud
 from casebook.operators.search import approximate, exact
-from casebook.operators.search.tiles import COSINE
+from casebook.operators.search.metrics import COSINE
 from casebook.plans.inputs import encoded_questions, indexed_vectors, stored_payments
 from casebook.session import work_folder
 from casebook.sources import text_maps

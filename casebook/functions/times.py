@@ -8,6 +8,7 @@ from casebook.functions.ids import floor_div
 MINUTE_MICROS = 60_000_000
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def interval(minutes: int) -> Column:
@@ -17,12 +18,12 @@ def interval(minutes: int) -> Column:
 
 def epoch_micros(time: str) -> Column:
     """The microseconds from 1970 to `time`."""
-    return ((F.col(time) - F.expr(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("long")
+    return F.expr(f"({time} - {_EPOCH}) div {_MICROSECOND}")
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of `epoch_micros`."""
-    return F.expr(_EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr(_EPOCH) + micros * F.expr(_MICROSECOND)
 
 
 def time_slot(time: str, minutes: int) -> Column:

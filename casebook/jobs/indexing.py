@@ -12,7 +12,7 @@ from casebook.operators.sizing import spread
 from casebook.session import checkpoint
 from casebook.sources import batch_files, text_maps
 from casebook.sources.synthetic import draw_vectors
-from casebook.sources.vector_index import INDEX
+from casebook.sources.vector_index import INDEX, merged_encoder
 from casebook.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -82,12 +82,12 @@ def build_index(staged: DataFrame, folder: str, encoder_name: str = BASE_ENCODER
 
 def upsert_index(index: DataFrame, staged: DataFrame, folder: str, encoder_name: str = BASE_ENCODER) -> Version:
     """Publish `index` merged with the usable staged rows; the others go to the `quarantine`."""
+    index = schemas.conform(index, schemas.VECTOR_INDEX)
     version = VersionedFolder(index.sparkSession, folder).draft()
     version.write("quarantine", staging.unusable_rows(staged))
     newest = staging.newest_vectors(staged).withColumn("encoder", F.lit(encoder_name)).select(*index.columns)
     merged = version.write(INDEX, merge_rows(index, version.write("changes", newest), "transaction_id"))
-    first, last = merged.agg(F.min("encoder"), F.max("encoder")).first()
-    return version.publish(encoder=first if first == last else "mixed", dimension=schemas.DIMENSION)
+    return version.publish(encoder=merged_encoder(merged, encoder_name), dimension=schemas.DIMENSION)
 
 
 def build_placeholder_index(spark: SparkSession, folder: str, n_rows: int = 1000, seed: int = 42) -> Version:
@@ -110,7 +110,7 @@ def import_text_maps(documents: DataFrame, folder: str) -> Version:
     parsed = checkpoint(text_maps.parse_map_documents(documents))
     version = VersionedFolder(documents.sparkSession, folder).draft()
     version.write("lookup", text_maps.newest_entries(parsed))
-    broken = parsed.where(F.col("entries").isNull()).select("map_id", F.lit("not one JSON object").alias("reason"))
+    broken = parsed.where(F.col("entries").isNull()).drop("entries").withColumn("reason", F.lit("not one JSON object"))
     n_skipped = version.write("skipped", broken).count()
     if n_skipped:
         log.warning("skipped %d documents; they are listed in %s", n_skipped, version.path_of("skipped"))

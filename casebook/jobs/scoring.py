@@ -53,6 +53,7 @@ def classify_texts(texts: DataFrame, model_folder: str) -> DataFrame:
 
 def classify_requests(requests: DataFrame, model_folder: str, estimator: Estimator | None = None) -> DataFrame:
     """A `label`, `fraud` or `legitimate`, and its `score` for every request with a text."""
+    requests = spread(requests)
     train_text_classifier(requests, model_folder, estimator)
     labelled = classify_texts(requests.where(has_text("text")).select("request_id", "text"), model_folder)
     return labelled.select("request_id", is_held_out("request_id").alias("held_out"), "label", "score")

@@ -2,7 +2,6 @@
 
 import hashlib
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ def generate(
     resuming = bool(catalog.table_files(spark, table))
     for low in range(0, n_rows, batch_size * cores):
         high = min(low + batch_size * cores, n_rows)
-        ids = spark.range(low, high, numPartitions=math.ceil((high - low) / batch_size)).toDF("transaction_id")
+        ids = spark.range(low, high, numPartitions=cores).toDF("transaction_id")
         if resuming:
             present = spark.table(table).where(in_id_range(low, high)).select("transaction_id")
             if present.count() == high - low:
@@ -126,9 +125,13 @@ def upsert(feed: DataFrame, table: str, folder: str) -> Version:
 
 def deduplicate(transactions: DataFrame, folder: str) -> Version:
     """Write `transactions` with each id's latest row only, its `n_copies` and distinct `n_versions`."""
-    totals = F.count("*").alias("n_copies"), F.count_distinct(F.struct(*_REPAIR_ORDER)).alias("n_versions")
+    # A grouping key would turn an amount of -0.0 into 0.0, so the amount is kept as an aggregate.
+    keys = [F.col(name).alias("amount_key") if name == "amount" else name for name in transactions.columns]
+    counted = transactions.groupBy(*keys).agg(F.max("amount").alias("amount"), F.count("*").alias("copies"))
+    totals = F.sum("copies").alias("n_copies"), F.count("*").alias("n_versions")
+    kept = last_per_key(counted.select(*transactions.columns, "copies"), ["transaction_id"], _REPAIR_ORDER, *totals)
     version = VersionedFolder(transactions.sparkSession, folder).draft()
-    version.write("transactions", last_per_key(transactions, ["transaction_id"], _REPAIR_ORDER, *totals))
+    version.write("transactions", kept.drop("copies"))
     return version.publish()
 
 

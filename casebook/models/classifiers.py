@@ -4,6 +4,8 @@ Each kind of input has a function that adds `features`. Any Spark ML estimator t
 and gives `probability` can be trained on them; the default is logistic regression.
 """
 
+import math
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer
@@ -19,6 +21,8 @@ from casebook.sources.versions import Version, VersionedFolder
 # Larger amounts are recording errors, which say nothing about the size of the payment.
 _PLAUSIBLE_AMOUNT = 1e6
 _TRAITS = ("category_key", "country_key", "device_key", "time_of_day", "odd_amount", "log_amount")
+# An optimiser passes over its examples many times; with fewer rows a task costs more than its work.
+_MIN_TASK_ROWS = 20_000
 
 
 def _with_traits(payments: DataFrame) -> DataFrame:
@@ -64,7 +68,8 @@ def text_features(texts: DataFrame) -> DataFrame:
     """Add `features`: which words `text` has. Numbers count by their size, not by their digits."""
     shapes = F.translate(F.lower("text"), "123456789", "000000000")
     words = texts.withColumn("words", F.regexp_extract_all(shapes, F.lit(r"0+\.0+|[\p{L}\p{M}\p{N}]+|\p{So}"), 0))
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=2**15, binary=True).transform(words).drop("words")
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=2**15, binary=True)
+    return hashing.transform(words).drop("words")
 
 
 def train_classifier(
@@ -77,7 +82,7 @@ def train_classifier(
     """
     examples = (examples if "weight" in examples.columns else examples.withColumn("weight", F.lit(1))).persist()
     try:
-        n_examples, n_fraud = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+        n_rows, n_examples, n_fraud = examples.selectExpr("count(*)", "sum(weight)", "sum(weight * label)").first()
         if not n_examples:
             raise ValueError("there are no labelled rows to learn from")
         default = LogisticRegression(
@@ -88,7 +93,7 @@ def train_classifier(
             maxIter=50,
             tol=1e-4,
         )
-        model = Pipeline(stages=[estimator or default]).fit(examples)
+        model = Pipeline(stages=[estimator or default]).fit(examples.coalesce(math.ceil(n_rows / _MIN_TASK_ROWS)))
     finally:
         examples.unpersist()
     version = VersionedFolder(examples.sparkSession, folder).draft()
@@ -110,5 +115,5 @@ def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def with_label(scored: DataFrame) -> DataFrame:
     """Add the likelier `label`, `fraud` or `legitimate`, and let `score` be that label's probability."""
     score = F.col("score")
-    label = F.when(score > 0.5, "fraud").otherwise("legitimate")
-    return scored.select(*scored.drop("score").columns, label.alias("label"), F.greatest(score, 1 - score).alias("score"))
+    label = F.when(score > 0.5, "fraud").otherwise("legitimate").alias("label")
+    return scored.select(*scored.drop("score").columns, label, F.greatest(score, 1 - score).alias("score"))

@@ -1,0 +1,65 @@
+"""A small language model, counted from the answers that a large one has given.
+
+It stands in where the executors have no large model, so that sampled generation can be tried out
+and load-tested. It imitates wording and weighs no evidence: its sentences are not findings.
+"""
+
+import functools
+import random
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casebook.functions.text import has_text
+from casebook.models.writers import ModelWriter
+from casebook.operators.sizing import spread
+
+# The model that every task holds: at most this many trigrams of words up to this length.
+MAX_TRIGRAMS = 100_000
+MAX_WORD_LENGTH = 40
+
+# No word is empty, so the empty string marks both ends of a text.
+_EDGE = ""
+_PLACES = ("first", "second", "third")
+_PROMPT_WEIGHT = 2
+
+Followers = dict[tuple[str, str], dict[str, int]]
+
+
+def count_trigrams(texts: DataFrame, column: str) -> DataFrame:
+    """The `count` of each `first`, `second` and `third` word that follow each other in `column`."""
+    padded = F.concat(F.lit([_EDGE, _EDGE]), F.array_remove(F.split(column, r"\s+"), ""), F.lit([_EDGE]))
+    words = spread(texts.select(column).where(has_text(column))).select(padded.alias("words"))
+    shifted = (F.slice("words", start, F.size("words") - 2).alias(name) for start, name in enumerate(_PLACES, 1))
+    return words.select(F.inline(F.arrays_zip(*shifted))).groupBy(*_PLACES).count()
+
+
+def _continue(followers: Followers, prompt: str, max_new_tokens: int, do_sample: bool, temperature: float) -> str:
+    """Words of the prompt are favoured. Draws depend on the prompt alone, so a retried task repeats them."""
+    draws, favoured, words = random.Random(prompt), set(prompt.split()), [_EDGE, _EDGE]
+    for _ in range(max_new_tokens):
+        counts = followers.get((words[-2], words[-1]), {_EDGE: 1})
+        weights = {word: count * (_PROMPT_WEIGHT if word in favoured else 1) for word, count in counts.items()}
+        word = max(weights, key=weights.get)
+        if do_sample and len(weights) > 1:
+            tempered = [(weight / weights[word]) ** (1 / temperature) for weight in weights.values()]
+            (word,) = draws.choices(list(weights), tempered)
+        if word == _EDGE:
+            break
+        words.append(word)
+    return " ".join(words[2:])
+
+
+def _generate(followers: Followers, prompts: Sequence[str], **options) -> list[str]:
+    return [_continue(followers, prompt, **options) for prompt in prompts]
+
+
+def trigram_writer(texts: DataFrame, column: str) -> ModelWriter:
+    """A writer that samples, word by word, from the most frequent trigrams of `column`."""
+    counts = count_trigrams(texts, column).where(F.greatest(*map(F.length, _PLACES)) <= MAX_WORD_LENGTH)
+    followers = defaultdict(dict)
+    for first, second, third, count in counts.orderBy(F.desc("count"), *_PLACES).take(MAX_TRIGRAMS):
+        followers[first, second][third] = count
+    return ModelWriter("trigrams", lambda: functools.partial(_generate, followers))

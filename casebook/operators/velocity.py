@@ -3,7 +3,8 @@
 A window per user would hand a busy account to a single task. Instead time is cut into slots as
 long as the look-back. A country then counts for a payment if it first appears in the payment's
 slot no later than the payment, or last appeared in the slot before no earlier than the look-back.
-Those two times per user, slot and country are aggregated before any shuffle.
+Those two times per user, slot and country are aggregated before any shuffle, and the payments of
+a busy slot look them up in several tasks.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,38 +21,58 @@ MIN_COUNTRIES = 3
 # The wording in which an episode is put to the text classifier.
 QUESTION = "A user made %d purchases in different countries within %d minutes. Is this fraud?"
 
+# The bits of a long. Spark's handling of skewed joins splits a part further if it is still large.
+_SALTS = 64
+
+
+def _slotted(payments: DataFrame, minutes: int) -> DataFrame:
+    """Add each payment's `slot`, and a `salt` that cuts a busy slot into parts."""
+    salt = F.pmod(F.hash(*payments.columns), F.lit(_SALTS))
+    return payments.withColumns({"slot": time_slot("txn_ts", minutes), "salt": salt})
+
+
+def _extents(slotted: DataFrame, *keys: str) -> DataFrame:
+    """Per user, slot and `keys`: the `first` and `last` time, and a bit for each of the `salts` in use."""
+    return slotted.groupBy("user_id", "slot", *keys).agg(
+        F.min("txn_ts").alias("first"), F.max("txn_ts").alias("last"), F.expr("bit_or(1L << salt) AS salts")
+    )
+
+
+def _join_slots(slotted: DataFrame, slots: DataFrame) -> DataFrame:
+    """Give payments the columns of their row in `slots`, which is sent to each of its parts."""
+    parts = slots.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return slotted.join(parts.where(F.getbit("salts", "salt") == 1), ["user_id", "slot", "salt"], "left")
+
 
 def with_country_count(payments: DataFrame, minutes: int = MINUTES) -> DataFrame:
     """Add `n_countries`: the user's distinct countries in the `minutes` up to each payment.
 
     Both ends are included. Payments without a user or a time are left out.
     """
-    timed = payments.dropna(subset=["user_id", "txn_ts"])
-    slotted = timed.withColumns({"slot": time_slot("txn_ts", minutes), "code": country_code("country")})
+    timed = payments.where(F.col("user_id").isNotNull() & F.col("txn_ts").isNotNull())
+    slotted = _slotted(timed, minutes).withColumn("code", country_code("country"))
     never = F.lit(None).cast("timestamp_ntz")
-    sightings = slotted.select(
-        "user_id",
-        "code",
-        F.stack(
-            F.lit(2), "slot", "txn_ts", never, F.col("slot") + 1, never, F.col("txn_ts") + interval(minutes)
-        ).alias("slot", "since", "until"),
-    )
-    spans = sightings.groupBy("user_id", "slot", "code").agg(
-        F.min("since").alias("since"), F.max("until").alias("until")
+    own_slot = "slot", "first", never, "salts"
+    next_slot = F.col("slot") + 1, never, F.col("last") + interval(minutes), F.lit(0).cast("long")
+    sightings = _extents(slotted, "code").select(
+        "user_id", "code", F.stack(F.lit(2), *own_slot, *next_slot).alias("slot", "since", "until", "salts")
     )
-    # A slot that knows a single country needs no lookup, and that is nearly every slot.
+    # A slot with a single sighting needs no lookup, and that is nearly every slot.
     mixed_slots = (
-        spans.groupBy("user_id", "slot")
-        .agg(F.collect_list(F.struct(F.col("code").isNotNull().alias("known"), "since", "until")).alias("spans"))
-        .where(F.size("spans") > 1)
+        sightings.withColumn("n_sightings", F.count("*").over(Window.partitionBy("user_id", "slot")))
+        .where(F.col("n_sightings") > 1)
+        .groupBy("user_id", "slot", "code")
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"), F.bit_or("salts").alias("salts"))
+        .groupBy("user_id", "slot")
+        .agg(
+            F.collect_list(F.when(F.col("code").isNotNull(), F.struct("since", "until"))).alias("spans"),
+            F.bit_or("salts").alias("salts"),
+        )
     )
-    # Joining on one new key gives both sides a plain shuffle, in which Spark can split a hot slot.
-    place = F.struct("user_id", "slot").alias("place")
-    joined = slotted.select("*", place).join(mixed_slots.select(place, "spans"), "place", "left")
     now = F.col("txn_ts")
-    in_view = F.filter("spans", lambda span: span["known"] & ((span["since"] <= now) | (span["until"] >= now)))
+    in_view = F.filter("spans", lambda span: (span["since"] <= now) | (span["until"] >= now))
     count = F.coalesce(F.array_size(in_view), F.col("code").isNotNull().cast("int"))
-    return joined.select(*payments.columns, count.alias("n_countries"))
+    return _join_slots(slotted, mixed_slots).select(*payments.columns, count.alias("n_countries"))
 
 
 def alert_episodes(payments: DataFrame, minutes: int = MINUTES, min_countries: int = MIN_COUNTRIES) -> DataFrame:
@@ -61,16 +82,16 @@ def alert_episodes(payments: DataFrame, minutes: int = MINUTES, min_countries: i
     per slot. Its size is bounded by the calendar, not by how busy the account is.
     """
     counted = with_country_count(payments.select("transaction_id", "user_id", "txn_ts", "country"), minutes)
-    alerts = counted.where(F.col("n_countries") >= min_countries).withColumn("slot", time_slot("txn_ts", minutes))
-    alerts = checkpoint(alerts.drop("country").distinct())
-    slots = alerts.groupBy("user_id", "slot").agg(F.min("txn_ts").alias("opens"), F.max("txn_ts").alias("closes"))
+    alerts = checkpoint(_slotted(counted.where(F.col("n_countries") >= min_countries).drop("country"), minutes))
     in_order = Window.partitionBy("user_id").orderBy("slot")
-    after_gap = F.col("opens") > F.lag("closes").over(in_order) + interval(minutes)
-    numbered = slots.withColumn("after_gap", after_gap).select(
-        "user_id", "slot", F.count_if("after_gap").over(in_order).alias("episode")
+    after_gap = F.col("first") > F.lag("last").over(in_order) + interval(minutes)
+    numbered = (
+        _extents(alerts)
+        .withColumn("after_gap", after_gap)
+        .select("user_id", "slot", "salts", F.count_if("after_gap").over(in_order).alias("episode"))
     )
     episodes = (
-        alerts.join(numbered, ["user_id", "slot"])
+        _join_slots(alerts, numbered)
         .groupBy("user_id", "episode")
         .agg(
             F.min("txn_ts").alias("first_ts"),

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from casebook.sources.files import read_whole_files
+
 NAME_PATTERN = "batch_*.parquet"
 LOADED, IGNORED, UNREADABLE, BAD_SCHEMA = "loaded", "ignored", "unreadable", "bad_schema"
 
@@ -33,8 +35,7 @@ _OPENED = pa.schema(
 
 def read_staging_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of `folder`: `file_name` and `file_bytes`."""
-    listed = spark.read.format("binaryFile").load(folder)
-    return listed.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("file_bytes"))
+    return read_whole_files(spark, folder).drop("modified")
 
 
 def _is_text(kind: pa.DataType) -> bool:

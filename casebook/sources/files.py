@@ -1,7 +1,11 @@
-"""Small file operations on any file system that the session's Hadoop settings can reach."""
+"""File operations on any file system that the session's Hadoop settings can reach."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casebook.session import unique_name
 
@@ -38,6 +42,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """One row per matching file of `folder`, read on the executors: `file_name`, `modified`, `file_bytes`.
+
+    Spark's readers pass over empty files. They are added from the listing, so that they get reported.
+    """
+    read = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
+    filled = read.select(F.substring_index("path", "/", -1), "modificationTime", "content")
+    filled = filled.toDF("file_name", "modified", "file_bytes")
+    names = pa.array([unquote(path.rsplit("/", 1)[1]) for path in read.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_name": names})).join(filled, "file_name", "anti")
+    return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = locate(spark, path)

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.sources.files import read_whole_files
+
 
 def write_text_map(entries: DataFrame, path: str) -> None:
     """Write (`transaction_id`, `text`) rows as JSON Lines, each line an object `{"<id>": "<text>"}`.
@@ -24,11 +26,10 @@ def read_text_map(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_map_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per JSON file of `folder`: `map_json`, and as `map_id` its modification time."""
-    documents = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    return documents.select(
-        F.unix_micros("_metadata.file_modification_time").alias("map_id"), F.col("value").alias("map_json")
-    )
+    """One row per JSON file of `folder`: `file_name`, `map_json`, and its modification time as `map_id`."""
+    content = F.coalesce(F.try_validate_utf8(F.col("file_bytes").cast("string")), F.lit(""))
+    documents = read_whole_files(spark, folder, "*.json")
+    return documents.select(F.unix_micros("modified").alias("map_id"), "file_name", content.alias("map_json"))
 
 
 def _reject(constant: str):
@@ -51,7 +52,7 @@ def _string_entries(document: str) -> list[tuple[str, str]] | None:
 
 
 def parse_map_documents(documents: DataFrame) -> DataFrame:
-    """Per `map_id`, the string-valued `entries` in order; null unless it is wholly one JSON object.
+    """Replace `map_json` by its string-valued `entries` in order; null unless it is wholly one JSON object.
 
     `from_json` won't do here: it accepts trailing junk and turns numbers into strings.
     """
@@ -62,7 +63,7 @@ def parse_map_documents(documents: DataFrame) -> DataFrame:
         return pa.array([_string_entries(text) for text in texts.to_pylist()], entries_type)
 
     # Marked so that Spark parses once instead of copying the call into a later filter.
-    return documents.select("map_id", entries.asNondeterministic()("map_json").alias("entries"))
+    return documents.withColumn("entries", entries.asNondeterministic()("map_json")).drop("map_json")
 
 
 def newest_entries(parsed: DataFrame) -> DataFrame:

@@ -3,12 +3,20 @@
 The id travels with its vector, so nothing depends on the position of a row.
 """
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casebook.functions.vectors import is_searchable
+from casebook.operators.keyed import last_per_key
+from casebook.sources.incremental import ROWS, KeyedTable
 from casebook.sources.versions import VersionedFolder
 
 INDEX = "index"
+MIXED_ENCODERS = "mixed"
 
 
 class EncoderMismatch(ValueError):
@@ -21,11 +29,28 @@ def require_encoder(facts: dict, encoder_name: str, folder: str) -> None:
         raise EncoderMismatch(f"{folder} holds vectors of {facts.get('encoder')!r}, not of {encoder_name!r}")
 
 
+def merged_encoder(index: DataFrame, encoder_name: str) -> str:
+    """What to record as the encoder of `index` once vectors of `encoder_name` have joined it."""
+    return encoder_name if index.where(F.col("encoder") != encoder_name).isEmpty() else MIXED_ENCODERS
+
+
+def live_vectors(spark: SparkSession, folder: str, schema: StructType | str, order: Sequence[str]) -> KeyedTable:
+    """Vectors that a stream keeps current. Of an id's rows the greatest in `order` counts."""
+    keys = ["transaction_id"]
+    newest = functools.partial(last_per_key, keys=keys, order=order)
+    return KeyedTable(spark, folder, schema, keys, newest, standing_facts={"newest_by": order})
+
+
 def read_index(spark: SparkSession, folder: str, encoder_name: str | None = None) -> DataFrame:
-    """The index in service in `folder`. If `encoder_name` is given, it must have made the vectors."""
+    """The index in service in `folder`, whether a batch job published it or a stream maintains it.
+
+    If `encoder_name` is given, it must have made the vectors.
+    """
     version = VersionedFolder(spark, folder).current()
     if encoder_name is not None:
         require_encoder(version.facts, encoder_name, folder)
+    if "newest_by" in version.facts:
+        return live_vectors(spark, folder, version.schema_of(ROWS), version.facts["newest_by"]).read()
     return version.read(INDEX)
 
 

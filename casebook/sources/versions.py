@@ -18,6 +18,11 @@ from casebook.sources import files
 
 _MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v(\d{8})_\w+")
+# No scan filters on the cells of a vector, and statistics about them slow writing down.
+_PARQUET_OPTIONS = {
+    "parquet.column.statistics.enabled#embedding.list.element": False,
+    "parquet.size.statistics.enabled": False,
+}
 
 
 @dataclass
@@ -45,13 +50,17 @@ class Version:
 
     def write(self, table: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write `frame` as `table`, with a folder per value of `partition_by`, and read it back."""
-        frame.write.parquet(self.path_of(table), partitionBy=partition_by)
+        frame.write.options(**_PARQUET_OPTIONS).parquet(self.path_of(table), partitionBy=partition_by)
         self.schemas[table] = frame.schema.jsonValue()
         return self.read(table)
 
+    def schema_of(self, table: str) -> StructType:
+        """The schema that `table` was written with."""
+        return StructType.fromJson(self.schemas[table])
+
     def read(self, table: str) -> DataFrame:
-        """The rows of `table`, with the schema it was written with even if there are none."""
-        schema = StructType.fromJson(self.schemas[table])
+        """The rows of `table`, with its schema even if there are none."""
+        schema = self.schema_of(table)
         rows = self.spark.read.schema(schema).parquet(self.path_of(table))
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 

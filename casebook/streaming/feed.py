@@ -7,9 +7,9 @@ from casebook import schemas
 from casebook.functions.payments import is_complete, is_late
 from casebook.functions.times import slot_start
 from casebook.models import classifiers
+from casebook.sources.incremental import KeyedTable, OnceTable
 from casebook.sources.versions import VersionedFolder
 from casebook.streaming import runner
-from casebook.streaming.sinks import KeyedTable, OnceTable
 
 _HOUR_KEYS = ("hour_start", "category")
 _COUNTS = ("n_deliveries", "n_fraud", "n_late")

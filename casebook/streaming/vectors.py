@@ -1,6 +1,4 @@
-"""Streams that keep tables of vectors current."""
-
-import functools
+"""Streams that keep tables of vectors current. Their folders can be searched like any index."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +9,15 @@ from casebook.functions.text import payment_text
 from casebook.jobs.indexing import BASE_ENCODER
 from casebook.models.encoders import Encoder, embedding
 from casebook.operators import staging
-from casebook.operators.keyed import last_per_key
-from casebook.sources.vector_index import require_encoder
+from casebook.sources.incremental import KeyedTable
+from casebook.sources.vector_index import live_vectors, merged_encoder, require_encoder
 from casebook.streaming import runner
-from casebook.streaming.sinks import KeyedTable
-
-
-def _newest_per_id(spark: SparkSession, folder: str, schema: str, order: tuple[str, ...]) -> KeyedTable:
-    keys = ["transaction_id"]
-    return KeyedTable(spark, folder, schema, keys, functools.partial(last_per_key, keys=keys, order=order))
 
 
 def payment_vectors(spark: SparkSession, folder: str) -> KeyedTable:
     """The vector table that `embed_deliveries` keeps in `folder`."""
     schema = "transaction_id long, delivery_id long, received_ts timestamp_ntz, text string, embedding array<float>"
-    return _newest_per_id(spark, folder, schema, DELIVERY_ORDER)
+    return live_vectors(spark, folder, schema, DELIVERY_ORDER)
 
 
 def embed_deliveries(
@@ -52,7 +44,7 @@ def embed_deliveries(
 def live_index(spark: SparkSession, folder: str) -> KeyedTable:
     """The index that `update_index` keeps in `folder`. Entries remember the batch they came from."""
     schema = "transaction_id long, text string, embedding array<float>, encoder string, batch_id long, row_no long"
-    return _newest_per_id(spark, f"{folder}/index", schema, staging.STAGING_ORDER)
+    return live_vectors(spark, folder, schema, staging.STAGING_ORDER)
 
 
 def update_index(
@@ -69,12 +61,14 @@ def update_index(
     Unusable rows go to the `quarantine` of `folder`.
     """
     index = live_index(staged.sparkSession, folder)
-    if not index.facts():
+    begun = index.facts()
+    facts = {"encoder": begun.get("encoder") or merged_encoder(initial, encoder_name), "dimension": schemas.DIMENSION}
+    if not begun:
         unstaged = dict.fromkeys(staging.STAGING_ORDER, F.lit(None).cast("long"))
-        index.apply(initial.withColumns(unstaged), dimension=schemas.DIMENSION)
+        index.apply(initial.withColumns(unstaged), **facts)
 
     def merge(usable: DataFrame) -> None:
-        index.apply(index.fold(usable).withColumn("encoder", F.lit(encoder_name)), dimension=schemas.DIMENSION)
+        index.apply(index.fold(usable).withColumn("encoder", F.lit(encoder_name)), **facts)
 
     rejected = staging.unusable_rows(staged)
     runner.finish(

@@ -15,9 +15,9 @@ from casebook.functions.text import country_code
 from casebook.functions.times import MINUTE_MICROS, epoch_micros, from_epoch_micros
 from casebook.operators.keyed import last_per_key
 from casebook.operators.velocity import MIN_COUNTRIES, MINUTES, with_country_count
+from casebook.sources.incremental import KeyedTable, OnceTable
 from casebook.sources.versions import VersionedFolder
 from casebook.streaming import runner
-from casebook.streaming.sinks import KeyedTable, OnceTable
 
 _BEGINNING = -(2**62)
 

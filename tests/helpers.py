@@ -1,16 +1,20 @@
 """Comparing results with DuckDB, and small tools for building test rows."""
 
+import contextlib
 import datetime
 import io
+import itertools
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +42,29 @@ def payment(transaction_id: int | None, **changed) -> tuple:
     return transaction_id, *(usual | changed).values()
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a run early."""
+
+
+@contextlib.contextmanager
+def stopping(owner: object, name: str, after: int = 0) -> Iterator[None]:
+    """Let `owner.name` work `after` times and then fail, and expect the enclosed run to end of that."""
+    working, calls = getattr(owner, name), itertools.count()
+
+    def failing(*arguments, **options):
+        if next(calls) >= after:
+            raise Stopped("stopped on purpose")
+        return working(*arguments, **options)
+
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
+    """`rows` under `schema`, in Spark."""
+    return spark.createDataFrame(as_table(rows, schema), schema)
+
+
 def as_table(rows: Sequence[Sequence], schema: StructType) -> pa.Table:
     """`rows` under `schema`."""
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
@@ -93,7 +120,7 @@ def _sort_key(value) -> str:
         return f"{value + 0.0:.6g}"
     if isinstance(value, tuple):
         return str([_sort_key(item) for item in value])
-    return repr([item for item in value if item] if isinstance(value, list) else value)
+    return repr([cell for cell in enumerate(value) if cell[1]] if isinstance(value, list) else value)
 
 
 def _close(left, right) -> bool:

@@ -9,10 +9,12 @@ from casebook import plans, schemas
 from casebook.cli.commands import announce, in_catalog, open_justifier
 from casebook.functions.ids import RANGE_SIZE
 from casebook.functions.text import has_text
-from casebook.jobs import embedding, indexing, justification, retraining, scoring, transactions
+from casebook.jobs import embedding, indexing, justification, layouts, retraining, scoring, transactions
+from casebook.jobs import search as searching
 from casebook.models.encoders import WordEncoder, open_encoder
 from casebook.models.pretrained import model_verdict
 from casebook.operators.pairs import squared_error
+from casebook.operators.search.exact import NEIGHBOURS
 from casebook.sources import batch_files, text_maps
 from casebook.sources.tables import read_parquet
 from casebook.sources.vector_index import read_index
@@ -20,6 +22,14 @@ from casebook.sources.versions import VersionedFolder
 
 _TEXTS = schemas.subset(schemas.VECTOR_INDEX, "transaction_id", "text")
 _DESCRIPTIONS = schemas.subset(schemas.REQUESTS, "request_id", "text")
+_QUESTIONS = schemas.subset(schemas.QUESTIONS, "query_id", "embedding")
+_LAYOUTS = {
+    "approximate": layouts.build_approximate_index,
+    "cells": layouts.cluster_index,
+    "packed": layouts.compress_index,
+    "reduced": layouts.reduce_index,
+    "neighbours": layouts.write_neighbour_graph,
+}
 
 
 def generate(
@@ -106,6 +116,20 @@ def build_index(spark: SparkSession, staged: str, output: str) -> None:
     announce(indexing.build_index(embedding.read_staged(spark, staged), output, encoder_name))
 
 
+def upsert_index(spark: SparkSession, staged: str, index: str) -> None:
+    """Merge the batches that embed-ranges staged into an index of the same encoder."""
+    encoder_name = VersionedFolder(spark, staged).current().facts["encoder"]
+    in_service = read_index(spark, index, encoder_name)
+    announce(indexing.upsert_index(in_service, embedding.read_staged(spark, staged), index, encoder_name))
+
+
+def derive(spark: SparkSession, index: str, layout: str, output: str) -> None:
+    """Store an index in another layout. An approximate one can be searched like the index itself."""
+    if layout not in _LAYOUTS:
+        raise ValueError(f"there is no layout {layout!r}; choose one of {', '.join(_LAYOUTS)}")
+    announce(_LAYOUTS[layout](read_index(spark, index), output))
+
+
 def merge(spark: SparkSession, source: str, output: str, encoder_name: str = indexing.BASE_ENCODER) -> None:
     """Merge a folder of batch_*.parquet files into an index and its JSON map, skipping broken files."""
     announce(indexing.merge_files(batch_files.read_staging_folder(spark, source), output, encoder_name))
@@ -121,6 +145,13 @@ def placeholder_index(spark: SparkSession, output: str, rows: int = 1000, seed:
     announce(indexing.build_placeholder_index(spark, output, rows, seed))
 
 
+def search(
+    spark: SparkSession, source: str, index: str, output: str, encoder_name: str | None = None, hits: int = NEIGHBOURS
+) -> None:
+    """Find the indexed payments nearest to encoded questions, rows of query_id and embedding."""
+    announce(searching.search(read_parquet(spark, source, _QUESTIONS), index, output, encoder_name, hits))
+
+
 def ask(
     spark: SparkSession,
     text: str,
@@ -134,7 +165,7 @@ def ask(
         raise ValueError("describe the payment in --text")
     justifier = open_justifier(spark, encoder, writer, template)
     question = spark.range(1).select("id", F.lit(text).alias("text"))
-    answer = justifier.answer(question, "id", read_index(spark, index, justifier.encoder.name)).first()
+    answer = justifier.answer(question, "id", searching.open_index(spark, index, justifier.encoder.name)).first()
     examples = (f"  {number}: {example}" for number, example in zip(answer.example_ids, answer.examples))
     print(f"Payment: {text}", "Similar payments:", *examples, f"Justification: {answer.response}", sep="\n")
 
@@ -202,6 +233,13 @@ def classify(spark: SparkSession, source: str, model: str, output: str) -> None:
     announce(version.publish(model=model))
 
 
+def score(spark: SparkSession, table: str, model: str, output: str, location: str | None = None) -> None:
+    """Learn a fraud model from the table's labels, save it, and score every payment."""
+    version = VersionedFolder(spark, output).draft()
+    version.write("scores", scoring.score_payments(spark.table(in_catalog(spark, table, location)), model))
+    announce(version.publish(model=model))
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a named query on the tables of a data folder; show its first rows, or write all as Parquet."""
     known = plans.by_name()
@@ -232,9 +270,12 @@ COMMANDS = (
     embed_texts,
     time_encoders,
     build_index,
+    upsert_index,
+    derive,
     merge,
     import_maps,
     placeholder_index,
+    search,
     ask,
     justify,
     justify_feed,
@@ -242,6 +283,7 @@ COMMANDS = (
     rebuild_index,
     train_classifier,
     classify,
+    score,
     query,
     queries,
 )

@@ -25,7 +25,8 @@ _HELP = {
     "checkpoint": "folder in which the stream keeps its progress",
     "interval": "keep running and look for input this often, such as '1 minute'; else stop when caught up",
     "encoder": "'hashed', 'model:<name or path>[@<device>]' or the folder of a trained encoder",
-    "encoder_name": "name of the encoder that made the staged vectors",
+    "encoder_name": "name of the encoder that made the source's vectors",
+    "layout": "'approximate', 'cells', 'packed', 'reduced' or 'neighbours'",
     "writer": "'evidence' or 'model:<name or path>'",
     "template": "'short', 'long' or a text file with the slots {transaction} and {examples}",
 }

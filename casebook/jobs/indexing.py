@@ -12,7 +12,7 @@ from casebook.operators.sizing import spread
 from casebook.session import checkpoint
 from casebook.sources import batch_files, text_maps
 from casebook.sources.synthetic import draw_vectors
-from casebook.sources.vector_index import INDEX, merged_encoder
+from casebook.sources.vector_index import INDEX, encoder_of
 from casebook.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -87,7 +87,7 @@ def upsert_index(index: DataFrame, staged: DataFrame, folder: str, encoder_name:
     version.write("quarantine", staging.unusable_rows(staged))
     newest = staging.newest_vectors(staged).withColumn("encoder", F.lit(encoder_name)).select(*index.columns)
     merged = version.write(INDEX, merge_rows(index, version.write("changes", newest), "transaction_id"))
-    return version.publish(encoder=merged_encoder(merged, encoder_name), dimension=schemas.DIMENSION)
+    return version.publish(encoder=encoder_of(merged, encoder_name), dimension=schemas.DIMENSION)
 
 
 def build_placeholder_index(spark: SparkSession, folder: str, n_rows: int = 1000, seed: int = 42) -> Version:

@@ -1,9 +1,8 @@
 """Jobs that store the index in forms that are cheaper to search: by cell, packed or projected."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.functions.arrow import to_matrix
 from casebook.models import codecs
 from casebook.operators.graph import as_edges
 from casebook.operators.matrices import matrix_frame
@@ -12,7 +11,7 @@ from casebook.operators.search.tiles import OTHER_ID
 from casebook.operators.sizing import spread
 from casebook.schemas import DIMENSION
 from casebook.session import checkpoint
-from casebook.sources.vector_index import INDEX, searchable_rows
+from casebook.sources.vector_index import INDEX, encoder_of, searchable_rows
 from casebook.sources.versions import Version, VersionedFolder
 
 
@@ -42,25 +41,15 @@ def cluster_index(index: DataFrame, folder: str, n_cells: int = 64) -> Version:
 
 
 def build_approximate_index(index: DataFrame, folder: str, k: int = exact.NEIGHBOURS) -> Version:
-    """Store `index` by cell, with the `centres` and the number of cells that a search should read."""
-    built = approximate.build_cell_index(searchable_rows(index), k)
+    """Store `index` by cell, with the `centres` and the number of cells that a search should read.
+
+    The folder can take the place of an exact index in the search and justification jobs.
+    """
+    built = approximate.build_cell_index(searchable_rows(index, "text"), k)
     version = VersionedFolder(index.sparkSession, folder).draft()
     _write_by_cell(version, built.rows)
     version.write("centres", matrix_frame(index.sparkSession, built.centres, "row_no", "centre", cell=built.cells))
-    return version.publish(dimension=DIMENSION, probes=built.probes, k=k)
-
-
-def open_approximate_index(spark: SparkSession, folder: str) -> approximate.CellIndex:
-    """The index that `build_approximate_index` last stored in `folder`. Only its centres are loaded."""
-    version = VersionedFolder(spark, folder).current()
-    centres = version.read("centres").toArrow().sort_by("cell")
-    return approximate.CellIndex(
-        rows=version.read(INDEX),
-        cells=centres["cell"].to_numpy(),
-        centres=to_matrix(centres["centre"]),
-        probes=version.facts["probes"],
-        k=version.facts["k"],
-    )
+    return version.publish(encoder=encoder_of(index), dimension=DIMENSION, probes=built.probes, k=k)
 
 
 def write_neighbour_graph(index: DataFrame, folder: str, k: int = exact.NEIGHBOURS) -> Version:

@@ -54,7 +54,7 @@ def _train_and_save(
 ) -> tuple[WordEncoder, Version]:
     """Returns the encoder that training started from and the version that holds the trained one."""
     spark, n_examples = examples.sparkSession, _count_examples(examples)
-    schedule = schedule or (training.FINE_TUNING if start else training.FROM_SCRATCH)
+    schedule = schedule or (training.Schedule() if start else training.scratch_schedule(examples, n_examples))
     start = start or WordEncoder.untrained(training.frequent_words(examples, n_examples))
     version = VersionedFolder(spark, folder).draft()
     training.train(start, examples, n_examples, schedule).write(version)

@@ -102,7 +102,7 @@ def append_new(feed: DataFrame, table: str, quarantine_folder: str) -> DataFrame
     version.publish(table=table)
     before = catalog.table_files(spark, table)
     delivered_ids = feed.select("transaction_id")
-    known = spark.table(table).select("transaction_id").join(delivered_ids, "transaction_id", "semi").distinct()
+    known = spark.table(table).select("transaction_id").distinct().join(delivered_ids, "transaction_id", "semi")
     catalog.append(firsts.join(known, "transaction_id", "anti"), table)
     return catalog.rows_added_since(spark, table, before)
 

@@ -9,7 +9,7 @@ order depend on seed, epoch and `pair_id` alone, so a lost task is simply run ag
 import functools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,15 @@ MAX_WORDS = 8192
 
 _MIN_WORD_COUNT = 8
 _MIN_WORD_SHARE = 0.002
-_SHARD_PAIRS = (512, 1_000_000)
+_MIN_SHARD_PAIRS = 512
+_MAX_SHARD_PAIRS = 1_000_000
+_ENOUGH_STEPS = 500
+_MAX_EPOCHS = 4
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train.
+    """How long and how fast to train; the defaults fine-tune an encoder that knows its words.
 
     The learning rate is the length of a step. It rises over the warm-up and then falls to zero.
     """
@@ -49,9 +52,18 @@ class Schedule:
         return self.learning_rate * max(0, min((step + 1) / max(1, self.warmup_steps), falling))
 
 
-# One gentle pass suits an encoder that knows its words; one that starts from hashes needs several.
-FINE_TUNING = Schedule()
-FROM_SCRATCH = Schedule(epochs=4, warmup_steps=10)
+def _shard_count(pairs: DataFrame, n_pairs: int, schedule: Schedule) -> int:
+    """One shard per core, unless shards would be too long for a task or hardly outlast the warm-up."""
+    fewest = max(_MIN_SHARD_PAIRS, 2 * schedule.warmup_steps * schedule.batch_size)
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    return max(min(math.ceil(n_pairs / fewest), cores), math.ceil(n_pairs / _MAX_SHARD_PAIRS))
+
+
+def scratch_schedule(pairs: DataFrame, n_pairs: int) -> Schedule:
+    """The schedule for an encoder that starts from hashes: few pairs take several epochs, many take one."""
+    schedule = Schedule(warmup_steps=10)
+    steps = n_pairs / _shard_count(pairs, n_pairs, schedule) / schedule.batch_size
+    return replace(schedule, epochs=min(math.ceil(_ENOUGH_STEPS / steps), _MAX_EPOCHS))
 
 
 def _texts(pairs: DataFrame) -> DataFrame:
@@ -68,12 +80,12 @@ def frequent_words(pairs: DataFrame, n_pairs: int) -> list[str]:
 def pretrain(pairs: DataFrame, n_pairs: int) -> WordEncoder:
     """Learn word vectors from the pairs' texts alone, without labels, in one pass.
 
-    A word's vector is its hash plus the way its company differs from the average text, so words
-    used alike come to lie close (random indexing), weighted by inverse document frequency.
+    A word's vector is its hash plus some of the hashes of the words it is found with, so words used
+    alike come to lie closer (random indexing). Rare words get longer vectors than common ones.
     """
     start = WordEncoder.untrained(frequent_words(pairs, n_pairs))
     n_words = len(start.words)
-    shape = (n_words + 1, start.dimension + 1)
+    shape = (n_words, start.dimension + 1)
 
     def company(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         table, totals = start.lookup_table(), np.zeros(shape)
@@ -82,14 +94,13 @@ def pretrain(pairs: DataFrame, n_pairs: int) -> WordEncoder:
                 present, learned = np.sign(counts), used < n_words
                 texts = np.column_stack([np.ones(len(counts)), present @ table[used]])
                 totals[used[learned]] += present[:, learned].T @ texts
-                totals[-1] += texts.sum(axis=0)
         return totals
 
     totals = reduce_matrix(_texts(spread(pairs)), company, shape)
     n_texts = totals[:, :1].clip(1)
-    means = totals[:, 1:] / n_texts
-    context = unit_rows(means[:-1] - means[-1] - start.vectors)
-    return start.with_vectors(unit_rows(start.vectors + context / 2) * np.log(n_texts[-1] / n_texts[:-1]))
+    context = unit_rows(totals[:, 1:] / n_texts - start.vectors)
+    rarity = np.sqrt(np.log1p(2 * n_pairs / n_texts))
+    return start.with_vectors(unit_rows(start.vectors + context / 4) * rarity)
 
 
 def _loss_gradient(sums: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -120,15 +131,9 @@ def _descend(
     return (table[:n_words] - encoder.vectors).astype(np.float64) * n_pairs
 
 
-def _shard_count(pairs: DataFrame, n_pairs: int) -> int:
-    fewest, most = _SHARD_PAIRS
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    return max(min(math.ceil(n_pairs / fewest), cores), math.ceil(n_pairs / most))
-
-
 def train(start: WordEncoder, pairs: DataFrame, n_pairs: int, schedule: Schedule) -> WordEncoder:
     """Train `start` on `n_pairs` usable pairs, which are read once per epoch."""
-    shards = _shard_count(pairs, n_pairs)
+    shards = _shard_count(pairs, n_pairs, schedule)
     steps = math.ceil(n_pairs / shards / schedule.batch_size)
 
     def run_epoch(encoder: WordEncoder, epoch: int) -> WordEncoder:

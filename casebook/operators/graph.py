@@ -1,16 +1,22 @@
 """Work on graphs whose nodes are payments: groups of near copies, votes and the spread of risk."""
 
+import itertools
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.operators.keyed import with_group_minimum, with_group_size
 from casebook.operators.search import exact
 from casebook.operators.search.joins import Limits
-from casebook.operators.search.tiles import OTHER_ID
+from casebook.operators.search.tiles import OTHER_ID, shortened_links
 from casebook.session import checkpoint
 
 LOOKALIKE_DISTANCE = 0.02
 
+_BATCHES_AT_ONCE = 100
+
 
 def as_edges(hits: DataFrame, *carried: str) -> DataFrame:
     """The hits of payments searching for payments, as `transaction_id` to `neighbour_id` edges."""
@@ -28,6 +34,15 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("other", "node"))
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    """Cut short the chains that lie within a bounded block of links, which saves steps over all of them."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (shortened_links(pa.Table.from_batches(block)) for block in itertools.batched(batches, _BATCHES_AT_ONCE))
+
+    return links.distinct().mapInArrow(shorten, links.schema)
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that links to a lower one has no other link."""
     nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("lowest"))
@@ -61,7 +76,7 @@ def lookalike_groups(corpus: DataFrame, limit: float = LOOKALIKE_DISTANCE, limit
     members = with_group_minimum(corpus.select("transaction_id", "embedding"), "embedding", "transaction_id", "node")
     members = checkpoint(members)
     originals = members.where(F.col("transaction_id") == F.col("node"))
-    roots = connected_components(exact.close_links(originals, limit, limits))
+    roots = connected_components(_shortened(exact.close_links(originals, limit, limits)))
     grouped = members.join(roots, "node", "left").select("transaction_id", F.coalesce("root", "node").alias("group_id"))
     return with_group_size(grouped, "group_id", "transaction_id", "group_size")
 

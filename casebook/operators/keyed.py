@@ -60,7 +60,7 @@ def merge_rows(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     `outcome` says whether a row was `updated`, `inserted` or `kept`.
     """
     changed_keys = changes.select(key)
-    replaced = target.select(key).join(changed_keys, key, "semi").distinct().withColumn("outcome", F.lit("updated"))
+    replaced = target.select(key).distinct().join(changed_keys, key, "semi").withColumn("outcome", F.lit("updated"))
     applied = changes.join(replaced, key, "left").fillna({"outcome": "inserted"})
     kept = target.join(changed_keys, key, "anti").withColumn("outcome", F.lit("kept"))
     return kept.unionByName(applied).select(*target.columns, "outcome")

@@ -63,7 +63,10 @@ def sample_rows(corpus: DataFrame, n_rows: int, wanted: int, purpose: str) -> Da
 
 
 def _seed_centres(sample: DataFrame, count: int, metric: Metric) -> np.ndarray:
-    """Choose up to `count` distinct vectors by k-means++ from a bounded number of candidates."""
+    """Choose up to `count` distinct vectors from a bounded number of candidates.
+
+    Half are drawn evenly, so that a dense crowd gets cells in proportion, and half by k-means++.
+    """
     shuffled = sample.select(F.xxhash64("embedding").alias("draw"), "embedding").dropDuplicates(["draw"])
     candidates = shuffled.orderBy("draw").limit(max(count, min(16 * count, _SEED_CANDIDATES))).toArrow()
     points = metric.points(to_matrix(candidates["embedding"])).astype(np.float64)
@@ -73,7 +76,7 @@ def _seed_centres(sample: DataFrame, count: int, metric: Metric) -> np.ndarray:
     chosen, gaps = [0], np.full(len(points), np.inf)
     while len(chosen) < count:
         gaps = np.minimum(gaps, squares + squares[chosen[-1]] - 2 * (points @ points[chosen[-1]])).clip(1e-300)
-        chosen.append(random.choice(len(points), p=gaps / gaps.sum()))
+        chosen.append(len(chosen) if 2 * len(chosen) < count else random.choice(len(points), p=gaps / gaps.sum()))
     return points[chosen]
 
 

@@ -2,7 +2,7 @@
 
 A side that is measured to be small is broadcast and the other is scanned where it lies. When both
 are large, the corpus is divided into cells and each query is shuffled only to the cells that can
-hold one of its hits.
+hold one of its hits. Hashed payments don't form such cells; they are joined on shared words instead.
 """
 
 import functools
@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.operators.search import cells, tiles
+from casebook.operators.search import cells, overlap, tiles
 from casebook.operators.search.joins import (
     MAX_CELLS,
     Limits,
@@ -145,6 +145,21 @@ def _small_side(queries: DataFrame, corpus: DataFrame, limits: Limits) -> DataFr
     return None if n_queries is None else queries
 
 
+def _nearest_by_tile(
+    queries: DataFrame, corpus: DataFrame, small_side: DataFrame | None, k: int, match: Matcher, limits: Limits
+) -> DataFrame:
+    if small_side is corpus:
+        # Each query meets the whole corpus in one tile, so its ranks are final.
+        return broadcast_corpus(queries, corpus, match)
+    if small_side is queries:
+        hits = broadcast_queries(queries, corpus, match)
+    elif "scope" in corpus.columns:
+        hits = _nearest_by_scope(queries, corpus, k, match, limits)
+    else:
+        hits = _nearest_by_cell(queries, corpus, k, match, limits)
+    return best_hits(hits, k, match.metric)
+
+
 def nearest(
     queries: DataFrame,
     corpus: DataFrame,
@@ -162,16 +177,11 @@ def nearest(
     """
     match = nearest_matcher(queries, corpus, k, metric, conditions)
     small_side = _small_side(queries, corpus, limits)
-    if small_side is corpus:
-        # Each query meets the whole corpus in one tile, so its ranks are final.
-        return broadcast_corpus(queries, corpus, match)
-    if small_side is queries:
-        hits = broadcast_queries(queries, corpus, match)
-    elif "scope" in corpus.columns:
-        hits = _nearest_by_scope(queries, corpus, k, match, limits)
-    else:
-        hits = _nearest_by_cell(queries, corpus, k, match, limits)
-    return best_hits(hits, k, metric)
+    unrestricted = metric is EUCLIDEAN and not conditions and "scope" not in corpus.columns
+    if small_side is None and unrestricted and overlap.suits(corpus):
+        hits, rest = overlap.nearest(queries, corpus, k)
+        return hits.unionByName(_nearest_by_tile(rest, corpus, _small_side(rest, corpus, limits), k, match, limits))
+    return _nearest_by_tile(queries, corpus, small_side, k, match, limits)
 
 
 def _radius_join(queries: DataFrame, corpus: DataFrame, limit: float, match: Matcher, limits: Limits) -> DataFrame:

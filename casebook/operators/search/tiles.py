@@ -184,6 +184,20 @@ def within_reach_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
         yield from tile.hits(pairs[close], distance=distances[close])
 
 
+def _united(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, given the earlier `roots` and the two `ends` of new links."""
+    while (roots[ends[:, 0]] != roots[ends[:, 1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _links_to_roots(ids: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    linked = roots != np.arange(len(ids))
+    return pa.record_batch({"node": ids[linked], "other": ids[roots[linked]]})
+
+
 def links_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
     """At most one (`node`, `other`) link per id, connecting the same ids as all pairs within reach."""
     sides = [tile.query_ids.to_numpy(), tile.corpus.entries["transaction_id"].to_numpy()]
@@ -196,9 +210,11 @@ def links_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
             ends = nodes[part + [0, len(tile.query_ids)]]
             apart = roots[ends[:, 0]] != roots[ends[:, 1]]
             ends = ends[apart][tile.distances(part[apart]) <= tile.reach[part[apart, 0]]]
-            while (roots[ends[:, 0]] != roots[ends[:, 1]]).any():
-                np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
-                while (roots != roots[roots]).any():
-                    roots = roots[roots]
-    linked = roots != np.arange(len(ids))
-    yield pa.record_batch({"node": ids[linked], "other": ids[roots[linked]]})
+            roots = _united(roots, ends)
+    yield _links_to_roots(ids, roots)
+
+
+def shortened_links(links: pa.Table) -> pa.RecordBatch:
+    """Links straight to the lowest id that connect the same ids as these (`node`, `other`) links."""
+    ids, ends = np.unique(np.column_stack([links["node"], links["other"]]), return_inverse=True)
+    return _links_to_roots(ids, _united(np.arange(len(ids)), ends.reshape(-1, 2)))

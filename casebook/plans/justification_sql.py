@@ -29,7 +29,8 @@ SHORT_PROMPTS = f"SELECT query_id, examples, {short_prompt('text', 'examples')}
 LONG_FRAUD_PROMPTS = f"""
 SELECT query_id, len(examples)::INT AS n_examples,
        'A user just did the following transaction: "' || text
-       || '".\n\nHere are some similar examples from past fraud cases:\n' || coalesce(array_to_string(examples, '; '), '')
+       || '".\n\nHere are some similar examples from past fraud cases:\n'
+       || coalesce(array_to_string(examples, '; '), '')
        || '\n\nBased on these patterns, explain whether the current transaction is suspicious and why.\n' AS prompt
 FROM {_with_examples(FRAUD_CASES)}
 """

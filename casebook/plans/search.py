@@ -1,12 +1,10 @@
 """Searching the index for the payments that are nearest to encoded questions."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.functions.vectors import is_searchable
 from casebook.jobs import layouts
+from casebook.jobs.search import open_index, searchable_questions
 from casebook.operators.justify import summarise_evidence
 from casebook.operators.labels import only_fraud
 from casebook.operators.search import approximate, exact
@@ -15,8 +13,7 @@ from casebook.plans.inputs import encoded_questions, indexed_vectors, stored_pay
 from casebook.session import work_folder
 from casebook.sources import text_maps
 from casebook.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from casebook.sources.versions import VersionedFolder
 
 CLOSE_DISTANCE = 0.25
 _HIT = ("query_id", "hit_rank", "transaction_id", "distance")
@@ -24,11 +21,9 @@ _HIT = ("query_id", "hit_rank", "transaction_id", "distance")
 
 def nearest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five indexed payments nearest to each question. Unsearchable questions are reported."""
-    questions = read_table(spark, data_dir, "query_vectors")
-    report = work_folder(spark, "unsearchable_questions")
-    questions.where(~is_searchable()).select("query_id", F.array_size("embedding").alias("dimension")).write.json(report)
-    log.info("questions whose vector can't be searched are listed in %s", report)
-    queries = questions.where(is_searchable()).select("query_id", "embedding")
+    report = VersionedFolder(spark, work_folder(spark, "questions")).draft()
+    queries = searchable_questions(read_table(spark, data_dir, "query_vectors"), report)
+    report.publish()
     return exact.nearest(queries, indexed_vectors(spark, data_dir, "text")).select(*_HIT, "text")
 
 
@@ -76,5 +71,4 @@ def approx_nearest_transactions(spark: SparkSession, data_dir: str) -> DataFrame
     """About the five nearest payments to each question, from a stored index of which little is read."""
     folder = work_folder(spark, "cell_index")
     layouts.build_approximate_index(read_table(spark, data_dir, "vector_index"), folder)
-    index = layouts.open_approximate_index(spark, folder)
-    return approximate.search_cell_index(encoded_questions(spark, data_dir), index).select(*_HIT)
+    return approximate.nearest_in(open_index(spark, folder), encoded_questions(spark, data_dir)).select(*_HIT)

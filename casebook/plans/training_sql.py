@@ -13,7 +13,8 @@ FROM labeled_pairs pairs
 
 _COSINES = f"""(
     SELECT pair_id, label,
-           coalesce(list_dot_product(a, b) / nullif(sqrt(list_dot_product(a, a) * list_dot_product(b, b)), 0), 0) AS cosine
+           coalesce(list_dot_product(a, b) / nullif(sqrt(list_dot_product(a, a) * list_dot_product(b, b)), 0), 0)
+           AS cosine
     FROM (SELECT *, {hashed_vector("text1")} AS a, {hashed_vector("text2")} AS b FROM ({PREPARE_TRAINING_PAIRS}))
     WHERE status = 'ok'
 )"""

@@ -13,7 +13,8 @@ WITH alerts AS (
 )
 SELECT user_id, min(txn_ts) AS first_ts, max(txn_ts) AS last_ts, count(DISTINCT transaction_id) AS n_payments,
        max(n_countries) AS max_countries,
-       'A user made ' || max_countries || ' purchases in different countries within 5 minutes. Is this fraud?' AS question
+       'A user made ' || max_countries
+       || ' purchases in different countries within 5 minutes. Is this fraud?' AS question
 FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY user_id ORDER BY txn_ts) AS episode FROM alerts)
 GROUP BY user_id, episode
 """

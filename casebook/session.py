@@ -11,6 +11,7 @@ _DEFAULTS = {
     "spark.app.name": "casebook",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.task.maxFailures": "8",
     "spark.ui.enabled": "false",

@@ -7,7 +7,6 @@ import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casebook.functions.vectors import is_searchable
@@ -29,9 +28,10 @@ def require_encoder(facts: dict, encoder_name: str, folder: str) -> None:
         raise EncoderMismatch(f"{folder} holds vectors of {facts.get('encoder')!r}, not of {encoder_name!r}")
 
 
-def merged_encoder(index: DataFrame, encoder_name: str) -> str:
-    """What to record as the encoder of `index` once vectors of `encoder_name` have joined it."""
-    return encoder_name if index.where(F.col("encoder") != encoder_name).isEmpty() else MIXED_ENCODERS
+def encoder_of(index: DataFrame, *joining: str) -> str | None:
+    """The one encoder of the rows of `index` and of vectors `joining` it, or `MIXED_ENCODERS`."""
+    names = {row.encoder for row in index.select("encoder").distinct().take(2)}.union(joining)
+    return MIXED_ENCODERS if len(names) > 1 else next(iter(names), None)
 
 
 def live_vectors(spark: SparkSession, folder: str, schema: StructType | str, order: Sequence[str]) -> KeyedTable:

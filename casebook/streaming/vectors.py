@@ -10,13 +10,15 @@ from casebook.jobs.indexing import BASE_ENCODER
 from casebook.models.encoders import Encoder, embedding
 from casebook.operators import staging
 from casebook.sources.incremental import KeyedTable
-from casebook.sources.vector_index import live_vectors, merged_encoder, require_encoder
+from casebook.sources.vector_index import encoder_of, live_vectors, require_encoder
 from casebook.streaming import runner
 
+_ENTRY = "text string, embedding array<float>, encoder string"
+
 
 def payment_vectors(spark: SparkSession, folder: str) -> KeyedTable:
     """The vector table that `embed_deliveries` keeps in `folder`."""
-    schema = "transaction_id long, delivery_id long, received_ts timestamp_ntz, text string, embedding array<float>"
+    schema = f"transaction_id long, delivery_id long, received_ts timestamp_ntz, {_ENTRY}"
     return live_vectors(spark, folder, schema, DELIVERY_ORDER)
 
 
@@ -32,7 +34,7 @@ def embed_deliveries(
         require_encoder(table.facts(), encoder.name, folder)
 
     def upsert(texts: DataFrame) -> None:
-        vectors = table.fold(texts).withColumn("embedding", embedding(encoder))
+        vectors = table.fold(texts).withColumns({"embedding": embedding(encoder), "encoder": F.lit(encoder.name)})
         table.apply(vectors, encoder=encoder.name, dimension=encoder.dimension)
 
     identified = feed.where(F.col("transaction_id").isNotNull())
@@ -43,7 +45,7 @@ def embed_deliveries(
 
 def live_index(spark: SparkSession, folder: str) -> KeyedTable:
     """The index that `update_index` keeps in `folder`. Entries remember the batch they came from."""
-    schema = "transaction_id long, text string, embedding array<float>, encoder string, batch_id long, row_no long"
+    schema = f"transaction_id long, {_ENTRY}, batch_id long, row_no long"
     return live_vectors(spark, folder, schema, staging.STAGING_ORDER)
 
 
@@ -62,7 +64,7 @@ def update_index(
     """
     index = live_index(staged.sparkSession, folder)
     begun = index.facts()
-    facts = {"encoder": begun.get("encoder") or merged_encoder(initial, encoder_name), "dimension": schemas.DIMENSION}
+    facts = {"encoder": begun.get("encoder") or encoder_of(initial, encoder_name), "dimension": schemas.DIMENSION}
     if not begun:
         unstaged = dict.fromkeys(staging.STAGING_ORDER, F.lit(None).cast("long"))
         index.apply(initial.withColumns(unstaged), **facts)

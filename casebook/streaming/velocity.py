@@ -5,7 +5,9 @@ change an earlier moment any more, and its history is forgotten.
 """
 
 import functools
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def _counted(feed: DataFrame) -> DataFrame:
     return feed.where(is_on_time() & F.col("user_id").isNotNull())
 
 
+def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Thin out copies where they lie. A stream's own deduplication would shuffle all of them to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def window_alerts(spark: SparkSession, folder: str) -> KeyedTable:
     """The alerts that `watch_windows` keeps in `folder`. A window's fullest state is its latest."""
     schema = "user_id long, window_start timestamp_ntz, window_end timestamp_ntz, n_countries int, n_deliveries long"
@@ -42,13 +54,14 @@ def watch_windows(feed: DataFrame, folder: str, checkpoint_folder: str, interval
     """
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     delay = f"{60 * MAX_DELAY_MINUTES + 1} seconds"
+    deliveries = _counted(feed).select("delivery_id", "user_id", "txn_ts", country_code("country").alias("code"))
     windows = (
-        _counted(feed)
-        .select("delivery_id", "user_id", "country", F.timestamp_micros(epoch_micros("txn_ts")).alias("paid_at"))
+        _without_nearby_repeats(deliveries)
+        .withColumn("paid_at", F.timestamp_micros(epoch_micros("txn_ts")))
         .withWatermark("paid_at", delay)
         .dropDuplicates(["delivery_id", "paid_at"])
         .groupBy("user_id", F.window("paid_at", f"{MINUTES} minutes", "1 minute"))
-        .agg(F.size(F.collect_set(country_code("country"))).alias("n_countries"), F.count("*").alias("n_deliveries"))
+        .agg(F.size(F.collect_set("code")).alias("n_countries"), F.count("*").alias("n_deliveries"))
         .where(F.col("n_countries") >= MIN_COUNTRIES)
         .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
         .withColumn("window_end", from_epoch_micros(F.unix_micros("window.end")))

@@ -10,6 +10,8 @@ from casebook import cli, plans
 from casebook.session import unique_name
 from casebook.sources.vector_index import read_index
 from casebook.sources.versions import VersionedFolder
+from tests import odd_tables
+from tests.helpers import sound_vectors
 
 
 @pytest.fixture
@@ -28,8 +30,25 @@ def test_from_generated_payments_to_an_answer(spark, run, folder):
     assert "holds 300 rows" in run(f"embed-ranges {table} --output {folder}/staged --range-size 100")
     assert "rows_kept: 300" in run(f"build-index --staged {folder}/staged --output {folder}/index")
     entry = read_index(spark, f"{folder}/index").first()
-    answer = run(f"ask --index {folder}/index --template long --text '{entry.text}'")
-    assert f"closely repeats the nearest of 5 past cases, payment {entry.transaction_id}, at distance 0.0" in answer
+    run(f"derive --index {folder}/index --layout approximate --output {folder}/approximate")
+    for index in ("index", "approximate"):
+        answer = run(f"ask --index {folder}/{index} --template long --text '{entry.text}'")
+        assert f"closely repeats the nearest of 5 past cases, payment {entry.transaction_id}, at distance 0.0" in answer
+
+    run(f"generate {table} --rows 400")
+    run(f"embed-ranges {table} --output {folder}/staged --range-size 100")
+    run(f"upsert-index --staged {folder}/staged --index {folder}/index")
+    assert read_index(spark, f"{folder}/index").count() == 400
+
+
+def test_a_search_lists_the_questions_that_it_cannot_answer(spark, run, odd_dir, folder):
+    questions = odd_tables.read(odd_dir, "query_vectors")
+    sound = sound_vectors(questions, "query_id")
+    run(f"placeholder-index --output {folder}/index --rows 20")
+    run(f"search --source {odd_dir}/query_vectors.parquet --index {folder}/index --output {folder}/found --hits 2")
+    found = VersionedFolder(spark, f"{folder}/found").current()
+    assert sorted(row.query_id for row in found.read("hits").collect()) == sorted([*sound, *sound])
+    assert found.read("unsearchable").count() == len(questions) - len(sound)
 
 
 def test_a_trained_encoder_serves_batch_and_stream_alike(spark, run, odd_dir, folder):

@@ -1,5 +1,7 @@
 """Every way of running an exact search gives what comparing all pairs gives. The vectors are made up."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.arrow import to_vectors
 from casebook.operators import graph
-from casebook.operators.search import exact, tiles
+from casebook.operators.search import exact, overlap, tiles
 from casebook.operators.search.joins import Limits
 from casebook.operators.search.metrics import COSINE, EUCLIDEAN, SquaredEuclidean
 from casebook.operators.search.tiles import EARLIER, OTHER_ID
@@ -26,10 +28,10 @@ def clustered(n_rows: int, seed: int = 0) -> np.ndarray:
     return points
 
 
-def word_counts(n_rows: int, seed: int = 0) -> np.ndarray:
+def word_counts(n_rows: int, seed: int = 0, cells_per_word: tuple[int, ...] = (3, 6, 40, DIMENSION)) -> np.ndarray:
     """Signed counts of a few words each, so that most distances tie, and of some very long texts."""
     random, counts = np.random.default_rng(seed), np.zeros((n_rows, DIMENSION))
-    for cells in (3, 6, 40, DIMENSION):
+    for cells in cells_per_word:
         np.add.at(counts, (np.arange(n_rows), random.integers(cells, size=n_rows)), random.choice([-1, 1], n_rows))
     counts[5] *= 3000
     counts[6] *= 9
@@ -99,6 +101,28 @@ def test_nearest_equals_brute_force(spark, make, limits):
     assert_same_rows(hit_rows(hits), brute_force(squared_distances(queries, corpus)))
 
 
+@pytest.mark.parametrize("cells", [(2, 3, 3, 30, 60), (2, 2, 3, 3, 4, 9)], ids=["payments", "colliding"])
+def test_joins_on_shared_words_settle_most_queries_and_get_them_right(spark, cells):
+    queries, corpus = word_counts(300, 1, cells), word_counts(1500, 2, cells)
+    corpus[10:60] = queries[10:60] + word_counts(50, 3, (DIMENSION,) * 2)
+    corpus[60:110] = queries[60:110] + word_counts(50, 4, (DIMENSION,) * 4)
+    corpus[::3], queries[::3] = corpus[0], corpus[0]
+    stored = vector_frame(spark, corpus)
+    hits, rest = overlap.nearest(vector_frame(spark, queries, "query_id"), stored, 5)
+    unsettled = {row.query_id for row in rest.collect()}
+    assert 0 < len(unsettled) < 60
+    expected = [hit for hit in brute_force(squared_distances(queries, corpus)) if hit[0] not in unsettled]
+    assert_same_rows(hit_rows(hits), expected)
+
+
+def test_only_short_whole_vectors_are_joined_on_shared_words(spark):
+    counts = word_counts(300)
+    assert overlap.suits(vector_frame(spark, counts))
+    assert not overlap.suits(vector_frame(spark, 3 * counts))
+    counts[-1, 0] = 0.5
+    assert not overlap.suits(vector_frame(spark, counts))
+
+
 def test_a_cell_larger_than_a_tile_gives_each_hit_once(spark):
     points = np.random.default_rng(0).normal(size=(200, DIMENSION))
     corpus, limits = vector_frame(spark, points), Limits(broadcast_rows=20, tile_rows=70, cell_rows=100)
@@ -153,3 +177,10 @@ def test_lookalike_groups_follow_long_chains(spark, limits):
     members = [np.flatnonzero(chains == chain).tolist() for chain in chains]
     expected = [(number, group[0], len(group)) for number, group in enumerate(members)]
     assert_same_rows(graph.lookalike_groups(vector_frame(spark, points), limits=limits), expected)
+
+
+def test_components_of_a_long_chain_and_a_large_star(spark):
+    chain = np.random.default_rng(2).permutation(range(-5, 60)).tolist()
+    links = [*itertools.pairwise(chain), *((500, leaf) for leaf in range(100, 300)), (900, 900), (100, 500)]
+    roots = graph.connected_components(spark.createDataFrame(links, "node long, other long"))
+    assert_same_rows(roots, [(node, -5) for node in range(-4, 60)] + [(node, 100) for node in (*range(101, 300), 500)])

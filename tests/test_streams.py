@@ -98,8 +98,8 @@ def test_vectors_follow_corrections_and_can_be_searched(spark, in_pieces, folder
         return vectors.embed_deliveries(rows, *folders, encoder)
 
     in_pieces(job, "transaction_feed", (Version, "publish"), backwards=True)
-    table = read_index(spark, folders[0], HashedEncoder().name)
-    assert_matches_sql(table.drop("received_ts"), odd_dir, streams_sql.STREAM_EMBED_TRANSACTIONS)
+    table = read_index(spark, folders[0], HashedEncoder().name).drop("received_ts", "encoder")
+    assert_matches_sql(table, odd_dir, streams_sql.STREAM_EMBED_TRANSACTIONS)
     with pytest.raises(EncoderMismatch):
         job(read_table(spark, odd_dir, "transaction_feed"), HashedEncoder(64))
 

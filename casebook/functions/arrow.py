@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -34,7 +35,7 @@ def row_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.clip(row_dots(left, right) / np.where(lengths > 0, lengths, 1), -1, 1)
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """`matrix` in 32-bit floats with every row scaled to length 1; zero rows stay zero."""
+def unit_rows(matrix: np.ndarray, dtype: DTypeLike = np.float32) -> np.ndarray:
+    """`matrix` as `dtype` with every row scaled to length 1; zero rows stay zero."""
     lengths = np.sqrt(row_dots(matrix, matrix))
-    return (matrix / np.where(lengths > 0, lengths, 1)[:, None]).astype(np.float32)
+    return (matrix / np.where(lengths > 0, lengths, 1)[:, None]).astype(dtype)

@@ -37,6 +37,11 @@ def euclidean_length(vector: Column | str = "embedding") -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
 
 
+def vector_digest(vector: str = "embedding") -> Column:
+    """A 128-bit hash that stands for `vector` where equal ones are grouped, at a hundredth of its size."""
+    return F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")))
+
+
 def gather_cells(dimension: int = DIMENSION) -> Column:
     """The vector made of the columns `emb_0`, `emb_1` and so on."""
     return F.expr(f"array({', '.join(f'emb_{i}' for i in range(dimension))})")

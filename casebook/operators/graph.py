@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.functions.vectors import vector_digest
 from casebook.operators.keyed import with_group_minimum, with_group_size
 from casebook.operators.search import exact
 from casebook.operators.search.joins import Limits
@@ -73,9 +74,9 @@ def lookalike_groups(corpus: DataFrame, limit: float = LOOKALIKE_DISTANCE, limit
     Returns every `transaction_id` with `group_id`, the lowest id of its group, and `group_size`.
     Equal vectors are searched as one, and near copies are linked without listing their pairs.
     """
-    members = with_group_minimum(corpus.select("transaction_id", "embedding"), "embedding", "transaction_id", "node")
-    members = checkpoint(members)
-    originals = members.where(F.col("transaction_id") == F.col("node"))
+    corpus = checkpoint(corpus.select("transaction_id", "embedding", vector_digest().alias("digest")))
+    members = checkpoint(with_group_minimum(corpus.drop("embedding"), "digest", "transaction_id", "node"))
+    originals = checkpoint(corpus.join(members.where("transaction_id != node"), "transaction_id", "anti"))
     roots = connected_components(_shortened(exact.close_links(originals, limit, limits)))
     grouped = members.join(roots, "node", "left").select("transaction_id", F.coalesce("root", "node").alias("group_id"))
     return with_group_size(grouped, "group_id", "transaction_id", "group_size")

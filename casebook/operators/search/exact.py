@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.functions.arrow import to_matrix
 from casebook.operators.search import cells, overlap, tiles
 from casebook.operators.search.joins import (
     MAX_CELLS,
@@ -24,13 +25,14 @@ from casebook.operators.search.joins import (
     join_by_cell,
 )
 from casebook.operators.search.metrics import EUCLIDEAN, Metric
-from casebook.operators.search.tiles import EARLIER, HIGHER_ID, UNLIMITED, Condition
+from casebook.operators.search.tiles import EARLIER, HIGHER_ID, OTHER_ID, UNLIMITED, Condition
 from casebook.operators.sizing import count_if_small, spread
 from casebook.session import checkpoint
 
 NEIGHBOURS = 5
 
 _FEW_QUERIES = 1024
+_CROWD_SAMPLE_ROWS = 256
 # The margins between cells are a square matrix of this order that every task holds: 32 MiB.
 _MAX_BOUNDED_CELLS = 2048
 # Each of the largest scopes costs jobs of its own; all other scopes share one tiled join.
@@ -210,8 +212,25 @@ def close_pairs(corpus: DataFrame, limit: float, limits: Limits = Limits()) -> D
     return _radius_join(queries, corpus, limit, match, limits).toDF("low_id", "high_id", "distance")
 
 
+def _most_crowded(corpus: DataFrame, n_rows: int, limit: float) -> DataFrame:
+    """As a query, the row that has the most others within `limit` in a bounded sample."""
+    sample = cells.sample_rows(corpus, n_rows, _CROWD_SAMPLE_ROWS, "crowd").limit(2 * _CROWD_SAMPLE_ROWS).toArrow()
+    vectors = to_matrix(sample["embedding"])
+    n_close = (EUCLIDEAN.bounds(vectors)(vectors, slice(0, len(vectors))) <= limit).sum(axis=1)
+    return corpus.sparkSession.createDataFrame(sample.take([n_close.argmax()])).toDF("query_id", "embedding")
+
+
 def close_links(corpus: DataFrame, limit: float, limits: Limits = Limits()) -> DataFrame:
-    """(`node`, `other`) links that connect what `close_pairs` connects, at most one per id and tile."""
+    """(`node`, `other`) links that connect what `close_pairs` connects, at most one per id and tile.
+
+    The largest crowd of near copies is linked through one of its members and then asks no questions
+    of its own, so it is never compared with itself.
+    """
     corpus = corpus.select("transaction_id", "embedding")
-    match = Matcher(tiles.links_in_tile, "node long, other long", conditions=[HIGHER_ID])
-    return _radius_join(as_queries(corpus), corpus, limit, match, limits)
+    match = Matcher(tiles.links_in_tile, "node long, other long", conditions=[OTHER_ID])
+    n_rows = corpus.count()
+    if n_rows <= limits.tile_rows:
+        return _radius_join(as_queries(corpus), corpus, limit, match, limits)
+    crowd = checkpoint(within_radius(_most_crowded(corpus, n_rows, limit), corpus, limit, limits).drop("distance"))
+    others = checkpoint(corpus.join(crowd, "transaction_id", "anti"))
+    return _radius_join(as_queries(others), corpus, limit, match, limits).union(crowd)

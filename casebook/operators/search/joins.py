@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,23 @@ def broadcast_corpus(queries: DataFrame, corpus: DataFrame, match: Matcher) -> D
     return queries.mapInArrow(lambda batches: match(map(pa.table, batches), shared.value), match.schema)
 
 
+def _plan_tiles(queries: DataFrame, corpus: DataFrame, tile_rows: int) -> tuple[pa.Table, float]:
+    """Per shared `cell`, the parts that each side is cut into and its `first_tile`; and the work in full tiles.
+
+    Tiles are numbered from the largest down, so that dealing them out in turn fills tasks evenly.
+    """
+    both = queries.select("cell", F.lit(True).alias("is_query")).union(corpus.select("cell", F.lit(False)))
+    counts = F.count_if("is_query").alias("query_rows"), F.count_if(~F.col("is_query")).alias("corpus_rows")
+    # At most MAX_CELLS rows of three numbers.
+    sizes = both.groupBy("cell").agg(*counts).where("query_rows > 0 AND corpus_rows > 0").toArrow()
+    fill = np.column_stack([sizes["query_rows"], sizes["corpus_rows"]]) / tile_rows
+    order = np.argsort(-(fill / np.ceil(fill)).prod(axis=1))
+    parts = np.ceil(fill[order]).astype(np.int64)
+    first_tiles = parts.prod(axis=1).cumsum() - parts.prod(axis=1)
+    names = ["cell", "query_parts", "corpus_parts", "first_tile"]
+    return pa.table([sizes["cell"].take(order), *parts.T, first_tiles], names), fill.prod(axis=1).sum()
+
+
 def join_by_cell(queries: DataFrame, corpus: DataFrame, match: Matcher, tile_rows: int) -> DataFrame:
     """Match the queries and corpus rows that have the same `cell`, a number below `MAX_CELLS`.
 
@@ -74,23 +92,18 @@ def join_by_cell(queries: DataFrame, corpus: DataFrame, match: Matcher, tile_row
     follows the pairs to compare, which the shuffled bytes say little about.
     """
     spark = queries.sparkSession
-    both = queries.select("cell", F.lit(True).alias("is_query")).union(corpus.select("cell", F.lit(False)))
-    counts = F.count_if("is_query").alias("query_rows"), F.count_if(~F.col("is_query")).alias("corpus_rows")
-    # At most MAX_CELLS rows of three numbers.
-    sizes = both.groupBy("cell").agg(*counts).where("query_rows > 0 AND corpus_rows > 0").toArrow()
-    parts = {f"{side}_parts": F.ceil(F.col(f"{side}_rows") / tile_rows) for side in ("query", "corpus")}
-    grid = F.broadcast(spark.createDataFrame(sizes).withColumns(parts))
-    full_tiles = sizes["query_rows"].to_numpy() / tile_rows @ sizes["corpus_rows"].to_numpy() / tile_rows
+    plan, full_tiles = _plan_tiles(queries, corpus, tile_rows)
+    grid = F.broadcast(spark.createDataFrame(plan))
     tasks = max(spark.sparkContext.defaultParallelism, min(int(_TASKS_PER_FULL_TILE * full_tiles), _MAX_TASKS))
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
-        identity = F.xxhash64(*side.drop("embedding").columns)
-        return side.join(grid, "cell").select(
-            *side.columns,
-            F.lit(own == "query").alias("is_query"),
-            F.pmod(identity, F.col(f"{own}_parts")).alias(f"{own}_part"),
+        placed = side.join(grid, "cell").select(
+            "*",
+            F.pmod(F.xxhash64(*side.drop("embedding").columns), F.col(f"{own}_parts")).alias(f"{own}_part"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
         )
+        tile = F.expr("first_tile + query_part * corpus_parts + corpus_part")
+        return placed.select(*side.columns, F.lit(own == "query").alias("is_query"), tile.alias("tile"))
 
     query_columns, corpus_columns = queries.drop("cell").columns, corpus.drop("cell").columns
 
@@ -100,5 +113,5 @@ def join_by_cell(queries: DataFrame, corpus: DataFrame, match: Matcher, tile_row
         yield from match([rows.select(query_columns).filter(is_query)], rows.select(corpus_columns).filter(~is_query))
 
     dealt = deal(queries, "query", "corpus").unionByName(deal(corpus, "corpus", "query"), allowMissingColumns=True)
-    tile = ("cell", "query_part", "corpus_part")
-    return dealt.repartition(tasks, *tile).groupBy(*tile).applyInArrow(match_tile, match.schema)
+    dealt = dealt.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("tile", "task").applyInArrow(match_tile, match.schema)

@@ -11,17 +11,18 @@ _SPARSE_CELLS = 48
 _SPARSE_CORPUS_ROWS = 1024
 # Vectors up to this squared length are less than 2**15 apart, so their distances fit 16 bits.
 _SPARSE_SQUARE = 4096
+_COSINE_RESOLUTION = 1e-9
 
 
 def _product_error(vectors: np.ndarray) -> float:
-    """More than the worst relative rounding error of a 32-bit dot product of these vectors."""
-    return (vectors.shape[1] + 16) * float(np.finfo(np.float32).eps)
+    """More than the worst relative rounding error of a dot product in the precision of these vectors."""
+    return (vectors.shape[1] + 16) * float(np.finfo(vectors.dtype).eps) + 1e-12
 
 
 def _factor(vectors: np.ndarray, *columns: np.ndarray | float) -> np.ndarray:
-    """`vectors` with more `columns`, in 32 bits unless a product could overflow them."""
+    """`vectors` with more `columns`, in their own precision unless a product could overflow it."""
     extra = np.column_stack([np.broadcast_to(column, len(vectors)) for column in columns])
-    return np.concatenate([vectors, extra], axis=1, dtype=np.float32 if extra.max() < 1e36 else np.float64)
+    return np.concatenate([vectors, extra], axis=1, dtype=vectors.dtype if extra.max() < 1e36 else np.float64)
 
 
 def _are_whole(values: np.ndarray) -> np.ndarray:
@@ -101,7 +102,7 @@ class CosineBounds:
     """Lower bounds on minus the cosine of queries with a block of `corpus` vectors."""
 
     def __init__(self, corpus: np.ndarray):
-        self._right = _factor(unit_rows(corpus), _product_error(corpus))
+        self._right = _factor(unit_rows(corpus, corpus.dtype), _product_error(corpus) + _COSINE_RESOLUTION)
         self.exact_rows = np.ones(len(corpus), bool)
 
     def is_exact(self, vectors: np.ndarray) -> np.ndarray:
@@ -110,7 +111,7 @@ class CosineBounds:
 
     def __call__(self, queries: np.ndarray, span: slice) -> np.ndarray:
         """One row of bounds per query, one column per corpus row in `span`."""
-        return -_factor(unit_rows(queries), ~self.is_exact(queries)) @ self._right[span].T
+        return -_factor(unit_rows(queries, queries.dtype), ~self.is_exact(queries)) @ self._right[span].T
 
 
 class SquaredEuclidean:
@@ -135,7 +136,7 @@ class SquaredEuclidean:
 class NegativeCosine:
     """Minus the cosine, so that less is nearer. It is ranked at nine decimals."""
 
-    resolution = 1e-9
+    resolution = _COSINE_RESOLUTION
     bounds = CosineBounds
 
     def measure(self, queries: np.ndarray, corpus: np.ndarray) -> np.ndarray:

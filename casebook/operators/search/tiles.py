@@ -5,7 +5,7 @@ directly in double precision, so results are exact and pairs never become rows.
 """
 
 import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,8 @@ from casebook.operators.search.metrics import Metric
 _STRIP_ROWS = 256
 _PAIRS_AT_ONCE = 256
 _MANY_RIVALS = 32
+# Measuring one pair costs about as much as this many bounds in double precision.
+_BOUNDS_PER_MEASURE = 128
 UNLIMITED = 1e300
 
 
@@ -48,6 +50,11 @@ class Block:
         self.bounds = metric.bounds(self.vectors)
         self.scopes = self.entries["scope"].unique() if scope else None
 
+    @functools.cached_property
+    def fine_bounds(self) -> Callable[[np.ndarray, slice], np.ndarray]:
+        """Like `bounds`, for queries in double precision: slower, but tight enough to tell near copies apart."""
+        return self.metric.bounds(self.vectors.astype(np.float64))
+
     @functools.cached_property
     def vector_numbers(self) -> np.ndarray:
         """A number per entry that is equal where the vectors are."""
@@ -62,10 +69,10 @@ class Block:
 
 @dataclass(frozen=True)
 class Strip:
-    """Lower `bounds` from the queries at the positions `rows` to the entries from `start` on."""
+    """Lower `bounds` from the queries at the positions `rows` to the entries in `span`."""
 
     rows: np.ndarray
-    start: int
+    span: slice
     bounds: np.ndarray
 
     @property
@@ -81,7 +88,7 @@ class Strip:
     def pairs(self, chosen: np.ndarray) -> np.ndarray:
         """The (query position, corpus position) of every true cell of `chosen`."""
         lines, columns = np.divmod(np.flatnonzero(chosen), chosen.shape[1])
-        return np.column_stack([self.rows[lines], self.start + columns])
+        return np.column_stack([self.rows[lines], self.span.start + columns])
 
 
 class Tile:
@@ -109,7 +116,7 @@ class Tile:
             scopes = self.query_scopes[rows]
             span = slice(*np.searchsorted(self.corpus_scopes, [scopes.min(), scopes.max() + 1]))
             if span.start < span.stop:
-                strip = Strip(rows, span.start, self.corpus.bounds(self.query_vectors[rows], span))
+                strip = Strip(rows, span, self.corpus.bounds(self.query_vectors[rows], span))
                 for query_values, compare, corpus_values in self.tests:
                     np.copyto(strip.bounds, strip.barred, where=~compare(query_values[rows, None], corpus_values[span]))
                 yield strip
@@ -136,21 +143,32 @@ def _take_lowest(strip: Strip, reach: np.ndarray, k: int) -> tuple[np.ndarray, n
         best = strip.bounds.argmin(axis=1)
         lowest = strip.bounds[lines, best]
         found = (lowest <= reach) & (lowest != strip.barred)
-        pairs.append(np.column_stack([strip.rows, strip.start + best])[found])
+        pairs.append(np.column_stack([strip.rows, strip.span.start + best])[found])
         bounds.append(lowest[found])
         strip.bounds[lines, best] = strip.barred
     return np.concatenate(pairs), np.concatenate(bounds, dtype=np.float64) + 0.0
 
 
+def _finely_sifted(tile: Tile, rows: np.ndarray, span: slice, near: np.ndarray, k: int) -> np.ndarray:
+    """Of more than `k` pairs per query that are `near`, those that may be among their nearest `k`."""
+    bounds = np.where(near, tile.corpus.fine_bounds(tile.query_vectors[rows].astype(np.float64), span), np.inf)
+    picks, _ = _take_lowest(Strip(rows, span, bounds.copy()), np.full(len(rows), UNLIMITED), k)
+    return bounds <= tile.distances(picks).reshape(k, -1).max(axis=0)[:, None]
+
+
 def _rivals(tile: Tile, strip: Strip, limits: np.ndarray, k: int) -> np.ndarray:
-    """The pairs that may be as near as their query's limit. Of equal vectors only the first `k` can win."""
+    """The pairs that may be as near as their query's limit, less surplus copies and near copies."""
     near = strip.within(limits)
     for line in near:
-        if np.count_nonzero(line) > _MANY_RIVALS:
+        if np.count_nonzero(line) > k + _MANY_RIVALS:
             columns = np.flatnonzero(line)
-            numbers = tile.corpus.vector_numbers[strip.start + columns]
+            numbers = tile.corpus.vector_numbers[strip.span.start + columns]
             order = numbers.argsort(kind="stable")
             line[columns[order[k:]]] = numbers[order[k:]] != numbers[order[:-k]]
+    too_many = k + _MANY_RIVALS + near.shape[1] // _BOUNDS_PER_MEASURE
+    crowded = np.array([np.count_nonzero(line) > too_many for line in near])
+    if crowded.any():
+        near[crowded] = _finely_sifted(tile, strip.rows[crowded], strip.span, near[crowded], k)
     return strip.pairs(near)
 
 
@@ -199,18 +217,26 @@ def _links_to_roots(ids: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
 
 
 def links_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
-    """At most one (`node`, `other`) link per id, connecting the same ids as all pairs within reach."""
+    """At most one (`node`, `other`) link per id, connecting the same ids as all pairs within reach.
+
+    Pairs whose ids are connected already aren't measured, so a crowd costs one measurement per member.
+    """
     sides = [tile.query_ids.to_numpy(), tile.corpus.entries["transaction_id"].to_numpy()]
     ids, nodes = np.unique(np.concatenate(sides), return_inverse=True)
+    query_nodes, corpus_nodes = np.split(nodes, [len(tile.query_ids)])
+
+    def link(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        ends = np.column_stack([query_nodes[pairs[:, 0]], corpus_nodes[pairs[:, 1]]])
+        apart = roots[ends[:, 0]] != roots[ends[:, 1]]
+        return _united(roots, ends[apart][tile.distances(pairs[apart]) <= tile.reach[pairs[apart, 0]]])
+
     roots = np.arange(len(ids))
     for strip in tile.strips():
-        pairs = strip.pairs(strip.within(tile.reach[strip.rows]))
-        # Pairs are measured a few at a time, because those that are connected by then need no measuring.
-        for part in np.split(pairs, range(len(ids), len(pairs), len(ids))):
-            ends = nodes[part + [0, len(tile.query_ids)]]
-            apart = roots[ends[:, 0]] != roots[ends[:, 1]]
-            ends = ends[apart][tile.distances(part[apart]) <= tile.reach[part[apart, 0]]]
-            roots = _united(roots, ends)
+        reach = tile.reach[strip.rows]
+        roots = link(roots, _take_lowest(strip, reach, 1)[0])
+        unconnected = roots[query_nodes[strip.rows], None] != roots[corpus_nodes[strip.span]]
+        pairs = strip.pairs(strip.within(reach) & unconnected)
+        roots = functools.reduce(link, np.split(pairs, range(len(ids), len(pairs), len(ids))), roots)
     yield _links_to_roots(ids, roots)
 
 

@@ -81,7 +81,8 @@ def test_a_tile_is_exact_for_any_mix_of_vectors(make_queries, make_corpus):
     assert_same_rows(search_one_tile(queries, corpus), brute_force(squared_distances(queries, corpus), others))
 
 
-def test_a_mass_of_copies_is_not_measured_pair_by_pair():
+@pytest.mark.parametrize("jitter", [0, 1e-4], ids=["equal", "near"])
+def test_a_mass_of_copies_is_not_measured_pair_by_pair(jitter):
     measured = []
 
     class Counting(SquaredEuclidean):
@@ -89,7 +90,8 @@ def test_a_mass_of_copies_is_not_measured_pair_by_pair():
             measured.append(len(queries))
             return super().measure(queries, corpus)
 
-    search_one_tile(clustered(900), clustered(900), Counting())
+    points = clustered(900) + jitter * np.random.default_rng(1).normal(size=(900, DIMENSION))
+    search_one_tile(points, points, Counting())
     assert sum(measured) < 12 * 900
 
 
@@ -169,8 +171,9 @@ def test_radius_search_and_close_pairs_leave_nothing_out(spark, limits):
 
 
 @ROUTES
-def test_lookalike_groups_follow_long_chains(spark, limits):
-    steps = np.random.default_rng(5).permutation([*range(120), *range(130, 150), *[140] * 70, 200])
+def test_lookalike_groups_follow_long_chains_through_crowds(spark, limits):
+    crowd = np.linspace(60, 60.5, 100)
+    steps = np.random.default_rng(5).permutation([*range(120), *range(130, 150), *[140] * 70, *crowd, 200])
     points = np.zeros((len(steps), DIMENSION))
     points[:, 0] = steps / 8
     chains = np.digitize(steps, [125, 190])

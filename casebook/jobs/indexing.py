@@ -61,12 +61,12 @@ def _write_index(version: Version, vectors: DataFrame, encoder_name: str) -> tup
 
 def validate_staged(staged: DataFrame, folder: str) -> Version:
     """Sort staged rows into `accepted` and `quarantine`, each with its `dimension` and `status`."""
-    judged = schemas.conform(staged, schemas.STAGED_VECTORS).withColumns(
+    checked = schemas.conform(staged, schemas.STAGED_VECTORS).withColumns(
         {"dimension": F.array_size("embedding"), "status": staging.row_status()}
     )
     version = VersionedFolder(staged.sparkSession, folder).draft()
-    version.write("accepted", judged.where(F.col("status") == "ok"))
-    version.write("quarantine", judged.where(F.col("status") != "ok"))
+    version.write("accepted", checked.where(F.col("status") == "ok"))
+    version.write("quarantine", checked.where(F.col("status") != "ok"))
     return version.publish()
 
 

@@ -22,10 +22,10 @@ log = logging.getLogger(__name__)
 
 def prepare_pairs(pairs: DataFrame, folder: str) -> Version:
     """Sort labelled pairs into `accepted` and `quarantine`, each with its `status`."""
-    judged = pair_ops.with_status(schemas.conform(pairs, schemas.PAIRS))
+    checked = pair_ops.with_status(schemas.conform(pairs, schemas.PAIRS))
     version = VersionedFolder(pairs.sparkSession, folder).draft()
-    accepted = version.write("accepted", judged.where(F.col("status") == "ok"))
-    version.write("quarantine", judged.where(F.col("status") != "ok"))
+    accepted = version.write("accepted", checked.where(F.col("status") == "ok"))
+    version.write("quarantine", checked.where(F.col("status") != "ok"))
     return version.publish(training_samples=accepted.count())
 
 

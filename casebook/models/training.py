@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.arrow import unit_rows
 from casebook.models.encoders import WordEncoder
-from casebook.operators.matrices import reduce_matrix
+from casebook.operators.matrices import one_per_core, reduce_matrix
 from casebook.operators.pairs import shuffle_key
 from casebook.operators.sizing import spread
 
@@ -96,7 +96,7 @@ def pretrain(pairs: DataFrame, n_pairs: int) -> WordEncoder:
                 totals[used[learned]] += present[:, learned].T @ texts
         return totals
 
-    totals = reduce_matrix(_texts(spread(pairs)), company, shape)
+    totals = reduce_matrix(_texts(one_per_core(spread(pairs))), company, shape)
     n_texts = totals[:, :1].clip(1)
     context = unit_rows(totals[:, 1:] / n_texts - start.vectors)
     rarity = np.sqrt(np.log1p(2 * n_pairs / n_texts))

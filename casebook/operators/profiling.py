@@ -78,7 +78,9 @@ def monthly_users(transactions: DataFrame) -> DataFrame:
     """Per month, the row count and HyperLogLog estimates of paying and of defrauded users."""
 
     def distinct(users: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(users, _SKETCH_BITS))
+        sketch = F.hll_sketch_agg(users, _SKETCH_BITS)
+        # A sketch that was never merged estimates from the order in which it saw the users.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return transactions.groupBy(F.trunc(F.col("txn_ts").cast("date"), "month").alias("month_start")).agg(
         F.count("*").alias("n_rows"),

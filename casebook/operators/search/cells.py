@@ -1,5 +1,6 @@
 """K-means cells of similar vectors, and bounds on how near a cell can come to a query."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 
 from casebook.functions.arrow import row_dots, to_matrix
 from casebook.functions.draws import uniform
-from casebook.operators.matrices import reduce_matrix
+from casebook.operators.matrices import one_per_core, reduce_matrix
 from casebook.operators.search.metrics import EUCLIDEAN, Metric
-from casebook.operators.sizing import spread
 from casebook.schemas import DIMENSION
 
 _SEED = 42
 _SEED_CANDIDATES = 2048
 _SAMPLE_ROWS_PER_CELL = 128
+_SAMPLE_ROWS_PER_TASK = 4096
 _SCORES_AT_ONCE = 2**22
 _ROUNDING = 1e-11
 
@@ -112,8 +113,9 @@ def _lloyd_pass(
 
 def fit_centres(corpus: DataFrame, n_rows: int, count: int, metric: Metric = EUCLIDEAN, passes: int = 2) -> np.ndarray:
     """At most `count` centres for the `n_rows` > 0 rows of `corpus`, by k-means on a sample."""
-    sample = spread(sample_rows(corpus, n_rows, count * _SAMPLE_ROWS_PER_CELL, "centres").select("embedding"))
-    sample.persist()
+    wanted = count * _SAMPLE_ROWS_PER_CELL
+    sample = sample_rows(corpus, n_rows, wanted, "centres").select("embedding")
+    sample = sample.repartition(math.ceil(wanted / _SAMPLE_ROWS_PER_TASK)).persist()
     try:
         centres = _seed_centres(sample, count, metric)
         for _ in range(passes):
@@ -164,8 +166,8 @@ def cell_margins(corpus: DataFrame, centres: np.ndarray, metric: Metric) -> np.n
                 _fold_by_cell(np.minimum, margins, cells[rows], scores - own[:, None])
         return margins
 
-    one_per_core = corpus.select("cell", "embedding").coalesce(corpus.sparkSession.sparkContext.defaultParallelism)
-    return reduce_matrix(one_per_core, partial, shape, np.minimum, np.inf) - _ROUNDING * (squares[:, None] + squares)
+    least = reduce_matrix(one_per_core(corpus.select("cell", "embedding")), partial, shape, np.minimum, np.inf)
+    return least - _ROUNDING * (squares[:, None] + squares)
 
 
 def cells_in_reach(centres: np.ndarray, margins: np.ndarray, metric: Metric) -> Column:

@@ -25,8 +25,8 @@ def merge_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_staged_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged row, whether it may enter the index, and if not, why."""
     version = jobs.validate_staged(read_table(spark, data_dir, "embedding_batches"), work_folder(spark, "validated"))
-    judged = version.read("accepted").union(version.read("quarantine"))
-    return judged.select("batch_id", "row_no", "transaction_id", "dimension", "status")
+    checked = version.read("accepted").union(version.read("quarantine"))
+    return checked.select("batch_id", "row_no", "transaction_id", "dimension", "status")
 
 
 def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ import random
 import numpy as np
 import pytest
 
+from casebook.operators.profiling import monthly_users
 from casebook.plans import profiling
+from casebook.plans.inputs import stored_payments
 from casebook.schemas import TRANSACTIONS
-from tests.helpers import at, payment, run_sql, write_rows
+from tests.helpers import assert_same_rows, at, payment, run_sql, write_rows
 
 
 @pytest.fixture(params=["odd", "many"])
@@ -52,3 +54,9 @@ def test_monthly_users_are_within_five_percent(spark, data_dir):
         row = found[month["month_start"]]
         assert row.n_rows == month["n_rows"]
         assert [row.n_users, row.n_fraud_users] == pytest.approx([month["n_users"], month["n_fraud_users"]], rel=0.05)
+
+
+def test_repeating_or_reordering_rows_changes_no_user_estimate(spark, data_dir):
+    payments = stored_payments(spark, data_dir)
+    repeated = payments.union(payments).repartition(5)
+    assert_same_rows(monthly_users(repeated).drop("n_rows"), monthly_users(payments).drop("n_rows"))

@@ -1,4 +1,4 @@
-"""The classifiers, judged on held-out rows. The payments and descriptions are made up for the tests."""
+"""The classifiers, measured on held-out rows. The payments and descriptions are made up for the tests."""
 
 import random
 
@@ -43,8 +43,8 @@ def data_dir(request) -> str:
 
 def held_out_area(rows) -> float:
     assert rows.score.between(0, 1).all()
-    judged = rows[rows.held_out & rows.is_fraud.isin([0, 1])]
-    return area_under_curve(zip(judged.is_fraud, judged.score))
+    labelled = rows[rows.held_out & rows.is_fraud.isin([0, 1])]
+    return area_under_curve(zip(labelled.is_fraud, labelled.score))
 
 
 def test_field_scores_rank_held_out_fraud_high(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Shuffling pairs and training the encoder, judged on held-out pairs. The descriptions are made up."""
+"""Shuffling pairs and training the encoder, measured on held-out pairs. The descriptions are made up."""
 
 import itertools
 import math

@@ -90,6 +90,10 @@ class Strip:
         lines, columns = np.divmod(np.flatnonzero(chosen), chosen.shape[1])
         return np.column_stack([self.rows[lines], self.span.start + columns])
 
+    def lines_of(self, pairs: np.ndarray) -> np.ndarray:
+        """The line of `bounds` that each pair lies in."""
+        return np.searchsorted(self.rows, pairs[:, 0])
+
 
 class Tile:
     """A non-empty block of queries and the corpus block that they are searched in."""
@@ -121,6 +125,11 @@ class Tile:
                     np.copyto(strip.bounds, strip.barred, where=~compare(query_values[rows, None], corpus_values[span]))
                 yield strip
 
+    def are_loose(self, strip: Strip, pairs: np.ndarray) -> np.ndarray:
+        """Which of the strip's `pairs` must be measured, because their bound may lie below their distance."""
+        exact_queries = self.corpus.bounds.is_exact(self.query_vectors[strip.rows])
+        return ~(exact_queries[strip.lines_of(pairs)] & self.corpus.bounds.exact_rows[pairs[:, 1]])
+
     def distances(self, pairs: np.ndarray) -> np.ndarray:
         """The exact distance of each (query position, corpus position) pair."""
         result, corpus = np.empty(len(pairs)), self.corpus
@@ -173,18 +182,17 @@ def _rivals(tile: Tile, strip: Strip, limits: np.ndarray, k: int) -> np.ndarray:
 
 
 def nearest_in_tile(tile: Tile, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's `k` nearest entries, with `distance` and `hit_rank`. Those beyond its reach may lack."""
-    bounds, resolution = tile.corpus.bounds, tile.corpus.metric.resolution
+    """Each query's `k` nearest entries, with `distance` and `hit_rank`; it may omit any beyond its reach."""
+    resolution = tile.corpus.metric.resolution
     for strip in tile.strips():
         reach = tile.reach[strip.rows]
         pairs, distances = _take_lowest(strip, reach, k)
-        lines = np.searchsorted(strip.rows, pairs[:, 0])
-        loose = ~(bounds.is_exact(tile.query_vectors[strip.rows])[lines] & bounds.exact_rows[pairs[:, 1]])
+        loose = tile.are_loose(strip, pairs)
         if loose.any():
             # A pick that is farther than its bound may have displaced entries that are nearer than it.
             distances[loose] = tile.distances(pairs[loose])
             farthest = np.full(len(reach), -np.inf)
-            np.maximum.at(farthest, lines[loose], distances[loose])
+            np.maximum.at(farthest, strip.lines_of(pairs[loose]), distances[loose])
             rivals = _rivals(tile, strip, np.minimum(farthest, reach), k)
             pairs, distances = np.concatenate([pairs, rivals]), np.concatenate([distances, tile.distances(rivals)])
         order = np.lexsort((pairs[:, 1], np.rint(distances / resolution) if resolution else distances, pairs[:, 0]))
@@ -196,8 +204,10 @@ def nearest_in_tile(tile: Tile, k: int) -> Iterator[pa.RecordBatch]:
 def within_reach_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:
     """Every entry within each query's reach, with its `distance`."""
     for strip in tile.strips():
-        pairs = strip.pairs(strip.within(tile.reach[strip.rows]))
-        distances = tile.distances(pairs)
+        near = strip.within(tile.reach[strip.rows])
+        pairs, distances = strip.pairs(near), strip.bounds[near].astype(np.float64) + 0.0
+        loose = tile.are_loose(strip, pairs)
+        distances[loose] = tile.distances(pairs[loose])
         close = distances <= tile.reach[pairs[:, 0]]
         yield from tile.hits(pairs[close], distance=distances[close])
 

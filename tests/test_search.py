@@ -170,6 +170,14 @@ def test_radius_search_and_close_pairs_leave_nothing_out(spark, limits):
     assert_same_rows(exact.close_pairs(corpus, 0.019, limits), [pair for pair in close if pair[0] < pair[1]])
 
 
+def test_a_radius_includes_its_edge_for_word_counts(spark):
+    queries, corpus = word_counts(270, seed=1), word_counts(1100)
+    distances = squared_distances(queries, corpus)
+    close = [(query, entry, float(distances[query, entry])) for query, entry in np.argwhere(distances <= 4).tolist()]
+    sides = vector_frame(spark, queries, "query_id"), vector_frame(spark, corpus).coalesce(1)
+    assert_same_rows(exact.within_radius(*sides, 4), close)
+
+
 @ROUTES
 def test_lookalike_groups_follow_long_chains_through_crowds(spark, limits):
     crowd = np.linspace(60, 60.5, 100)

@@ -41,6 +41,37 @@ def test_from_generated_payments_to_an_answer(spark, run, folder):
     assert read_index(spark, f"{folder}/index").count() == 400
 
 
+def test_a_loaded_table_is_corrected_scored_and_explained(spark, run, odd_dir, folder):
+    name = unique_name("demo.loaded")
+    table, feed = f"--table {name} --location {folder}/table", f"--source {odd_dir}/transaction_feed.parquet"
+    assert "accepted" in run(f"load {table} --source {odd_dir}/card_transactions.parquet")
+    assert "appended 0" not in run(f"append {table} {feed} --quarantine {folder}/aside")
+    explain = f"justify-feed {feed} --index {folder}/index"
+    for number, command in enumerate([f"upsert {feed}", "deduplicate", f"score --model {folder}/model", explain]):
+        assert "published" in run(f"{command} {table} --output {folder}/{number}")
+    assert f"|{spark.table(name).count()} " in run(f"time-encoders {table} --encoders hashed")
+
+
+def test_merged_files_become_an_index_that_a_stream_updates_and_training_rebuilds(spark, run, odd_dir, tmp_path):
+    (tmp_path / "staged").mkdir()
+    for row in odd_tables.read(odd_dir, "batch_files").to_pylist():
+        (tmp_path / "staged" / row["file_name"]).write_bytes(row["file_bytes"])
+    run(f"merge --source {tmp_path}/staged --output {tmp_path}/index")
+    places = f"--index {tmp_path}/index --output {tmp_path}/live --checkpoint {tmp_path}/progress"
+    run(f"stream-index --source {odd_dir}/embedding_batches.parquet {places}")
+    n_live = read_index(spark, f"{tmp_path}/live", "enc-base").count()
+    assert n_live > read_index(spark, f"{tmp_path}/index").count()
+    pairs = f"--source {odd_dir}/labeled_pairs.parquet"
+    assert "encoder: words-" in run(f"rebuild-index {pairs} --index {tmp_path}/live --model {tmp_path}/model")
+    assert read_index(spark, f"{tmp_path}/live").count() == n_live
+
+
+@pytest.mark.parametrize("command", ["stream-ingest", "stream-counts", "stream-embed", "stream-velocity --windows"])
+def test_a_stream_command_works_off_the_feed_and_returns(run, odd_dir, tmp_path, command):
+    run(f"{command} --source {odd_dir}/transaction_feed.parquet --output {tmp_path}/out --checkpoint {tmp_path}/at")
+    assert any((tmp_path / "out").rglob("*.parquet"))
+
+
 def test_a_search_lists_the_questions_that_it_cannot_answer(spark, run, odd_dir, folder):
     questions = odd_tables.read(odd_dir, "query_vectors")
     sound = sound_vectors(questions, "query_id")

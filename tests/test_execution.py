@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook import plans, session
-from casebook.operators import keyed, velocity
+from casebook.operators import graph, keyed, velocity
 from casebook.operators.sizing import count_if_small
 from casebook.plans import streams_sql, velocity_sql
 from tests.helpers import assert_matches_sql
@@ -63,6 +63,29 @@ def test_a_hot_group_is_spread_over_tasks(burst):
     assert largest_task_share(keyed.with_group_size(burst, "user_id", "transaction_id", "size")) < 0.12
 
 
+def merged_by_user(burst: DataFrame) -> DataFrame:
+    return keyed.merge_rows(burst, burst.where("transaction_id % 3 = 1"), "user_id")
+
+
+def risk_spread_from_users(burst: DataFrame) -> DataFrame:
+    nodes = burst.selectExpr("transaction_id", "transaction_id < 9 AS known_fraud")
+    return graph.spread_risk(nodes, burst.withColumnRenamed("user_id", "neighbour_id"), steps=2)
+
+
+@pytest.mark.parametrize("operation", [merged_by_user, risk_spread_from_users])
+def test_unsalted_joins_have_a_shape_in_which_spark_splits_a_hot_key(burst, configure, capsys, operation):
+    configure("spark.sql.adaptive.enabled", "true")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    result = operation(burst)
+    result.collect()
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_an_id_range_and_its_columns_reach_the_scan(plan_of):
     plan = plan_of("scan_id_range")
     assert "GreaterThanOrEqual(transaction_id,200000), LessThan(transaction_id,400000)" in plan

@@ -72,7 +72,7 @@ EXCEPTIONS = (
 def _folded(character: str) -> int:
     if unicodedata.category(character) in ("Mn", "Cf"):
         return 0
-    plain = unicodedata.normalize("NFKD", character)[0].lower()[0]
+    plain = unicodedata.normalize("NFKC", character)[0].lower()[0]
     plain = _LATIN.get(character) or _LATIN.get(plain, plain)
     return ord(plain) if plain.isalnum() else SPACE
 
@@ -86,10 +86,11 @@ def fold_table() -> np.ndarray:
 def fold(texts: list[str], table: np.ndarray) -> list[str]:
     """Each text as folded words between single spaces.
 
-    Case, accents and invisible characters go, and lookalikes become the letters they stand for. Three or
-    more signs in a row are decoration rather than spelling, and part words like any punctuation.
+    Case, stray marks and invisible characters go, and lookalikes become the letters they stand for. Accented
+    letters stay, since they tell words apart in many languages. Three or more signs in a row are decoration
+    rather than spelling, and part words like any punctuation.
     """
-    points, bounds = code_points(texts)
+    points, bounds = code_points([unicodedata.normalize("NFC", text) for text in texts])
     signs = np.flatnonzero(np.isin(points, _SIGNS, kind="sort"))
     decoration = signs[:-2][signs[2:] - signs[:-2] == 2]
     points = table.take(points, mode="clip")

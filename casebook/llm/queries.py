@@ -12,7 +12,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import bpe, exact_dedup, mixing, simhash, toxicity
+from casebook.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    language_id,
+    language_model,
+    mixing,
+    pii,
+    pii_patterns,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from casebook.llm.texts import whole_text
 from casebook.operators.sizing import spread
 from casebook.sources.tables import table_path
@@ -44,12 +56,49 @@ def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     return toxicity.fit_toxicity(documents, labels.where(~held_out(3, 1)))
 
 
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the unigram and trigram models of nine tenths of the corpus."""
+    scores = language_model.train_and_score(_texts(spark, data_dir), ~held_out(10))
+    return scores.select("doc_id", held_out(10), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end` spans, with counts and a digest of the pattern matches."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    documents, matched = _texts(spark, data_dir), F.filter("spans", lambda span: span.by_pattern)
+    return pii.find_personal_data(documents, pii.fit_field(documents)).select(
+        "doc_id",
+        *map(count, pii_patterns.KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by the prototypes of four fifths of the corpus."""
+    documents = _texts(spark, data_dir, "lang")
+    profiles = language_id.learn_languages(documents.where(~held_out(5)))
+    return language_id.identify_languages(documents, profiles).select("doc_id", held_out(5), "lang_pred", "score")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles, and its group under links of up to 4 differing bits."""
     groups = simhash.near_duplicate_groups(_texts(spark, data_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 13-word windows of earlier ones, and a digest of what is left."""
+    cleaned = substring_dedup.remove_repeated_passages(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the size of its group of identical texts and the one that stays."""
     marked = exact_dedup.mark_exact_duplicates(_read(spark, data_dir, "documents", "doc_id", "text"))
@@ -86,3 +135,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.arrow_udf(_ids_sha256, "string")(ids).alias("ids_sha256"),
         F.sha2(bpe.decoded(ids, tokenizer), 256).alias("decoded_sha256"),
     )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and the group that they connect it to."""
+    return embedding_dedup.near_duplicate_vectors(_read(spark, data_dir, "embeddings", "vec_id", "embedding"))

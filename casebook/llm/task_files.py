@@ -46,3 +46,9 @@ def publish(draft: str, location: str) -> None:
     """Give a finished file its final name."""
     system, path = locate(draft)
     system.move(path, locate(location)[1])
+
+
+def exists(location: str) -> bool:
+    """Whether there is a file at `location`."""
+    system, path = locate(location)
+    return system.get_file_info(path).is_file

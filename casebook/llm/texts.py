@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.llm.arrays import as_binaries, bounds_of, bytes_of, slices
+from casebook.llm.arrays import as_binaries, bounds_of, bytes_of, chained, slices
 from casebook.session import unique_name
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -79,6 +79,14 @@ class Words(NamedTuple):
         encoded = as_binaries(self.starts, self.content).dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
+    def phrase_hashes(self, length: int) -> np.ndarray:
+        """For each word, a hash of the `length` words from it on, also where those run past its text."""
+        numbers, distinct = self.numbered()
+        single, hashes = np.pad(word_hashes(distinct)[numbers], (0, length)), np.zeros(len(numbers), np.uint64)
+        for offset in range(length):
+            hashes = chained(hashes, single[offset : offset + len(numbers)])
+        return hashes
+
 
 def split_words(texts: pa.Array, last_word: bytes = b"") -> Words:
     """The matches of `WORD_PATTERN` in each text, followed by `last_word` if there is one."""

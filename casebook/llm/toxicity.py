@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.llm.arrays import owners_of
+from casebook.functions.arrow import to_vectors
+from casebook.llm.arrays import chained, owners_of
 from casebook.llm.fitting import most_probable
 from casebook.llm.lexicon import Lexicon, Matcher, fold, fold_table, make_lexicon
-from casebook.llm.texts import per_text, whole_text
+from casebook.llm.texts import per_text, row_key, split_words
 from casebook.session import checkpoint
 
 THRESHOLD = 0.7
@@ -23,8 +24,10 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 4096
 
 _ADDED_WORDS = 20
-_STEM_LENGTHS = (4, 5, 6)
-_LONGEST_TERM = 40
+_SHINGLE_WORDS = 5
+_MIN_HASHES = 3
+# Stems of several lengths, and the whole word unless it is longer still.
+_TERM_LENGTHS = (4, 5, 6, 7, 8, 40)
 _MIN_SURPRISE = 10.0
 _MIN_ODDS_RATIO = 20.0
 _MATCH = pa.struct({"term": pa.int32(), "density": pa.float64()})
@@ -53,27 +56,47 @@ def _matches(lexicon: Lexicon) -> Column:
     return per_text(match, "array<struct<term int, density double>>")
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The words and stems whose documents are toxic far more often than others, and than chance explains."""
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """The `key` and `toxic` of one example per family of copies, whose rare words would else look telling."""
+
+    def min_hashes(texts: pa.Array) -> pa.Array:
+        words = split_words(texts, b"_ " * _SHINGLE_WORDS)
+        spans = np.column_stack([words.bounds[:-1], words.bounds[1:] - _SHINGLE_WORDS]).ravel()
+        shingles = words.phrase_hashes(_SHINGLE_WORDS)
+        lowest = [np.minimum.reduceat(chained(shingles, seed), spans)[::2] for seed in range(_MIN_HASHES)]
+        return to_vectors(np.column_stack(lowest).view(np.int64))
+
+    signed = examples.select(row_key().alias("key"), "toxic", per_text(min_hashes, "array<long>").alias("hashes"))
+    for at in range(_MIN_HASHES):
+        first = F.max(F.struct("toxic", "key", "hashes")).alias("first")
+        signed = signed.groupBy(F.col("hashes")[at]).agg(first).select("first.*")
+    return signed.drop("hashes")
+
+
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """The words and stems found far more often in toxic examples, weighted by how surely that is no chance."""
     table = fold_table()
 
-    def patterns(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in fold(texts.to_pylist(), table):
-            words = {f" {word} " for word in set(text.split())}
-            found.append(list({word[: length + 1] for word in words for length in (*_STEM_LENGTHS, _LONGEST_TERM)}))
-        return pa.array(found, pa.list_(pa.string()))
+    def distinct_words(texts: pa.Array) -> pa.Array:
+        return pa.array([list(set(text.split())) for text in fold(texts.to_pylist(), table)], pa.list_(pa.string()))
 
-    terms = examples.select("toxic", F.explode(per_text(patterns, "array<string>", 2**19)).alias("term"))
-    terms = terms.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
+    words = examples.select(toxic, F.explode(per_text(distinct_words, "array<string>")).alias("word"))
+    words = checkpoint(words.groupBy("word").agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean")))
+    totals = words.agg(F.sum(toxic), F.sum(clean)).first()
+    if not all(totals):
+        return {}
+    pattern = F.concat(F.lit(" "), "word", F.lit(" "))
+    term = F.explode(F.array_distinct(F.array(*(F.left(pattern, F.lit(length + 1)) for length in _TERM_LENGTHS))))
+    terms = words.withColumn("term", term).groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     surprise = sum(
-        count * F.log(F.greatest(count, F.lit(1)) / (toxic + clean) / share)
-        for count, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
+        count * F.log(F.greatest(count, F.lit(1)) / (toxic + clean) * (sum(totals) / total))
+        for count, total in zip((toxic, clean), totals)
     )
-    odds_ratio = toxic / (clean + 0.5) * (1 - toxic_share) / toxic_share
+    odds_ratio = toxic / (clean + 0.5) * (totals[1] / totals[0])
     telling = terms.where((odds_ratio >= _MIN_ODDS_RATIO) & (surprise >= _MIN_SURPRISE))
-    return [row.term for row in telling.orderBy(surprise.desc(), "term").limit(max_terms).collect()]
+    weight = F.least(surprise / (2 * _MIN_SURPRISE), F.lit(1.0))
+    return dict(telling.orderBy(surprise.desc(), "term").limit(max_terms).select("term", weight).collect())
 
 
 def _reweighed(start: ToxicityModel, examples: pa.Table) -> ToxicityModel:
@@ -90,7 +113,7 @@ def _reweighed(start: ToxicityModel, examples: pa.Table) -> ToxicityModel:
         by_term = scale * np.bincount(term, error[example] * density, len(weights))
         return np.concatenate([[error.sum(), error @ evidence], by_term])
 
-    spread = np.array([1.0, 15.0, *[0.4] * len(start.lexicon.weights)])
+    spread = np.array([1.0, 8.0, *[0.3] * len(start.lexicon.weights)])
     bias, scale, *weights = most_probable(gradient, prior, spread, steps=300).tolist()
     weights = {pattern: max(weight, 0.0) for pattern, weight in zip(start.lexicon.weights, weights)}
     return ToxicityModel(Lexicon(weights, start.lexicon.exceptions), bias, scale)
@@ -106,23 +129,22 @@ def fit_toxicity(
     """Add up to `max_terms` words and stems to the lexicon of `start`, and fit all weights to `labels`.
 
     `labels` has `doc_id` and `toxic`. At most `max_examples` of them are used, chosen by a hash of the id.
-    Labels other than 0 and 1 and null ids are ignored. Copies of a text count once, as toxic if any label
-    says so. Without examples of both classes, `start` is returned as it is.
+    Labels other than 0 and 1 and null ids are ignored. Copies and near copies count once, as toxic if any
+    label says so. Without examples of both classes, `start` is returned as it is.
     """
     start = start or ToxicityModel()
     labels = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where(F.col("toxic").isin(0, 1))
     labels = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     chosen = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = documents.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-    examples = checkpoint(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if toxic_share in (None, 0, 1):
+    texts = documents.select("doc_id", "text")
+    chosen = _one_per_family(texts.join(chosen, "doc_id"))
+    chosen = checkpoint(chosen.orderBy(F.xxhash64("key")).limit(max_examples))
+    if chosen.select("toxic").distinct().count() < 2:
         return start
-    weights = dict.fromkeys(_telling_terms(examples, toxic_share, max_terms), 1.0) | start.lexicon.weights
-    lexicon = Lexicon(weights, start.lexicon.exceptions)
-    matched = examples.select(F.xxhash64("text").alias("order"), "toxic", _matches(lexicon).alias("matches"))
-    matched = matched.orderBy("order").limit(max_examples).toArrow()
-    return _reweighed(ToxicityModel(lexicon, start.bias, start.scale), matched)
+    examples = texts.withColumn("key", row_key()).join(F.broadcast(chosen), "key")
+    lexicon = Lexicon(_telling_terms(examples, max_terms) | start.lexicon.weights, start.lexicon.exceptions)
+    matched = examples.select("key", "toxic", _matches(lexicon).alias("matches")).distinct().orderBy("key")
+    return _reweighed(ToxicityModel(lexicon, start.bias, start.scale), matched.limit(max_examples).toArrow())
 
 
 def toxicity_score(model: ToxicityModel) -> Column:

@@ -171,8 +171,9 @@ def mark_exact_duplicates(documents: DataFrame, memory_bytes: int = MEMORY_BYTES
     if not crowded.isEmpty():
         copies = with_salt(records, crowded, "text_hash", F.col("tie")).where(F.col("salts").isNotNull())
         shares = checkpoint(_merge_equal(copies, ["text_hash", "salt"], memory_bytes).drop("salts", "salt"))
+        shares = shares.withColumn("share", F.col("group"))
         finals = _merge_equal(shares.where("kept"), ["text_hash"], memory_bytes)
-        finals = checkpoint(finals.select("group", "keep_id", "group_size", F.col("kept").alias("won")))
-        shares = shares.drop("keep_id", "group_size").join(broadcast_if_small(finals), "group")
+        finals = checkpoint(finals.select("share", "keep_id", "group_size", F.col("kept").alias("won")))
+        shares = shares.drop("keep_id", "group_size").join(broadcast_if_small(finals), "share")
         marked = marked.unionByName(shares.withColumn("kept", F.col("kept") & F.col("won")).drop("won"))
     return marked.select(*carried, *_VERDICT).toDF(*documents.columns, *_VERDICT)

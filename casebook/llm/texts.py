@@ -121,6 +121,7 @@ def single_spaced(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     """Translated `code_points` without the zeros, and with every run of spaces in a text cut to one."""
     zeros = np.flatnonzero(points == 0)
     points, bounds = np.delete(points, zeros), bounds - np.searchsorted(zeros, bounds)
-    surplus = np.append(False, (points[1:] == SPACE) & (points[:-1] == SPACE))
+    blank = points == SPACE
+    surplus = blank & np.roll(blank, 1)
     surplus[bounds[:-1]] = False
     return points[~surplus], bounds - np.searchsorted(np.flatnonzero(surplus), bounds)

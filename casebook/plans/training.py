@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casebook.jobs import retraining as jobs
-from casebook.models.encoders import HashedEncoder, WordEncoder, text_cosine
+from casebook.models.encoders import HashedEncoder, text_cosine
 from casebook.operators import pairs
 from casebook.operators.sizing import spread
 from casebook.session import work_folder
@@ -41,16 +41,6 @@ def retrain_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.retrain_encoder(read_table(spark, data_dir, "labeled_pairs"), work_folder(spark, "encoder"))
 
 
-def finetune_pretrained_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable pair's cosine before and after one epoch of fine-tuning pretrained word vectors.
-
-    The data folder holds no model, so the vectors are first learned from the texts without labels.
-    """
-    labelled, folder = read_table(spark, data_dir, "labeled_pairs"), work_folder(spark, "encoder")
-    pretrained = WordEncoder.read(jobs.pretrain_encoder(labelled, f"{folder}/pretrained"))
-    return jobs.retrain_encoder(labelled, f"{folder}/tuned", start=pretrained)
-
-
 def rebuild_index_after_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index encoded anew with a retrained encoder, so that stored and query vectors agree."""
     labelled, index = (read_table(spark, data_dir, name) for name in ("labeled_pairs", "vector_index"))

@@ -4,7 +4,9 @@ import pytest
 
 from casebook.models.encoders import embedding, open_encoder
 from casebook.models.pretrained import model_verdict
-from casebook.plans.justification import LANGUAGE_MODEL_SETTING, sample_model_justifications
+from casebook.models.writers import open_writer
+from casebook.operators.justify import Justifier
+from casebook.plans.justification import justify_requests
 
 STAND_INS = {
     "sentence_transformers": """
@@ -51,8 +53,7 @@ def test_a_ready_made_classifier_labels_each_text(texts):
     assert verdicts == [("small on cpu", 0.25), ("small on cpu", 1)]
 
 
-def test_the_configured_language_model_writes_the_justifications(spark, odd_dir):
-    session = spark.newSession()
-    session.conf.set(LANGUAGE_MODEL_SETTING, "small")
-    (answer,) = sample_model_justifications(session, odd_dir).select("writer", "response").distinct().collect()
-    assert answer == ("model:small", "small float32 {'max_new_tokens': 100, 'do_sample': True, 'temperature': 0.7}")
+def test_a_language_model_writes_the_justifications(spark, odd_dir):
+    answers = justify_requests(spark, odd_dir, Justifier(writer=open_writer("model:small")))
+    (answer,) = answers.select("response").distinct().collect()
+    assert answer.response == "small float32 {'max_new_tokens': 100, 'do_sample': True, 'temperature': 0.7}"

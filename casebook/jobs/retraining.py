@@ -12,6 +12,7 @@ from casebook.jobs.embedding import write_encoded
 from casebook.jobs.justification import described_entries
 from casebook.models import training
 from casebook.models.encoders import Encoder, WordEncoder, text_cosine
+from casebook.models.training import Schedule
 from casebook.operators import pairs as pair_ops
 from casebook.operators.sizing import spread
 from casebook.sources.run_log import record_run
@@ -42,20 +43,14 @@ def write_minibatches(pairs: DataFrame, folder: str, seed: int = 42, size: int =
     return version.publish(seed=seed, batch_size=size)
 
 
-def _count_examples(examples: DataFrame) -> int:
-    n_examples = examples.count()
-    if not n_examples:
-        raise ValueError("no labelled pair is usable for training")
-    return n_examples
-
-
 def _train_and_save(
-    examples: DataFrame, folder: str, start: WordEncoder | None, schedule: training.Schedule | None
+    examples: DataFrame, folder: str, start: WordEncoder | None = None, schedule: Schedule = Schedule()
 ) -> tuple[WordEncoder, Version]:
     """Returns the encoder that training started from and the version that holds the trained one."""
-    spark, n_examples = examples.sparkSession, _count_examples(examples)
-    schedule = schedule or (training.Schedule() if start else training.scratch_schedule(examples, n_examples))
-    start = start or WordEncoder.untrained(training.frequent_words(examples, n_examples))
+    spark, n_examples = examples.sparkSession, examples.count()
+    if not n_examples:
+        raise ValueError("no labelled pair is usable for training")
+    start = start or WordEncoder.untrained(training.frequent_words(examples))
     version = VersionedFolder(spark, folder).draft()
     training.train(start, examples, n_examples, schedule).write(version)
     version.publish(started_from=start.name, training_samples=n_examples, **asdict(schedule))
@@ -64,21 +59,12 @@ def _train_and_save(
     return start, version
 
 
-def pretrain_encoder(pairs: DataFrame, folder: str) -> Version:
-    """Save an encoder learned without labels from the texts of the pairs that aren't held out."""
-    examples = pair_ops.usable_pairs(schemas.conform(pairs, schemas.PAIRS)).where(~is_held_out("pair_id"))
-    n_examples = _count_examples(examples)
-    version = VersionedFolder(pairs.sparkSession, folder).draft()
-    training.pretrain(examples, n_examples).write(version)
-    return version.publish(training_samples=n_examples)
-
-
 def retrain_encoder(
-    pairs: DataFrame, folder: str, start: WordEncoder | None = None, schedule: training.Schedule | None = None
+    pairs: DataFrame, folder: str, start: WordEncoder | None = None, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Train an encoder on four fifths of the pairs, save it in `folder` and record the run there.
 
-    A given `start` is fine-tuned for one epoch; otherwise training starts from signed hashing.
+    A given `start` is trained further; otherwise training starts from signed hashing.
     Returns each usable pair's cosine before training and with the saved encoder, and whether it was
     `held_out`. Raises `ValueError` if there is no pair to train on.
     """
@@ -102,7 +88,7 @@ def rebuild_index(pairs: DataFrame, old_index: DataFrame, model_folder: str, ind
     spark = pairs.sparkSession
     saved = VersionedFolder(spark, model_folder).latest()
     if saved is None:
-        _, saved = _train_and_save(pair_ops.usable_pairs(pairs), model_folder, None, None)
+        _, saved = _train_and_save(pair_ops.usable_pairs(pairs), model_folder)
     version = VersionedFolder(spark, index_folder).draft()
     write_encoded(version, described_entries(old_index), WordEncoder.read(saved))
     n_lost = version.write("without_text", old_index.where(F.col("text").isNull()).select("transaction_id")).count()

@@ -3,47 +3,42 @@
 In each epoch Spark shuffles the pairs into shards, every shard runs mini-batch gradient descent
 from the same weights, and the changes are averaged: iterative parameter mixing, after McDonald, Hall
 and Mann, "Distributed Training Strategies for the Structured Perceptron" (2010). Shards and their
-order depend on seed, epoch and `pair_id` alone, so a lost task is simply run again.
+order depend on the schedule and the pairs alone, so any cluster trains the same encoder and a lost task
+is simply run again.
 """
 
 import functools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.functions.arrow import unit_rows
-from casebook.models.encoders import WordEncoder
-from casebook.operators.matrices import one_per_core, reduce_matrix
+from casebook.models.encoders import WordEncoder, on_grid
+from casebook.operators.matrices import reduce_matrix
 from casebook.operators.pairs import shuffle_key
-from casebook.operators.sizing import spread
 
-# The weights that every task holds: at most 12 MiB.
-MAX_WORDS = 8192
+# So many words get a row of the weight table to themselves: at most 48 MiB in every task.
+OWN_ROWS = 32_768
 
-_MIN_WORD_COUNT = 8
-_MIN_WORD_SHARE = 0.002
-_MIN_SHARD_PAIRS = 512
-_MAX_SHARD_PAIRS = 1_000_000
-_ENOUGH_STEPS = 500
-_MAX_EPOCHS = 4
+_USES_FOR_OWN_ROW = 8
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train; the defaults fine-tune an encoder that knows its words.
+    """How long and how fast to train. Each task trains on a shard of about `shard_pairs` pairs at most.
 
     The learning rate is the length of a step. It rises over the warm-up and then falls to zero.
     """
 
-    epochs: int = 1
+    epochs: int = 2
     batch_size: int = 32
-    warmup_steps: int = 100
-    learning_rate: float = 2.0
+    warmup_steps: int = 10
+    learning_rate: float = 3.0
+    shard_pairs: int = 65_536
     seed: int = 42
 
     def rate(self, step: int, total_steps: int) -> float:
@@ -52,55 +47,11 @@ class Schedule:
         return self.learning_rate * max(0, min((step + 1) / max(1, self.warmup_steps), falling))
 
 
-def _shard_count(pairs: DataFrame, n_pairs: int, schedule: Schedule) -> int:
-    """One shard per core, unless shards would be too long for a task or hardly outlast the warm-up."""
-    fewest = max(_MIN_SHARD_PAIRS, 2 * schedule.warmup_steps * schedule.batch_size)
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    return max(min(math.ceil(n_pairs / fewest), cores), math.ceil(n_pairs / _MAX_SHARD_PAIRS))
-
-
-def scratch_schedule(pairs: DataFrame, n_pairs: int) -> Schedule:
-    """The schedule for an encoder that starts from hashes: few pairs take several epochs, many take one."""
-    schedule = Schedule(warmup_steps=10)
-    steps = n_pairs / _shard_count(pairs, n_pairs, schedule) / schedule.batch_size
-    return replace(schedule, epochs=min(math.ceil(_ENOUGH_STEPS / steps), _MAX_EPOCHS))
-
-
-def _texts(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("text1", "text2")).alias("text"))
-
-
-def frequent_words(pairs: DataFrame, n_pairs: int) -> list[str]:
-    """The words that `n_pairs` pairs use often enough to learn from, up to the model's size."""
-    words = _texts(pairs).select(F.explode(F.split(F.lower("text"), " ")).alias("word")).where(F.col("word") != "")
-    common = words.groupBy("word").count().where(F.col("count") >= max(_MIN_WORD_COUNT, _MIN_WORD_SHARE * n_pairs))
-    return [row.word for row in common.orderBy(F.desc("count"), "word").take(MAX_WORDS)]
-
-
-def pretrain(pairs: DataFrame, n_pairs: int) -> WordEncoder:
-    """Learn word vectors from the pairs' texts alone, without labels, in one pass.
-
-    A word's vector is its hash plus some of the hashes of the words it is found with, so words used
-    alike come to lie closer (random indexing). Rare words get longer vectors than common ones.
-    """
-    start = WordEncoder.untrained(frequent_words(pairs, n_pairs))
-    n_words = len(start.words)
-    shape = (n_words, start.dimension + 1)
-
-    def company(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        table, totals = start.lookup_table(), np.zeros(shape)
-        for batch in batches:
-            for used, counts in start.bags(batch["text"], 256):
-                present, learned = np.sign(counts), used < n_words
-                texts = np.column_stack([np.ones(len(counts)), present @ table[used]])
-                totals[used[learned]] += present[:, learned].T @ texts
-        return totals
-
-    totals = reduce_matrix(_texts(one_per_core(spread(pairs))), company, shape)
-    n_texts = totals[:, :1].clip(1)
-    context = unit_rows(totals[:, 1:] / n_texts - start.vectors)
-    rarity = np.sqrt(np.log1p(2 * n_pairs / n_texts))
-    return start.with_vectors(unit_rows(start.vectors + context / 4) * rarity)
+def frequent_words(pairs: DataFrame, own_rows: int = OWN_ROWS) -> list[str]:
+    """The words that get a row of their own. All others are trained too, in the rows that they share by hash."""
+    words = pairs.select(F.explode(F.split(F.lower(F.concat_ws(" ", "text1", "text2")), " ")).alias("word"))
+    common = words.where(F.col("word") != "").groupBy("word").count().where(F.col("count") >= _USES_FOR_OWN_ROW)
+    return [row.word for row in common.orderBy(F.desc("count"), "word").take(own_rows)]
 
 
 def _loss_gradient(sums: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -116,34 +67,37 @@ def _loss_gradient(sums: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def _descend(
     batches: Iterator[pa.RecordBatch], encoder: WordEncoder, schedule: Schedule, step: int, total_steps: int
 ) -> np.ndarray:
-    """Train on one shard; returns the change of the word vectors times the shard's number of pairs."""
-    table, n_words, n_pairs = encoder.lookup_table(), len(encoder.words), 0
+    """Train on one shard; returns the change of each row of weights and, after it, 1 if there was any."""
+    table = encoder.vectors.copy()
     for batch in batches:
         texts = pa.concat_arrays([batch["text1"], batch["text2"]])
         paired = texts.take(np.arange(len(texts)).reshape(2, -1).T.ravel())
         labels = np.split(batch["label"].to_numpy(), range(schedule.batch_size, len(batch), schedule.batch_size))
         for (used, counts), wanted in zip(encoder.bags(paired, 2 * schedule.batch_size), labels):
-            learned = used < n_words
-            gradient = counts[:, learned].T @ _loss_gradient(counts @ table[used], wanted)
-            table[used[learned]] -= schedule.rate(step, total_steps) * gradient / max(np.linalg.norm(gradient), 1e-3)
+            rows = table[used]
+            gradient = counts.T @ _loss_gradient(counts @ rows, wanted)
+            table[used] = rows - gradient * (schedule.rate(step, total_steps) / max(np.linalg.norm(gradient), 1e-3))
             step += 1
-        n_pairs += len(batch)
-    return (table[:n_words] - encoder.vectors).astype(np.float64) * n_pairs
+    change = on_grid(table) - encoder.vectors
+    return np.column_stack([change, change.any(axis=1)])
 
 
 def train(start: WordEncoder, pairs: DataFrame, n_pairs: int, schedule: Schedule) -> WordEncoder:
-    """Train `start` on `n_pairs` usable pairs, which are read once per epoch."""
-    shards = _shard_count(pairs, n_pairs, schedule)
+    """Train `start` on `n_pairs` usable pairs, which are read once per epoch.
+
+    A row's change is averaged over the shards that used it, so more shards don't water down a rare word.
+    """
+    shards = math.ceil(n_pairs / schedule.shard_pairs)
     steps = math.ceil(n_pairs / shards / schedule.batch_size)
 
     def run_epoch(encoder: WordEncoder, epoch: int) -> WordEncoder:
         drawn = pairs.withColumn("draw", shuffle_key(schedule.seed + epoch))
         shuffled = drawn.repartition(shards, "draw").sortWithinPartitions("draw", "pair_id")
-        change = reduce_matrix(
+        totals = reduce_matrix(
             shuffled.select("text1", "text2", "label"),
             lambda batches: _descend(batches, encoder, schedule, epoch * steps, schedule.epochs * steps),
-            encoder.vectors.shape,
+            (len(encoder.vectors), encoder.dimension + 1),
         )
-        return encoder.with_vectors(encoder.vectors + change / n_pairs)
+        return WordEncoder(encoder.words, on_grid(encoder.vectors + totals[:, :-1] / totals[:, -1:].clip(1)))
 
     return functools.reduce(run_epoch, range(schedule.epochs), start)

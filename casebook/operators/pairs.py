@@ -14,6 +14,11 @@ _MAX_SECTIONS = 65_536
 _NEGLIGIBLE = 1e-12
 
 
+def with_derived_ids(pairs: DataFrame) -> DataFrame:
+    """Add a `pair_id` that follows from the content, so that every run holds out the same pairs."""
+    return pairs.withColumn("pair_id", F.xxhash64("text1", "text2", "label"))
+
+
 def with_status(pairs: DataFrame) -> DataFrame:
     """Round `label` to a 32-bit float and add `status`: `ok`, or why training can't use the pair."""
     label = F.col("label")

@@ -9,7 +9,7 @@ import pytest
 
 from casebook.jobs import retraining
 from casebook.models import training
-from casebook.models.encoders import open_encoder, text_cosine
+from casebook.models.encoders import WordEncoder, open_encoder, text_cosine
 from casebook.operators import pairs as pair_ops
 from casebook.plans import training as queries
 from casebook.schemas import PAIRS, VECTOR_INDEX, SchemaError
@@ -71,10 +71,29 @@ def test_training_lowers_the_held_out_loss_well_below_a_constant_answer(spark, r
     assert after < before and after <= 0.6 * constant
 
 
-@pytest.mark.parametrize("tables", ["synonyms_dir", "medium_dir"])
-def test_one_epoch_of_fine_tuning_lowers_the_held_out_loss(spark, request, tables):
-    before, after, _ = held_out_losses(queries.finetune_pretrained_encoder(spark, request.getfixturevalue(tables)))
-    assert after < before
+def test_thousands_of_equally_rare_words_are_all_learned(spark, folder):
+    pairs = spark.range(100_000).selectExpr(
+        "id AS pair_id",
+        "concat('shop', pmod(xxhash64(id), 1000)) AS text1",
+        "concat('store', pmod(xxhash64(id) + id % 2 * (1 + id % 999), 1000)) AS text2",
+        "CAST(1 - id % 2 AS double) AS label",
+    )
+    before, after, constant = held_out_losses(retraining.retrain_encoder(pairs, folder))
+    assert after < before and after <= 0.6 * constant
+
+
+def test_words_without_a_row_of_their_own_are_trained_too(spark, synonyms_dir, folder):
+    pairs = read_table(spark, synonyms_dir, "labeled_pairs")
+    before, after, constant = held_out_losses(retraining.retrain_encoder(pairs, folder, WordEncoder.untrained([])))
+    assert after < before and after <= 0.6 * constant
+
+
+def test_the_number_of_cores_does_not_change_the_encoder(spark, synonyms_dir, folder, monkeypatch):
+    pairs = read_table(spark, synonyms_dir, "labeled_pairs")
+    for cores in (1, 32):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        retraining.retrain_encoder(pairs, folder, schedule=training.Schedule(shard_pairs=400))
+    assert len({version.facts["encoder"] for version in VersionedFolder(spark, folder).published()}) == 1
 
 
 def test_the_trained_encoder_can_be_opened_and_its_run_is_recorded(spark, odd_dir, folder):

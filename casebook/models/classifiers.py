@@ -18,9 +18,9 @@ from casebook.functions.vectors import is_finite
 from casebook.operators.labels import is_labelled
 from casebook.sources.versions import Version, VersionedFolder
 
-# Larger amounts are recording errors, which say nothing about the size of the payment.
+# Amounts from here on may be recording errors. They keep their size, and are flagged beside it.
 _PLAUSIBLE_AMOUNT = 1e6
-_TRAITS = ("category_key", "country_key", "device_key", "time_of_day", "odd_amount", "log_amount")
+_TRAITS = ("category_key", "country_key", "device_key", "time_of_day", "odd_amount", "log_amount", "log_odd_amount")
 # An optimiser passes over its examples many times; with fewer rows a task costs more than its work.
 _MIN_TASK_ROWS = 20_000
 
@@ -28,14 +28,16 @@ _MIN_TASK_ROWS = 20_000
 def _with_traits(payments: DataFrame) -> DataFrame:
     """Describe payments coarsely, so that any number of them falls into few combinations."""
     amount = F.col("amount")
-    plausible = is_finite(amount) & (amount > 0) & (amount < _PLAUSIBLE_AMOUNT)
+    sized = is_finite(amount) & (amount > 0)
+    plausible, size = sized & (amount < _PLAUSIBLE_AMOUNT), F.rint(4 * F.log2((1 + amount) / 100)) / 4
     traits = (
         F.lower(F.trim("category")),
         country_code("country"),
         F.lower(F.trim("device_type")),
         F.floor(F.hour("txn_ts") / 6).cast("string"),
         ~plausible.eqNullSafe(True),
-        F.when(plausible, F.rint(4 * F.log2((1 + amount) / 100)) / 4).otherwise(0.0),
+        F.when(plausible, size).otherwise(0.0),
+        F.when(sized & ~plausible, size).otherwise(0.0),
     )
     return payments.withColumns(dict(zip(_TRAITS, traits)))
 

@@ -7,6 +7,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from casebook.jobs import scoring
+from casebook.models.classifiers import field_features
 from casebook.plans import scoring as queries
 from casebook.plans.streams import stream_fraud_scores
 from casebook.schemas import FEED, REQUESTS, TRANSACTIONS, VECTOR_INDEX
@@ -36,28 +37,29 @@ def planted_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["planted_dir", "medium_dir"])
+@pytest.fixture(params=["planted_dir", "medium_dir", "large_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def held_out_area(rows) -> float:
+def assert_held_out_area(rows, at_least: float, given_100_of_each: float) -> None:
     assert rows.score.between(0, 1).all()
     labelled = rows[rows.held_out & rows.is_fraud.isin([0, 1])]
-    return area_under_curve(zip(labelled.is_fraud, labelled.score))
+    wanted = given_100_of_each if labelled.is_fraud.value_counts().min() >= 100 else at_least
+    assert area_under_curve(zip(labelled.is_fraud, labelled.score)) >= wanted
 
 
 def test_field_scores_rank_held_out_fraud_high(spark, data_dir):
     scores = queries.fraud_score_from_fields(spark, data_dir).toArrow()
     labels = ["transaction_id", "is_fraud"]
     assert_same_rows(scores.select(labels), odd_tables.read(data_dir, "card_transactions").select(labels))
-    assert held_out_area(scores.to_pandas()) >= 0.85
+    assert_held_out_area(scores.to_pandas(), 0.85, 0.85)
 
 
 def test_vector_scores_rank_held_out_fraud_high(spark, data_dir):
     rows = queries.fraud_score_from_vectors(spark, data_dir).toPandas()
     assert sorted(rows.transaction_id) == sorted(sound_vectors(odd_tables.read(data_dir, "vector_index")))
-    assert held_out_area(rows) >= 0.85
+    assert_held_out_area(rows, 0.85, 0.9)
 
 
 def test_text_labels_rank_held_out_fraud_high(spark, data_dir):
@@ -66,14 +68,20 @@ def test_text_labels_rank_held_out_fraud_high(spark, data_dir):
     assert len(rows) == len(requests) and rows.score.between(0.5, 1).all()
     assert set(rows.label) == {"fraud", "legitimate"} and rows.groupby("text").score.nunique().max() == 1
     fraud_probability = rows.score.where(rows.label == "fraud", 1 - rows.score)
-    assert held_out_area(rows.assign(score=fraud_probability, is_fraud=rows.verdict)) >= 0.8
+    assert_held_out_area(rows.assign(score=fraud_probability, is_fraud=rows.verdict), 0.8, 0.85)
 
 
 def test_streamed_scores_rank_new_fraud_high(spark, data_dir):
     feed = odd_tables.read(data_dir, "transaction_feed").to_pandas().drop_duplicates("delivery_id")
     rows = stream_fraud_scores(spark, data_dir).toPandas().merge(feed, how="outer", validate="1:1")
     is_new = ~rows.transaction_id.isin(odd_tables.read(data_dir, "card_transactions")["transaction_id"].to_numpy())
-    assert len(rows) == len(feed) and held_out_area(rows.assign(held_out=is_new)) >= 0.8
+    assert len(rows) == len(feed)
+    assert_held_out_area(rows.assign(held_out=is_new), 0.8, 0.85)
+
+
+def test_very_large_amounts_keep_their_size(spark):
+    payments = frame(spark, [payment(1, amount=amount) for amount in (None, 1e6, 1e9)], TRANSACTIONS)
+    assert len({row.features for row in field_features(payments).collect()}) == 3
 
 
 def test_held_out_labels_influence_no_score(spark, odd_dir, folder):

@@ -18,6 +18,23 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_sparse(vectors: pa.Array) -> pa.Array:
+    """Each vector as its `dimension`, and the `places` and `values` of the cells that aren't zero."""
+    matrix = to_matrix(vectors)
+    rows, places = np.nonzero(matrix)
+    offsets = pa.array(np.searchsorted(rows, np.arange(len(matrix) + 1)), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, part) for part in (places.astype(np.int32), matrix[rows, places]))
+    return pa.StructArray.from_arrays([vectors.value_lengths(), *lists], ["dimension", "places", "values"])
+
+
+def from_sparse(vectors: pa.ChunkedArray) -> pa.ListArray:
+    """The vectors that `to_sparse` was given."""
+    dimension, places, values = vectors.combine_chunks().flatten()
+    matrix = np.zeros((len(vectors), dimension[0].as_py()), np.float32)
+    matrix[places.value_parent_indices().to_numpy(), places.flatten().to_numpy()] = values.flatten().to_numpy()
+    return to_vectors(matrix)
+
+
 def row_bytes(matrix: np.ndarray) -> pa.FixedSizeBinaryArray:
     """The bytes of each row of `matrix`."""
     content = pa.py_buffer(np.ascontiguousarray(matrix))

@@ -37,17 +37,20 @@ def cluster_index(index: DataFrame, folder: str, n_cells: int = 64) -> Version:
     _write_by_cell(version, assigned)
     centres = matrix_frame(index.sparkSession, division.means, "cell", "centre", cell_size=division.sizes)
     version.write("centres", centres.where(F.col("cell_size") > 0))
-    return version.publish(dimension=DIMENSION)
+    return version.publish(encoder=encoder_of(index), dimension=DIMENSION)
 
 
 def build_approximate_index(index: DataFrame, folder: str, k: int = exact.NEIGHBOURS) -> Version:
     """Store `index` by cell, with the `centres` and the number of cells that a search should read.
 
-    The folder can take the place of an exact index in the search and justification jobs.
+    The folder can take the place of an exact index in the search and justification jobs. Copies
+    of a vector that rank behind too many others to be hits are listed as `surplus_copies`.
     """
-    built = approximate.build_cell_index(searchable_rows(index, "text"), k)
+    corpus = searchable_rows(index, "text")
+    built = approximate.build_cell_index(corpus, k)
     version = VersionedFolder(index.sparkSession, folder).draft()
     _write_by_cell(version, built.rows)
+    version.write("surplus_copies", corpus.drop("embedding").exceptAll(built.rows.drop("embedding", "cell")))
     version.write("centres", matrix_frame(index.sparkSession, built.centres, "row_no", "centre", cell=built.cells))
     return version.publish(encoder=encoder_of(index), dimension=DIMENSION, probes=built.probes, k=k)
 
@@ -58,7 +61,7 @@ def write_neighbour_graph(index: DataFrame, folder: str, k: int = exact.NEIGHBOU
     built = approximate.build_cell_index(corpus, k)
     version = VersionedFolder(index.sparkSession, folder).draft()
     version.write("neighbours", as_edges(approximate.search_cell_index(exact.as_queries(corpus), built, [OTHER_ID])))
-    return version.publish(k=k, cells=len(built.cells), probes=built.probes)
+    return version.publish(encoder=encoder_of(index), k=k, cells=len(built.cells), probes=built.probes)
 
 
 def compress_index(index: DataFrame, folder: str) -> Version:
@@ -66,7 +69,7 @@ def compress_index(index: DataFrame, folder: str) -> Version:
     rows = searchable_rows(index, "text", "encoder").withColumn("packed", codecs.packed()).drop("embedding")
     version = VersionedFolder(index.sparkSession, folder).draft()
     version.write(INDEX, rows)
-    return version.publish(dimension=DIMENSION, format=codecs.PACKED_FORMAT)
+    return version.publish(encoder=encoder_of(index), dimension=DIMENSION, format=codecs.PACKED_FORMAT)
 
 
 def reduce_index(index: DataFrame, folder: str, components: int = 32) -> Version:
@@ -77,4 +80,4 @@ def reduce_index(index: DataFrame, folder: str, components: int = 32) -> Version
     projection.write(version)
     projected = corpus.select("transaction_id", projection.apply().alias("projected"))
     version.write(INDEX, projected.select("transaction_id", "projected.*"))
-    return version.publish(dimension=components)
+    return version.publish(encoder=encoder_of(index), dimension=components)

@@ -1,4 +1,4 @@
-"""K-means cells of similar vectors, and bounds on how near a cell can come to a query."""
+"""K-means cells of similar vectors."""
 
 import math
 from collections.abc import Iterator
@@ -9,18 +9,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.functions.arrow import row_dots, to_matrix
+from casebook.functions.arrow import row_bytes, row_dots, to_matrix
 from casebook.functions.draws import uniform
-from casebook.operators.matrices import one_per_core, reduce_matrix
-from casebook.operators.search.metrics import EUCLIDEAN, Metric
+from casebook.operators.matrices import reduce_matrix
+from casebook.operators.search.metrics import EUCLIDEAN
 from casebook.schemas import DIMENSION
 
+ROUNDING = 1e-11
+
 _SEED = 42
 _SEED_CANDIDATES = 2048
 _SAMPLE_ROWS_PER_CELL = 128
 _SAMPLE_ROWS_PER_TASK = 4096
 _SCORES_AT_ONCE = 2**22
-_ROUNDING = 1e-11
 
 
 def centre_scores(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -31,28 +32,28 @@ def centre_scores(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[sli
         yield rows, squares - 2 * (points[rows].astype(np.float64) @ centres.T)
 
 
-def _nearest_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def nearest_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Centres that differ only by rounding count as tied, so equal points always share a cell."""
     cells = np.empty(len(points), np.int32)
     for rows, scores in centre_scores(points, centres):
         best = scores.min(axis=1)
-        tied = best + _ROUNDING * (np.abs(best) + row_dots(points[rows], points[rows]))
+        tied = best + ROUNDING * (np.abs(best) + row_dots(points[rows], points[rows]))
         cells[rows] = (scores <= tied[:, None]).argmax(axis=1)
     return cells
 
 
-def _fold_by_cell(combine: np.ufunc, totals: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
+def fold_by_cell(combine: np.ufunc, totals: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
     order = np.argsort(cells, kind="stable")
     present, starts = np.unique(cells[order], return_index=True)
     totals[present] = combine(totals[present], combine.reduceat(values[order], starts))
 
 
-def cell_of(centres: np.ndarray, metric: Metric = EUCLIDEAN) -> Column:
+def cell_of(centres: np.ndarray) -> Column:
     """The number of the centre nearest to `embedding`."""
 
     @F.arrow_udf("int")
     def nearest_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(_nearest_cells(metric.points(to_matrix(vectors)), centres))
+        return pa.array(nearest_cells(to_matrix(vectors), centres))
 
     # Marked so that Spark assigns once instead of copying the call into a join's null filter.
     return nearest_cell.asNondeterministic()("embedding")
@@ -63,14 +64,11 @@ def sample_rows(corpus: DataFrame, n_rows: int, wanted: int, purpose: str) -> Da
     return corpus.where(uniform(_SEED, purpose, "transaction_id", "embedding") < wanted / n_rows)
 
 
-def _seed_centres(sample: DataFrame, count: int, metric: Metric) -> np.ndarray:
-    """Choose up to `count` distinct vectors from a bounded number of candidates.
+def _seeds(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to `count` of these shuffled, distinct points.
 
     Half are drawn evenly, so that a dense crowd gets cells in proportion, and half by k-means++.
     """
-    shuffled = sample.select(F.xxhash64("embedding").alias("draw"), "embedding").dropDuplicates(["draw"])
-    candidates = shuffled.orderBy("draw").limit(max(count, min(16 * count, _SEED_CANDIDATES))).toArrow()
-    points = metric.points(to_matrix(candidates["embedding"])).astype(np.float64)
     if len(points) <= count:
         return points
     random, squares = np.random.default_rng(_SEED), row_dots(points, points)
@@ -81,6 +79,25 @@ def _seed_centres(sample: DataFrame, count: int, metric: Metric) -> np.ndarray:
     return points[chosen]
 
 
+def centres_of(points: np.ndarray, count: int, passes: int = 3) -> np.ndarray:
+    """At most `count` centres for shuffled `points` that one task holds, by k-means."""
+    distinct = np.unique(row_bytes(points).dictionary_encode().indices.to_numpy(), return_index=True)[1]
+    points = points.astype(np.float64)
+    centres = _seeds(points[distinct[:_SEED_CANDIDATES]], count)
+    for _ in range(passes):
+        cells, sums = nearest_cells(points, centres), np.zeros_like(centres)
+        fold_by_cell(np.add, sums, cells, points)
+        filled, sizes = np.unique(cells, return_counts=True)
+        centres = sums[filled] / sizes[:, None]
+    return centres
+
+
+def _seed_centres(sample: DataFrame, count: int) -> np.ndarray:
+    shuffled = sample.select(F.xxhash64("embedding").alias("draw"), "embedding").dropDuplicates(["draw"])
+    candidates = shuffled.orderBy("draw").limit(max(count, min(16 * count, _SEED_CANDIDATES))).toArrow()
+    return _seeds(to_matrix(candidates["embedding"]).astype(np.float64), count)
+
+
 @dataclass(frozen=True)
 class Cells:
     """A division into cells: rows belong to the nearest of `centres`, giving `means` and `sizes`."""
@@ -90,19 +107,17 @@ class Cells:
     sizes: np.ndarray
 
 
-def _lloyd_pass(
-    vectors: DataFrame, centres: np.ndarray, metric: Metric, earlier: np.ndarray | None = None
-) -> tuple[Cells, float]:
+def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> tuple[Cells, float]:
     """The cells of `centres`, and the share of rows that the `earlier` centres put elsewhere."""
     shape = (len(centres), centres.shape[1] + 2)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(shape)
         for batch in batches:
-            points = metric.points(to_matrix(batch["embedding"]))
-            cells = _nearest_cells(points, centres)
-            moved = cells != (cells if earlier is None else _nearest_cells(points, earlier))
-            _fold_by_cell(np.add, totals, cells, np.column_stack([np.ones(len(cells)), moved, points]))
+            points = to_matrix(batch["embedding"])
+            cells = nearest_cells(points, centres)
+            moved = cells != (cells if earlier is None else nearest_cells(points, earlier))
+            fold_by_cell(np.add, totals, cells, np.column_stack([np.ones(len(cells)), moved, points]))
         return totals
 
     totals = reduce_matrix(vectors.select("embedding"), partial, shape)
@@ -111,15 +126,15 @@ def _lloyd_pass(
     return Cells(centres, means, sizes.ravel().astype(np.int64)), moved.sum() / sizes.sum()
 
 
-def fit_centres(corpus: DataFrame, n_rows: int, count: int, metric: Metric = EUCLIDEAN, passes: int = 2) -> np.ndarray:
+def fit_centres(corpus: DataFrame, n_rows: int, count: int, passes: int = 2) -> np.ndarray:
     """At most `count` centres for the `n_rows` > 0 rows of `corpus`, by k-means on a sample."""
     wanted = count * _SAMPLE_ROWS_PER_CELL
     sample = sample_rows(corpus, n_rows, wanted, "centres").select("embedding")
     sample = sample.repartition(math.ceil(wanted / _SAMPLE_ROWS_PER_TASK)).persist()
     try:
-        centres = _seed_centres(sample, count, metric)
+        centres = _seed_centres(sample, count)
         for _ in range(passes):
-            centres = _lloyd_pass(sample, centres, metric)[0].means
+            centres = _lloyd_pass(sample, centres)[0].means
     finally:
         sample.unpersist()
     return centres
@@ -130,9 +145,9 @@ def cluster(corpus: DataFrame, count: int, tolerance: float = 0.04) -> Cells:
     n_rows = corpus.count()
     if not n_rows:
         return Cells(np.zeros((1, DIMENSION)), np.zeros((1, DIMENSION)), np.zeros(1, np.int64))
-    cells, _ = _lloyd_pass(corpus, fit_centres(corpus, n_rows, count), EUCLIDEAN)
+    cells, _ = _lloyd_pass(corpus, fit_centres(corpus, n_rows, count))
     while True:
-        following, moved = _lloyd_pass(corpus, cells.means, EUCLIDEAN, earlier=cells.centres)
+        following, moved = _lloyd_pass(corpus, cells.means, earlier=cells.centres)
         if moved <= tolerance:
             return cells
         cells = following
@@ -146,45 +161,3 @@ def distance_to_mean(cells: Cells) -> Column:
         return pa.array(EUCLIDEAN.measure(to_matrix(vectors), cells.means[cell.to_numpy()]))
 
     return distance("embedding", "cell")
-
-
-def cell_margins(corpus: DataFrame, centres: np.ndarray, metric: Metric) -> np.ndarray:
-    """At [a, b], the least lead in score that centre a has over centre b among the rows of `cell` a.
-
-    All of cell a then lies behind a plane that faces centre b, which bounds distances far more
-    tightly than a ball does in many dimensions (Ramaswamy and Rose, "Adaptive Cluster Distance
-    Bounding for High-Dimensional Indexing", 2011). The margins of an empty cell are infinite.
-    """
-    shape, squares = (len(centres), len(centres)), row_dots(centres, centres)
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        margins = np.full(shape, np.inf)
-        for batch in batches:
-            points, cells = metric.points(to_matrix(batch["embedding"])), batch["cell"].to_numpy()
-            for rows, scores in centre_scores(points, centres):
-                own = scores[np.arange(len(scores)), cells[rows]] + _ROUNDING * row_dots(points[rows], points[rows])
-                _fold_by_cell(np.minimum, margins, cells[rows], scores - own[:, None])
-        return margins
-
-    least = reduce_matrix(one_per_core(corpus.select("cell", "embedding")), partial, shape, np.minimum, np.inf)
-    return least - _ROUNDING * (squares[:, None] + squares)
-
-
-def cells_in_reach(centres: np.ndarray, margins: np.ndarray, metric: Metric) -> Column:
-    """The cells that may hold a row within `reach` of `embedding`; all others provably don't."""
-    squares = row_dots(centres, centres)
-    slopes = 2 * np.sqrt((1 + _ROUNDING) * (squares[:, None] + squares) - 2 * centres @ centres.T)
-    facing = np.ascontiguousarray(margins.T)
-
-    @F.arrow_udf("array<int>")
-    def in_reach(vectors: pa.Array, reach: pa.Array) -> pa.Array:
-        points, radius, lists = metric.points(to_matrix(vectors)), metric.radius(reach.to_numpy()), []
-        for rows, scores in centre_scores(points, centres):
-            home = scores.argmin(axis=1)
-            own = scores.min(axis=1) + _ROUNDING * row_dots(points[rows], points[rows])
-            needed = facing[home] + scores - own[:, None] <= slopes[home] * radius[rows, None]
-            offsets = np.append(0, needed.sum(axis=1).cumsum())
-            lists.append(pa.ListArray.from_arrays(offsets, needed.nonzero()[1].astype(np.int32)))
-        return pa.concat_arrays(lists)
-
-    return in_reach.asNondeterministic()("embedding", "reach")

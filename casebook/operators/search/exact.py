@@ -2,20 +2,20 @@
 
 A side that is measured to be small is broadcast and the other is scanned where it lies. When both
 are large, the corpus is divided into cells and each query is shuffled only to the cells that can
-hold one of its hits. Hashed payments don't form such cells; they are joined on shared words instead.
+hold one of its hits. Word counts don't form such cells. Those of very short texts are joined on shared
+words instead, and longer ones meet in a plain grid of large tiles, shuffled without their zeros.
 """
 
 import functools
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.arrow import to_matrix
-from casebook.operators.search import cells, overlap, tiles
+from casebook.operators.search import cells, overlap, tiles, tree
 from casebook.operators.search.joins import (
     MAX_CELLS,
     Limits,
@@ -32,11 +32,8 @@ from casebook.session import checkpoint
 NEIGHBOURS = 5
 
 _FEW_QUERIES = 1024
-_CROWD_SAMPLE_ROWS = 256
-# The margins between cells are a square matrix of this order that every task holds: 32 MiB.
-_MAX_BOUNDED_CELLS = 2048
-# Each of the largest scopes costs jobs of its own; all other scopes share one tiled join.
-_MAX_DIVIDED_SCOPES = 16
+_CROWD_SAMPLE_ROWS = 1024
+_SAMPLED_PER_CROWD = 3
 
 
 def as_queries(corpus: DataFrame) -> DataFrame:
@@ -64,77 +61,63 @@ def best_hits(hits: DataFrame, k: int, metric: Metric) -> DataFrame:
     return hits.withColumn("hit_rank", F.row_number().over(order)).where(F.col("hit_rank") <= k)
 
 
+def _copy_key(corpus: DataFrame) -> list[Column]:
+    """What copies agree in. The hash comes first because it compares quickly."""
+    return [F.xxhash64("embedding"), *(F.col(name) for name in ("scope", "embedding") if name in corpus.columns)]
+
+
 def without_surplus_copies(corpus: DataFrame, k: int) -> DataFrame:
-    """Of equal vectors only the first `k` can be hits, or the next if the query is one of them.
+    """Of equal vectors in one scope only the first `k` can be hits, or the next if the query is one of them.
 
     The others are dropped in each task before the shuffle, so a mass of copies costs one scan.
     """
     ties = corpus.drop("embedding").columns
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy(*ties))
+    copy_no = F.row_number().over(Window.partitionBy(*_copy_key(corpus)).orderBy(*ties))
     return corpus.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
 
 
 def _without_late_copies(corpus: DataFrame, k: int) -> DataFrame:
     """Where only earlier rows count, a copy is surplus if the first ones are also no later than it."""
+    vector = F.struct(*(part.alias(f"part_{at}") for at, part in enumerate(_copy_key(corpus))))
     cutoffs = (
         without_surplus_copies(corpus, k)
-        .groupBy(F.col("embedding").alias("vector"))
+        .groupBy(vector.alias("vector"))
         .agg(F.count("*").alias("copies"), F.max("transaction_id").alias("last_id"), F.max("txn_ts").alias("last_ts"))
         .where(F.col("copies") > k)
     )
-    same_vector = (F.xxhash64("embedding") == F.xxhash64("vector")) & (F.col("embedding") == F.col("vector"))
     behind = (F.col("transaction_id") > F.col("last_id")) & (F.col("txn_ts") >= F.col("last_ts"))
-    return corpus.join(cutoffs, same_vector & behind, "anti")
-
-
-def to_cells(queries: DataFrame, visited: Column) -> DataFrame:
-    """One row per query and `cell` in its array `visited`, which is worked out once."""
-    routed = checkpoint(queries.withColumn("cells", visited).where(F.size("cells") > 0))
-    return routed.withColumn("cell", F.explode("cells")).drop("cells")
-
-
-@dataclass(frozen=True)
-class _DividedCorpus:
-    rows: DataFrame
-    centres: np.ndarray
-    in_reach: Column
+    return corpus.join(cutoffs, (vector == F.col("vector")) & behind, "anti")
 
 
-def _divide(corpus: DataFrame, metric: Metric, cell_rows: float) -> _DividedCorpus:
-    n_rows = corpus.count()
-    centres = cells.fit_centres(corpus, n_rows, min(math.ceil(n_rows / cell_rows), _MAX_BOUNDED_CELLS), metric)
-    rows = checkpoint(spread(corpus).withColumn("cell", cells.cell_of(centres, metric)))
-    margins = cells.cell_margins(rows, centres, metric)
-    return _DividedCorpus(rows, centres, cells.cells_in_reach(centres, margins, metric))
+def _in_one_cell(side: DataFrame) -> DataFrame:
+    return side.withColumn("cell", F.lit(0).cast("long"))
 
 
 def _nearest_by_cell(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
-    """Search each query's home cell, then only the cells that could beat its k-th hit there."""
+    """Search each query's home cell, then only the cells that could beat its k-th hit there.
+
+    Scopes are packed into the outermost cells, so small ones share a tile and every large one is divided.
+    """
     thin_out = _without_late_copies if EARLIER in match.conditions else without_surplus_copies
-    divided = _divide(checkpoint(thin_out(corpus, k)), match.metric, limits.cell_rows)
-    at_home = checkpoint(queries.withColumn("cell", cells.cell_of(divided.centres, match.metric)))
-    home_hits = checkpoint(join_by_cell(at_home, divided.rows, match, limits.tile_rows))
+    corpus, outermost = checkpoint(thin_out(corpus, k)), F.lit(0).cast("long")
+    if "scope" in corpus.columns:
+        outermost = F.pmod(F.xxhash64("scope"), F.lit(min(math.ceil(corpus.count() / limits.cell_rows), MAX_CELLS)))
+    divided = tree.divide(corpus.withColumn("cell", outermost), match.metric, limits.cell_rows, limits)
+    at_home = divided.home_cells(queries.withColumn("cell", outermost))
+    home_hits = join_by_cell(at_home, divided.rows, match, limits.tile_rows)
+    if not divided.levels:
+        return home_hits
+    home_hits = checkpoint(home_hits)
     last_hits = home_hits.where(F.col("hit_rank") == k).groupBy("query_id").agg(F.min("distance").alias("reach"))
     limited = at_home.join(last_hits.hint("shuffle_hash"), "query_id", "left").fillna({"reach": UNLIMITED})
-    abroad = to_cells(limited, F.array_remove(divided.in_reach, F.col("cell")))
+    visits = divided.cells_in_reach(limited.withColumnRenamed("cell", "home").withColumn("cell", outermost))
+    abroad = visits.where(F.col("cell") != F.col("home")).drop("home")
     return home_hits.unionByName(join_by_cell(abroad, divided.rows, match, limits.tile_rows))
 
 
-def _nearest_by_scope(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
-    """Pack small scopes together into tiles, and divide each of the largest into cells of its own."""
-    sizes = corpus.groupBy("scope").count().where(F.col("count") > limits.broadcast_rows)
-    largest = [row.scope for row in sizes.orderBy(F.desc("count")).take(_MAX_DIVIDED_SCOPES)]
-    packs = min(math.ceil(corpus.count() / limits.cell_rows), MAX_CELLS)
-    scope = F.col("scope")
-
-    def packed(side: DataFrame) -> DataFrame:
-        return side.where(~scope.isin(largest)).withColumn("cell", F.pmod(F.xxhash64(scope), F.lit(packs)))
-
-    hits = join_by_cell(packed(queries), packed(corpus), match, limits.tile_rows)
-    for value in largest:
-        sides = queries.where(scope == value), corpus.where(scope == value)
-        hits = hits.unionByName(_nearest_by_cell(*sides, k, match, limits))
-    return hits
+def _nearest_by_grid(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
+    sides = _in_one_cell(queries), _in_one_cell(checkpoint(without_surplus_copies(corpus, k)))
+    return join_by_cell(*sides, match, 2 * limits.tile_rows, sparse=True)
 
 
 def _small_side(queries: DataFrame, corpus: DataFrame, limits: Limits) -> DataFrame | None:
@@ -147,21 +130,6 @@ def _small_side(queries: DataFrame, corpus: DataFrame, limits: Limits) -> DataFr
     return None if n_queries is None else queries
 
 
-def _nearest_by_tile(
-    queries: DataFrame, corpus: DataFrame, small_side: DataFrame | None, k: int, match: Matcher, limits: Limits
-) -> DataFrame:
-    if small_side is corpus:
-        # Each query meets the whole corpus in one tile, so its ranks are final.
-        return broadcast_corpus(queries, corpus, match)
-    if small_side is queries:
-        hits = broadcast_queries(queries, corpus, match)
-    elif "scope" in corpus.columns:
-        hits = _nearest_by_scope(queries, corpus, k, match, limits)
-    else:
-        hits = _nearest_by_cell(queries, corpus, k, match, limits)
-    return best_hits(hits, k, match.metric)
-
-
 def nearest(
     queries: DataFrame,
     corpus: DataFrame,
@@ -180,10 +148,20 @@ def nearest(
     match = nearest_matcher(queries, corpus, k, metric, conditions)
     small_side = _small_side(queries, corpus, limits)
     unrestricted = metric is EUCLIDEAN and not conditions and "scope" not in corpus.columns
-    if small_side is None and unrestricted and overlap.suits(corpus):
-        hits, rest = overlap.nearest(queries, corpus, k)
-        return hits.unionByName(_nearest_by_tile(rest, corpus, _small_side(rest, corpus, limits), k, match, limits))
-    return _nearest_by_tile(queries, corpus, small_side, k, match, limits)
+    are_counts, are_short = overlap.profile(corpus) if small_side is None and unrestricted else (False, False)
+    settled = []
+    if are_short:
+        *settled, queries = overlap.nearest(checkpoint(queries), corpus, k)
+        small_side = _small_side(queries, corpus, limits)
+    if small_side is corpus:
+        # Each query meets the whole corpus in one tile, so its ranks are final.
+        hits = broadcast_corpus(queries, corpus, match)
+    elif small_side is queries:
+        hits = best_hits(broadcast_queries(queries, corpus, match), k, metric)
+    else:
+        shuffled = _nearest_by_grid if are_counts else _nearest_by_cell
+        hits = best_hits(shuffled(queries, corpus, k, match, limits), k, metric)
+    return functools.reduce(DataFrame.unionByName, settled, hits)
 
 
 def _radius_join(queries: DataFrame, corpus: DataFrame, limit: float, match: Matcher, limits: Limits) -> DataFrame:
@@ -194,8 +172,8 @@ def _radius_join(queries: DataFrame, corpus: DataFrame, limit: float, match: Mat
     if small_side is corpus:
         return broadcast_corpus(queries, corpus, match)
     # A radius reaches few cells however small they are, so finer ones pay off.
-    divided = _divide(corpus, match.metric, limits.cell_rows / 4)
-    return join_by_cell(to_cells(queries, divided.in_reach), divided.rows, match, limits.tile_rows)
+    divided = tree.divide(_in_one_cell(corpus), match.metric, limits.cell_rows / 4, limits)
+    return join_by_cell(divided.cells_in_reach(_in_one_cell(queries)), divided.rows, match, limits.tile_rows)
 
 
 def within_radius(queries: DataFrame, corpus: DataFrame, limit: float, limits: Limits = Limits()) -> DataFrame:
@@ -212,25 +190,31 @@ def close_pairs(corpus: DataFrame, limit: float, limits: Limits = Limits()) -> D
     return _radius_join(queries, corpus, limit, match, limits).toDF("low_id", "high_id", "distance")
 
 
-def _most_crowded(corpus: DataFrame, n_rows: int, limit: float) -> DataFrame:
-    """As a query, the row that has the most others within `limit` in a bounded sample."""
+def _crowd_centres(corpus: DataFrame, n_rows: int, limit: float) -> DataFrame:
+    """As queries, a member of each crowd that shows in a bounded sample.
+
+    They lie more than three radii apart, so no row around one of them is close to a row around another.
+    """
     sample = cells.sample_rows(corpus, n_rows, _CROWD_SAMPLE_ROWS, "crowd").limit(2 * _CROWD_SAMPLE_ROWS).toArrow()
-    vectors = to_matrix(sample["embedding"])
-    n_close = (EUCLIDEAN.bounds(vectors)(vectors, slice(0, len(vectors))) <= limit).sum(axis=1)
-    return corpus.sparkSession.createDataFrame(sample.take([n_close.argmax()])).toDF("query_id", "embedding")
+    vectors, chosen = to_matrix(sample["embedding"]), np.zeros(len(sample), bool)
+    at_least = EUCLIDEAN.bounds(vectors)(vectors, slice(0, len(vectors)))
+    n_close = (at_least <= limit).sum(axis=1)
+    for row in np.argsort(-n_close):
+        chosen[row] = n_close[row] >= _SAMPLED_PER_CROWD and (at_least[row, chosen] > 10 * limit).all()
+    return corpus.sparkSession.createDataFrame(sample.take(np.flatnonzero(chosen))).toDF("query_id", "embedding")
 
 
 def close_links(corpus: DataFrame, limit: float, limits: Limits = Limits()) -> DataFrame:
     """(`node`, `other`) links that connect what `close_pairs` connects, at most one per id and tile.
 
-    The largest crowd of near copies is linked through one of its members and then asks no questions
-    of its own, so it is never compared with itself.
+    Each crowd of near copies is linked through one of its members and then asks no questions of its
+    own, so it is never compared with itself.
     """
     corpus = corpus.select("transaction_id", "embedding")
     match = Matcher(tiles.links_in_tile, "node long, other long", conditions=[OTHER_ID])
     n_rows = corpus.count()
     if n_rows <= limits.tile_rows:
         return _radius_join(as_queries(corpus), corpus, limit, match, limits)
-    crowd = checkpoint(within_radius(_most_crowded(corpus, n_rows, limit), corpus, limit, limits).drop("distance"))
+    crowd = checkpoint(within_radius(_crowd_centres(corpus, n_rows, limit), corpus, limit, limits).drop("distance"))
     others = checkpoint(corpus.join(crowd, "transaction_id", "anti"))
     return _radius_join(as_queries(others), corpus, limit, match, limits).union(crowd)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.functions.arrow import from_sparse, to_sparse
 from casebook.operators.search.metrics import EUCLIDEAN, Metric
 from casebook.operators.search.tiles import Block, Condition, Tile
 from casebook.operators.sizing import BROADCAST_ROWS
@@ -16,6 +17,7 @@ MAX_CELLS = 2**20
 
 _TASKS_PER_FULL_TILE = 4
 _MAX_TASKS = 2**17
+_SPARSE = "dimension int, places array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
@@ -26,11 +28,13 @@ class Limits:
     tile_rows: how many rows of each side a task holds at a time.
     cell_rows: the average number of corpus rows that an exact search puts in one cell. Smaller
         cells rule out more rows, but a query is shuffled once for each cell that it must visit.
+    fan_out: into how many cells one is divided at most; a larger corpus takes more levels.
     """
 
     broadcast_rows: int = BROADCAST_ROWS
     tile_rows: int = 16_384
     cell_rows: int = 8192
+    fan_out: int = 256
 
 
 @dataclass(frozen=True)
@@ -84,12 +88,15 @@ def _plan_tiles(queries: DataFrame, corpus: DataFrame, tile_rows: int) -> tuple[
     return pa.table([sizes["cell"].take(order), *parts.T, first_tiles], names), fill.prod(axis=1).sum()
 
 
-def join_by_cell(queries: DataFrame, corpus: DataFrame, match: Matcher, tile_rows: int) -> DataFrame:
-    """Match the queries and corpus rows that have the same `cell`, a number below `MAX_CELLS`.
+def join_by_cell(
+    queries: DataFrame, corpus: DataFrame, match: Matcher, tile_rows: int, sparse: bool = False
+) -> DataFrame:
+    """Match the queries and corpus rows that have the same `cell`, of which there are about `MAX_CELLS` at most.
 
     A crowded cell is cut into a grid of tiles with about `tile_rows` rows of each side, so a task's
     memory and time are bounded whatever share of the rows one cell holds. The number of tasks
-    follows the pairs to compare, which the shuffled bytes say little about.
+    follows the pairs to compare, which the shuffled bytes say little about. `sparse` vectors are
+    shuffled without their zeros.
     """
     spark = queries.sparkSession
     plan, full_tiles = _plan_tiles(queries, corpus, tile_rows)
@@ -97,6 +104,8 @@ def join_by_cell(queries: DataFrame, corpus: DataFrame, match: Matcher, tile_row
     tasks = max(spark.sparkContext.defaultParallelism, min(int(_TASKS_PER_FULL_TILE * full_tiles), _MAX_TASKS))
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
+        if sparse:
+            side = side.withColumn("embedding", F.arrow_udf(to_sparse, _SPARSE)("embedding"))
         placed = side.join(grid, "cell").select(
             "*",
             F.pmod(F.xxhash64(*side.drop("embedding").columns), F.col(f"{own}_parts")).alias(f"{own}_part"),
@@ -109,6 +118,8 @@ def join_by_cell(queries: DataFrame, corpus: DataFrame, match: Matcher, tile_row
 
     def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
+        if sparse:
+            rows = rows.drop_columns("embedding").append_column("embedding", from_sparse(rows["embedding"]))
         is_query = rows["is_query"].to_numpy()
         yield from match([rows.select(query_columns).filter(is_query)], rows.select(corpus_columns).filter(~is_query))
 

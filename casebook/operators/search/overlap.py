@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.arrow import to_matrix
+from casebook.operators.skew import salted_lookup
 from casebook.session import checkpoint
 
 # Near distances are tried first. They need half as many lookups, and in a large corpus they suffice.
@@ -25,7 +26,7 @@ _REACHES = (2, 4)
 _QUERY_WORDS = 6
 _CORPUS_WORDS = _QUERY_WORDS + max(_REACHES)
 _SPARE_ROWS = 3
-_GLANCE_ROWS = 200
+_SENTENCE_WORDS = 64
 # A candidate is shuffled as one number that sorts like a hit: its distance, `entry_no`, and `cut` as last bit.
 _DISTANCE_SHIFT = 58
 
@@ -62,11 +63,18 @@ def _distance(first: str, second: str) -> Column:
     return distance.asNondeterministic()(first, second)
 
 
-def suits(corpus: DataFrame) -> bool:
-    """Whether the first rows of `corpus` mostly have few words, and all of its values are whole numbers."""
-    lengths = [sum(map(abs, row.embedding)) for row in corpus.select("embedding").take(_GLANCE_ROWS)]
-    fractional = corpus.where(F.exists("embedding", lambda value: value != F.rint(value)))
-    return np.quantile(lengths, 0.9) <= _QUERY_WORDS and fractional.isEmpty()
+def profile(corpus: DataFrame) -> tuple[bool, bool]:
+    """Whether all of `corpus` are word counts, nine in ten of them sparse; and whether as many have few words."""
+
+    @F.arrow_udf("double")
+    def n_words(vectors: pa.Array) -> pa.Array:
+        values = to_matrix(vectors)
+        return pa.array(np.abs(values).sum(axis=1, dtype=float), mask=(values != np.rint(values)).any(axis=1))
+
+    words, n_rows = F.col("n_words"), F.count("*")
+    mostly = (F.count_if(words <= most) >= 0.9 * n_rows for most in (_SENTENCE_WORDS, _QUERY_WORDS))
+    counted = corpus.select(n_words("embedding").alias("n_words"))
+    return tuple(counted.agg(*((F.count(words) == n_rows) & few for few in mostly)).first())
 
 
 def _by_subset(rows: DataFrame, reach: int) -> DataFrame:
@@ -92,7 +100,7 @@ def _settle(queries: DataFrame, lists: DataFrame, k: int, reach: int) -> DataFra
     least, distance = F.col("query_dropped") + F.col("dropped"), F.col("distance")
     candidate = F.shiftleft(distance, _DISTANCE_SHIFT) + F.shiftleft("entry_no", 1) + F.col("cut")
     return (
-        lookups.join(lists, "subset")
+        salted_lookup(lookups, lists, "subset", F.col("query_id"))
         .where(least <= reach)
         .withColumn("distance", F.when(F.col("cut") == 1, least).otherwise(_distance("query_words", "words")))
         .where(distance <= reach)
@@ -106,7 +114,7 @@ def _settle(queries: DataFrame, lists: DataFrame, k: int, reach: int) -> DataFra
 
 
 def nearest(queries: DataFrame, corpus: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """For a corpus that `suits`: the final hits of the queries that could be settled, and the other queries."""
+    """For counts of few words: the final hits of the queries that could be settled, and the other queries."""
     carried = corpus.drop("embedding").columns
     listed = checkpoint(corpus.select(*carried, _words().alias("words")).dropna(subset="words"))
     entries = checkpoint(listed.orderBy(*carried).withColumn("entry_no", F.monotonically_increasing_id()))

@@ -10,9 +10,9 @@ from casebook.plans.neighbours import approx_neighbour_graph
 from casebook.plans.search import approx_nearest_transactions
 from casebook.schemas import VECTOR_INDEX
 from casebook.sources.tables import read_table
-from casebook.sources.vector_index import INDEX, searchable_rows
+from casebook.sources.vector_index import INDEX, read_index, searchable_rows
 from tests import odd_tables
-from tests.helpers import assert_same_rows, sound_vectors, squared_distances, vector, write_rows
+from tests.helpers import assert_same_rows, frame, sound_vectors, squared_distances, vector, write_rows
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -53,6 +53,16 @@ def test_the_approximate_index_finds_nine_in_ten_true_hits(spark, data_dir):
     assert_good_hits(approx_nearest_transactions(spark, data_dir), questions, indexed(data_dir))
 
 
+def test_layouts_know_their_encoder_and_the_approximate_one_accounts_for_every_id(spark, folder):
+    index = frame(spark, [(number, None, vector(min(number, 9)), "mine") for number in range(30)], VECTOR_INDEX)
+    for write in (layouts.cluster_index, layouts.compress_index, layouts.reduce_index):
+        write(index, folder)
+        assert read_index(spark, folder, "mine").count() == 30
+    version = layouts.build_approximate_index(index, folder)
+    ids = [version.read(table).select("transaction_id") for table in (INDEX, "surplus_copies")]
+    assert_same_rows(ids[0].union(ids[1]), zip(range(30)))
+
+
 def test_the_neighbour_graph_finds_nine_in_ten_true_neighbours(spark, data_dir):
     assert_good_hits(approx_neighbour_graph(spark, data_dir), indexed(data_dir), indexed(data_dir), others_only=True)
 

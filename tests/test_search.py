@@ -117,12 +117,47 @@ def test_joins_on_shared_words_settle_most_queries_and_get_them_right(spark, cel
     assert_same_rows(hit_rows(hits), expected)
 
 
-def test_only_short_whole_vectors_are_joined_on_shared_words(spark):
-    counts = word_counts(300)
-    assert overlap.suits(vector_frame(spark, counts))
-    assert not overlap.suits(vector_frame(spark, 3 * counts))
+def test_the_route_follows_all_rows_whatever_their_order(spark):
+    counts = word_counts(3000)
+    counts[:250] *= 3
+    assert overlap.profile(vector_frame(spark, counts).orderBy("transaction_id")) == (True, True)
+    assert overlap.profile(vector_frame(spark, 3 * counts)) == (True, False)
     counts[-1, 0] = 0.5
-    assert not overlap.suits(vector_frame(spark, counts))
+    assert overlap.profile(vector_frame(spark, counts)) == (False, False)
+
+
+@pytest.fixture
+def compared_pairs(monkeypatch) -> list[int]:
+    """Gets, for each shuffled join of a search, the number of pairs that meet in its cells."""
+    counts, join = [], exact.join_by_cell
+
+    def counting(queries, corpus, *options):
+        sizes = [dict(side.groupBy("cell").count().collect()) for side in (queries, corpus)]
+        counts.append(sum(size * sizes[1].get(cell, 0) for cell, size in sizes[0].items()))
+        return join(queries, corpus, *options)
+
+    monkeypatch.setattr(exact, "join_by_cell", counting)
+    return counts
+
+
+def on_a_line(positions: np.ndarray) -> np.ndarray:
+    return np.pad(positions[:, None], [(0, 0), (0, DIMENSION - 1)])
+
+
+def test_twenty_large_scopes_are_all_divided_on_several_levels(spark, compared_pairs):
+    positions, scopes = np.random.default_rng(0).permutation(3000) / 4, np.arange(3000) % 20
+    corpus = vector_frame(spark, on_a_line(positions), scope=scopes)
+    limits = Limits(broadcast_rows=20, tile_rows=100, cell_rows=20, fan_out=2)
+    hits = exact.nearest(exact.as_queries(corpus), corpus, limits=limits)
+    assert_same_rows(hit_rows(hits), brute_force(np.square(positions[:, None] - positions), scopes[:, None] == scopes))
+    assert sum(compared_pairs) < 3000 * 60
+
+
+def test_no_crowd_is_compared_with_itself(spark, compared_pairs):
+    positions = np.concatenate([np.linspace(0, 0.05, 300), np.linspace(9, 9.05, 300), np.arange(20, 80)])
+    groups = graph.lookalike_groups(vector_frame(spark, on_a_line(positions)), limits=SHUFFLED)
+    assert dict(groups.groupBy("group_size").count().collect()) == {300: 600, 1: 60}
+    assert 0 < sum(compared_pairs) < 60 * 400
 
 
 def test_a_cell_larger_than_a_tile_gives_each_hit_once(spark):

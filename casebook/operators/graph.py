@@ -12,6 +12,7 @@ from casebook.operators.keyed import with_group_minimum, with_group_size
 from casebook.operators.search import exact
 from casebook.operators.search.joins import Limits
 from casebook.operators.search.tiles import OTHER_ID, shortened_links
+from casebook.operators.skew import crowded_keys, with_every_salt, with_salt
 from casebook.session import checkpoint
 
 LOOKALIKE_DISTANCE = 0.02
@@ -86,7 +87,8 @@ def spread_risk(nodes: DataFrame, edges: DataFrame, steps: int = 10) -> DataFram
     """Add `risk` to (`transaction_id`, `known_fraud`) nodes by spreading it along `edges`.
 
     Known fraud stays at 1. In each step every other payment takes the mean risk that its neighbours
-    had a step earlier. Only payments that risk has reached take part in a step's join.
+    had a step earlier. Only payments that risk has reached take part in a step's join. The edges of hubs
+    are salted, and all steps form one plan so that they share one shuffle of the edges.
     """
     known = checkpoint(nodes.where("known_fraud").select("transaction_id", F.lit(1.0).alias("risk")))
     lists = edges.groupBy("transaction_id").agg(F.collect_list("neighbour_id").alias("neighbours"))
@@ -95,9 +97,11 @@ def spread_risk(nodes: DataFrame, edges: DataFrame, steps: int = 10) -> DataFram
             "transaction_id", F.size("neighbours").alias("degree"), F.explode("neighbours").alias("neighbour_id")
         )
     )
-    risks = known
+    hubs = crowded_keys(edges, "neighbour_id")
+    edges, risks = checkpoint(with_salt(edges, hubs, "neighbour_id", F.col("transaction_id")).drop("salts")), known
     for _ in range(steps):
-        passed = edges.join(risks.toDF("neighbour_id", "risk"), "neighbour_id")
+        offered = with_every_salt(risks.toDF("neighbour_id", "risk"), hubs, "neighbour_id")
+        passed = edges.join(offered, ["neighbour_id", "salt"])
         risks = known.union(passed.groupBy("transaction_id").agg(F.sum("risk") / F.max("degree")))
     return nodes.join(risks, "transaction_id", "left").fillna({"risk": 0.0})
 

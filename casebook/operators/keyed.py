@@ -5,7 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 8192
+from casebook.operators.skew import salted_lookup, shuffle_partitions
+
+_FEWEST_SALTS = 8192
+# So many numbers of id blocks may be broadcast: 8 MiB.
+_MOST_BLOCKS = 2**20
 
 
 def _one_per_key(
@@ -38,7 +42,8 @@ def _with_group_value(
     Groups are cut into salted parts. Only the parts' aggregates meet, and the result is joined back
     part by part, so a small group pays nothing for the many parts that a large one gets.
     """
-    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    salts = max(_FEWEST_SALTS, shuffle_partitions(frame))
+    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     parts = salted.groupBy(key, "_salt").agg(partial.alias(name))
     merged = parts.withColumn(name, merge(name).over(Window.partitionBy(key)))
     return salted.join(merged, [key, "_salt"], "left").select(*frame.columns, name)
@@ -54,13 +59,29 @@ def with_group_size(frame: DataFrame, key: str, distinct_by: str, name: str) ->
     return _with_group_value(frame, key, distinct_by, name, F.count("*"), F.sum)
 
 
+def split_by_change(target: DataFrame, changes: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows of `target` in blocks of the integer `key` that no change touches, and the others; no shuffle.
+
+    Blocks are the narrowest, down to single keys, of which the touched ones are few enough to broadcast.
+    """
+    for bits in range(0, 64, 8):
+        block = F.shiftright(F.zeroifnull(key).cast("long"), bits)
+        touched = changes.select(block.alias("touched_block")).distinct()
+        if touched.count() <= _MOST_BLOCKS:
+            break
+    touched, same_block = F.broadcast(touched), block == F.col("touched_block")
+    return target.join(touched, same_block, "anti"), target.join(touched, same_block, "semi")
+
+
 def merge_rows(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Let each row of `changes`, one per `key`, replace all rows of `target` with that key.
 
-    `outcome` says whether a row was `updated`, `inserted` or `kept`.
+    `outcome` says whether a row was `updated`, `inserted` or `kept`. Only the rows near a change are shuffled.
     """
-    changed_keys = changes.select(key)
-    replaced = target.select(key).distinct().join(changed_keys, key, "semi").withColumn("outcome", F.lit("updated"))
+    changed_keys = changes.select(key, F.lit(True).alias("changed"))
+    untouched, near = split_by_change(target, changes, F.col(key))
+    replaced = near.select(key).distinct().join(changed_keys, key, "semi").withColumn("outcome", F.lit("updated"))
     applied = changes.join(replaced, key, "left").fillna({"outcome": "inserted"})
-    kept = target.join(changed_keys, key, "anti").withColumn("outcome", F.lit("kept"))
+    spared = salted_lookup(near, changed_keys, key, F.xxhash64(*target.columns)).where(F.isnull("changed"))
+    kept = untouched.unionByName(spared.drop("changed")).withColumn("outcome", F.lit("kept"))
     return kept.unionByName(applied).select(*target.columns, "outcome")

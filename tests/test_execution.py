@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook import plans, session
-from casebook.operators import graph, keyed, velocity
+from casebook.operators import graph, keyed, skew, velocity
 from casebook.operators.sizing import count_if_small
 from casebook.plans import streams_sql, velocity_sql
 from tests.helpers import assert_matches_sql
@@ -63,27 +63,31 @@ def test_a_hot_group_is_spread_over_tasks(burst):
     assert largest_task_share(keyed.with_group_size(burst, "user_id", "transaction_id", "size")) < 0.12
 
 
-def merged_by_user(burst: DataFrame) -> DataFrame:
-    return keyed.merge_rows(burst, burst.where("transaction_id % 3 = 1"), "user_id")
+def test_a_lookup_spreads_a_hot_key_over_tasks(burst):
+    found = skew.salted_lookup(burst, burst.groupBy("user_id").count(), "user_id", F.col("transaction_id"))
+    assert largest_task_share(found) < 0.12 and found.where("count = 10000").count() == 10_000
 
 
-def risk_spread_from_users(burst: DataFrame) -> DataFrame:
-    nodes = burst.selectExpr("transaction_id", "transaction_id < 9 AS known_fraud")
-    return graph.spread_risk(nodes, burst.withColumnRenamed("user_id", "neighbour_id"), steps=2)
+def test_a_merge_spreads_a_hot_key_near_its_changes(burst, monkeypatch):
+    monkeypatch.setattr(keyed, "_MOST_BLOCKS", 1)
+    merged = keyed.merge_rows(burst, burst.where("transaction_id % 3 = 1"), "user_id")
+    assert largest_task_share(merged) < 0.12
+    assert dict(merged.groupBy("outcome").count().collect()) == {"kept": 20_000, "updated": 10_000}
 
 
-@pytest.mark.parametrize("operation", [merged_by_user, risk_spread_from_users])
-def test_unsalted_joins_have_a_shape_in_which_spark_splits_a_hot_key(burst, configure, capsys, operation):
-    configure("spark.sql.adaptive.enabled", "true")
-    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "32")
-    result = operation(burst)
-    result.collect()
-    result.explain()
-    assert "skew=true" in capsys.readouterr().out
+def test_only_the_id_blocks_of_a_change_are_set_apart_for_shuffling(burst, monkeypatch):
+    monkeypatch.setattr(keyed, "_MOST_BLOCKS", 10)
+    parts = keyed.split_by_change(burst, burst.where("transaction_id BETWEEN 300 AND 600"), F.col("transaction_id"))
+    assert [part.count() for part in parts] == [30_000 - 512, 512]
+
+
+def test_the_edges_of_a_hub_are_salted(burst, capsys):
+    nodes = burst.selectExpr("transaction_id", "transaction_id = 0 AS known_fraud")
+    risks = graph.spread_risk(nodes, burst.withColumnRenamed("user_id", "neighbour_id"), steps=2)
+    assert risks.where("risk = 1").count() == 10_000
+    risks.explain()
+    keys = re.findall(r"hashpartitioning\(neighbour_id#\w+, (\w+)", capsys.readouterr().out)
+    assert set(keys) == {"salt"}
 
 
 def test_an_id_range_and_its_columns_reach_the_scan(plan_of):

@@ -8,10 +8,9 @@ import functools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook import schemas
 from casebook.functions.payments import MAX_DELAY_MINUTES, is_on_time
 from casebook.functions.text import country_code
 from casebook.functions.times import MINUTE_MICROS, epoch_micros, from_epoch_micros
@@ -24,8 +23,12 @@ from casebook.streaming import runner
 _BEGINNING = -(2**62)
 
 
+def _why_uncounted() -> Column:
+    return F.when(~is_on_time(), "not_on_time").when(F.isnull("user_id"), "no_user")
+
+
 def _counted(feed: DataFrame) -> DataFrame:
-    return feed.where(is_on_time() & F.col("user_id").isNotNull())
+    return feed.where(_why_uncounted().isNull())
 
 
 def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def watch_windows(feed: DataFrame, folder: str, checkpoint_folder: str, interval
     """Alert on each sliding window in which a user pays in too many countries.
 
     A window alerts as soon as it qualifies and is updated while it stays open, so no alert waits for
-    the watermark, which only clears the state. Other deliveries go to `not_on_time` in `folder`.
+    the watermark, which only clears the state. Other deliveries are `set_aside` in `folder` with a `reason`.
     """
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     delay = f"{60 * MAX_DELAY_MINUTES + 1} seconds"
@@ -67,22 +70,22 @@ def watch_windows(feed: DataFrame, folder: str, checkpoint_folder: str, interval
         .withColumn("window_end", from_epoch_micros(F.unix_micros("window.end")))
     )
     alerts = window_alerts(feed.sparkSession, folder)
-    aside = OnceTable(feed.sparkSession, f"{folder}/not_on_time", schemas.FEED, "delivery_id", "received_ts")
+    others = feed.withColumn("reason", _why_uncounted()).dropna(subset="reason")
+    aside = OnceTable(feed.sparkSession, f"{folder}/set_aside", others.schema, "delivery_id", "received_ts")
     runner.finish(
         runner.start(windows, alerts.apply, f"{checkpoint_folder}/alerts", interval, output_mode="update"),
-        runner.start(feed.where(~is_on_time()), aside.add, f"{checkpoint_folder}/not_on_time", interval),
+        runner.start(others, aside.add, f"{checkpoint_folder}/set_aside", interval),
     )
     return alerts.read()
 
 
-def watch_payments(
-    feed: DataFrame, folder: str, checkpoint_folder: str, interval: str | None = None, feed_ends: bool = False
-) -> DataFrame:
+def watch_payments(feed: DataFrame, folder: str, checkpoint_folder: str, interval: str | None = None) -> DataFrame:
     """Alert, once, on each delivery that completes too many countries under the batch rule.
 
-    A delivery is judged when no on-time message can still fall before it; with `feed_ends` the last
-    ones are judged too. The recent deliveries that may yet matter are carried from one increment to
-    the next as a table rather than as state per user, so a busy account isn't confined to one task.
+    A delivery is judged when no on-time message can still fall before it. The recent deliveries that may
+    yet matter are carried from one increment to the next as a table rather than as state per user, so a
+    busy account isn't confined to one task. When the stream has caught up, the alerts of its last minutes
+    are published as `provisional` and returned with the others; a later run judges them again.
     """
     schema = "delivery_id long, transaction_id long, user_id long, txn_ts timestamp_ntz, n_countries int"
     alerts = OnceTable(feed.sparkSession, f"{folder}/alerts", schema, "delivery_id", "txn_ts")
@@ -106,6 +109,8 @@ def watch_payments(
     deliveries = _counted(feed).select("delivery_id", "received_ts", "transaction_id", "user_id", "txn_ts", "country")
     runner.run(deliveries, advance, f"{checkpoint_folder}/feed", interval)
     last = history.latest()
-    if feed_ends and last:
-        alerts.add(alerts_from(last.read("recent"), last.facts["settled"]))
-    return alerts.read()
+    if last is None:
+        return alerts.read()
+    provisional = VersionedFolder(feed.sparkSession, f"{folder}/provisional").draft()
+    provisional.write("alerts", alerts_from(last.read("recent"), last.facts["settled"]).select(*alerts.schema.names))
+    return alerts.read().union(provisional.publish().read("alerts"))

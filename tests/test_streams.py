@@ -70,6 +70,7 @@ def busy_dir(tmp_path_factory) -> str:
         country, delay = ("US", "jp", None, "DE", "US", "US", "NG")[number % 7], (0, 10, 3, 10.5, 9)[number % 5]
         paid = payment(number, user_id=number % 3 // 2, txn_ts=at(number / 2), country=country)
         rows.append((number, at(number / 2 + delay), *paid))
+    rows.append((150, at(20), *payment(150, user_id=None, txn_ts=at(20))))
     write_rows(folder / "transaction_feed.parquet", sorted(rows * 2, key=lambda row: row[1]), FEED)
     return str(folder)
 
@@ -132,12 +133,25 @@ def test_window_alerts_and_their_side_output(spark, in_pieces, folders, busy_dir
     assert alerts.count() > 50
     assert_matches_sql(alerts, busy_dir, streams_sql.STREAM_VELOCITY_WINDOWS)
     late = read_table(spark, busy_dir, "transaction_feed").where(~is_on_time()).distinct()
-    assert_same_rows(spark.read.parquet(f"{folders[0]}/not_on_time").drop("day"), late)
+    aside = spark.read.parquet(f"{folders[0]}/set_aside")
+    assert_same_rows(aside.where("reason = 'not_on_time'").drop("reason", "day"), late)
+    assert_same_rows(aside.where("reason != 'not_on_time'").select("delivery_id", "reason"), [(150, "no_user")])
+
+
+def test_the_last_minutes_alert_provisionally_and_are_judged_again(spark, folders, tmp_path):
+    def deliver(*arrivals: tuple[int, int, str]) -> DataFrame:
+        rows = [(came, at(came), *payment(came, txn_ts=at(paid), country=code)) for came, paid, code in arrivals]
+        write_rows(tmp_path / "source" / f"{rows[0][0]}.parquet", rows, FEED)
+        alerts = velocity.watch_payments(stream_parquet(spark, f"{tmp_path}/source", FEED), *folders)
+        return alerts.select("delivery_id", "n_countries")
+
+    assert_same_rows(deliver((0, 0, "US"), (2, 2, "JP"), (3, 3, "DE")), [(3, 3)])
+    assert_same_rows(deliver((5, 1, "NG"), (60, 60, "US")), [(2, 3), (3, 4)])
 
 
 def test_payment_alerts_need_only_recent_history(spark, in_pieces, folders, busy_dir):
     def job(rows: DataFrame) -> DataFrame:
-        return velocity.watch_payments(rows, *folders, feed_ends=True)
+        return velocity.watch_payments(rows, *folders)
 
     alerts = in_pieces(job, "transaction_feed", (Version, "publish"), data_dir=busy_dir)
     assert alerts.count() > 50

@@ -2,19 +2,20 @@
 
 import hashlib
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.ids import in_id_range
 from casebook.functions.payments import DELIVERY_ORDER, is_complete, null_columns
+from casebook.functions.times import from_epoch_micros
 from casebook.operators import profiling
 from casebook.operators.keyed import first_per_key, last_per_key, merge_rows
-from casebook.schemas import TRANSACTIONS
+from casebook.schemas import TRANSACTIONS, conform
 from casebook.session import checkpoint
 from casebook.sources import catalog, files
 from casebook.sources.synthetic import draw_payments
-from casebook.sources.tables import read_parquet
 from casebook.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -25,20 +26,30 @@ _REPAIR_ORDER = ("txn_ts", "is_fraud", "user_id", "amount", "category", "country
 
 
 def generate(
-    spark: SparkSession, table: str, location: str, n_rows: int, seed: int = 42, batch_size: int = GENERATION_BATCH
+    spark: SparkSession,
+    table: str,
+    location: str,
+    n_rows: int,
+    seed: int = 42,
+    batch_size: int = GENERATION_BATCH,
+    batches_per_append: int = 1,
 ) -> DataFrame:
     """Fill `table` with synthetic payments that have the ids 0 to `n_rows` - 1.
 
-    Each append writes one batch of ids per core. Ids that the table holds already are skipped, so
-    a stopped run continues where it was, and a larger `n_rows` extends the table.
+    Ids that the table holds already are skipped, so a stopped run continues after its last append, and a
+    larger `n_rows` extends the table. Raises `ValueError` if the table was begun with another seed.
     """
     no_ids = spark.range(0).toDF("transaction_id")
     catalog.declare_table(spark, table, draw_payments(no_ids).schema, location, required=True)
-    cores = spark.sparkContext.defaultParallelism
+    journal = VersionedFolder(spark, f"{location.rstrip('/')}_journal/generated")
+    if (begun := (journal.latest() or journal.draft().publish(seed=seed)).facts["seed"]) != seed:
+        raise ValueError(f"{table} was begun with seed {begun}")
+    tasks_per_batch = math.ceil(spark.sparkContext.defaultParallelism / batches_per_append)
     resuming = bool(catalog.table_files(spark, table))
-    for low in range(0, n_rows, batch_size * cores):
-        high = min(low + batch_size * cores, n_rows)
-        ids = spark.range(low, high, numPartitions=cores).toDF("transaction_id")
+    for low in range(0, n_rows, batch_size * batches_per_append):
+        high = min(low + batch_size * batches_per_append, n_rows)
+        tasks = tasks_per_batch * math.ceil((high - low) / batch_size)
+        ids = spark.range(low, high, numPartitions=tasks).toDF("transaction_id")
         if resuming:
             present = spark.table(table).where(in_id_range(low, high)).select("transaction_id")
             if present.count() == high - low:
@@ -49,14 +60,20 @@ def generate(
     return spark.table(table)
 
 
-def load(spark: SparkSession, source: str, table: str, location: str) -> DataFrame:
+def load(spark: SparkSession, source: str, table: str, location: str, time_column: str | None = None) -> DataFrame:
     """Append the complete rows of `source` to `table`, and the others to `<table>_quarantine`.
 
     Rows have no key, so a journal beside the table makes the load repeatable: it notes the files
     that both tables had before. After a stop, only rows missing from the newer files are appended;
     a finished load is skipped. Returns both tables, told apart by `accepted`.
+
+    `time_column` names the column that stands for `txn_ts`. If it has a time zone, it is stored as UTC.
     """
-    rows = read_parquet(spark, source, TRANSACTIONS)
+    rows = spark.read.parquet(source)
+    if time_column:
+        time, zoned = F.col(time_column), dict(rows.dtypes).get(time_column) == "timestamp"
+        rows = rows.withColumn("txn_ts", from_epoch_micros(F.unix_micros(time)) if zoned else time)
+    rows = conform(rows, TRANSACTIONS)
     location, quarantine = location.rstrip("/"), f"{table}_quarantine"
     rejected = rows.where(~is_complete()).withColumn("null_columns", null_columns())
     targets = {table: rows.where(is_complete()), quarantine: rejected}
@@ -111,14 +128,18 @@ def upsert(feed: DataFrame, table: str, folder: str) -> Version:
     """Let each id's latest delivery replace or join its rows in `table`.
 
     The merged rows are written to `folder` as `transactions`, with their `outcome`. Only then is
-    the table pointed at them, so a stop leaves the old table or the new one.
+    the table pointed at them, so a stop leaves the old table or the new one. A table that is still
+    declared at a place which `folder` has superseded, as happens without a metastore, is moved on first.
     """
-    spark = feed.sparkSession
-    version, target = VersionedFolder(spark, folder).draft(), spark.table(table)
+    spark, merged = feed.sparkSession, VersionedFolder(feed.sparkSession, folder)
+    location = catalog.location_of(spark, table)
+    if any(earlier.facts.get("supersedes") == location for earlier in merged.published()):
+        catalog.switch_location(spark, table, merged.current().path_of("transactions"))
+    version, target = merged.draft(), spark.table(table)
     latest = last_per_key(_quarantine_anonymous(feed, version), ["transaction_id"], DELIVERY_ORDER)
     changes = version.write("changes", latest.to(target.schema))
     version.write("transactions", merge_rows(target, changes, "transaction_id"))
-    version.publish(table=table)
+    version.publish(table=table, supersedes=catalog.location_of(spark, table))
     catalog.switch_location(spark, table, version.path_of("transactions"))
     return version
 

@@ -27,20 +27,20 @@ def hashed_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector table written by encoding the four-field text of every payment in one run."""
-    table = payments_in_catalog(spark, data_dir)
-    return jobs.embed_table(spark, table, work_folder(spark, "vectors"), HashedEncoder()).read(INDEX)
+    with payments_in_catalog(spark, data_dir) as table:
+        return jobs.embed_table(spark, table, work_folder(spark, "vectors"), HashedEncoder()).read(INDEX)
 
 
 def embed_wide_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment's vector as 384 columns, written in ten buckets by id."""
-    table = payments_in_catalog(spark, data_dir)
-    return jobs.embed_wide(spark, table, work_folder(spark, "wide"), HashedEncoder()).read("vectors")
+    with payments_in_catalog(spark, data_dir) as table:
+        return jobs.embed_wide(spark, table, work_folder(spark, "wide"), HashedEncoder()).read("vectors")
 
 
 def embed_range_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches staged by a restartable run that encodes five-field texts per range of ids."""
-    table = payments_in_catalog(spark, data_dir)
-    staged = jobs.embed_ranges(spark, table, work_folder(spark, "staged"), HashedEncoder())
+    with payments_in_catalog(spark, data_dir) as table:
+        staged = jobs.embed_ranges(spark, table, work_folder(spark, "staged"), HashedEncoder())
     return staged.select("batch_id", "transaction_id", "text", "embedding")
 
 

@@ -1,10 +1,12 @@
 """Inputs that several queries share."""
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casebook.functions.vectors import is_searchable
 from casebook.schemas import TRANSACTIONS
-from casebook.session import unique_name
 from casebook.sources import catalog
 from casebook.sources.tables import read_table, table_path
 from casebook.sources.vector_index import searchable_rows
@@ -15,11 +17,12 @@ def stored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_transactions")
 
 
-def payments_in_catalog(spark: SparkSession, data_dir: str) -> str:
-    """Enter the transaction table in the catalog, where it lies, and return its name there."""
-    table = unique_name("card_transactions")
-    catalog.declare_table(spark, table, TRANSACTIONS, table_path(data_dir, "card_transactions"))
-    return table
+@contextlib.contextmanager
+def payments_in_catalog(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The name of the transaction table, which is entered in the catalog, where it lies, for the time being."""
+    with catalog.passing_name(spark, "card_transactions") as table:
+        catalog.declare_table(spark, table, TRANSACTIONS, table_path(data_dir, "card_transactions"))
+        yield table
 
 
 def indexed_vectors(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:

@@ -7,7 +7,7 @@ from casebook.functions.text import FIVE_FIELDS
 from casebook.jobs import transactions as jobs
 from casebook.plans.inputs import payments_in_catalog, stored_payments
 from casebook.schemas import TRANSACTIONS
-from casebook.session import unique_name, work_folder
+from casebook.session import work_folder
 from casebook.sources import catalog
 from casebook.sources.tables import read_table, table_path
 
@@ -15,32 +15,37 @@ from casebook.sources.tables import read_table, table_path
 def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table of seeded synthetic payments, as large as the stored one."""
     n_rows = stored_payments(spark, data_dir).count()
-    return jobs.generate(spark, unique_name("casebook.generated"), work_folder(spark, "generated"), n_rows)
+    with catalog.passing_name(spark, "generated") as table:
+        return jobs.generate(spark, table, work_folder(spark, "generated"), n_rows)
 
 
 def load_transaction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment after loading it into a new table, or into its quarantine if it has a null."""
     source = table_path(data_dir, "card_transactions")
-    return jobs.load(spark, source, unique_name("casebook.loaded"), work_folder(spark, "loaded"))
+    with catalog.passing_name(spark, "loaded") as table:
+        return jobs.load(spark, source, table, work_folder(spark, "loaded"))
 
 
 def explore_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look: the 100 payments with the lowest ids, counted by category and by fraud flag."""
-    return jobs.explore(spark, payments_in_catalog(spark, data_dir))
+    with payments_in_catalog(spark, data_dir) as table:
+        return jobs.explore(spark, table)
 
 
 def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered payments that an append adds to a copy of the table because it lacks their ids."""
-    table, folder = unique_name("casebook.appended"), work_folder(spark, "appended")
-    catalog.declare_table(spark, table, TRANSACTIONS, folder)
-    catalog.append(stored_payments(spark, data_dir), table)
-    return jobs.append_new(read_table(spark, data_dir, "transaction_feed"), table, f"{folder}_quarantine")
+    folder = work_folder(spark, "appended")
+    with catalog.passing_name(spark, "appended") as table:
+        catalog.declare_table(spark, table, TRANSACTIONS, folder)
+        catalog.append(stored_payments(spark, data_dir), table)
+        return jobs.append_new(read_table(spark, data_dir, "transaction_feed"), table, f"{folder}_quarantine")
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after merging the feed's new and corrected payments, with each row's outcome."""
     feed = read_table(spark, data_dir, "transaction_feed")
-    return jobs.upsert(feed, payments_in_catalog(spark, data_dir), work_folder(spark, "merged")).read("transactions")
+    with payments_in_catalog(spark, data_dir) as table:
+        return jobs.upsert(feed, table, work_folder(spark, "merged")).read("transactions")
 
 
 def deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """External Parquet tables in the session's catalog."""
 
-from collections.abc import Iterable
+import contextlib
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from casebook.schemas import conform
+from casebook.session import unique_name
 from casebook.sources import files
 
 
@@ -53,6 +55,23 @@ def rows_added_since(spark: SparkSession, table: str, earlier_files: Iterable[st
     return rows.where(rows.metadataColumn("_metadata").file_name.isin([path.rsplit("/", 1)[1] for path in added]))
 
 
+def location_of(spark: SparkSession, table: str) -> str:
+    """The folder that `table` is served from."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(table)}").where("col_name = 'Location'").first().data_type
+
+
+@contextlib.contextmanager
+def passing_name(spark: SparkSession, stem: str) -> Iterator[str]:
+    """An unused table name. Afterwards the catalog forgets the external tables named after it; their files stay."""
+    name = unique_name(stem)
+    try:
+        yield name
+    finally:
+        for table in spark.catalog.listTables(pattern=f"{name}*"):
+            if table.tableType == "EXTERNAL":
+                spark.sql(f"DROP TABLE {_identifier(table.name)}")
+
+
 def switch_location(spark: SparkSession, table: str, location: str) -> None:
     """Serve `table` from `location`. This one catalog update swaps all of its rows at once."""
     spark.sql(f"ALTER TABLE {_identifier(table)} SET LOCATION {_literal(files.qualified(spark, location))}")

@@ -3,35 +3,37 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from casebook.functions.ids import RANGE_SIZE
 from casebook.jobs import embedding, indexing
 from casebook.models.encoders import HashedEncoder
 from casebook.plans.inputs import payments_in_catalog
-from casebook.schemas import DIMENSION, SchemaError
+from casebook.schemas import DIMENSION, TRANSACTIONS, SchemaError
+from casebook.sources import catalog
 from casebook.sources.tables import read_table
 from casebook.sources.vector_index import INDEX, EncoderMismatch, read_index
 from casebook.sources.versions import Version, VersionedFolder
-from tests.helpers import NAN, assert_same_rows, stopping
+from tests.helpers import NAN, assert_same_rows, frame, payment, stopping
 
 
 @dataclass(frozen=True)
 class LengthEncoder:
-    """Fills every cell with the text's length times `factor`."""
+    """Fills every cell with the text's length or, if the text holds `fails_on`, with NaN."""
 
-    factor: float = 1
+    fails_on: str = "no text has this"
     name: str = "length"
     dimension: int = DIMENSION
 
     def load(self):
-        return lambda texts: np.outer(pc.utf8_length(texts), np.full(self.dimension, self.factor))
+        return lambda texts: [[NAN if self.fails_on in text else len(text)] * DIMENSION for text in texts.to_pylist()]
 
 
 @pytest.fixture(scope="module")
-def table(spark, odd_dir) -> str:
-    return payments_in_catalog(spark, odd_dir)
+def table(spark, odd_dir):
+    with payments_in_catalog(spark, odd_dir) as name:
+        yield name
 
 
 def test_a_rerun_with_another_encoder_replaces_the_vectors(spark, table, folder):
@@ -47,15 +49,29 @@ def test_a_rerun_with_another_encoder_replaces_the_vectors(spark, table, folder)
 
 def test_an_encoder_that_gives_broken_vectors_publishes_nothing(spark, table, folder):
     with pytest.raises(Exception, match="384 finite values"):
-        embedding.embed_table(spark, table, folder, LengthEncoder(factor=NAN))
+        embedding.embed_table(spark, table, folder, LengthEncoder(fails_on=""))
     assert VersionedFolder(spark, folder).latest() is None
 
 
+def test_a_late_failure_keeps_earlier_batches_and_the_rerun_does_not_encode_them(spark, folder):
+    with catalog.passing_name(spark, "payments") as table:
+        catalog.declare_table(spark, table, TRANSACTIONS, f"{folder}/table")
+        rows = [payment(RANGE_SIZE * number, category="early" if number < 16 else "late") for number in range(20)]
+        catalog.append(frame(spark, rows, TRANSACTIONS), table)
+        with pytest.raises(Exception, match="finite values"):
+            embedding.embed_ranges(spark, table, f"{folder}/staged", LengthEncoder(fails_on="late"))
+        assert embedding.read_staged(spark, f"{folder}/staged").count() == 16
+        resumed = embedding.embed_ranges(spark, table, f"{folder}/staged", LengthEncoder(fails_on="early"))
+    assert_same_rows(resumed.select("batch_id"), zip(range(20)))
+    assert not spark.catalog.tableExists(table) and spark.read.parquet(f"{folder}/table").count() == 20
+
+
 def test_a_resumed_run_keeps_complete_batches_and_equals_an_unbroken_one(spark, table, folder):
+    one_by_one = embedding.Staging(ranges_per_commit=3, commits_at_once=1)
     with stopping(Version, "publish", after=1):
-        embedding.embed_ranges(spark, table, f"{folder}/resumed", HashedEncoder(), ranges_per_commit=3)
+        embedding.embed_ranges(spark, table, f"{folder}/resumed", HashedEncoder(), one_by_one)
     (kept,) = VersionedFolder(spark, f"{folder}/resumed").published()
-    assert kept.read("complete").count() == 3
+    assert len(kept.facts["batches"]) == 3
 
     resumed = embedding.embed_ranges(spark, table, f"{folder}/resumed", HashedEncoder())
     unbroken = embedding.embed_ranges(spark, table, f"{folder}/unbroken", HashedEncoder())
@@ -64,7 +80,7 @@ def test_a_resumed_run_keeps_complete_batches_and_equals_an_unbroken_one(spark,
     with pytest.raises(EncoderMismatch):
         embedding.embed_ranges(spark, table, f"{folder}/resumed", LengthEncoder())
     with pytest.raises(ValueError, match="ranges of 200000"):
-        embedding.embed_ranges(spark, table, f"{folder}/resumed", HashedEncoder(), range_size=10)
+        embedding.embed_ranges(spark, table, f"{folder}/resumed", HashedEncoder(), embedding.Staging(range_size=10))
 
 
 def test_wide_vectors_convert_back_to_the_same_arrays(spark, table, folder):

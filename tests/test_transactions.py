@@ -60,6 +60,9 @@ def test_generation_depends_on_the_seed_but_not_on_batches_or_stops(spark, table
     n_rows = len(odd_tables.read(odd_dir, "card_transactions"))
     with stopping(catalog, "append", after=1):
         transactions.generate(spark, table, folder, n_rows, batch_size=11)
+    assert spark.table(table).count() == 11
+    with pytest.raises(ValueError, match="begun with seed 42"):
+        transactions.generate(spark, table, folder, n_rows, seed=7)
     resumed = rows_of(transactions.generate(spark, table, folder, n_rows, batch_size=30))
     assert resumed == rows_of(generate_transactions(spark, odd_dir))
     assert resumed != rows_of(synthetic.draw_payments(spark.range(n_rows).toDF("transaction_id"), seed=7))
@@ -103,3 +106,11 @@ def test_an_upsert_shows_the_old_table_or_the_new_one(spark, filled_table, folde
     for _ in range(2):
         transactions.upsert(feed, filled_table, f"{folder}/merged")
         assert_same_rows(spark.table(filled_table), [*STORED[2:], payment(1, is_fraud=1), payment(5, amount=2.0)])
+
+
+def test_upserts_add_up_where_each_session_declares_the_table_at_its_first_place(spark, filled_table, folder):
+    for deliveries in (DELIVERED[:3], DELIVERED[3:]):
+        table = unique_name("shop.forgotten")
+        catalog.declare_table(spark, table, TRANSACTIONS, f"{folder}/table")
+        transactions.upsert(frame(spark, deliveries, FEED), table, f"{folder}/merged")
+    assert_same_rows(spark.table(table), [*STORED[2:], payment(1, is_fraud=1), payment(5, amount=2.0)])

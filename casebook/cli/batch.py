@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from casebook import plans, schemas
 from casebook.cli.commands import announce, in_catalog, open_justifier
-from casebook.functions.ids import RANGE_SIZE
 from casebook.functions.text import has_text
 from casebook.jobs import embedding, indexing, justification, layouts, retraining, scoring, transactions
 from casebook.jobs import search as searching
-from casebook.models.encoders import WordEncoder, open_encoder
+from casebook.jobs.embedding import Staging
+from casebook.models.encoders import SentenceModelEncoder, WordEncoder, open_encoder
 from casebook.models.pretrained import model_verdict
-from casebook.operators.pairs import squared_error
+from casebook.models.training import Schedule
+from casebook.operators.pairs import squared_error, with_derived_ids
 from casebook.operators.search.exact import NEIGHBOURS
 from casebook.sources import batch_files, text_maps
 from casebook.sources.tables import read_parquet
@@ -39,14 +40,16 @@ def generate(
     rows: int,
     seed: int = 42,
     batch_size: int = transactions.GENERATION_BATCH,
+    batches_per_append: int = 1,
 ) -> None:
     """Fill a transaction table with seeded synthetic payments; a rerun continues where it stopped."""
-    print(f"{table} holds {transactions.generate(spark, table, location, rows, seed, batch_size).count()} rows")
+    payments = transactions.generate(spark, table, location, rows, seed, batch_size, batches_per_append)
+    print(f"{table} holds {payments.count()} rows")
 
 
-def load(spark: SparkSession, source: str, table: str, location: str) -> None:
+def load(spark: SparkSession, source: str, table: str, location: str, time_column: str | None = None) -> None:
     """Load payments into the transaction table, and rows with a null into its quarantine."""
-    transactions.load(spark, source, table, location).groupBy("accepted").count().show()
+    transactions.load(spark, source, table, location, time_column).groupBy("accepted").count().show()
 
 
 def explore(spark: SparkSession, table: str, location: str | None = None, rows: int = 100) -> None:
@@ -77,11 +80,14 @@ def embed(
     output: str,
     location: str | None = None,
     encoder: str = "hashed",
+    encoder_batch: int = SentenceModelEncoder.batch_size,
+    partitions: int | None = None,
     wide: bool = False,
 ) -> None:
     """Encode the whole table as an index, or with --wide as one column per value in ten buckets."""
     job = embedding.embed_wide if wide else embedding.embed_table
-    announce(job(spark, in_catalog(spark, table, location), output, open_encoder(spark, encoder)))
+    opened = open_encoder(spark, encoder, encoder_batch)
+    announce(job(spark, in_catalog(spark, table, location), output, opened, partitions))
 
 
 def embed_ranges(
@@ -90,11 +96,16 @@ def embed_ranges(
     output: str,
     location: str | None = None,
     encoder: str = "hashed",
-    range_size: int = RANGE_SIZE,
+    encoder_batch: int = SentenceModelEncoder.batch_size,
+    range_size: int = Staging.range_size,
+    ranges_per_commit: int = Staging.ranges_per_commit,
+    commits_at_once: int = Staging.commits_at_once,
+    chunk_rows: int = Staging.chunk_rows,
 ) -> None:
     """Stage one batch of vectors per id range; a rerun keeps the complete batches."""
     table = in_catalog(spark, table, location)
-    staged = embedding.embed_ranges(spark, table, output, open_encoder(spark, encoder), range_size)
+    cuts = Staging(range_size, ranges_per_commit, commits_at_once, chunk_rows)
+    staged = embedding.embed_ranges(spark, table, output, open_encoder(spark, encoder, encoder_batch), cuts)
     print(f"{output} holds {staged.count()} rows")
 
 
@@ -131,7 +142,9 @@ def derive(spark: SparkSession, index: str, layout: str, output: str) -> None:
 
 
 def merge(spark: SparkSession, source: str, output: str, encoder_name: str = indexing.BASE_ENCODER) -> None:
-    """Merge a folder of batch_*.parquet files into an index and its JSON map, skipping broken files."""
+    """Merge batch_*.parquet files, or what embed-ranges staged, into an index and JSON map; skip broken files."""
+    if staged := VersionedFolder(spark, source).latest():
+        encoder_name = staged.facts["encoder"]
     announce(indexing.merge_files(batch_files.read_staging_folder(spark, source), output, encoder_name))
 
 
@@ -201,10 +214,19 @@ def justify_feed(
     announce(justification.justify_deliveries(stored, feed, index, output, justifier))
 
 
-def train_encoder(spark: SparkSession, source: str, model: str, start: str | None = None) -> None:
+def train_encoder(
+    spark: SparkSession,
+    source: str,
+    model: str,
+    start: str | None = None,
+    epochs: int = Schedule.epochs,
+    shard_pairs: int = Schedule.shard_pairs,
+    derive_ids: bool = False,
+) -> None:
     """Train an encoder on labelled pairs, from scratch or from the one saved in --start; show the loss."""
     pretrained = WordEncoder.read(VersionedFolder(spark, start).current()) if start else None
-    cosines = retraining.retrain_encoder(read_parquet(spark, source, schemas.PAIRS), model, pretrained)
+    pairs, schedule = spark.read.parquet(source), Schedule(epochs, shard_pairs=shard_pairs)
+    cosines = retraining.retrain_encoder(with_derived_ids(pairs) if derive_ids else pairs, model, pretrained, schedule)
     losses = (F.avg(squared_error(f"cosine_{moment}")).alias(f"loss_{moment}") for moment in ("before", "after"))
     cosines.groupBy("held_out").agg(F.count("*").alias("n_pairs"), *losses).show()
 

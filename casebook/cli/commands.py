@@ -25,6 +25,14 @@ _HELP = {
     "checkpoint": "folder in which the stream keeps its progress",
     "interval": "keep running and look for input this often, such as '1 minute'; else stop when caught up",
     "encoder": "'hashed', 'model:<name or path>[@<device>]' or the folder of a trained encoder",
+    "encoder_batch": "how many texts a neural model encodes at once",
+    "partitions": "how many tasks share the encoding; by default the table's splits, and one per core at least",
+    "chunk_rows": "how many rows a task encodes at most",
+    "ranges_per_commit": "how many id ranges are published together",
+    "commits_at_once": "how many commits are worked on side by side; a stop loses only these",
+    "files_per_increment": "how many files an increment takes at most; a backlog is worked off in several",
+    "time_column": "the source's name for txn_ts; a column with a time zone is stored as UTC",
+    "derive_ids": "make pair_id from text1, text2 and label, for a source that has none",
     "encoder_name": "name of the encoder that made the source's vectors",
     "layout": "'approximate', 'cells', 'packed', 'reduced' or 'neighbours'",
     "writer": "'evidence' or 'model:<name or path>'",
@@ -44,7 +52,7 @@ def add_command(commands: argparse._SubParsersAction, function: Callable[..., No
             settings["action"] = "store_true"
         elif parameter.annotation == list[str]:
             settings["nargs"] = "+"
-        elif parameter.annotation is int:
+        elif parameter.annotation in (int, int | None):
             settings["type"] = int
         hints = [_HELP.get(parameter.name), None if required or not parameter.default else "(default: %(default)s)"]
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", help=" ".join(filter(None, hints)), **settings)

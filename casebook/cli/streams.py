@@ -10,19 +10,35 @@ from casebook.sources.tables import stream_parquet
 from casebook.sources.vector_index import read_index
 from casebook.streaming import feed, requests, vectors, velocity
 
+FILES_PER_INCREMENT = 256
 
-def _deliveries(spark: SparkSession, source: str) -> DataFrame:
-    return stream_parquet(spark, source, schemas.FEED)
 
+def _deliveries(spark: SparkSession, source: str, files_per_increment: int) -> DataFrame:
+    return stream_parquet(spark, source, schemas.FEED, files_per_increment)
 
-def stream_ingest(spark: SparkSession, source: str, output: str, checkpoint: str, interval: str | None = None) -> None:
+
+def stream_ingest(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_increment: int = FILES_PER_INCREMENT,
+) -> None:
     """Store each delivered message once, in the table or its quarantine."""
-    feed.ingest(_deliveries(spark, source), output, checkpoint, interval)
+    feed.ingest(_deliveries(spark, source, files_per_increment), output, checkpoint, interval)
 
 
-def stream_counts(spark: SparkSession, source: str, output: str, checkpoint: str, interval: str | None = None) -> None:
+def stream_counts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_increment: int = FILES_PER_INCREMENT,
+) -> None:
     """Keep hourly counts of deliveries, frauds and late arrivals per category."""
-    feed.count_by_category(_deliveries(spark, source), output, checkpoint, interval)
+    feed.count_by_category(_deliveries(spark, source, files_per_increment), output, checkpoint, interval)
 
 
 def stream_scores(
@@ -33,17 +49,25 @@ def stream_scores(
     checkpoint: str,
     location: str | None = None,
     interval: str | None = None,
+    files_per_increment: int = FILES_PER_INCREMENT,
 ) -> None:
     """Give each delivery a fraud score, from a model that the first run learns from the table."""
     stored = spark.table(in_catalog(spark, table, location))
-    feed.score(_deliveries(spark, source), stored, output, checkpoint, interval)
+    feed.score(_deliveries(spark, source, files_per_increment), stored, output, checkpoint, interval)
 
 
 def stream_embed(
-    spark: SparkSession, source: str, output: str, checkpoint: str, encoder: str = "hashed", interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    encoder: str = "hashed",
+    interval: str | None = None,
+    files_per_increment: int = FILES_PER_INCREMENT,
 ) -> None:
     """Keep the current vector of each delivered payment."""
-    vectors.embed_deliveries(_deliveries(spark, source), output, checkpoint, open_encoder(spark, encoder), interval)
+    deliveries = _deliveries(spark, source, files_per_increment)
+    vectors.embed_deliveries(deliveries, output, checkpoint, open_encoder(spark, encoder), interval)
 
 
 def stream_index(
@@ -54,9 +78,10 @@ def stream_index(
     checkpoint: str,
     encoder_name: str = BASE_ENCODER,
     interval: str | None = None,
+    files_per_increment: int = FILES_PER_INCREMENT,
 ) -> None:
     """Keep a copy of an index current by merging staged rows into it as they land."""
-    staged = stream_parquet(spark, source, schemas.STAGED_VECTORS)
+    staged = stream_parquet(spark, source, schemas.STAGED_VECTORS, files_per_increment)
     vectors.update_index(staged, read_index(spark, index, encoder_name), output, checkpoint, encoder_name, interval)
 
 
@@ -70,19 +95,26 @@ def stream_justify(
     writer: str = "evidence",
     template: str = "short",
     interval: str | None = None,
+    files_per_increment: int = FILES_PER_INCREMENT,
 ) -> None:
     """Answer each arriving description once."""
-    arriving = stream_parquet(spark, source, schemas.REQUESTS)
+    arriving = stream_parquet(spark, source, schemas.REQUESTS, files_per_increment)
     justifier = open_justifier(spark, encoder, writer, template)
     requests.answer_requests(arriving, index, output, checkpoint, justifier, interval)
 
 
 def stream_velocity(
-    spark: SparkSession, source: str, output: str, checkpoint: str, windows: bool = False, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    windows: bool = False,
+    interval: str | None = None,
+    files_per_increment: int = FILES_PER_INCREMENT,
 ) -> None:
     """Alert on three countries within five minutes: per payment, or with --windows per sliding window."""
     watch = velocity.watch_windows if windows else velocity.watch_payments
-    watch(_deliveries(spark, source), output, checkpoint, interval)
+    watch(_deliveries(spark, source, files_per_increment), output, checkpoint, interval)
 
 
 COMMANDS = (stream_ingest, stream_counts, stream_scores, stream_embed, stream_index, stream_justify, stream_velocity)

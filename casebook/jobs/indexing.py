@@ -45,7 +45,7 @@ def merge_files(staged_files: DataFrame, folder: str, encoder_name: str = BASE_E
     rows = staging.usable_rows(opened).select("transaction_id", "text", "embedding", "file_name", "row_no")
     newest = last_per_key(rows, ["transaction_id"], ["file_name", "row_no"]).drop("row_no")
     index, n_vectors = _write_index(version, newest, encoder_name)
-    text_maps.write_text_map(index, version.path_of(TEXT_MAP))
+    text_maps.write_text_map(index, version.path_of(TEXT_MAP), n_vectors)
     log.info("loaded %d vectors", n_vectors)
     return version.publish(n_vectors=n_vectors, n_files=n_files)
 
@@ -101,7 +101,7 @@ def build_placeholder_index(spark: SparkSession, folder: str, n_rows: int = 1000
 def export_text_map(staged: DataFrame, folder: str) -> DataFrame:
     """Publish each id's last staged text as a JSON map, and return its entries as written."""
     version = VersionedFolder(staged.sparkSession, folder).draft()
-    text_maps.write_text_map(staging.newest_texts(staged), version.path_of(TEXT_MAP))
+    text_maps.write_text_map(staging.newest_texts(staged), version.path_of(TEXT_MAP), staged.count())
     return text_maps.read_text_map(staged.sparkSession, version.publish().path_of(TEXT_MAP))
 
 

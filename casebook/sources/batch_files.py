@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from casebook.sources.files import read_whole_files
+from casebook.sources.versions import VersionedFolder
 
 NAME_PATTERN = "batch_*.parquet"
 LOADED, IGNORED, UNREADABLE, BAD_SCHEMA = "loaded", "ignored", "unreadable", "bad_schema"
@@ -33,8 +34,9 @@ _OPENED = pa.schema(
 
 
 def read_staging_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of `folder`: `file_name` and `file_bytes`."""
-    return read_whole_files(spark, folder).drop("modified")
+    """One row per file of `folder`, or of the batches that were published in it: `file_name` and `file_bytes`."""
+    published = [f"{version.path_of('batches')}/batch_*" for version in VersionedFolder(spark, folder).published()]
+    return read_whole_files(spark, published or [folder], name_parts=2 if published else 1).drop("modified")
 
 
 def _is_text(kind: pa.DataType) -> bool:
@@ -53,24 +55,33 @@ def _has_content_columns(schema: pa.Schema) -> bool:
     return all(schema.names.count(name) == 1 and test(schema.field(name).type) for name, test in tests.items())
 
 
-def _load(name: str, content: pa.Buffer) -> tuple[str, pa.Table | None]:
-    """A file's status and, if it could be read, its rows."""
+def _parts(content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+    return pq.ParquetFile(pa.BufferReader(content)).iter_batches(_ROWS_PER_BATCH, use_threads=False)
+
+
+def _fits(part: pa.RecordBatch) -> bool:
+    try:
+        part.select(_CONTENT.names).cast(_CONTENT)
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
+def _judge(name: str, content: pa.Buffer) -> tuple[str, int | None]:
+    """A file's status and, if it can be read, its number of rows. All of it is decoded, a part at a time."""
     if not fnmatch.fnmatchcase(name, NAME_PATTERN):
         return IGNORED, None
     try:
-        rows = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-        rows.validate(full=True)
+        fits, n_rows = _has_content_columns(pq.read_schema(pa.BufferReader(content))), 0
+        for part in _parts(content):
+            part.validate(full=True)
+            fits, n_rows = fits and _fits(part), n_rows + len(part)
     except MemoryError:
         # A task that is short of memory says nothing about the file; let Spark try it again.
         raise
     except (pa.ArrowException, OSError, ValueError):
         return UNREADABLE, None
-    if not _has_content_columns(rows.schema):
-        return BAD_SCHEMA, rows
-    try:
-        return LOADED, rows.select(_CONTENT.names).cast(_CONTENT)
-    except pa.ArrowInvalid:
-        return BAD_SCHEMA, rows
+    return LOADED if fits else BAD_SCHEMA, n_rows
 
 
 def _opened_rows(count: int, **columns) -> pa.RecordBatch:
@@ -82,14 +93,12 @@ def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
             content = content.as_buffer()
-            status, rows = _load(name, content)
-            n_rows = None if rows is None else rows.num_rows
+            (status, n_rows), first = _judge(name, content), 0
             yield _opened_rows(1, file_name=[name], status=[status], n_bytes=[content.size], n_rows=[n_rows])
-            if status == LOADED:
-                numbered = rows.append_column("row_no", pa.array(np.arange(n_rows)))
-                for part in numbered.to_batches(_ROWS_PER_BATCH):
-                    columns = dict(zip(part.schema.names, part.columns))
-                    yield _opened_rows(len(part), file_name=pa.repeat(name, len(part)), **columns)
+            for part in _parts(content) if status == LOADED else ():
+                columns = dict(zip(_CONTENT.names, part.select(_CONTENT.names).cast(_CONTENT).columns))
+                row_no, first = first + np.arange(len(part)), first + len(part)
+                yield _opened_rows(len(part), file_name=pa.repeat(name, len(part)), row_no=row_no, **columns)
 
 
 def open_batch_files(staged_files: DataFrame) -> DataFrame:

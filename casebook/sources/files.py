@@ -42,15 +42,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
-def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per matching file of `folder`, read on the executors: `file_name`, `modified`, `file_bytes`.
+def read_whole_files(spark: SparkSession, folders: list[str], pattern: str = "*", name_parts: int = 1) -> DataFrame:
+    """One row per matching file of `folders`, read on the executors: `file_name`, `modified`, `file_bytes`.
 
-    Spark's readers pass over empty files. They are added from the listing, so that they get reported.
+    The name consists of the last `name_parts` of the path. Spark's readers pass over empty files; they are
+    added from the listing, so that they get reported.
     """
-    read = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    filled = read.select(F.substring_index("path", "/", -1), "modificationTime", "content")
+    read = spark.read.format("binaryFile").load(folders, pathGlobFilter=pattern)
+    filled = read.select(F.substring_index("path", "/", -name_parts), "modificationTime", "content")
     filled = filled.toDF("file_name", "modified", "file_bytes")
-    names = pa.array([unquote(path.rsplit("/", 1)[1]) for path in read.inputFiles()], pa.string())
+    names = pa.array([unquote("/".join(path.split("/")[-name_parts:])) for path in read.inputFiles()], pa.string())
     empty = spark.createDataFrame(pa.table({"file_name": names})).join(filled, "file_name", "anti")
     return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
@@ -65,16 +66,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that this run has written its final name."""
+    system, located = locate(spark, path)
+    if not system.rename(located, locate(spark, new_path)[1]):
+        raise OSError(f"could not create {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all. Never replaces a file."""
-    system, located = locate(spark, path)
-    if system.exists(located):
+    if exists(spark, path):
         raise FileExistsError(path)
-    _, draft = locate(spark, unique_name(path))
-    stream = system.create(draft, False)
+    system, located = locate(spark, draft := unique_name(path))
+    stream = system.create(located, False)
     try:
         stream.write(content.encode("utf-8"))
     finally:
         stream.close()
-    if not system.rename(draft, located):
-        raise OSError(f"could not create {path}")
+    rename(spark, draft, path)

@@ -6,17 +6,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.sources.files import read_whole_files
+from casebook.sources import files
 
+ENTRIES_PER_FILE = 20_000
 
-def write_text_map(entries: DataFrame, path: str) -> None:
-    """Write (`transaction_id`, `text`) rows as JSON Lines, each line an object `{"<id>": "<text>"}`.
 
-    One object for everything would have to pass through one task. Lines can be written and read in
-    parallel, and their union is the map.
+def write_text_map(entries: DataFrame, path: str, n_entries: int) -> None:
+    """Write `n_entries` or fewer (`transaction_id`, `text`) rows as `*.json` files, each one object of ids and texts.
+
+    One object for everything would have to pass through one task. The ids are dealt to the files by
+    hash, and the union of the files is the map.
     """
-    entry = F.create_map(F.col("transaction_id").cast("string"), "text")
-    entries.select(F.to_json(entry)).write.text(path)
+    spark, n_files = entries.sparkSession, n_entries // ENTRIES_PER_FILE + 1
+    dealt = entries.groupBy(F.pmod(F.xxhash64("transaction_id"), F.lit(n_files)))
+    listed = F.sort_array(F.collect_list(F.struct(F.col("transaction_id").cast("string"), "text")))
+    objects = dealt.agg(F.to_json(F.map_from_entries(listed)).alias("object")).select("object")
+    objects.write.option("maxRecordsPerFile", 1).text(path)
+    system, folder = files.locate(spark, path)
+    for written in system.listStatus(folder):
+        if (name := written.getPath().getName()).endswith(".txt") and written.getLen():
+            files.rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.json")
 
 
 def read_text_map(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +37,7 @@ def read_text_map(spark: SparkSession, path: str) -> DataFrame:
 def read_map_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per JSON file of `folder`: `file_name`, `map_json`, and its modification time as `map_id`."""
     content = F.coalesce(F.try_validate_utf8(F.col("file_bytes").cast("string")), F.lit(""))
-    documents = read_whole_files(spark, folder, "*.json")
+    documents = files.read_whole_files(spark, [folder], "*.json")
     return documents.select(F.unix_micros("modified").alias("map_id"), "file_name", content.alias("map_json"))
 
 

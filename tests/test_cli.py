@@ -1,5 +1,6 @@
 """The commands, chained as the README shows them. The described payments are made up for the tests."""
 
+import json
 import re
 import shlex
 from pathlib import Path
@@ -7,11 +8,12 @@ from pathlib import Path
 import pytest
 
 from casebook import cli, plans
+from casebook.schemas import TRANSACTIONS
 from casebook.session import unique_name
 from casebook.sources.vector_index import read_index
 from casebook.sources.versions import VersionedFolder
 from tests import odd_tables
-from tests.helpers import sound_vectors
+from tests.helpers import assert_same_rows, frame, payment, sound_vectors
 
 
 @pytest.fixture
@@ -33,7 +35,7 @@ def test_from_generated_payments_to_an_answer(spark, run, folder):
     run(f"derive --index {folder}/index --layout approximate --output {folder}/approximate")
     for index in ("index", "approximate"):
         answer = run(f"ask --index {folder}/{index} --template long --text '{entry.text}'")
-        assert f"closely repeats the nearest of 5 past cases, payment {entry.transaction_id}, at distance 0.0" in answer
+        assert f"5 nearest past cases. Of its 5 terms it shares 5 with payment {entry.transaction_id}," in answer
 
     run(f"generate {table} --rows 400")
     run(f"embed-ranges {table} --output {folder}/staged --range-size 100")
@@ -41,6 +43,32 @@ def test_from_generated_payments_to_an_answer(spark, run, folder):
     assert read_index(spark, f"{folder}/index").count() == 400
 
 
+def test_from_a_table_with_zoned_times_past_a_broken_file_to_a_json_map(spark, run, tmp_path):
+    payments = frame(spark, [payment(number, user_id=number) for number in range(30)], TRANSACTIONS)
+    zoned = payments.selectExpr("* EXCEPT (user_id, txn_ts)", "int(user_id)", "timestamp(txn_ts) AS timestamp")
+    zoned.write.parquet(f"{tmp_path}/source")
+    table = f"--table {unique_name('demo.zoned')} --location {tmp_path}/table"
+    run(f"load {table} --source {tmp_path}/source --time-column timestamp")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), payments)
+
+    run(f"embed-ranges {table} --output {tmp_path}/staged --range-size 10 --ranges-per-commit 2 --chunk-rows 5")
+    (next(tmp_path.glob("staged/*/batches/batch_id=1")) / "broken.parquet").write_text("corrupted for the test")
+    merged = run(f"merge --source {tmp_path}/staged --output {tmp_path}/index")
+    assert "n_vectors: 30" in merged and "'unreadable': 1" in merged and "encoder: hashed" in merged
+
+    (exported,) = tmp_path.glob("index/*/id_to_text/*.json")
+    expected = {str(number): f"{number} 10.0 food US phone" for number in range(30)}
+    assert json.loads(exported.read_text()) == expected
+    run(f"import-maps --source {exported.parent} --output {tmp_path}/lookup")
+    lookup = VersionedFolder(spark, f"{tmp_path}/lookup").current().read("lookup")
+    assert dict(lookup.select("id_key", "text").collect()) == expected
+
+
+def test_pairs_without_ids_can_be_trained_on(spark, run, odd_dir, folder):
+    spark.read.parquet(f"{odd_dir}/labeled_pairs.parquet").drop("pair_id").write.parquet(f"{folder}/pairs")
+    assert "loss_after" in run(f"train-encoder --source {folder}/pairs --model {folder}/model --derive-ids --epochs 1")
+
+
 def test_a_loaded_table_is_corrected_scored_and_explained(spark, run, odd_dir, folder):
     name = unique_name("demo.loaded")
     table, feed = f"--table {name} --location {folder}/table", f"--source {odd_dir}/transaction_feed.parquet"

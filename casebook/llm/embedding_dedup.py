@@ -8,7 +8,6 @@ import math
 import warnings
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from casebook.llm import nn_descent
 from casebook.llm.arrays import groups
 from casebook.llm.nn_descent import Descent, directions
-from casebook.llm.skew import in_parts, salted_lookup
 from casebook.operators.graph import connected_components
+from casebook.operators.skew import in_parts, salted_lookup
 from casebook.session import checkpoint
 
 AUDITED_NODES = 1024

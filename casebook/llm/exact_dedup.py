@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from casebook.llm import task_files
 from casebook.llm.arrays import groups
-from casebook.llm.skew import crowded_keys, with_salt
 from casebook.llm.texts import whole_text
 from casebook.operators.sizing import broadcast_if_small
+from casebook.operators.skew import crowded_keys, with_salt
 from casebook.session import checkpoint, work_folder
 
 MEMORY_BYTES = 48 * 2**20
@@ -158,6 +158,7 @@ def mark_exact_duplicates(documents: DataFrame, memory_bytes: int = MEMORY_BYTES
     others = F.struct(F.isnull("text"), *(name for name in carried if name != "text"))
     records = documents.toDF(*carried).withColumns(
         {
+            "text": F.col("text").cast("string"),
             "text_hash": F.xxhash64(whole_text()),
             "tie": F.xxhash64(others.cast("string")),
             "group": F.lit(0).cast("long"),

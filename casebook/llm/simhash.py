@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from casebook.llm import bk_tree
 from casebook.llm.arrays import as_lists, owners_of, ranges, slices, unite
-from casebook.llm.skew import in_parts, salted_lookup
 from casebook.llm.texts import per_text, row_key, split_words
 from casebook.operators.graph import connected_components
+from casebook.operators.skew import in_parts, salted_lookup
 from casebook.session import checkpoint, unique_name
 
 SHINGLE_WORDS = 4

@@ -24,6 +24,7 @@ from casebook.llm.texts import whole_text
 from casebook.operators.sizing import broadcast_if_small
 from casebook.operators.skew import crowded_keys, with_salt
 from casebook.session import checkpoint, work_folder
+from casebook.sources import files
 
 MEMORY_BYTES = 48 * 2**20
 
@@ -136,7 +137,7 @@ class _GraceTask:
 
 def _merge_equal(records: DataFrame, keys: list[str], memory_bytes: int) -> DataFrame:
     """Shuffle `records` by `keys` and bring their verdict columns up to date within each task."""
-    spill_stem = work_folder(records.sparkSession, "spill")
+    spill_stem = files.qualified(records.sparkSession, work_folder(records.sparkSession, "spill"))
 
     def deduplicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group_ids = itertools.count(TaskContext.get().partitionId() << 36)

@@ -1,103 +1,144 @@
-"""Questions from chunks of documents to shards and the answers back, as compressed arrays.
+"""Questions from chunks of documents to shards, and the answers back, in compressed blocks of rows.
 
-A shuffled row per word would cost several times the size of the corpus. Here a chunk of documents sends
-each shard one row with all that it has to ask there, and a note to itself on what it asked. Spark's two
-shuffles carry the rows, so lost parts are recomputed like those of any other job.
+A shuffled row per word would cost several times the size of the corpus. Here a task sends all its rows for
+one destination as a single Parquet block. Blocks would shrink to nothing if every task addressed every
+shard, so none addresses more than `FAN_OUT` others: with more shards, blocks go to a task near their shard,
+which sorts them anew. Every step is an ordinary shuffle, so lost parts are recomputed like any others.
 """
 
-import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from casebook.llm.arrays import chained, groups
 from casebook.llm.texts import text_chunks, whole_text
 
-Arrays = list[np.ndarray]
+FAN_OUT = 512
 
-_MESSAGE = "shard int, chunk long, is_note boolean, arrays array<binary>"
-_TYPES = {"shard": pa.int32(), "chunk": pa.int64(), "is_note": pa.bool_(), "arrays": pa.list_(pa.binary())}
-_LEVEL = 3
+_BLOCKS = "task int, note_of long, block binary"
+_BLOCK_TYPE = pa.struct({"task": pa.int32(), "note_of": pa.int64(), "block": pa.binary()})
+_ENCODINGS = {pa.int64(): "DELTA_BINARY_PACKED", pa.int32(): "BYTE_STREAM_SPLIT"}
 
 
-def _packed(arrays: Arrays) -> list[bytes]:
-    compressor = zstandard.ZstdCompressor(_LEVEL)
-    return [array.dtype.str.encode() + compressor.compress(array.tobytes()) for array in arrays]
+def text_bytes(documents: DataFrame) -> int:
+    """The size of all texts, counting one more byte for the end of each."""
+    return documents.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
 
 
-def _unpacked(arrays: pa.ListScalar) -> Arrays:
-    return [np.frombuffer(zstandard.decompress(packed[3:]), packed[:3].decode()) for packed in arrays.as_py()]
+def shard_count(frame: DataFrame, work: float, per_shard: int) -> int:
+    """Enough shards to keep each within `per_shard` of the `work`, and every core busy."""
+    return max(math.ceil(work / per_shard), frame.sparkSession.sparkContext.defaultParallelism)
 
 
-def _messages(rows: Iterable[tuple[int, int, bool, Arrays]]) -> pa.RecordBatch:
-    packed = [(shard, chunk, is_note, _packed(arrays)) for shard, chunk, is_note, arrays in rows]
-    return pa.RecordBatch.from_struct_array(pa.array(packed, pa.struct(_TYPES)))
+def _packed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    pq.write_table(
+        rows,
+        sink,
+        use_dictionary=[field.name for field in rows.schema if field.type == pa.binary()],
+        column_encoding={field.name: _ENCODINGS[field.type] for field in rows.schema if field.type in _ENCODINGS},
+        compression="zstd",
+        compression_level=3,
+        write_statistics=False,
+        store_schema=False,
+    )
+    return sink.getvalue().to_pybytes()
 
 
-def gaps(rising: np.ndarray) -> np.ndarray:
-    """The steps between rising positions, which compress far better; `np.cumsum` restores them."""
-    steps = np.diff(rising, prepend=0)
-    return steps.astype(np.min_scalar_type(steps.max(initial=0)))
+def _unpacked(block: pa.BinaryScalar) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(block.as_buffer())).read(use_threads=False)
 
 
-def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts, counting one more byte for the end of each."""
-    return documents.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
+def _blocks(rows: list[tuple[int, int | None, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, _BLOCK_TYPE))
 
 
-def shard_count(frame: DataFrame, work: float, per_shard: int) -> int:
-    """Enough shards to keep each within `per_shard` of the `work`, and every core busy."""
-    return max(math.ceil(work / per_shard), frame.sparkSession.sparkContext.defaultParallelism)
+def _sent(rows: pa.Table, stride: int, sender: int) -> pa.RecordBatch:
+    """A block for each run of `stride` tasks that `rows` go `to`, addressed to the sender's choice among them."""
+    runs = rows["to"].to_numpy() // stride
+    by_run = groups(runs.astype(np.min_scalar_type(runs.max(initial=0))))
+    return _blocks([(run * stride + sender % stride, None, _packed(rows.take(at))) for run, at in by_run])
+
+
+def _received(batches: Iterator[pa.RecordBatch]) -> tuple[list[pa.RecordBatch], pa.Table | None]:
+    """The blocks that are notes, and the rows of all others."""
+    notes, tables = [], []
+    for batch in batches:
+        notes.append(batch.filter(batch["note_of"].is_valid()))
+        tables += map(_unpacked, batch["block"].filter(batch["note_of"].is_null()))
+    return notes, pa.concat_tables(tables).combine_chunks() if tables else None
+
+
+def _passed_on(blocks: DataFrame, tasks: int, stride: int, change: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notes, rows = _received(batches)
+        yield from notes
+        if rows is not None:
+            # The unpacked blocks are gone by now, but Arrow would keep their memory from NumPy.
+            pa.default_memory_pool().release_unused()
+            yield _sent(change(rows), stride, TaskContext.get().partitionId())
+
+    return blocks.repartitionById(tasks, "task").mapInArrow(relay, _BLOCKS)
+
 
+@dataclass(frozen=True)
+class Consultation:
+    """One round of questions and answers between chunks of `chunk_bytes` of text and `shards` shards.
 
-def consult_shards(
-    documents: DataFrame,
-    shards: int,
-    chunk_bytes: int,
-    ask: Callable[[pa.RecordBatch], tuple[Arrays, Iterable[tuple[int, Arrays]]]],
-    answer: Callable[[int, list[Arrays]], Iterable[Arrays]],
-    conclude: Callable[[pa.RecordBatch, Arrays, list[Arrays]], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Run one round of questions and answers for `documents`, whose `text` is never null.
-
-    `ask(chunk)` returns the note and a question for some of the shards. `answer(shard, questions)` answers
-    all questions to one shard in order. `conclude(chunk without text, note, answers)` returns rows of
-    `schema`. Rows are sorted before they are cut into chunks, so a repeated task cuts the same chunks.
+    `ask(chunk)` returns a note to itself, and questions that name their shard in `to`. `answer(questions)`
+    gets all questions to one shard with their `chunk`, and returns rows with a `chunk`. `conclude(note,
+    answers)` makes the chunk's result; `answers` is None if there were none.
     """
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition = TaskContext.get().partitionId()
-        for ordinal, batch in enumerate(text_chunks(batches, chunk_bytes)):
-            chunk, (note, questions), rows = partition << 32 | ordinal, ask(batch), batch.drop_columns("text")
-            note = [np.frombuffer(part.serialize(), np.uint8) for part in (rows.schema, rows)] + note
-            questions = ((shard, chunk, False, arrays) for shard, arrays in questions)
-            yield _messages(itertools.chain([((partition + ordinal) % shards, chunk, True, note)], questions))
-
-    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, chunks, questions = TaskContext.get().partitionId(), [], []
-        for batch in batches:
-            yield batch.filter(batch["is_note"])
-            asked = batch.filter(~batch["is_note"].to_numpy(zero_copy_only=False))
-            chunks += asked["chunk"].to_pylist()
-            questions += map(_unpacked, asked["arrays"])
-        if chunks:
-            yield _messages((shard, chunk, False, arrays) for arrays, chunk in zip(answer(shard, questions), chunks))
-
-    def gather(messages: pa.Table) -> pa.Table:
-        messages = messages.sort_by([("is_note", "descending"), ("shard", "ascending")])
-        (header, rows, *note), *answers = map(_unpacked, messages["arrays"])
-        rows = pa.ipc.read_record_batch(pa.py_buffer(rows), pa.ipc.read_schema(pa.py_buffer(header)))
-        return pa.Table.from_batches([conclude(rows, note, answers)]).cast(declared)
-
-    declared = to_arrow_schema(StructType.fromDDL(schema))
-    questions = documents.sortWithinPartitions(*documents.columns).mapInArrow(send, _MESSAGE)
-    answers = questions.repartitionById(shards, "shard").mapInArrow(reply, _MESSAGE)
-    return answers.groupBy("chunk").applyInArrow(gather, schema)
+    shards: int
+    chunk_bytes: int
+    ask: Callable[[pa.RecordBatch], tuple[pa.Table, pa.Table]]
+    answer: Callable[[pa.Table], pa.Table]
+    conclude: Callable[[pa.Table, pa.Table | None], pa.Table]
+
+    def _homes(self, chunks: np.ndarray) -> np.ndarray:
+        return (chained(chunks.view(np.uint64), 1) % np.uint64(self.shards)).view(np.int64)
+
+    def _answered(self, questions: pa.Table) -> pa.Table:
+        answers = self.answer(questions).combine_chunks()
+        return answers.append_column("to", pa.array(self._homes(answers["chunk"].to_numpy())))
+
+    def _concluded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notes, answers = _received(batches)
+        by_chunk = dict(groups(answers["chunk"].to_numpy())) if answers else {}
+        for batch in notes:
+            for chunk, note in zip(batch["note_of"].to_pylist(), batch["block"]):
+                own = answers.take(by_chunk[chunk]) if chunk in by_chunk else None
+                yield from self.conclude(_unpacked(note), own).to_batches()
+
+    def run(self, documents: DataFrame, schema: str) -> DataFrame:
+        """The conclusions, of `schema`, for all `documents`, whose `text` is never null.
+
+        Rows are sorted before they are cut into chunks, so a repeated task cuts the same chunks.
+        """
+        hops = max(math.ceil(math.log(self.shards, FAN_OUT)), 1)
+        strides = [math.ceil(self.shards ** (1 / hops)) ** hop for hop in reversed(range(hops))]
+        tasks = math.ceil(self.shards / strides[0]) * strides[0]
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = TaskContext.get().partitionId() << 32
+            for chunk, batch in enumerate(text_chunks(batches, self.chunk_bytes), first):
+                (note, questions), home = self.ask(batch), self._homes(np.array([chunk])).item()
+                yield _blocks([(home, chunk, _packed(note))])
+                yield _sent(questions.append_column("chunk", pa.repeat(chunk, len(questions))), strides[0], home)
+
+        def delivered(blocks: DataFrame) -> DataFrame:
+            for stride in strides[1:]:
+                blocks = _passed_on(blocks, tasks, stride, lambda rows: rows)
+            return blocks
+
+        questions = delivered(documents.sortWithinPartitions(*documents.columns).mapInArrow(send, _BLOCKS))
+        answers = delivered(_passed_on(questions, tasks, strides[0], self._answered))
+        return answers.repartitionById(tasks, "task").mapInArrow(self._concluded, schema)

@@ -25,12 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.llm import ngram_trie, task_files
-from casebook.llm.arrays import as_binaries, bounds_of, bytes_of, chained, groups, owners_of
-from casebook.llm.exchange import Arrays, consult_shards, gaps, shard_count, text_bytes
+from casebook.llm.arrays import bounds_of, chained, owners_of
+from casebook.llm.exchange import Consultation, shard_count, text_bytes
 from casebook.llm.ngram_trie import STEPS_PER_DECADE, Ngrams, Trie, quantised
 from casebook.llm.texts import split_words, text_chunks, whole_text, word_hashes
 from casebook.session import work_folder
 from casebook.sources import files
+from casebook.sources.versions import Version, VersionedFolder
 
 ORDER = 3
 SHARD_BYTES = 8 * 2**20
@@ -43,7 +44,11 @@ _MOST_FREQUENT = 1 << 21
 _SAMPLED_ONE_IN = 16
 # Texts are lower-cased first, so no word can be taken for this one.
 _END = b"END"
-_SUMS = "n_known long, base_sum double, steps long"
+# Logarithms are added as integers, so that no sum depends on how its terms were sharded.
+_BASE_STEPS_PER_DECADE = 2**32
+_SUMS = ("n_known", "base_steps", "steps")
+
+Terms = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -140,23 +145,7 @@ def _with_totals(model: NgramModel, training: DataFrame) -> NgramModel:
     return replace(model, frequent_counts=counts, texts=texts, tokens=tokens, vocabulary=vocabulary)
 
 
-def _question(ngrams: Ngrams, positions: np.ndarray, askers: np.ndarray) -> Arrays:
-    """The n-grams at `positions`, sorted so that each word is sent once and equal histories compress."""
-    nearest = ngrams.history[0][positions] if ngrams.history else 0
-    positions = positions[np.argsort(ngrams.word[positions].astype(np.int64) << 32 | nearest)]
-    used, runs = np.unique(ngrams.word[positions], return_counts=True)
-    bounds, content = bytes_of(ngrams.words.take(used))
-    history = [fingerprints[positions] for fingerprints in ngrams.history]
-    return [askers[positions], content, gaps(bounds[1:]), gaps(np.cumsum(runs)), *history]
-
-
-def _merged(questions: list[Arrays]) -> tuple[Ngrams, np.ndarray]:
-    askers, content, lengths, runs, *history = map(np.concatenate, zip(*questions))
-    words = as_binaries(bounds_of(lengths), content).dictionary_encode()
-    return Ngrams(words.dictionary, np.repeat(words.indices.to_numpy(), runs), history), askers
-
-
-def _token_terms(ngrams: Ngrams, rows: np.ndarray, model: NgramModel, trie: Trie | None) -> Arrays:
+def _token_terms(ngrams: Ngrams, rows: np.ndarray, model: NgramModel, trie: Trie | None) -> Terms:
     """What each token adds to the three sums of its text, from the frequent table and, if given, a trie."""
     values = model.floors[:, None]
     for weights, row in zip(model.weights, rows):
@@ -167,18 +156,19 @@ def _token_terms(ngrams: Ngrams, rows: np.ndarray, model: NgramModel, trie: Trie
         word_counts, stored = trie.look_up(ngrams)
         counts, codes = np.maximum(counts, word_counts[ngrams.word]), np.maximum(codes, stored)
     goes_on = ngrams.word != ngrams.words.index(_END + b" ").as_py()
-    return [counts > 0, np.log10(counts + ADDED_COUNT), codes[0].astype(np.int32) - codes[1] * goes_on]
+    return {
+        "n_known": (counts > 0).view(np.int8),
+        "base_steps": np.rint(np.log10(counts + ADDED_COUNT) * _BASE_STEPS_PER_DECADE).astype(np.int64),
+        "steps": codes[0].astype(np.int32) - codes[1] * goes_on,
+    }
 
 
-def _sums(askers: np.ndarray, terms: Arrays) -> Arrays:
-    """The texts of a chunk that asked, and their sums of `terms`."""
-    texts = (askers >> 1).astype(np.intp)
-    present = np.flatnonzero(np.bincount(texts))
-    known, base, steps = (np.bincount(texts, term)[present] for term in terms)
-    return [gaps(present), known.astype(np.uint32), base, steps.astype(np.int64)]
+def _summed(terms: pa.Table, *keys: str) -> pa.Table:
+    sums = terms.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+    return sums.rename_columns({f"{name}_sum": name for name in _SUMS})
 
 
-def _shard_terms(shard: int, ngrams: Ngrams, training: np.ndarray | None, model: NgramModel, keep: bool) -> Arrays:
+def _shard_terms(shard: int, ngrams: Ngrams, training: np.ndarray | None, model: NgramModel, keep: bool) -> Terms:
     """Answer from the shard's file, which is first built from the `training` positions if they are given."""
     rows, _ = _frequent_suffixes(ngrams, model)
     location = f"{model.folder}/shard-{shard}.arrow"
@@ -199,38 +189,52 @@ def _shard_terms(shard: int, ngrams: Ngrams, training: np.ndarray | None, model:
 
 
 def _scored(documents: DataFrame, model: NgramModel, learn: bool, keep: bool = False) -> DataFrame:
-    def ask(chunk: pa.RecordBatch) -> tuple[Arrays, Iterator[tuple[int, Arrays]]]:
+    model = replace(model, folder=files.qualified(documents.sparkSession, model.folder))
+    history = [f"before_{distance}" for distance in range(1, model.order)]
+
+    def ask(chunk: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
+        """Frequent n-grams are scored on the spot. The others are sorted, so that their blocks compress."""
         ngrams, tokens = _ngrams_of(chunk["text"], model.order)
-        rows, hashes = _frequent_suffixes(ngrams, model)
-        trains = chunk["trained_on"].to_numpy(zero_copy_only=False)
-        askers = (2 * np.arange(len(chunk)) + trains).astype(np.uint16)[owners_of(tokens)]
+        (rows, hashes), texts = _frequent_suffixes(ngrams, model), owners_of(tokens)
         local, sent = np.flatnonzero(rows[-1] >= 0), np.flatnonzero(rows[-1] < 0)
         own = _token_terms(Ngrams(ngrams.words, ngrams.word[local], []), rows[:, local], model, None)
-        routes = groups((hashes[sent] % np.uint64(model.shards)).astype(np.min_scalar_type(model.shards)))
-        return [tokens, *_sums(askers[local], own)], ((to, _question(ngrams, sent[at], askers)) for to, at in routes)
-
-    def answer(shard: int, questions: list[Arrays]) -> Iterator[Arrays]:
-        bounds, (ngrams, askers) = bounds_of([len(question[0]) for question in questions]), _merged(questions)
-        terms = _shard_terms(shard, ngrams, np.flatnonzero(askers & 1) if learn else None, model, keep)
-        for start, stop in itertools.pairwise(bounds):
-            yield _sums(askers[start:stop], [term[start:stop] for term in terms])
-
-    def conclude(chunk: pa.RecordBatch, note: Arrays, answers: list[Arrays]) -> pa.RecordBatch:
-        totals = np.zeros((3, len(chunk)))
-        for present, *sums in [note[1:], *answers]:
-            totals[:, np.cumsum(present)] += sums
-        columns = [*chunk.columns, note[0], totals[0].astype(np.int64), totals[1], totals[2].astype(np.int64)]
-        return pa.record_batch(columns, [*chunk.schema.names, "n_tokens", "n_known", "base_sum", "steps"])
-
-    schema = f"doc_id long, trained_on boolean, n_tokens long, {_SUMS}"
+        ends = np.searchsorted(local, bounds_of(tokens))
+        note = {"doc_id": chunk["doc_id"], "trained_on": chunk["trained_on"], "n_tokens": tokens}
+        note |= {name: np.diff(bounds_of(terms)[ends]) for name, terms in own.items()}
+
+        sent = sent[np.argsort(ngrams.word[sent].astype(np.int64) << 32 | (ngrams.history[0][sent] if history else 0))]
+        questions = {
+            "to": (hashes[sent] % np.uint64(model.shards)).astype(np.int32),
+            "asker": 2 * texts[sent] + chunk["trained_on"].to_numpy(zero_copy_only=False)[texts[sent]],
+            "word": ngrams.words.take(ngrams.word[sent]),
+        }
+        return pa.table(note), pa.table(questions | {name: own[sent] for name, own in zip(history, ngrams.history)})
+
+    def answer(questions: pa.Table) -> pa.Table:
+        words, askers = questions["word"].chunk(0).dictionary_encode(), questions["asker"].to_numpy()
+        ngrams = Ngrams(words.dictionary, words.indices.to_numpy(), [questions[name].to_numpy() for name in history])
+        training = np.flatnonzero(askers & 1).astype(np.int32) if learn else None
+        terms = _shard_terms(questions["to"][0].as_py(), ngrams, training, model, keep)
+        return _summed(pa.table({"chunk": questions["chunk"], "text": askers >> 1} | terms), "chunk", "text")
+
+    def conclude(note: pa.Table, answers: pa.Table | None) -> pa.Table:
+        for name in _SUMS if answers else ():
+            totals = note[name].to_numpy().copy()
+            np.add.at(totals, answers["text"].to_numpy(), answers[name].to_numpy())
+            note = note.drop_columns(name).append_column(name, pa.array(totals))
+        return note
+
+    schema = "doc_id long, trained_on boolean, n_tokens long, n_known long, base_steps long, steps long"
     first_denominator = PRIOR + model.texts * model.weights[:, 1].sum()
-    return consult_shards(documents, model.shards, _CHUNK_BYTES, ask, answer, conclude, schema).select(
+    base_sum = F.col("base_steps") / _BASE_STEPS_PER_DECADE
+    sums = Consultation(model.shards, _CHUNK_BYTES, ask, answer, conclude).run(documents, schema)
+    return sums.select(
         "doc_id",
         "trained_on",
         "n_tokens",
         "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_sum") - F.col("n_tokens") * math.log10(model.smoothed_tokens)).alias("base_score"),
+        (base_sum - F.col("n_tokens") * math.log10(model.smoothed_tokens)).alias("base_score"),
         (F.col("steps") / STEPS_PER_DECADE - math.log10(first_denominator)).alias("score"),
     )
 
@@ -264,16 +268,21 @@ def train_and_score(
     return _scored(documents, model, learn=True)
 
 
-def train(documents: DataFrame, folder: str, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -> NgramModel:
-    """Write the tries of all `documents` to a new `folder` that every executor can reach."""
-    if files.exists(documents.sparkSession, folder):
-        raise FileExistsError(folder)
-    documents = _prepared(documents, F.lit(True))
-    model = _planned(documents, folder, order, shard_bytes)
-    _scored(documents, model, learn=True, keep=True).write.format("noop").mode("append").save()
-    return model
+def train(documents: DataFrame, folder: str, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -> Version:
+    """Publish the model of all `documents` in `folder`, which every executor can reach, with their `scores`."""
+    documents, version = _prepared(documents, F.lit(True)), VersionedFolder(documents.sparkSession, folder).draft()
+    model = _planned(documents, version.path_of("tries"), order, shard_bytes)
+    version.write("scores", _scored(documents, model, learn=True, keep=True))
+    frequent = {"hash": model.frequent.to_numpy().view(np.int64), "count": model.frequent_counts[:-1]}
+    version.write("frequent", documents.sparkSession.createDataFrame(pa.table(frequent)))
+    totals = {"texts": model.texts, "tokens": model.tokens, "vocabulary": model.vocabulary}
+    return version.publish(order=order, shards=model.shards, **totals)
 
 
-def score(documents: DataFrame, model: NgramModel) -> DataFrame:
-    """Score any `documents` with the stored tries of `train`; the result is that of `train_and_score`."""
+def score(documents: DataFrame, folder: str) -> DataFrame:
+    """Score any `documents` with the model that `train` last published in `folder`, as `train_and_score` does."""
+    version = VersionedFolder(documents.sparkSession, folder).current()
+    hashes, counts = (column.to_numpy() for column in version.read("frequent").toArrow().columns)
+    frequent = {"frequent": pd.Index(hashes.view(np.uint64)), "frequent_counts": np.append(counts, 0)}
+    model = NgramModel(folder=version.path_of("tries"), **frequent, **version.facts)
     return _scored(_prepared(documents, F.lit(False)), model, learn=False)

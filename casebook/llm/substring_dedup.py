@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.llm.arrays import bounds_of, groups, owners_of, ranges
-from casebook.llm.exchange import Arrays, consult_shards, gaps, shard_count, text_bytes
+from casebook.llm.arrays import as_binaries, as_lists, bounds_of, owners_of, ranges
+from casebook.llm.exchange import Consultation, shard_count, text_bytes
 from casebook.llm.fm_index import FMIndex
 from casebook.llm.texts import Words, row_key, split_words, text_chunks, whole_text
 from casebook.session import checkpoint
@@ -35,7 +35,8 @@ _LONGEST_RUN = 32
 _COUNTED_BYTES = 48 * 2**20
 _COUNTED_CHUNK_BYTES = 4 * 2**20
 _SEARCHED_AT_ONCE = 8192
-_ONCE, _REPEATED, _CROWDED = range(3)
+# How often a segment's anchor comes. Each mark is also about the load that it sends on, in usual segments.
+_ONCE, _REPEATED, _CROWDED = 0, 1, 3
 _LAST_ID = np.iinfo(np.int64).max
 _KEY = "key struct<doc_id long, text_hash long>"
 _INTERVAL = f"{_KEY}, first int, stop int"
@@ -65,40 +66,37 @@ def _segments(words: Words, window: int) -> _Segments:
 
 
 def _anchor_frequencies(documents: DataFrame, window: int, crowded: int) -> DataFrame:
-    """For each `key` with a repeated anchor, how often the anchor of each segment comes, as a byte of `marks`."""
+    """For each `key` with a repeated anchor: a byte of `marks` per segment, for how often its anchor comes."""
     shards = shard_count(documents, text_bytes(documents), _COUNTED_BYTES)
 
-    def ask(chunk: pa.RecordBatch) -> tuple[Arrays, Iterator[tuple[int, Arrays]]]:
+    def ask(chunk: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
+        """Each anchor is asked for once. The note says for each segment how far `back` its anchor first came."""
         segments = _segments(split_words(chunk["text"]), window)
         numbers, anchors = pd.factorize(segments.anchor)
-        counts = np.minimum(np.bincount(numbers), crowded).astype(np.min_scalar_type(crowded))
+        firsts = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+        back = as_lists(np.bincount(segments.text, minlength=len(chunk)), np.arange(len(numbers)) - firsts[numbers])
         # Within a shard 32 bits will do: anchors that collide are searched needlessly, but none is missed.
-        short, routes = np.divmod(anchors, np.uint64(shards))
-        routes, short = groups(routes.astype(np.min_scalar_type(shards))), short.astype(np.uint32)
-        again = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0)
-        note = [np.bincount(segments.text, minlength=len(chunk)), gaps(again), numbers[again]]
-        return note, ((shard, [short[at], counts[at], gaps(at)]) for shard, at in routes)
-
-    def answer(_: int, questions: list[Arrays]) -> Iterator[Arrays]:
-        anchors, counts, places = zip(*questions)
-        numbers, _ = pd.factorize(np.concatenate(anchors))
-        totals = np.bincount(numbers, np.concatenate(counts))[numbers]
-        marks = np.select([totals >= crowded, totals > 1], [_CROWDED, _REPEATED], _ONCE).astype(np.uint8)
-        for steps, own in zip(places, np.split(marks, bounds_of(list(map(len, places)))[1:])):
-            yield [gaps(np.cumsum(steps, dtype=np.int64)[own != _ONCE]), own[own != _ONCE]]
-
-    def conclude(chunk: pa.RecordBatch, note: Arrays, answers: list[Arrays]) -> pa.RecordBatch:
-        bounds, again = bounds_of(note[0]), np.cumsum(note[1], dtype=np.int64)
-        marks = np.full(bounds[-1] - len(again), _ONCE, np.uint8)
-        for steps, found in answers:
-            marks[np.cumsum(steps)] = found
-        by_text = np.split(np.insert(marks, again - np.arange(len(again)), marks[note[2]]), bounds[1:-1])
-        repeated = np.array(list(map(np.count_nonzero, by_text)), np.int64)
-        columns = {"key": chunk["key"], "marks": pa.array(map(bytes, by_text), pa.binary()), "repeated": repeated}
-        return pa.record_batch(columns).filter(repeated > 0)
-
-    schema = f"{_KEY}, marks binary, repeated long"
-    return consult_shards(documents, shards, _COUNTED_CHUNK_BYTES, ask, answer, conclude, schema).distinct()
+        rest, to = np.divmod(anchors, np.uint64(shards))
+        questions = {"to": to.astype(np.int32), "anchor": rest.astype(np.uint32), "count": np.bincount(numbers)}
+        return pa.table({"key": chunk["key"], "back": back}), pa.table(questions | {"segment": firsts})
+
+    def answer(questions: pa.Table) -> pa.Table:
+        numbers, _ = pd.factorize(questions["anchor"].to_numpy())
+        totals = np.bincount(numbers, questions["count"].to_numpy())[numbers]
+        marks = pa.array(np.where(totals >= crowded, _CROWDED, _REPEATED))
+        return questions.select(["chunk", "segment"]).append_column("mark", marks).filter(totals > 1)
+
+    def conclude(note: pa.Table, answers: pa.Table | None) -> pa.Table:
+        back = note["back"].combine_chunks()
+        marks, bounds = np.full(len(back.values), _ONCE, np.uint8), back.offsets.to_numpy()
+        if answers:
+            marks[answers["segment"].to_numpy()] = answers["mark"].to_numpy()
+        marks = marks[np.arange(len(marks)) - back.values.to_numpy()]
+        load = np.diff(bounds_of(marks)[bounds])
+        return pa.table({"key": note["key"], "marks": as_binaries(bounds, marks), "load": load}).filter(load > 0)
+
+    consultation = Consultation(shards, _COUNTED_CHUNK_BYTES, ask, answer, conclude)
+    return consultation.run(documents, f"{_KEY}, marks binary, load long").distinct()
 
 
 def _ranks(keys: pa.StructArray) -> np.ndarray:
@@ -197,9 +195,9 @@ def remove_repeated_passages(
     changes the result.
     """
     documents = documents.select(row_key().alias("key"), whole_text().alias("text"))
-    marks = checkpoint(_anchor_frequencies(documents, window, max(crowded, 2)))
-    repeated = marks.agg(F.sum("repeated")).first()[0] or 0
-    shards = shard_count(documents, repeated * window * 1.5, shard_words)
+    marks = checkpoint(_anchor_frequencies(documents, window, crowded))
+    load = marks.agg(F.sum("load")).first()[0] or 0
+    shards = shard_count(documents, load * window * 1.5, shard_words)
 
     def dispatch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = (batch.filter(batch["marks"].is_valid()) for batch in batches)
@@ -217,7 +215,7 @@ def remove_repeated_passages(
         return map(_cut, text_chunks(batches))
 
     # Both joins keep all documents, so that Spark shuffles the texts once and reads that shuffle twice.
-    marked = documents.join(marks.drop("repeated").hint("shuffle_hash"), "key", "left")
+    marked = documents.join(marks.drop("load").hint("shuffle_hash"), "key", "left")
     marked = marked.withColumn("spread", F.xxhash64("key"))
     segments = marked.mapInArrow(dispatch, f"{_INTERVAL}, passage binary, shard int")
     intervals = segments.repartitionById(shards, "shard").mapInArrow(search, _INTERVAL).repartition("key")

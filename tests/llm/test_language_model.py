@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from casebook.llm import elias_fano, language_model, ngram_trie
+from casebook.llm import elias_fano, exchange, language_model, ngram_trie
 from casebook.llm.language_model import BOOST, PRIOR
 from tests.llm.corpus import lowered, odd_rows, prose, table, words_of
 
@@ -72,15 +72,23 @@ def test_scores_equal_plain_counting(spark, order, shard_bytes):
     PlainModel([row[1] for row in rows if row[0] is not None and row[0] % 4], order).check(scored, rows)
 
 
+def test_relayed_blocks_and_more_shards_give_the_very_same_scores(spark, monkeypatch):
+    documents = table(spark, [(at, prose(at, 100)) for at in range(300)])
+    direct = sorted(language_model.train_and_score(documents, F.col("doc_id") > 9).collect())
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
+    relayed = language_model.train_and_score(documents.repartition(5), F.col("doc_id") > 9, shard_bytes=11_000)
+    assert sorted(relayed.collect()) == direct
+
+
 def test_a_stored_model_scores_other_texts_from_mapped_files(spark, tmp_path):
     texts = [f"{prose(at, 200)} {'so very hot ' * 9}" for at in range(100)]
-    model = language_model.train(table(spark, enumerate(texts)), f"{tmp_path}/model")
+    version = language_model.train(table(spark, enumerate(texts)), f"{tmp_path}/model")
     rows = [*odd_rows(), (1, texts[0]), (2, "new hot so very new")]
-    assert len(model.frequent) > 3
-    PlainModel(texts, 3).check(language_model.score(table(spark, rows), model), rows)
-    paths = sorted((tmp_path / "model").iterdir())
+    assert version.read("frequent").count() > 3
+    PlainModel(texts, 3).check(language_model.score(table(spark, rows), f"{tmp_path}/model"), rows)
+    paths = sorted(tmp_path.glob("model/*/tries/*"))
     deepest = ngram_trie.open_mapped(str(paths[0])).levels[-1].ids
-    assert len(paths) == model.shards and not deepest.lows.flags.owndata
+    assert len(paths) == version.facts["shards"] and not deepest.lows.flags.owndata
     assert sum(array.nbytes for array in deepest) < 2 * deepest.shape[0]
 
 

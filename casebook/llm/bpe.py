@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from casebook.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of, slices
+from casebook.llm.arrays import as_binaries, as_lists, as_struct, bounds_of, bytes_of, slices
 from casebook.llm.merge_tree import Merger
-from casebook.llm.texts import LAST_LETTER, SPACE, per_text
+from casebook.llm.texts import LAST_LETTER, SPACE, per_text, with_fields
 
 # How byte-level BPE splits a text into pieces; no merge crosses their borders.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -137,6 +137,21 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return documents.withColumn("token_ids", per_text(tokenizer.encode, "array<int>", _CHUNK_BYTES))
 
 
+def round_trip(documents: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+    """`encode_documents`, and in the same task `decoded_text` from those ids.
+
+    If `packed`, `token_ids` are the bytes of little-endian 32-bit integers, as training files hold them.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        stored = as_binaries(4 * ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")) if packed else ids
+        return as_struct(token_ids=stored, decoded_text=tokenizer.decode(ids))
+
+    returns = f"token_ids {'binary' if packed else 'array<int>'}, decoded_text string"
+    return with_fields(documents, per_text(both_ways, returns, _CHUNK_BYTES))
+
+
 def decoded(token_ids: Column, tokenizer: Tokenizer) -> Column:
     """The text of `token_ids`; empty for null. Null and unknown ids are skipped, and broken UTF-8 is U+FFFD."""
 

@@ -6,14 +6,16 @@ but the last return the columns they were given. Null texts count as empty, text
 an empty table stays empty.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm import bpe, exact_dedup, mixing, queries, simhash, toxicity
+from casebook.llm.texts import whole_text
 from casebook.operators.sizing import spread
-from casebook.session import work_folder
+from casebook.session import build_session, work_folder
 from casebook.sources.tables import table_path
 
 
@@ -46,9 +48,10 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Replace `text` by `token_ids` and `n_tokens` in every row, repeated ones too. An empty text has no ids."""
-    encoded = bpe.encode_documents(spread(documents), queries.standard_tokenizer())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace `text` by `token_ids`, `n_tokens` and whether they decode to it, in every row and each copy."""
+    encoded = bpe.round_trip(spread(documents), queries.standard_tokenizer())
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "decodes_back": F.col("decoded_text") == whole_text()}
+    return encoded.withColumns(checks).drop("text", "decoded_text")
 
 
 STAGES = [
@@ -60,10 +63,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of `data_dir`, and return what the last one wrote."""
-    folder, documents = work_folder(spark, "corpus"), spark.read.parquet(table_path(data_dir, "documents"))
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of `data_dir`, each writing to `folder`; return what the last wrote."""
+    folder = folder or work_folder(spark, "corpus")
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
     for name, stage in STAGES:
         stage(spark, documents, data_dir).write.parquet(f"{folder}/{name}")
         documents = spark.read.parquet(f"{folder}/{name}")
     return documents
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder, which gets a subfolder per stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output).groupBy("source").agg(F.sum("n_tokens")).show()

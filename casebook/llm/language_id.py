@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from casebook.functions.arrow import to_vectors, unit_rows
 from casebook.llm.arrays import as_struct, owners_of
 from casebook.llm.texts import (
+    CHUNK_BYTES,
     SPACE,
     character_table,
     code_points,
@@ -57,21 +58,26 @@ class Profiler:
         return (1 - 2 * np.unpackbits(np.frombuffer(drawn, np.uint8)).view(np.int8)).reshape(-1, self.dimension)
 
     def bundle(self, texts: list[str], bundles: np.ndarray, count: int) -> np.ndarray:
-        """`count` profiles, each the sum of the n-gram vectors of the texts that `bundles` assigns to it.
-
-        Each distinct n-gram is bound once, and added to all profiles by a product with its counts.
-        """
+        """`count` profiles, each the sum of the n-gram vectors of the texts that `bundles` assigns to it."""
         points, bounds = code_points(texts)
         points, bounds = single_spaced(self.letters.take(points, mode="clip"), bounds)
+        owners, profiles = owners_of(np.diff(bounds)), np.zeros((count, self.dimension), np.float32)
+        for first in range(0, len(points), CHUNK_BYTES):
+            stretch = slice(first, first + CHUNK_BYTES + self.ngram - 1)
+            self._add(profiles, points[stretch], owners[stretch], bundles)
+        return profiles
+
+    def _add(self, profiles: np.ndarray, points: np.ndarray, owners: np.ndarray, bundles: np.ndarray) -> None:
+        """Bind each distinct n-gram once, and add it to all profiles by a product with its counts."""
         letters, alphabet = pd.factorize(points)
-        owners, shape = owners_of(np.diff(bounds)), (len(alphabet),) * self.ngram
+        count, shape = len(profiles), (len(alphabet),) * self.ngram
         last_owners = owners[self.ngram - 1 :]
         starts = np.flatnonzero(owners[: len(last_owners)] == last_owners)
         spelled = [letters[offset:][starts] for offset in range(self.ngram)]
         numbers, ngrams = pd.factorize(np.ravel_multi_index(spelled, shape))
         cells, repeats = np.unique(numbers * count + bundles[owners[starts]], return_counts=True)
 
-        vectors, profiles = self.letter_vectors(alphabet), np.zeros((count, self.dimension), np.float32)
+        vectors = self.letter_vectors(alphabet)
         rotated = [np.roll(vectors, self.ngram - 1 - offset, axis=1) for offset in range(self.ngram)]
         for first in range(0, len(ngrams), _BOUND_AT_ONCE):
             block = np.unravel_index(ngrams[first : first + _BOUND_AT_ONCE], shape)
@@ -81,7 +87,6 @@ class Profiler:
             counts = np.zeros((len(rows), len(bound)), np.float32)
             counts[row, cells[own] // count - first] = repeats[own]
             profiles[rows] += counts @ bound.astype(np.float32)
-        return profiles
 
 
 @dataclass(frozen=True)

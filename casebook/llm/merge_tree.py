@@ -6,6 +6,7 @@ merge changes three leaves, and each change climbs to the root in logarithmic ti
 """
 
 import functools
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,12 +58,12 @@ class Merger:
     def _merge_one(self, tokens: list[int]) -> list[int]:
         """Merge one piece, padded to a power of two with at least one `_GONE`. Absorbed tokens become `_GONE`."""
         width, ranks, never = len(tokens), self._ranks, len(self.pairs)
-        after, before = [*range(1, width), 0], [width - 1, *range(width - 1)]
+        after, before = (array("q", np.roll(np.arange(width), step).tobytes()) for step in (-1, 1))
 
         def leaf(at: int) -> int:
             return ranks.get(tokens[at] << 30 | tokens[after[at]], never) * width + at
 
-        tree = [0] * width + [leaf(at) for at in range(width)]
+        tree = array("q", [0]) * width + array("q", map(leaf, range(width)))
         for node in range(width - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
         while tree[1] < never * width:

@@ -1,6 +1,7 @@
 """Hyperdimensional profiles against their definition, and predictions on made-up sentences."""
 
 import numpy as np
+import pytest
 
 from casebook.llm.language_id import Profiler, identify_languages, learn_languages
 from tests.llm.corpus import odd_rows, table, tally
@@ -14,7 +15,9 @@ EXAMPLES = [
 ]
 
 
-def test_a_profile_is_the_sum_of_its_bound_trigrams():
+@pytest.mark.parametrize("stretch", [7, 10_000])
+def test_a_profile_is_the_sum_of_its_bound_trigrams(monkeypatch, stretch):
+    monkeypatch.setattr("casebook.llm.language_id.CHUNK_BYTES", stretch)
     profiler = Profiler(dimension=256)
     letters = np.random.default_rng(0).choice(list("abcdefghijkl三"), 4000)
     texts = {"Éa,  b1Ć": " éa b c ", "": " ", "x": " x ", "".join(letters): f" {''.join(letters)} "}

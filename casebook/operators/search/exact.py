@@ -93,28 +93,34 @@ def _in_one_cell(side: DataFrame) -> DataFrame:
     return side.withColumn("cell", F.lit(0).cast("long"))
 
 
-def _nearest_by_cell(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
-    """Search each query's home cell, then only the cells that could beat its k-th hit there.
+def hits_within_cells(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
+    """Hits that include each query's `k` nearest rows of the `cell`s it is listed under.
 
-    Scopes are packed into the outermost cells, so small ones share a tile and every large one is divided.
+    Large cells are divided. A query searches its home among the parts, and then only those that could beat
+    its k-th hit there.
     """
-    thin_out = _without_late_copies if EARLIER in match.conditions else without_surplus_copies
-    corpus, outermost = checkpoint(thin_out(corpus, k)), F.lit(0).cast("long")
-    if "scope" in corpus.columns:
-        outermost = F.pmod(F.xxhash64("scope"), F.lit(min(math.ceil(corpus.count() / limits.cell_rows), MAX_CELLS)))
-    divided = tree.divide(corpus.withColumn("cell", outermost), match.metric, limits.cell_rows, limits)
-    at_home = divided.home_cells(queries.withColumn("cell", outermost))
-    home_hits = join_by_cell(at_home, divided.rows, match, limits.tile_rows)
+    queries, corpus = (side.withColumn("cell", F.col("cell").cast("long")) for side in (queries, corpus))
+    divided = tree.divide(corpus, match.metric, limits.cell_rows, limits)
     if not divided.levels:
-        return home_hits
-    home_hits = checkpoint(home_hits)
+        return join_by_cell(queries, corpus, match, limits.tile_rows)
+    at_home = divided.home_cells(queries.withColumn("outermost", F.col("cell")))
+    home_hits = checkpoint(join_by_cell(at_home, divided.rows, match, limits.tile_rows))
     last_hits = home_hits.where(F.col("hit_rank") == k).groupBy("query_id").agg(F.min("distance").alias("reach"))
     limited = at_home.join(last_hits.hint("shuffle_hash"), "query_id", "left").fillna({"reach": UNLIMITED})
-    visits = divided.cells_in_reach(limited.withColumnRenamed("cell", "home").withColumn("cell", outermost))
-    abroad = visits.where(F.col("cell") != F.col("home")).drop("home")
+    visits = divided.cells_in_reach(limited.withColumns({"home": F.col("cell"), "cell": F.col("outermost")}))
+    abroad = visits.where(F.col("cell") != F.col("home"))
     return home_hits.unionByName(join_by_cell(abroad, divided.rows, match, limits.tile_rows))
 
 
+def _nearest_by_cell(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
+    """Scopes are packed into the outermost cells, so small ones share a tile and every large one is divided."""
+    thin_out = _without_late_copies if EARLIER in match.conditions else without_surplus_copies
+    corpus, outermost = checkpoint(thin_out(corpus, k)), F.lit(0)
+    if "scope" in corpus.columns:
+        outermost = F.pmod(F.xxhash64("scope"), F.lit(min(math.ceil(corpus.count() / limits.cell_rows), MAX_CELLS)))
+    return hits_within_cells(*(side.withColumn("cell", outermost) for side in (queries, corpus)), k, match, limits)
+
+
 def _nearest_by_grid(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
     sides = _in_one_cell(queries), _in_one_cell(checkpoint(without_surplus_copies(corpus, k)))
     return join_by_cell(*sides, match, 2 * limits.tile_rows, sparse=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.arrow import to_vectors
 from casebook.operators import graph
-from casebook.operators.search import exact, overlap, tiles
+from casebook.operators.search import approximate, exact, overlap, tiles
 from casebook.operators.search.joins import Limits
 from casebook.operators.search.metrics import COSINE, EUCLIDEAN, SquaredEuclidean
 from casebook.operators.search.tiles import EARLIER, OTHER_ID
@@ -153,6 +153,15 @@ def test_twenty_large_scopes_are_all_divided_on_several_levels(spark, compared_p
     assert sum(compared_pairs) < 3000 * 60
 
 
+def test_an_approximate_index_with_too_few_cells_divides_them_for_a_large_search(spark, compared_pairs, monkeypatch):
+    monkeypatch.setattr(approximate, "_MAX_CELLS", 2)
+    positions = np.random.default_rng(0).permutation(1000) / 4
+    corpus = vector_frame(spark, on_a_line(positions))
+    hits = approximate.nearest_in(approximate.build_cell_index(corpus), exact.as_queries(corpus), limits=SHUFFLED)
+    assert_same_rows(hit_rows(hits), brute_force(np.square(positions[:, None] - positions)))
+    assert 0 < sum(compared_pairs) < 1000 * 250
+
+
 def test_no_crowd_is_compared_with_itself(spark, compared_pairs):
     positions = np.concatenate([np.linspace(0, 0.05, 300), np.linspace(9, 9.05, 300), np.arange(20, 80)])
     groups = graph.lookalike_groups(vector_frame(spark, on_a_line(positions)), limits=SHUFFLED)

@@ -100,16 +100,20 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
 
 
 def _reweighed(start: ToxicityModel, examples: pa.Table) -> ToxicityModel:
-    """Logistic regression that keeps each weight near its start unless the examples speak against it."""
+    """Logistic regression that keeps each weight near its start unless the examples speak against it.
+
+    Toxic examples weigh so much more that a text which is as likely toxic as not scores `THRESHOLD`.
+    """
     toxic, matches = examples["toxic"].to_numpy(), examples["matches"].combine_chunks()
     example = owners_of(matches.value_lengths().to_numpy())
     term, density = (column.to_numpy() for column in matches.flatten().flatten())
     prior = np.array([start.bias, start.scale, *start.lexicon.weights.values()])
+    importance = np.where(toxic, THRESHOLD / (1 - THRESHOLD), 1)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         bias, scale, weights = parameters[0], parameters[1], np.maximum(parameters[2:], 0)
         evidence = np.bincount(example, weights[term] * density, len(toxic))
-        error = 0.5 + 0.5 * np.tanh((bias + scale * evidence) / 2) - toxic
+        error = (0.5 + 0.5 * np.tanh((bias + scale * evidence) / 2) - toxic) * importance
         by_term = scale * np.bincount(term, error[example] * density, len(weights))
         return np.concatenate([[error.sum(), error @ evidence], by_term])
 

@@ -50,14 +50,16 @@ def _crowd_links(crowds: DataFrame, threshold: float) -> DataFrame:
     return rows.join(columns, ["root", "row", "column"]).select("own", "others").mapInArrow(count, _LINKS)
 
 
-def _linked(graph: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
+def _linked(graph: DataFrame, vectors: DataFrame, descent: Descent, seed: int) -> DataFrame:
     """Each `node` with its `root` and its `links`: the rows of other nodes that it is linked with."""
     edges, total = graph.select("node", F.explode(descent.links()["other"]).alias("other")), F.sum("links")
     nodes = graph.select("node", descent.saturated().alias("crowded")).join(vectors, "node")
-    nodes = nodes.join(connected_components(edges), "node", "left")
+    crowded = graph.where(descent.saturated())
+    connections = edges if crowded.isEmpty() else edges.union(nn_descent.bridges(crowded, descent, seed))
+    nodes = nodes.join(connected_components(connections), "node", "left")
     nodes = checkpoint(nodes.withColumn("root", F.coalesce("root", "node")))
     ends = nodes.select("node", "crowded", "copies").toDF("other", "to_crowd", "links")
-    edges = edges.union(edges.select("other", "node")).distinct().join(ends, "other")
+    edges = salted_lookup(edges.union(edges.select("other", "node")).distinct(), ends, "other", F.col("node"))
     sums = edges.groupBy("node", "to_crowd").agg(total.alias("links")).join(nodes.select("node", "crowded"), "node")
     listed = sums.where(~(F.col("crowded") & F.col("to_crowd"))).select("node", "links")
     counted = _crowd_links(nodes.where("crowded"), descent.threshold)
@@ -113,11 +115,11 @@ def near_duplicate_vectors(
     )
     vectors = checkpoint(vectors.withColumn("node", F.xxhash64("first_id", "digest")))
 
-    graph, count = nn_descent.empty_graph(vectors, descent), vectors.count()
+    graph = nn_descent.empty_graph(vectors, descent)
     truth = F.broadcast(_true_links(vectors, descent.threshold, audited_nodes))
     for attempt in range(_ATTEMPTS):
-        graph = nn_descent.refined(nn_descent.seeded(graph, count, descent, attempt), descent)
-        nodes = _linked(graph, vectors, descent)
+        graph = nn_descent.refined(nn_descent.seeded(graph, descent, attempt), descent)
+        nodes = _linked(graph, vectors, descent, attempt)
         recall = nodes.join(truth, "node").agg(F.avg(F.col("links") / F.col("true_links"))).first()[0]
         if recall is None or recall >= min_recall:
             break

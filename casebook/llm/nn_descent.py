@@ -7,7 +7,7 @@ the buckets of random hyperplanes, then the neighbours of one node, who so meet
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.arrow import to_matrix, to_vectors, unit_rows
-from casebook.llm.arrays import chained, groups, ranges, slices
-from casebook.operators.skew import in_parts
+from casebook.llm.arrays import chained, groups, ranges, slices, unite
+from casebook.operators.skew import in_parts, salted_lookup
 from casebook.session import checkpoint
 
 _BUCKET_NODES = 128
 _MISSED_BY_SEEDING = 0.02
+_OTHERS_PER_POOL = 2
 _COMPARED_AT_ONCE = 1 << 20
 
 
@@ -50,21 +51,33 @@ def directions(embeddings: pa.Array) -> np.ndarray:
     return unit_rows(np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]), np.float64)
 
 
-def _compare(members: pa.StructArray, size: int) -> pa.RecordBatch:
-    """Within each run of `size` members, every member's nearest others that would enter its list."""
+def _cosines(members: pa.StructArray, size: int) -> np.ndarray:
+    vectors = directions(members.field("embedding")).reshape(len(members) // size, size, -1)
+    return vectors @ vectors.transpose(0, 2, 1)
+
+
+def _spanning_links(members: pa.StructArray, size: int, threshold: float) -> pa.RecordBatch:
+    """Within each run of `size` members, one link per member to the first that chains of links connect it with."""
+    (pool, left, right), roots = np.nonzero(_cosines(members, size) >= threshold), np.arange(len(members))
+    unite(roots, pool * size + left, pool * size + right)
+    nodes = members.field("node")
+    return pa.record_batch({"node": nodes, "other": nodes.take(roots), "cosine": pa.nulls(len(nodes), pa.float64())})
+
+
+def _proposals(members: pa.StructArray, size: int, threshold: float) -> pa.RecordBatch:
+    """Within each run of `size` members, what would enter each one's list: its links, and its nearest others."""
     nodes, k, floor = (members.field(name).to_numpy().reshape(-1, size) for name in ("node", "k", "floor"))
-    vectors = directions(members.field("embedding")).reshape(len(nodes), size, -1)
-    cosines = vectors @ vectors.transpose(0, 2, 1)
-    cosines[nodes[:, :, None] == nodes[:, None, :]] = -np.inf
+    cosines = np.where(nodes[:, :, None] == nodes[:, None, :], -np.inf, _cosines(members, size))
     nearest = np.argsort(-cosines, axis=2)[:, :, : k.max()]
     cosines = np.take_along_axis(cosines, nearest, axis=2)
-    pool, member, rank = np.nonzero((cosines > floor[:, :, None]) & (np.arange(nearest.shape[2]) < k[:, :, None]))
+    wanted = np.arange(nearest.shape[2]) < np.where(cosines >= threshold, k[:, :, None], _OTHERS_PER_POOL)
+    pool, member, rank = np.nonzero(wanted & (cosines > floor[:, :, None]))
     other = nodes[pool, nearest[pool, member, rank]]
     return pa.record_batch({"node": nodes[pool, member], "other": other, "cosine": cosines[pool, member, rank]})
 
 
-def _local_join(memberships: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
-    """The proposals (`node`, `other`, `cosine`) of all pools; a pool that is too large is dealt into parts."""
+def _local_join(memberships: DataFrame, graph: DataFrame, descent: Descent, find: Callable = _proposals) -> DataFrame:
+    """The (`node`, `other`, `cosine`) that `find` makes of each pool; one that is too large is dealt into parts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,11 +86,12 @@ def _local_join(memberships: DataFrame, graph: DataFrame, descent: Descent) -> D
             dimensions = members.field("embedding").value_lengths().to_numpy()[starts]
             for shape, pools in groups(sizes << 32 | dimensions):
                 for block in slices(sizes[pools] * np.maximum(sizes, dimensions)[pools], _COMPARED_AT_ONCE):
-                    yield _compare(members.take(ranges(starts[pools[block]], sizes[pools[block]])), shape >> 32)
+                    alike = members.take(ranges(starts[pools[block]], sizes[pools[block]]))
+                    yield find(alike, shape >> 32, descent.threshold)
 
     places = in_parts(memberships, "pool", F.col("node"), descent.pool_nodes)
     floor = F.coalesce(F.get("neighbours", F.col("k") - 1)["cosine"], F.lit(-2.0))
-    members = places.join(graph.select("node", "embedding", "k", floor.alias("floor")), "node")
+    members = salted_lookup(places, graph.select("node", "embedding", "k", floor.alias("floor")), "node", F.col("pool"))
     member = F.struct("node", "k", "floor", "embedding")
     pools = members.repartition("pool", "part").groupBy("pool", "part").agg(F.collect_list(member).alias("members"))
     pools = pools.where(F.size("members") > 1).select(F.sort_array("members").alias("members"))
@@ -106,9 +120,9 @@ def empty_graph(vectors: DataFrame, descent: Descent) -> DataFrame:
     return vectors.select("node", "embedding", F.lit(descent.neighbours).alias("k"), nobody.alias("neighbours"))
 
 
-def seeded(graph: DataFrame, nodes: int, descent: Descent, seed: int) -> DataFrame:
-    """Improve the lists from buckets of random hyperplanes, in enough tables that 98% of links share one."""
-    planes = max(math.ceil(math.log2(max(nodes, 1) / _BUCKET_NODES)), 1)
+def _bucketed(graph: DataFrame, descent: Descent, seed: int) -> DataFrame:
+    """Each `node` with its buckets of random hyperplanes as `pool`, in enough tables that 98% of links share one."""
+    planes = max(math.ceil(math.log2(max(graph.count(), 1) / _BUCKET_NODES)), 1)
     together = min((1 - math.acos(descent.threshold) / math.pi) ** planes, 0.99)
     tables = math.ceil(math.log(_MISSED_BY_SEEDING) / math.log1p(-together))
 
@@ -121,8 +135,17 @@ def seeded(graph: DataFrame, nodes: int, descent: Descent, seed: int) -> DataFra
                 found[rows, table] = chained(sides.view(np.uint64), dimension << 32 | table)
         return to_vectors(found.view(np.int64))
 
-    memberships = graph.select("node", F.explode(F.arrow_udf(buckets, "array<long>")("embedding")).alias("pool"))
-    return _updated(graph, _local_join(checkpoint(memberships), graph, descent), descent)
+    return checkpoint(graph.select("node", F.explode(F.arrow_udf(buckets, "array<long>")("embedding")).alias("pool")))
+
+
+def seeded(graph: DataFrame, descent: Descent, seed: int) -> DataFrame:
+    """Improve the lists from the buckets of new random hyperplanes."""
+    return _updated(graph, _local_join(_bucketed(graph, descent, seed), graph, descent), descent)
+
+
+def bridges(crowded: DataFrame, descent: Descent, seed: int) -> DataFrame:
+    """Connected pairs (`node`, `other`) of saturated nodes: the lists of two dense crowds never reach across."""
+    return _local_join(_bucketed(crowded, descent, seed), crowded, descent, _spanning_links).drop("cosine")
 
 
 def refined(graph: DataFrame, descent: Descent) -> DataFrame:
@@ -140,9 +163,9 @@ def refined(graph: DataFrame, descent: Descent) -> DataFrame:
         node, other, changed = F.col("node"), F.col("other"), F.col("fresh") | F.col("enlarged")
         ends = [F.struct(pool.alias("pool"), end.alias("node")) for pool in (node, other) for end in (node, other)]
         places = edges.select(F.inline(F.array(*ends)), changed.alias("changed"))
-        places = places.groupBy("pool", "node").agg(F.max("changed").alias("changed"))
-        active = places.join(places.where("changed").select("pool").distinct(), "pool", "semi").drop("changed")
-        graph = _updated(graph, _local_join(checkpoint(active), graph, descent), descent)
+        awake = places.where("changed").drop("node").distinct()
+        active = salted_lookup(places.drop("changed"), awake, "pool", node).where("changed").drop("changed")
+        graph = _updated(graph, _local_join(checkpoint(active.distinct()), graph, descent), descent)
         before, (links, enlarged) = links, progress(graph)
         if not enlarged and links - before <= before / 1000:
             break

@@ -30,7 +30,8 @@ def test_pairs_chains_crowds_and_odd_rows_equal_brute_force(spark):
     lone = draw.normal(size=(200, 16))
     chain = [[math.cos(at / 4), math.sin(at / 4), *[0.0] * 14] for at in range(10)]
     crowd = lone[0] + draw.normal(size=(90, 16)) * 0.08
-    vectors = np.vstack([lone, lone[1:20] * 3 + 0.01, chain, crowd, [lone[30]] * 40]).tolist()
+    twin_crowds = np.repeat([lone[40], lone[40] + lone[41] / 5], 40, axis=0) + draw.normal(size=(80, 16)) * 0.001
+    vectors = np.vstack([lone, lone[1:20] * 3 + 0.01, chain, crowd, twin_crowds, [lone[30]] * 40]).tolist()
     vectors += [None, [], [0.0] * 16, [0.0] * 16, [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     vectors += [[1e300, 1e300], [1e-300, 1e-300], [-1.0, -1.0]]
     rows = [*enumerate(vectors, -5), (0, vectors[5]), (1, vectors[100]), (None, vectors[30])]

@@ -135,7 +135,7 @@ def upsert_index(spark: SparkSession, staged: str, index: str) -> None:
 
 
 def derive(spark: SparkSession, index: str, layout: str, output: str) -> None:
-    """Store an index in another layout. An approximate one can be searched like the index itself."""
+    """Store an index in another layout. An approximate or packed one can be searched like the index itself."""
     if layout not in _LAYOUTS:
         raise ValueError(f"there is no layout {layout!r}; choose one of {', '.join(_LAYOUTS)}")
     announce(_LAYOUTS[layout](read_index(spark, index), output))

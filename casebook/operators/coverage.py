@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.ids import BUCKETS, RANGE_SIZE, id_bucket, id_range
 from casebook.functions.vectors import is_searchable
+from casebook.session import checkpoint
 
 CHUNK_ROWS = 50_000
 ID_LIMIT = 100_000_000
@@ -34,7 +35,7 @@ def plan_batches(
 
     `before_gap` is true up to the first empty range from 0, and `within_limit` from 0 to `id_limit`.
     """
-    batches = (
+    batches = checkpoint(
         _tally(_flag(transactions, "rows"))
         .groupBy(id_range(range_size).alias("batch_id"))
         .agg(
@@ -45,7 +46,7 @@ def plan_batches(
         )
     )
     batch_id = F.col("batch_id")
-    taken = transactions.select(id_range(range_size).alias("batch_id")).where(batch_id >= 0).distinct()
+    taken = batches.select(batch_id).where(batch_id >= 0)
     openings = taken.select(F.explode(F.array(F.lit(0), batch_id + 1)).alias("batch_id"))
     first_gap = openings.subtract(taken).agg(F.min("batch_id")).scalar()
     return batches.withColumns(

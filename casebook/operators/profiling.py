@@ -37,8 +37,11 @@ def segment_fraud_rates(
     transactions: DataFrame, columns: Sequence[str] = ("category", "country", "device_type")
 ) -> DataFrame:
     """Fraud counts and rates for every subset of `columns`; the bits of `rolled_up` say which."""
-    cube = transactions.cube(*columns).agg(F.grouping_id().cast("int").alias("rolled_up"), *fraud_totals())
-    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "n_labelled", "n_fraud"))
+    finest = transactions.groupBy(*columns).agg(*fraud_totals())
+    cube = finest.cube(*columns).agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+    rate = F.try_divide("n_fraud", "n_labelled").alias("fraud_rate")
+    return cube.select("rolled_up", *cube.drop("rolled_up").columns, rate)
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
@@ -93,5 +96,5 @@ def dominant_users(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
     """The users who hold at least one in `one_in` of the rows that have a user. Counts are exact."""
     owned = transactions.where(F.col("user_id").isNotNull())
     counts = owned.groupBy("user_id").agg(F.count("*").alias("estimated_rows"))
-    with_total = counts.withColumn("total_rows", owned.agg(F.count("*")).scalar())
+    with_total = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
     return with_total.where(F.col("estimated_rows") * one_in >= F.col("total_rows"))

@@ -22,7 +22,8 @@ MAX_EXAMPLES = 2048
 _TRAINERS = 16
 _STEPS = 30
 _PRIOR_SPREAD = 0.7
-_CHUNK_BYTES = 2**20
+# A table of numbers makes a node of every second character, and a node takes about a kilobyte.
+_CHUNK_BYTES = 2**19
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 
 

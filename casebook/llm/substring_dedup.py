@@ -4,7 +4,7 @@ Streaming every document past every shard would be quadratic, so shards are chos
 of a window is the least hash of the half-length phrases in it: equal windows have equal anchors, and
 neighbouring windows mostly share one. A run of windows with one anchor is a segment.
 
-1. Anchors are counted. A segment whose anchor comes only once can't repeat and stays where it is.
+1. Anchors are counted. A segment whose anchor no other document has can't repeat and stays where it is.
 2. The other segments go to the shard of their anchor. It indexes them and streams them through the index;
    the matching statistics say which intervals a document with a smaller id has too.
 3. The intervals return to their documents, which lose the words they cover.
@@ -35,8 +35,8 @@ _LONGEST_RUN = 32
 _COUNTED_BYTES = 48 * 2**20
 _COUNTED_CHUNK_BYTES = 4 * 2**20
 _SEARCHED_AT_ONCE = 8192
-# How often a segment's anchor comes. Each mark is also about the load that it sends on, in usual segments.
-_ONCE, _REPEATED, _CROWDED = 0, 1, 3
+# Who has a segment's anchor. Each mark is also about the load that the segment sends on, in usual segments.
+_ALONE, _SHARED, _CROWDED = 0, 1, 3
 _LAST_ID = np.iinfo(np.int64).max
 _KEY = "key struct<doc_id long, text_hash long>"
 _INTERVAL = f"{_KEY}, first int, stop int"
@@ -66,7 +66,7 @@ def _segments(words: Words, window: int) -> _Segments:
 
 
 def _anchor_frequencies(documents: DataFrame, window: int, crowded: int) -> DataFrame:
-    """For each `key` with a repeated anchor: a byte of `marks` per segment, for how often its anchor comes."""
+    """For each `key` with an anchor that another row has too: a byte of `marks` per segment, and their sum."""
     shards = shard_count(documents, text_bytes(documents), _COUNTED_BYTES)
 
     def ask(chunk: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
@@ -77,18 +77,21 @@ def _anchor_frequencies(documents: DataFrame, window: int, crowded: int) -> Data
         back = as_lists(np.bincount(segments.text, minlength=len(chunk)), np.arange(len(numbers)) - firsts[numbers])
         # Within a shard 32 bits will do: anchors that collide are searched needlessly, but none is missed.
         rest, to = np.divmod(anchors, np.uint64(shards))
-        questions = {"to": to.astype(np.int32), "anchor": rest.astype(np.uint32), "count": np.bincount(numbers)}
-        return pa.table({"key": chunk["key"], "back": back}), pa.table(questions | {"segment": firsts})
+        shared = np.bincount(numbers, segments.text != segments.text[firsts[numbers]]) > 0
+        questions = {"to": to.astype(np.int32), "anchor": rest.astype(np.uint32), "segment": firsts}
+        questions |= {"count": np.bincount(numbers), "shared": shared}
+        return pa.table({"key": chunk["key"], "back": back}), pa.table(questions)
 
     def answer(questions: pa.Table) -> pa.Table:
         numbers, _ = pd.factorize(questions["anchor"].to_numpy())
         totals = np.bincount(numbers, questions["count"].to_numpy())[numbers]
-        marks = pa.array(np.where(totals >= crowded, _CROWDED, _REPEATED))
-        return questions.select(["chunk", "segment"]).append_column("mark", marks).filter(totals > 1)
+        shared = np.bincount(numbers, 1 + questions["shared"].to_numpy())[numbers] > 1
+        marks = pa.array(np.where(totals >= crowded, _CROWDED, _SHARED))
+        return questions.select(["chunk", "segment"]).append_column("mark", marks).filter(shared)
 
     def conclude(note: pa.Table, answers: pa.Table | None) -> pa.Table:
         back = note["back"].combine_chunks()
-        marks, bounds = np.full(len(back.values), _ONCE, np.uint8), back.offsets.to_numpy()
+        marks, bounds = np.full(len(back.values), _ALONE, np.uint8), back.offsets.to_numpy()
         if answers:
             marks[answers["segment"].to_numpy()] = answers["mark"].to_numpy()
         marks = marks[np.arange(len(marks)) - back.values.to_numpy()]
@@ -115,7 +118,7 @@ def _dispatch(chunk: pa.RecordBatch, window: int, shards: int) -> pa.RecordBatch
     """The marked segments of a chunk with their shard and, unless the chunk itself settles them, their words."""
     words = split_words(chunk["text"])
     segments, marks = _segments(words, window), np.frombuffer(b"".join(chunk["marks"].to_pylist()), np.uint8)
-    whole, split = (_Segments(*(array[marks == mark] for array in segments)) for mark in (_REPEATED, _CROWDED))
+    whole, split = (_Segments(*(array[marks == mark] for array in segments)) for mark in (_SHARED, _CROWDED))
     starts = ranges(split.first, split.windows)
     own_hashes = words.phrase_hashes(window)[starts] if len(starts) else split.anchor
     split = _Segments(np.repeat(split.text, split.windows), starts, np.ones_like(starts), own_hashes)

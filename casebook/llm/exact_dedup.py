@@ -177,5 +177,5 @@ def mark_exact_duplicates(documents: DataFrame, memory_bytes: int = MEMORY_BYTES
         finals = _merge_equal(shares.where("kept"), ["text_hash"], memory_bytes)
         finals = checkpoint(finals.select("share", "keep_id", "group_size", F.col("kept").alias("won")))
         shares = shares.drop("keep_id", "group_size").join(broadcast_if_small(finals), "share")
-        marked = marked.unionByName(shares.withColumn("kept", F.col("kept") & F.col("won")).drop("won"))
+        marked = marked.unionByName(shares.withColumn("kept", F.col("kept") & F.col("won")).drop("won", "share"))
     return marked.select(*carried, *_VERDICT).toDF(*documents.columns, *_VERDICT)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators.skew import salted_lookup, shuffle_partitions
 
-_FEWEST_SALTS = 8192
+_FEWEST_SALTS = 256
 # So many numbers of id blocks may be broadcast: 8 MiB.
 _MOST_BLOCKS = 2**20
 

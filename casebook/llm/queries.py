@@ -5,10 +5,8 @@
 Models learn from all rows but those that `held_out` marks, so that their quality can be measured.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,19 +119,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    ids, bounds = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
-    return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in zip(bounds, bounds[1:])])
-
-
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text decoded from them."""
-    tokenizer, ids = standard_tokenizer(), F.col("token_ids")
-    return bpe.encode_documents(_texts(spark, data_dir), tokenizer).select(
+    return bpe.round_trip(_texts(spark, data_dir), standard_tokenizer(), packed=True).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")(ids).alias("ids_sha256"),
-        F.sha2(bpe.decoded(ids, tokenizer), 256).alias("decoded_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 

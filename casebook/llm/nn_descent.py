@@ -28,7 +28,7 @@ _COMPARED_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Descent:
-    """Lists start at `neighbours` entries and double up to `max_neighbours` while all of them reach `threshold`."""
+    """Lists start at `neighbours` entries. One full of links grows to twice their number, up to `max_neighbours`."""
 
     threshold: float = 0.95
     neighbours: int = 6
@@ -107,11 +107,12 @@ def _updated(graph: DataFrame, proposals: DataFrame, descent: Descent) -> DataFr
     best = ranked.where(F.col("rank") <= descent.max_neighbours).groupBy("node").agg(F.collect_list(entry).alias("new"))
     old = F.transform("neighbours", lambda neighbour: neighbour.withField("fresh", F.lit(False)))
     new = F.filter("new", lambda neighbour: ~F.array_contains("neighbours.other", neighbour["other"]))
-    merged = F.slice(F.sort_array(F.concat(old, F.coalesce(new, F.array())), asc=False), 1, F.col("k"))
+    merged = F.sort_array(F.concat(old, F.coalesce(new, F.array())), asc=False)
     graph = graph.join(best, "node", "left").withColumn("neighbours", merged).drop("new")
     enlarged = descent.saturated() & (F.col("k") < descent.max_neighbours)
-    k = F.when(enlarged, F.least(2 * F.col("k"), F.lit(descent.max_neighbours))).otherwise(F.col("k"))
-    return checkpoint(graph.withColumns({"enlarged": enlarged, "k": k}))
+    k = F.when(enlarged, F.least(2 * F.size(descent.links()), F.lit(descent.max_neighbours))).otherwise(F.col("k"))
+    graph = graph.withColumns({"enlarged": enlarged, "k": k})
+    return checkpoint(graph.withColumn("neighbours", F.slice("neighbours", 1, F.col("k"))))
 
 
 def empty_graph(vectors: DataFrame, descent: Descent) -> DataFrame:

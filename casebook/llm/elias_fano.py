@@ -55,14 +55,14 @@ class EliasFano(NamedTuple):
         # Every bucket of equal high bits lies between two zeros, the empty one after the last value too.
         bucket = np.minimum(targets >> width, int(self.zeros[-1]) - 2)
         first, end = self._select(bucket, 0) - bucket, self._select(bucket + 1, 0) - bucket - 1
-        wanted, stop = targets & ((1 << width) - 1), end.copy()
-        active = np.flatnonzero(first < stop)
+        wanted, active = targets & ((1 << width) - 1), np.flatnonzero(first < end)
+        low, high, key = first[active], end[active], wanted[active]
         while len(active):
-            middle = (first[active] + stop[active]) >> 1
-            below = self._low(middle) < wanted[active]
-            first[active] = np.where(below, middle + 1, first[active])
-            stop[active] = np.where(below, stop[active], middle)
-            active = active[first[active] < stop[active]]
+            middle = (low + high) >> 1
+            below = self._low(middle) < key
+            low, high = low + below * (middle + 1 - low), middle + below * (high - middle)
+            first[active], unsettled = low, np.flatnonzero(low < high)
+            active, low, high, key = active[unsettled], low[unsettled], high[unsettled], key[unsettled]
         return first, (first < end) & (self._low(first) == wanted)
 
 

@@ -12,6 +12,7 @@ A word too frequent for one shard is divided by the word before it, and so on. T
 frequent n-grams form a small table that every task knows.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from casebook.llm import ngram_trie, task_files
 from casebook.llm.arrays import bounds_of, chained, owners_of
 from casebook.llm.exchange import Consultation, shard_count, text_bytes
-from casebook.llm.ngram_trie import STEPS_PER_DECADE, Ngrams, Trie, quantised
+from casebook.llm.ngram_trie import STEPS_PER_DECADE, Ngrams, Trie, logarithms, quantised
 from casebook.llm.texts import split_words, text_chunks, whole_text, word_hashes
 from casebook.session import work_folder
 from casebook.sources import files
@@ -84,22 +85,22 @@ def _ngrams_of(texts: pa.Array, order: int) -> tuple[Ngrams, np.ndarray]:
     """The n-gram that ends in each token, and the tokens per text. Before a text's start, fingerprints are 0."""
     words = split_words(pc.ascii_lower(texts), _END)
     numbers, distinct = words.numbered()
-    history = [(word_hashes(distinct) >> 32).astype(np.uint32)[numbers]]
+    hashes = word_hashes(distinct)
+    history = [(hashes >> 32).astype(np.uint32)[numbers]]
     for _ in range(1, order):
         history.append(np.roll(history[-1], 1))
         history[-1][words.bounds[:-1]] = 0
-    return Ngrams(distinct, numbers, history[1:]), words.counts
+    return Ngrams(distinct, hashes, numbers, history[1:]), words.counts
 
 
 def _suffix_hashes(ngrams: Ngrams) -> Iterator[np.ndarray]:
-    return itertools.accumulate(ngrams.history, chained, initial=word_hashes(ngrams.words)[ngrams.word])
+    return itertools.accumulate(ngrams.history, chained, initial=ngrams.hashes[ngrams.word])
 
 
 def _frequent_suffixes(ngrams: Ngrams, model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
     """By length, each suffix's row in the frequent table or -1; and the hash of the shortest one not in it."""
     rows = np.full((model.order, len(ngrams.word)), -1, np.int32)
-    hashes = word_hashes(ngrams.words)
-    rows[0], hashes = model.frequent.get_indexer(hashes)[ngrams.word], hashes[ngrams.word]
+    rows[0], hashes = model.frequent.get_indexer(ngrams.hashes)[ngrams.word], ngrams.hashes[ngrams.word]
     for depth, fingerprints in enumerate(ngrams.history, 1):
         longer = np.flatnonzero(rows[depth - 1] >= 0)
         hashes[longer] = chained(hashes[longer], fingerprints[longer])
@@ -147,19 +148,21 @@ def _with_totals(model: NgramModel, training: DataFrame) -> NgramModel:
 
 def _token_terms(ngrams: Ngrams, rows: np.ndarray, model: NgramModel, trie: Trie | None) -> Terms:
     """What each token adds to the three sums of its text, from the frequent table and, if given, a trie."""
-    values = model.floors[:, None]
-    for weights, row in zip(model.weights, rows):
-        values = values + weights[:, None] * model.frequent_counts[row]
-    counts, codes = model.frequent_counts[rows[0]], quantised(values)
+    # N-grams with the same longest frequent suffix share their values, so one of them stands for all.
+    longest = functools.reduce(lambda shorter, longer: np.where(longer < 0, shorter, longer), rows)
+    suffixes = np.full((len(model.frequent_counts), model.order), -1)
+    suffixes[longest] = rows.T
+    codes = quantised(model.floors + model.frequent_counts[suffixes] @ model.weights)[longest]
+    counts, steps = model.frequent_counts[model.frequent.get_indexer(ngrams.hashes)], logarithms(codes).astype(np.int32)
     if trie is not None:
+        counts = np.maximum(counts, trie.look_up(ngrams, codes))
         # Values only grow along a path, so the larger one belongs to the longer known suffix.
-        word_counts, stored = trie.look_up(ngrams)
-        counts, codes = np.maximum(counts, word_counts[ngrams.word]), np.maximum(codes, stored)
+        steps = np.maximum(steps, logarithms(codes))
     goes_on = ngrams.word != ngrams.words.index(_END + b" ").as_py()
     return {
-        "n_known": (counts > 0).view(np.int8),
-        "base_steps": np.rint(np.log10(counts + ADDED_COUNT) * _BASE_STEPS_PER_DECADE).astype(np.int64),
-        "steps": codes[0].astype(np.int32) - codes[1] * goes_on,
+        "n_known": (counts > 0).view(np.int8)[ngrams.word],
+        "base_steps": np.rint(np.log10(counts + ADDED_COUNT) * _BASE_STEPS_PER_DECADE).astype(np.int64)[ngrams.word],
+        "steps": steps[:, 0] - steps[:, 1] * goes_on,
     }
 
 
@@ -197,7 +200,7 @@ def _scored(documents: DataFrame, model: NgramModel, learn: bool, keep: bool = F
         ngrams, tokens = _ngrams_of(chunk["text"], model.order)
         (rows, hashes), texts = _frequent_suffixes(ngrams, model), owners_of(tokens)
         local, sent = np.flatnonzero(rows[-1] >= 0), np.flatnonzero(rows[-1] < 0)
-        own = _token_terms(Ngrams(ngrams.words, ngrams.word[local], []), rows[:, local], model, None)
+        own = _token_terms(ngrams._replace(word=ngrams.word[local]), rows[:, local], model, None)
         ends = np.searchsorted(local, bounds_of(tokens))
         note = {"doc_id": chunk["doc_id"], "trained_on": chunk["trained_on"], "n_tokens": tokens}
         note |= {name: np.diff(bounds_of(terms)[ends]) for name, terms in own.items()}
@@ -212,7 +215,8 @@ def _scored(documents: DataFrame, model: NgramModel, learn: bool, keep: bool = F
 
     def answer(questions: pa.Table) -> pa.Table:
         words, askers = questions["word"].chunk(0).dictionary_encode(), questions["asker"].to_numpy()
-        ngrams = Ngrams(words.dictionary, words.indices.to_numpy(), [questions[name].to_numpy() for name in history])
+        before = [questions[name].to_numpy() for name in history]
+        ngrams = Ngrams(words.dictionary, word_hashes(words.dictionary), words.indices.to_numpy(), before)
         training = np.flatnonzero(askers & 1).astype(np.int32) if learn else None
         terms = _shard_terms(questions["to"][0].as_py(), ngrams, training, model, keep)
         return _summed(pa.table({"chunk": questions["chunk"], "text": askers >> 1} | terms), "chunk", "text")

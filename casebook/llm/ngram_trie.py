@@ -25,14 +25,20 @@ _SEARCHED_AT_ONCE = 1 << 15
 
 
 def quantised(values: np.ndarray) -> np.ndarray:
-    """The base-10 logarithms of positive `values` in 16-bit fixed point."""
-    return np.rint(np.log10(values) * STEPS_PER_DECADE).astype(np.int16)
+    """A 32-bit code for each row of two positive `values`: their base-10 logarithms in 16-bit fixed point."""
+    return np.rint(np.log10(values) * STEPS_PER_DECADE).astype(np.int16).view(np.int32).ravel()
+
+
+def logarithms(codes: np.ndarray) -> np.ndarray:
+    """The row of two logarithms that each code holds, in `STEPS_PER_DECADE`."""
+    return codes.view(np.int16).reshape(-1, 2)
 
 
 class Ngrams(NamedTuple):
-    """N-grams as a position in `words`, and the fingerprints of the words before it from near to far."""
+    """N-grams as a position in `words` and their `hashes`, and the fingerprints of the words before, nearest first."""
 
     words: pa.BinaryArray
+    hashes: np.ndarray
     word: np.ndarray
     history: list[np.ndarray]
 
@@ -44,15 +50,16 @@ class Level(NamedTuple):
     ids: EliasFano
 
     def children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The child with each id, which is 1 or more, or -1 where the parent has none."""
-        parents, asker = np.unique(parents, return_inverse=True)
+        """The child with each id, which is 1 or more, or -1 where the parent has none. `parents` are sorted."""
+        is_new = np.diff(parents, prepend=-1) != 0
+        parents, asker = parents[is_new], np.cumsum(is_new) - 1
         first, stop = self.pointers.at(parents), self.pointers.at(parents + 1)
         positions, exact = self.ids.successor(self.ids.at(first)[asker] + ids)
         return np.where(exact & (positions <= stop[asker]), positions - 1, -1)
 
 
 class Trie(NamedTuple):
-    """`words` with their `counts` are the top level; `codes` holds two quantised values per node of each level."""
+    """`words` with their `counts` are the top level; `codes` has one for every node of each level."""
 
     words: pa.BinaryArray
     counts: np.ndarray
@@ -60,25 +67,24 @@ class Trie(NamedTuple):
     codes: list[np.ndarray]
     levels: list[Level]
 
-    def look_up(self, ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each of `ngrams.words`, and per n-gram the codes of its longest stored suffix, if any."""
+    def look_up(self, ngrams: Ngrams, codes: np.ndarray) -> np.ndarray:
+        """Set each n-gram's place in `codes` to that of its longest stored suffix; return the counts of the words."""
         tops = pc.index_in(ngrams.words, self.words).fill_null(-1).to_numpy().astype(np.int64)
-        codes = np.full((2, len(ngrams.word)), np.iinfo(np.int16).min, np.int16)
         numbering = pd.Index(self.fingerprints)
-        known = np.flatnonzero(tops[ngrams.word] >= 0)
-        known = known[np.argsort(tops[ngrams.word[known]])]
-        for start in range(0, len(known), _SEARCHED_AT_ONCE):
-            active = known[start : start + _SEARCHED_AT_ONCE]
-            nodes = tops[ngrams.word[active]]
-            codes[:, active] = self.codes[0][:, nodes]
+        # Sorted searches read the levels from front to back.
+        by_top = np.sort(tops[ngrams.word] << 32 | np.arange(len(codes)))
+        for start in range(np.searchsorted(by_top, 0), len(by_top), _SEARCHED_AT_ONCE):
+            portion = by_top[start : start + _SEARCHED_AT_ONCE]
+            nodes, active = portion >> 32, portion & 0xFFFFFFFF
+            codes[active] = self.codes[0][nodes]
             for level, level_codes, fingerprints in zip(self.levels, self.codes[1:], ngrams.history):
                 ids = numbering.get_indexer(fingerprints[active]) + 1
                 order = np.argsort(nodes << 32 | ids)
                 order = order[ids[order] > 0]
                 nodes = level.children(nodes[order], ids[order])
                 active, nodes = active[order][nodes >= 0], nodes[nodes >= 0]
-                codes[:, active] = level_codes[:, nodes]
-        return np.append(self.counts, 0)[tops], codes
+                codes[active] = level_codes[nodes]
+        return np.append(self.counts, 0)[tops]
 
 
 def build(
@@ -97,7 +103,7 @@ def build(
     numbers, fingerprints = pd.factorize(np.concatenate([np.empty(0, np.uint32), *before]))
     labels = [ngrams.word[training], *(numbers.astype(np.int32) + 1).reshape(len(before), len(training))]
     del before, numbers
-    nodes, values, codes, levels = np.zeros(len(training), np.int64), floors[:, None], [], []
+    nodes, values, codes, levels = np.zeros(len(training), np.int64), floors[None], [], []
     for depth, label in enumerate(labels):
         paths, nodes, counts = np.unique(nodes << 32 | label, return_inverse=True, return_counts=True)
         parents, ids, witnesses = paths >> 32, paths & 0xFFFFFFFF, np.empty(len(paths), np.int32)
@@ -110,7 +116,7 @@ def build(
             last_ids = np.where(np.diff(pointers) > 0, np.append(0, ids)[pointers[1:]], 0)
             shifted = np.append(0, ids + bounds_of(last_ids)[parents])
             levels.append(Level(elias_fano.encode(pointers), elias_fano.encode(shifted)))
-        values = values[:, parents] + weights[depth][:, None] * counts
+        values = values.take(parents, axis=0) + np.outer(counts, weights[depth])
         codes.append(quantised(values))
     return Trie(words, word_counts, fingerprints, codes, levels)
 
@@ -118,7 +124,7 @@ def build(
 def write(trie: Trie, location: str) -> None:
     """Store `trie` as an uncompressed Arrow file with one row, whose columns are its arrays."""
     arrays = {"words": trie.words, "counts": trie.counts, "fingerprints": trie.fingerprints}
-    arrays |= {f"{depth}.codes": codes.ravel() for depth, codes in enumerate(trie.codes)}
+    arrays |= {f"{depth}.codes": codes for depth, codes in enumerate(trie.codes)}
     for depth, level in enumerate(trie.levels, 1):
         for sequence, coded in level._asdict().items():
             arrays |= {f"{depth}.{sequence}.{part}": array for part, array in coded._asdict().items()}
@@ -138,6 +144,6 @@ def open_mapped(location: str) -> Trie:
     def coded(name: str) -> EliasFano:
         return EliasFano(*(array(f"{name}.{part}") for part in EliasFano._fields))
 
-    codes = [array(f"{depth}.codes").reshape(2, -1) for depth in range(order)]
+    codes = [array(f"{depth}.codes") for depth in range(order)]
     levels = [Level(coded(f"{depth}.pointers"), coded(f"{depth}.ids")) for depth in range(1, order)]
     return Trie(row["words"].values, array("counts"), array("fingerprints"), codes, levels)

@@ -1,6 +1,7 @@
 """Texts as a skip-chain graph: tokens with their features, edges between neighbours and between repeats.
 
-A lower-case word is never personal data unless it is the value of a secret, so it needs no node.
+A lower-case word is never personal data unless it is the value of a secret, so it needs no node. Tokens
+that differ only in case, accents or inner signs are mentions of one word.
 Mentions of one word share the features of its shape and position, which each therefore counts in part:
 repeating a word is no evidence against it, while a cue before any mention counts in full for all.
 """
@@ -27,14 +28,15 @@ _SIGNS |= dict.fromkeys(" \t\"'()", 0)
 _WORD, _CAPITALISED, _CAPITALS, _NUMBER, _DOTTED, _GROUPED, _CODE, _ADDRESS = _SHAPES = range(8)
 _LENGTHS = (3, 4, 7, 12, 20)
 _SPACED, _AFTER_DOT, _ASSIGNED, _APART = _GAPS = range(4)
-_NO_CUE, _TITLE, _NAMING, _SECRECY, _CALLING = _CUE_KINDS = range(5)
+_NO_CUE, _TITLE, _NAMING, _SECRECY, _CALLING, _KEY_FORM = _CUE_KINDS = range(6)
 _NEIGHBOURS, _ONE_PHRASE, _SKIP = _EDGE_KINDS = range(3)
 
 # Words that announce personal data, in English, German, French and Spanish.
 _CUES = {
     _TITLE: "mr mrs ms dr prof herr frau mme mlle monsieur madame sr sra señor señora",
     _NAMING: "name surname author patient customer vorname nachname prénom nombre apellido",
-    _SECRECY: "password passwd pwd passphrase secret token api_key passwort contraseña",
+    _SECRECY: "password passwd pwd passphrase secret token passwort contraseña "
+    "api_key access_key private_key secret_key secret_access_key access_token auth_token client_secret",
     _CALLING: "tel phone telephone mobile fax telefon téléphone teléfono",
 }
 _SHAPE_FEATURES = len(_SHAPES) * (len(_LENGTHS) + 1)
@@ -50,6 +52,7 @@ def prior_weights() -> Weights:
     cues = np.zeros((len(KINDS) + 1, len(_CUE_KINDS), len(_GAPS), len(_SHAPES)))
     cues[NAME, _TITLE, [_SPACED, _AFTER_DOT], _CAPITALISED] = cues[NAME, _NAMING, _ASSIGNED, _CAPITALISED] = 12
     cues[SECRET, _SECRECY, _ASSIGNED] = cues[PHONE, _CALLING, :_APART, _NUMBER : _GROUPED + 1] = 12
+    cues[SECRET, _KEY_FORM] = 16
     neighbours = np.zeros((len(KINDS) + 1, _NEIGHBOUR_FEATURES))
     features = [table.reshape(len(table), -1) for table in (shapes, neighbours, cues)]
     edges = {_NEIGHBOURS: 0.0, _ONE_PHRASE: 6.0, _SKIP: 10.0}
@@ -57,12 +60,13 @@ def prior_weights() -> Weights:
 
 
 def _described(character: str) -> int:
-    """The class of a character in the low byte, and its lower case above that."""
+    """The class of a character in the low byte, and above that its lower case without accents."""
     if character.isalpha() or unicodedata.category(character) == "Mn":
         kind = _UPPER if character.isupper() else _LOWER
     else:
         kind = _DIGIT if character.isdecimal() else _SIGNS.get(character, _BREAKS)
-    return ord(character.lower()[0]) << 8 | kind
+    bare, *marks = unicodedata.normalize("NFD", lower := character.lower()[0])
+    return ord(bare if all(map(unicodedata.combining, marks)) else lower) << 8 | kind
 
 
 class Nodes(NamedTuple):
@@ -89,17 +93,27 @@ def _shapes(first: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.select(list(tests.values()), list(tests), _WORD)
 
 
+def _in_key_form(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[int]:
+    """The tokens that are spelled like an access key, which needs no word to announce it."""
+    return [
+        token
+        for token in np.flatnonzero(ends - starts >= pii_patterns.SHORTEST_KEY).tolist()
+        if pii_patterns.KEY_FORMS.fullmatch(points[starts[token] : ends[token]].tobytes().decode("utf-32-le"))
+    ]
+
+
 class GraphBuilder:
     """Tokens are runs of letters and digits, also across one dot, hyphen, `@` or like sign between them."""
 
     def __init__(self):
         self._characters = character_table(_described)
         cues = {word: kind for kind, words in _CUES.items() for word in words.split()}
-        self._cue_spellings = pd.Index(self._tokens(code_points(list(cues))[0])[-1])
-        self._cue_kinds = np.array([*cues.values(), _NO_CUE])
+        by_spelling = dict(zip(self._tokens(code_points(list(cues))[0])[-1], cues.values(), strict=True))
+        self._cue_spellings = pd.Index(list(by_spelling), dtype=np.uint64)
+        self._cue_kinds = np.array([*by_spelling.values(), _NO_CUE])
 
     def _tokens(self, points: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per token its start, end, shape, the gap before it, and a hash that ignores case and inner signs."""
+        """Per token its start, end, shape, the gap before it, and a hash that similar spellings share."""
         described = self._characters.take(points, mode="clip")
         classes = described.astype(np.uint8)
         alnum = classes & _ALNUM > 0
@@ -124,6 +138,7 @@ class GraphBuilder:
         opens = np.diff(text, prepend=-1) != 0
         gaps[opens] = _APART
         cues = np.where(opens, _NO_CUE, np.roll(self._cue_kinds[self._cue_spellings.get_indexer(spellings)], 1))
+        cues[_in_key_form(points, starts, ends)] = _KEY_FORM
         neighbours = np.where(opens, _WORD, np.roll(shapes, 1))
         known = np.full(len(starts), -1, np.int8)
         for offset, spans in zip(bounds + 1, fixed):
@@ -131,7 +146,7 @@ class GraphBuilder:
                 known[np.searchsorted(ends, offset + start, "right") : np.searchsorted(starts, offset + end)] = label
 
         words = chained(spellings, text.astype(np.uint64))
-        secrets = words[(cues == _SECRECY) & (gaps == _ASSIGNED)]
+        secrets = words[((cues == _SECRECY) & (gaps == _ASSIGNED)) | (cues == _KEY_FORM)]
         token = np.flatnonzero((shapes != _WORD) | pd.Index(words).isin(secrets))
         shapes, gaps, cues, lengths = shapes[token], gaps[token], cues[token], ends[token] - starts[token]
         linkable = np.flatnonzero(lengths >= np.where(shapes == _CAPITALISED, 3, 4))

@@ -15,6 +15,19 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+SHORTEST_KEY = 20
+# The published forms of access keys: AWS, GitHub, GitLab, Google, Slack, Stripe and JSON Web Tokens.
+KEY_FORMS = re.compile(
+    r"""A[KS]IA[0-9A-Z]{16}
+    | gh[pousr]_\w{36,} | github_pat_\w{22,}
+    | glpat-[\w-]{20,}
+    | AIza[\w-]{35}
+    | xox[abprs]-[\w-]{16,}
+    | [rs]k_live_\w{16,}
+    | eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++""",
+    re.ASCII | re.VERBOSE,
+)
+
 
 def _digits(match: str) -> list[int]:
     return [int(character) for character in match if character.isdigit()]

@@ -97,6 +97,24 @@ def test_skip_edges_carry_labels_to_distant_mentions(spark):
     ]
 
 
+def test_similar_spellings_share_a_label(spark):
+    text = "Munoz came. Then Sra. Muñoz spoke, and MUÑOZ signed, but Munos did not. Telefono: 555-0199 or 555.0199"
+    assert finds(spark, [text])[0] == [
+        *(("name", name) for name in ("Munoz", "Muñoz", "MUÑOZ")),
+        *(("phone", number) for number in ("555-0199", "555.0199")),
+    ]
+
+
+def test_access_keys_need_no_announcement(spark):
+    # These keys are made up for the test; they only have the form of real ones.
+    keys = [f"AKIA{'X7' * 8}", f"ghp_{'madeup' * 6}", f"xoxb-12-{'Ab3' * 6}", "eyJhbGciOi.eyJzdWIiOi.bWFkZXVw"]
+    harmless = f"ASIA-PACIFIC-COOPERATION met at commit {'3fa9' * 10} on Donaudampfschifffahrtsgesellschaft"
+    texts = [*(f"she pasted {key} there" for key in keys), keys[0], harmless]
+    expected = [*([("secret", key)] for key in (*keys, keys[0])), []]
+    fitted = pii.fit_field(table(spark, enumerate(texts)))
+    assert finds(spark, texts) == finds(spark, texts, fitted) == expected
+
+
 def test_one_cue_reaches_every_mention_of_its_own_text_only(spark):
     mentions = "and Quillan said so. The end, " * 400
     assert finds(spark, [f"{mentions} said Mrs Quillan", mentions] * 4) == [[("name", "Quillan")] * 401, []] * 4

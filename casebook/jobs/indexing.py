@@ -11,8 +11,9 @@ from casebook.operators.keyed import last_per_key, merge_rows
 from casebook.operators.sizing import spread
 from casebook.session import checkpoint
 from casebook.sources import batch_files, text_maps
+from casebook.sources.incremental import write_merged
 from casebook.sources.synthetic import draw_vectors
-from casebook.sources.vector_index import INDEX, encoder_of
+from casebook.sources.vector_index import INDEX, encoder_of, read_index
 from casebook.sources.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -80,13 +81,36 @@ def build_index(staged: DataFrame, folder: str, encoder_name: str = BASE_ENCODER
     return version.publish(**report)
 
 
+def _write_changes(version: Version, staged: DataFrame, encoder_name: str) -> DataFrame:
+    version.write("quarantine", staging.unusable_rows(staged))
+    newest = staging.newest_vectors(staged).withColumn("encoder", F.lit(encoder_name))
+    return version.write("changes", newest.select(*schemas.VECTOR_INDEX.names))
+
+
 def upsert_index(index: DataFrame, staged: DataFrame, folder: str, encoder_name: str = BASE_ENCODER) -> Version:
     """Publish `index` merged with the usable staged rows; the others go to the `quarantine`."""
     index = schemas.conform(index, schemas.VECTOR_INDEX)
     version = VersionedFolder(index.sparkSession, folder).draft()
-    version.write("quarantine", staging.unusable_rows(staged))
-    newest = staging.newest_vectors(staged).withColumn("encoder", F.lit(encoder_name)).select(*index.columns)
-    merged = version.write(INDEX, merge_rows(index, version.write("changes", newest), "transaction_id"))
+    merged = version.write(INDEX, merge_rows(index, _write_changes(version, staged, encoder_name), "transaction_id"))
+    return version.publish(encoder=encoder_of(merged, encoder_name), dimension=schemas.DIMENSION)
+
+
+def upsert_in_place(staged: DataFrame, folder: str, encoder_name: str = BASE_ENCODER) -> Version:
+    """Like `upsert_index` for the index in service in `folder`, but rewrite only the files that hold a staged id.
+
+    Rows carry no `outcome`, as most aren't written again. An index that a stream maintained is copied once.
+    """
+    versions = VersionedFolder(staged.sparkSession, folder)
+    index = schemas.conform(read_index(staged.sparkSession, folder), schemas.VECTOR_INDEX)
+    if INDEX not in (earlier := versions.current()).schemas:
+        return upsert_index(index, staged, folder, encoder_name)
+
+    def merge(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return merge_rows(schemas.conform(rows, index.schema), changes, "transaction_id").drop("outcome")
+
+    version = versions.draft()
+    changes = _write_changes(version, staged, encoder_name)
+    merged = write_merged(version, earlier, INDEX, changes, F.col("transaction_id"), merge)
     return version.publish(encoder=encoder_of(merged, encoder_name), dimension=schemas.DIMENSION)
 
 

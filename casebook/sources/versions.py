@@ -2,7 +2,8 @@
 
 Each run writes its tables into a new subfolder and adds a manifest last. Readers take the newest
 subfolder that has a manifest, so a stopped run leaves the previous output in service, never a mix.
-Nothing is overwritten: earlier versions stay for readers that are still using them.
+Nothing is overwritten: earlier versions stay for readers that are still using them, and for later versions
+that list some of their files as `shared`.
 """
 
 import json
@@ -33,6 +34,7 @@ class Version:
     path: str
     schemas: dict[str, dict] = field(default_factory=dict, repr=False)
     facts: dict = field(default_factory=dict)
+    shared: dict[str, list[str]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Version":
@@ -45,9 +47,13 @@ class Version:
         return self.path.rsplit("/", 1)[1]
 
     def path_of(self, table: str) -> str:
-        """Where `table` lies."""
+        """Where this version writes `table`."""
         return f"{self.path}/{table}"
 
+    def beside(self, names: Collection[str]) -> list[str]:
+        """The paths of files that are named from the folder of all versions."""
+        return [self.path.removesuffix(self.name) + name for name in names]
+
     def write(self, table: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write `frame` as `table`, with a folder per value of `partition_by`, and read it back."""
         frame.write.options(**_PARQUET_OPTIONS).parquet(self.path_of(table), partitionBy=partition_by)
@@ -61,13 +67,13 @@ class Version:
     def read(self, table: str) -> DataFrame:
         """The rows of `table`, with its schema even if there are none."""
         schema = self.schema_of(table)
-        rows = self.spark.read.schema(schema).parquet(self.path_of(table))
+        rows = self.spark.read.schema(schema).parquet(self.path_of(table), *self.beside(self.shared.get(table, [])))
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
     def publish(self, **facts) -> "Version":
         """Record `facts` and make this the current version."""
         self.facts.update(facts)
-        manifest = json.dumps({"schemas": self.schemas, "facts": self.facts})
+        manifest = json.dumps({"schemas": self.schemas, "facts": self.facts, "shared": self.shared})
         files.write_text(self.spark, f"{self.path}/{_MANIFEST}", manifest)
         return self
 

@@ -9,7 +9,7 @@ import pytest
 
 from casebook.jobs import indexing
 from casebook.plans.indexing import audit_batch_files, merge_batch_files
-from casebook.schemas import BATCH_FILES
+from casebook.schemas import BATCH_FILES, STAGED_VECTORS
 from casebook.sources.batch_files import read_staging_folder
 from casebook.sources.tables import read_table
 from casebook.sources.text_maps import read_map_documents
@@ -128,3 +128,19 @@ def test_an_import_of_a_folder_prefers_newer_files_and_names_broken_ones(spark,
     version = indexing.import_text_maps(read_map_documents(spark, f"{tmp_path}/maps"), f"{tmp_path}/lookup")
     assert_same_rows(version.read("lookup").drop("map_id"), [("1", 1, "new"), ("02", None, "b")])
     assert_same_rows(version.read("skipped").select("file_name"), [("cut.json",), ("no.json",)])
+
+
+def test_a_small_upsert_rewrites_only_its_id_range(spark, folder, monkeypatch):
+    def staged(ids, text: str):
+        return frame(spark, [(number, text, vector(number), 0, number) for number in ids], STAGED_VECTORS)
+
+    monkeypatch.setattr("casebook.sources.incremental.ROWS_PER_FILE", 30)
+    indexing.build_index(staged([0], "first"), folder)
+    before = set(indexing.upsert_in_place(staged(range(100), "old"), folder).read(INDEX).inputFiles())
+    with stopping(Version, "publish"):
+        indexing.upsert_in_place(staged([99], "lost"), folder)
+    indexing.upsert_in_place(staged([3, 4, -1], "new"), folder)
+    index = read_index(spark, folder, indexing.BASE_ENCODER)
+    assert (len(before), len(before.intersection(index.inputFiles()))) == (4, 3)
+    expected = dict.fromkeys(range(100), "old") | dict.fromkeys([3, 4, -1], "new")
+    assert_same_rows(index.select("transaction_id", "text"), expected.items())

@@ -169,3 +169,15 @@ def test_a_keyed_table_folds_its_changes_and_clears_up_only_after_itself(spark,
         table.apply(spark.createDataFrame([(None, turn), (turn % 2, -turn)], table.schema))
     assert_same_rows(table.read(), [(None, 6), (0, -2), (1, -1), (9, 0)])
     assert foreign.exists() and len(list(Path(folder).iterdir())) == 4
+
+
+def test_folding_rewrites_only_the_files_with_a_changed_key(spark, folder, monkeypatch):
+    monkeypatch.setattr("casebook.sources.incremental.ROWS_PER_FILE", 25)
+    newest = functools.partial(last_per_key, keys=["key"], order=["turn"])
+    table, expected = KeyedTable(spark, folder, "key int, turn int", ["key"], newest, 1), {}
+    for turn, keys in enumerate([[0], range(100), [99], [3], [500], [98], [501], [502], [503]]):
+        table.apply(spark.createDataFrame([(key, turn) for key in keys], table.schema))
+        expected |= dict.fromkeys(keys, turn)
+        if turn in (4, 6, 8):
+            assert pq.read_table(table.folder.current().path_of("rows")).num_rows <= 30
+    assert_same_rows(table.read(), expected.items())

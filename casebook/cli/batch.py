@@ -18,7 +18,7 @@ from casebook.operators.pairs import squared_error, with_derived_ids
 from casebook.operators.search.exact import NEIGHBOURS
 from casebook.sources import batch_files, text_maps
 from casebook.sources.tables import read_parquet
-from casebook.sources.vector_index import read_index
+from casebook.sources.vector_index import read_index, require_encoder
 from casebook.sources.versions import VersionedFolder
 
 _TEXTS = schemas.subset(schemas.VECTOR_INDEX, "transaction_id", "text")
@@ -130,12 +130,12 @@ def build_index(spark: SparkSession, staged: str, output: str) -> None:
 def upsert_index(spark: SparkSession, staged: str, index: str) -> None:
     """Merge the batches that embed-ranges staged into an index of the same encoder."""
     encoder_name = VersionedFolder(spark, staged).current().facts["encoder"]
-    in_service = read_index(spark, index, encoder_name)
-    announce(indexing.upsert_index(in_service, embedding.read_staged(spark, staged), index, encoder_name))
+    require_encoder(VersionedFolder(spark, index).current().facts, encoder_name, index)
+    announce(indexing.upsert_in_place(embedding.read_staged(spark, staged), index, encoder_name))
 
 
 def derive(spark: SparkSession, index: str, layout: str, output: str) -> None:
-    """Store an index in another layout. An approximate or packed one can be searched like the index itself."""
+    """Store an index in another layout. An approximate, packed or reduced one can be searched like the index."""
     if layout not in _LAYOUTS:
         raise ValueError(f"there is no layout {layout!r}; choose one of {', '.join(_LAYOUTS)}")
     announce(_LAYOUTS[layout](read_index(spark, index), output))

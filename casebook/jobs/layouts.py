@@ -73,11 +73,13 @@ def compress_index(index: DataFrame, folder: str) -> Version:
 
 
 def reduce_index(index: DataFrame, folder: str, components: int = 32) -> Version:
-    """Write `index` projected on its main `components`, and the `projection` to apply to queries."""
-    corpus = searchable_rows(index)
+    """Write `index` projected on its main `components`, and the `projection` to apply to queries.
+
+    Texts and whole vectors stay in columns of their own, which only the second pass of a search reads.
+    """
+    corpus = searchable_rows(index, "text")
     projection = codecs.Projection.fit(corpus, components)
     version = VersionedFolder(index.sparkSession, folder).draft()
     projection.write(version)
-    projected = corpus.select("transaction_id", projection.apply().alias("projected"))
-    version.write(INDEX, projected.select("transaction_id", "projected.*"))
-    return version.publish(encoder=encoder_of(index), dimension=components)
+    version.write(INDEX, corpus.withColumn("projected", projection.apply()).select(*corpus.columns, "projected.*"))
+    return version.publish(encoder=encoder_of(index), dimension=DIMENSION, components=components)

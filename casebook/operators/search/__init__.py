@@ -6,6 +6,7 @@ dimension and finite. Inputs are read more than once, so checkpoint those that a
 
 - `exact`: nearest neighbours, radius search and links between near copies.
 - `approximate`: a cell index of which a query reads only a few cells.
+- `reduced`: a shortlist by few principal components, ranked by the whole vectors.
 - `overlap`: exact search by equi-joins, for the hashed vectors of very short texts.
 - `cells`: k-means cells.
 - `tree`: cells within cells, and bounds on how near a cell can come to a query.

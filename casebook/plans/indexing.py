@@ -76,4 +76,5 @@ def compress_index_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduce_vector_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's 32 principal coordinates, and the squared length that they leave out."""
-    return layouts.reduce_index(read_table(spark, data_dir, "vector_index"), work_folder(spark, "reduced")).read(INDEX)
+    version = layouts.reduce_index(read_table(spark, data_dir, "vector_index"), work_folder(spark, "reduced"))
+    return version.read(INDEX).select("transaction_id", "reduced", "residual")

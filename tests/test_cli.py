@@ -32,9 +32,9 @@ def test_from_generated_payments_to_an_answer(spark, run, folder):
     assert "holds 300 rows" in run(f"embed-ranges {table} --output {folder}/staged --range-size 100")
     assert "rows_kept: 300" in run(f"build-index --staged {folder}/staged --output {folder}/index")
     entry = read_index(spark, f"{folder}/index").first()
-    for layout in ("approximate", "packed"):
+    for layout in ("approximate", "packed", "reduced"):
         run(f"derive --index {folder}/index --layout {layout} --output {folder}/{layout}")
-    for index in ("index", "approximate", "packed"):
+    for index in ("index", "approximate", "packed", "reduced"):
         answer = run(f"ask --index {folder}/{index} --template long --text '{entry.text}'")
         assert f"5 nearest past cases. Of its 5 terms it shares 5 with payment {entry.transaction_id}," in answer
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from casebook.jobs import layouts
+from casebook.jobs.search import search
 from casebook.models.codecs import Projection
 from casebook.plans.indexing import cluster_index_vectors, compress_index_vectors, reduce_vector_dimensions
 from casebook.plans.neighbours import approx_neighbour_graph
@@ -117,4 +118,11 @@ def test_the_saved_projection_shortens_queries_like_the_index(spark, odd_dir, fo
     index = read_table(spark, odd_dir, "vector_index")
     version = layouts.reduce_index(index, folder)
     again = searchable_rows(index).select("transaction_id", Projection.read(version).apply().alias("projected"))
-    assert_same_rows(again.select("transaction_id", "projected.*"), version.read(INDEX))
+    assert_same_rows(again.select("transaction_id", "projected.*"), version.read(INDEX).drop("text", "embedding"))
+
+
+def test_the_reduced_index_finds_nine_in_ten_true_hits(spark, data_dir, folder):
+    layouts.reduce_index(read_table(spark, data_dir, "vector_index"), f"{folder}/reduced")
+    hits = search(read_table(spark, data_dir, "query_vectors"), f"{folder}/reduced", f"{folder}/hits").read("hits")
+    questions = sound_vectors(odd_tables.read(data_dir, "query_vectors"), "query_id")
+    assert_good_hits(hits.select("query_id", "hit_rank", "transaction_id", "distance"), questions, indexed(data_dir))

@@ -133,6 +133,8 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     A null or empty text has no ids. An added token that is spelled out in a text gets its own id. Each
     row is encoded on its own, so repeated rows stay repeated and no other column is read.
+
+    An empty table stays empty. Other columns are kept, unless an added one has their name and replaces them.
     """
     return documents.withColumn("token_ids", per_text(tokenizer.encode, "array<int>", _CHUNK_BYTES))
 

@@ -101,6 +101,8 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, and so do rows
     with a null id, which are kept. Vectors of different length never link. Repeated rows are linked copies.
+
+    An empty table gives an empty result, and other columns are ignored whatever their names.
     """
     is_float = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     embedding = F.col("embedding").cast("array<float>" if is_float else "array<double>")

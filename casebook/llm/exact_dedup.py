@@ -153,6 +153,8 @@ def mark_exact_duplicates(documents: DataFrame, memory_bytes: int = MEMORY_BYTES
     `kept`, also among repeated rows; the other columns settle a tie on the id. A task holds at most
     `memory_bytes` of distinct texts, or one text if that is longer. A text with very many copies is
     first reduced in many tasks, and only their survivors meet.
+
+    An empty table stays empty. Other columns are kept, unless an added one has their name and replaces them.
     """
     documents = documents.drop(*_VERDICT)
     carried = [name if name in ("doc_id", "text") else f"column_{at}" for at, name in enumerate(documents.columns)]

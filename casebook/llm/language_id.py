@@ -132,6 +132,8 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
     learned. Equal texts get equal results, and a tie goes to the language that sorts first.
+
+    An empty table stays empty. Other columns are kept, unless an added one has their name and replaces them.
     """
     names = pa.array([UNDETERMINED, *profiles.languages], pa.string())
 

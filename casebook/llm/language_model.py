@@ -266,6 +266,8 @@ def train_and_score(
     probabilities `base_score` (the unigram model) and `score`. Repeated rows count and are scored again,
     ids may be null, and without training rows every token is unknown. Words of a history are told apart
     by 32-bit fingerprints. A shard answers for about `shard_bytes` of text; scores don't depend on that.
+
+    An empty table gives an empty result, and other columns are ignored whatever their names.
     """
     documents = _prepared(documents, training)
     model = _planned(documents, work_folder(documents.sparkSession, "ngrams"), order, shard_bytes)

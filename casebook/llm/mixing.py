@@ -106,6 +106,8 @@ def plan_mix(
     source misses its target by at most half of that document. Rows equal in id, source and text are
     decided together, as one document of their joint size. Texts without words get the whole part of their
     source's rate. Draws depend on `seed` and the rows alone, not on their order or partitioning.
+
+    An empty table stays empty. Other columns are kept, unless an added one has their name and replaces them.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
     units = documents.select(_origin(), row_key().alias("key"), size.alias("size"))

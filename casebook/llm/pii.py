@@ -70,6 +70,8 @@ def find_personal_data(documents: DataFrame, weights: Weights | None = None) ->
     Positions count code points, with the end excluded. Spans are sorted by start, then by kind as in
     `KINDS`. Every checked pattern match is a span, and the field's own spans overlap none of them. A null or
     empty text has no spans; no other column is read, so equal texts get equal spans.
+
+    An empty table stays empty. Other columns are kept, unless an added one has their name and replaces them.
     """
     builder, weights = GraphBuilder(), weights or prior_weights()
 

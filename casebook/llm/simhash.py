@@ -134,6 +134,8 @@ def near_duplicate_groups(
     like any others. Repeated rows get equal results, and a null id names a group only if it has no other.
     The trees of crowded shards hold about `tree_nodes` each; above `broadcast_nodes` in all, they reach
     their probes through a shuffle instead of a broadcast.
+
+    An empty table gives an empty result, and other columns are ignored whatever their names.
     """
     rows = checkpoint(documents.select(row_key().alias("key"), fingerprint(shingle_words).alias("node")))
     precedence = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")

@@ -196,6 +196,8 @@ def remove_repeated_passages(
     the same id stay, as do texts shorter than a window; a null id counts as larger than all others.
     An index holds about `shard_words` words, and an anchor is crowded from `crowded` segments on; neither
     changes the result.
+
+    A null text has no words. An empty table gives an empty result, and other columns are ignored.
     """
     documents = documents.select(row_key().alias("key"), whole_text().alias("text"))
     marks = checkpoint(_anchor_frequencies(documents, window, crowded))

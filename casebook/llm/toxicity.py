@@ -165,5 +165,8 @@ def toxicity_score(model: ToxicityModel) -> Column:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, whose `toxicity_score` is below `threshold`."""
+    """The rows, unchanged, whose `toxicity_score` is below `threshold`.
+
+    Repeated rows stay or go together, an empty table stays empty, and no column is added or replaced.
+    """
     return documents.where(toxicity_score(model) < threshold)

@@ -1,17 +1,19 @@
 """Near-duplicate embeddings: the threshold edges of an NN-descent graph, audited against brute force.
 
 Equal vectors are one node. A node whose list is still saturated at its largest size lies in a crowd; its
-links to the other such nodes of its component are counted exactly, block against block, and never listed.
+links to all other such nodes are never listed, but counted exactly, block against block, and join their groups.
 """
 
 import math
 import warnings
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.functions.arrow import to_matrix, to_vectors, unit_rows
 from casebook.llm import nn_descent
 from casebook.llm.arrays import groups
 from casebook.llm.nn_descent import Descent, directions
@@ -24,6 +26,8 @@ MIN_RECALL = 0.95
 
 _ATTEMPTS = 4
 _BLOCK_NODES = 1024
+# Well above the rounding error of an arc cosine near 1.
+_ANGLE_SLACK = 1e-5
 _LINKS = "node long, links long"
 
 
@@ -35,36 +39,79 @@ def _count_links(own: pa.RecordBatch, others: pa.RecordBatch, threshold: float)
     return pa.record_batch({"node": own["node"], "links": links}).filter(links > 0)
 
 
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """The blocks `own` and `others` of each row."""
+    for batch in batches:
+        for tile in zip(batch["own"], batch["others"]):
+            yield tuple(pa.RecordBatch.from_struct_array(block.values) for block in tile)
+
+
+def _angles(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(left @ right.T, -1, 1))
+
+
+def _within_reach(blocks: DataFrame, threshold: float) -> DataFrame:
+    """The ids (`row`, `column`) of all blocks whose centres and radii allow a link, by the triangle inequality."""
+
+    def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, block in enumerate(batch["block"]):
+                vectors = directions(block.values.field("embedding"))
+                centre = unit_rows(vectors.sum(axis=0, keepdims=True), np.float64)
+                radius = _angles(centre, vectors).max(axis=1)
+                yield pa.record_batch({"id": batch["id"][at : at + 1], "centre": to_vectors(centre), "radius": radius})
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, others in _tiles(batches):
+            apart = _angles(to_matrix(own["centre"]), to_matrix(others["centre"]))
+            gaps = apart - own["radius"].to_numpy()[:, None] - others["radius"].to_numpy()
+            row, column = np.nonzero(gaps <= math.acos(threshold) + _ANGLE_SLACK)
+            yield pa.record_batch({"row": own["id"].take(row), "column": others["id"].take(column)})
+
+    balls = blocks.mapInArrow(enclose, "id long, centre array<double>, radius double")
+    parts = in_parts(checkpoint(balls.withColumn("length", F.size("centre"))), "length", F.col("id"), _BLOCK_NODES)
+    sides = parts.groupBy("length", "parts", "part").agg(F.collect_list(F.struct(*balls.columns)).alias("balls"))
+    sides = sides.select("length", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "balls")
+    rows, columns = sides.toDF("length", "row", "column", "own"), sides.toDF("length", "column", "row", "others")
+    return rows.join(columns, ["length", "row", "column"]).mapInArrow(near, "row long, column long")
+
+
 def _crowd_links(crowds: DataFrame, threshold: float) -> DataFrame:
-    """Partial sums of each node's `links` to the other nodes with the same `root`."""
+    """Partial sums of each node's `links` to all other nodes, each with the node's `root` and their `other` root."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in zip(batch["own"], batch["others"]):
-                yield _count_links(*(pa.RecordBatch.from_struct_array(block.values) for block in tile), threshold)
+        for own, others in _tiles(batches):
+            links = _count_links(own, others, threshold)
+            root, other = (pa.repeat(block["root"][0], len(links)) for block in (own, others))
+            yield links.append_column("root", root).append_column("other", other)
 
-    parts = in_parts(crowds, "root", F.col("node"), _BLOCK_NODES).groupBy("root", "parts", "part")
-    blocks = parts.agg(F.collect_list(F.struct("node", "copies", "embedding")).alias("block"))
-    blocks = blocks.select("root", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "block")
-    rows, columns = blocks.toDF("root", "row", "column", "own"), blocks.toDF("root", "column", "row", "others")
-    return rows.join(columns, ["root", "row", "column"]).select("own", "others").mapInArrow(count, _LINKS)
+    parts = in_parts(crowds, "root", F.col("node"), _BLOCK_NODES).groupBy("root", "part")
+    block = F.collect_list(F.struct("node", "root", "copies", "embedding"))
+    blocks = checkpoint(parts.agg(F.min("node").alias("id"), block.alias("block")).select("id", "block"))
+    partners = _within_reach(blocks, threshold).groupBy("row").agg(F.collect_list("column").alias("columns"))
+    sides = blocks.toDF("row", "block").join(checkpoint(partners), "row").select("row", F.explode("columns"), "block")
+    tiles = sides.toDF("row", "column", "own").join(sides.toDF("column", "row", "others"), ["row", "column"])
+    return checkpoint(tiles.mapInArrow(count, f"{_LINKS}, root long, other long"))
 
 
-def _linked(graph: DataFrame, vectors: DataFrame, descent: Descent, seed: int) -> DataFrame:
+def _linked(graph: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
     """Each `node` with its `root` and its `links`: the rows of other nodes that it is linked with."""
     edges, total = graph.select("node", F.explode(descent.links()["other"]).alias("other")), F.sum("links")
     nodes = graph.select("node", descent.saturated().alias("crowded")).join(vectors, "node")
-    crowded = graph.where(descent.saturated())
-    connections = edges if crowded.isEmpty() else edges.union(nn_descent.bridges(crowded, descent, seed))
-    nodes = nodes.join(connected_components(connections), "node", "left")
+    nodes = nodes.join(connected_components(edges), "node", "left")
     nodes = checkpoint(nodes.withColumn("root", F.coalesce("root", "node")))
     ends = nodes.select("node", "crowded", "copies").toDF("other", "to_crowd", "links")
     edges = salted_lookup(edges.union(edges.select("other", "node")).distinct(), ends, "other", F.col("node"))
     sums = edges.groupBy("node", "to_crowd").agg(total.alias("links")).join(nodes.select("node", "crowded"), "node")
-    listed = sums.where(~(F.col("crowded") & F.col("to_crowd"))).select("node", "links")
-    counted = _crowd_links(nodes.where("crowded"), descent.threshold)
-    links = listed.union(counted).groupBy("node").agg(total.alias("links"))
-    return checkpoint(nodes.drop("embedding", "crowded").join(links, "node", "left").fillna({"links": 0}))
+    links = sums.where(~(F.col("crowded") & F.col("to_crowd"))).select("node", "links")
+    crowds, nodes = nodes.where("crowded"), nodes.drop("embedding", "crowded")
+    if not crowds.isEmpty():
+        counted = _crowd_links(crowds, descent.threshold)
+        merged = connected_components(counted.select("root", "other").toDF("node", "other")).toDF("root", "merged")
+        nodes = salted_lookup(nodes, merged, "root", F.col("node"))
+        nodes = nodes.withColumn("root", F.coalesce("merged", "root")).drop("merged")
+        links = links.union(counted.select("node", "links"))
+    return checkpoint(nodes.join(links.groupBy("node").agg(total.alias("links")), "node", "left").fillna({"links": 0}))
 
 
 def _by_length(vectors: pa.RecordBatch) -> dict[int, pa.RecordBatch]:
@@ -121,7 +168,7 @@ def near_duplicate_vectors(
     truth = F.broadcast(_true_links(vectors, descent.threshold, audited_nodes))
     for attempt in range(_ATTEMPTS):
         graph = nn_descent.refined(nn_descent.seeded(graph, descent, attempt), descent)
-        nodes = _linked(graph, vectors, descent, attempt)
+        nodes = _linked(graph, vectors, descent)
         recall = nodes.join(truth, "node").agg(F.avg(F.col("links") / F.col("true_links"))).first()[0]
         if recall is None or recall >= min_recall:
             break

@@ -7,7 +7,7 @@ the buckets of random hyperplanes, then the neighbours of one node, who so meet
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.arrow import to_matrix, to_vectors, unit_rows
-from casebook.llm.arrays import chained, groups, ranges, slices, unite
+from casebook.llm.arrays import chained, groups, ranges, slices
 from casebook.operators.skew import in_parts, salted_lookup
 from casebook.session import checkpoint
 
@@ -56,28 +56,23 @@ def _cosines(members: pa.StructArray, size: int) -> np.ndarray:
     return vectors @ vectors.transpose(0, 2, 1)
 
 
-def _spanning_links(members: pa.StructArray, size: int, threshold: float) -> pa.RecordBatch:
-    """Within each run of `size` members, one link per member to the first that chains of links connect it with."""
-    (pool, left, right), roots = np.nonzero(_cosines(members, size) >= threshold), np.arange(len(members))
-    unite(roots, pool * size + left, pool * size + right)
-    nodes = members.field("node")
-    return pa.record_batch({"node": nodes, "other": nodes.take(roots), "cosine": pa.nulls(len(nodes), pa.float64())})
+def _proposals(members: pa.StructArray, size: int, descent: Descent) -> pa.RecordBatch:
+    """Within each run of `size` members, what would enter each one's list: its links, and its nearest others.
 
-
-def _proposals(members: pa.StructArray, size: int, threshold: float) -> pa.RecordBatch:
-    """Within each run of `size` members, what would enter each one's list: its links, and its nearest others."""
-    nodes, k, floor = (members.field(name).to_numpy().reshape(-1, size) for name in ("node", "k", "floor"))
+    Links are offered up to the size that a list can grow to, as their ends may never share a pool again.
+    """
+    nodes, floor = (members.field(name).to_numpy().reshape(-1, size) for name in ("node", "floor"))
     cosines = np.where(nodes[:, :, None] == nodes[:, None, :], -np.inf, _cosines(members, size))
-    nearest = np.argsort(-cosines, axis=2)[:, :, : k.max()]
+    nearest = np.argsort(-cosines, axis=2)[:, :, : descent.max_neighbours]
     cosines = np.take_along_axis(cosines, nearest, axis=2)
-    wanted = np.arange(nearest.shape[2]) < np.where(cosines >= threshold, k[:, :, None], _OTHERS_PER_POOL)
+    wanted = (cosines >= descent.threshold) | (np.arange(nearest.shape[2]) < _OTHERS_PER_POOL)
     pool, member, rank = np.nonzero(wanted & (cosines > floor[:, :, None]))
     other = nodes[pool, nearest[pool, member, rank]]
     return pa.record_batch({"node": nodes[pool, member], "other": other, "cosine": cosines[pool, member, rank]})
 
 
-def _local_join(memberships: DataFrame, graph: DataFrame, descent: Descent, find: Callable = _proposals) -> DataFrame:
-    """The (`node`, `other`, `cosine`) that `find` makes of each pool; one that is too large is dealt into parts."""
+def _local_join(memberships: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+    """The (`node`, `other`, `cosine`) that each pool proposes; one that is too large is dealt into parts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,12 +82,12 @@ def _local_join(memberships: DataFrame, graph: DataFrame, descent: Descent, find
             for shape, pools in groups(sizes << 32 | dimensions):
                 for block in slices(sizes[pools] * np.maximum(sizes, dimensions)[pools], _COMPARED_AT_ONCE):
                     alike = members.take(ranges(starts[pools[block]], sizes[pools[block]]))
-                    yield find(alike, shape >> 32, descent.threshold)
+                    yield _proposals(alike, shape >> 32, descent)
 
     places = in_parts(memberships, "pool", F.col("node"), descent.pool_nodes)
     floor = F.coalesce(F.get("neighbours", F.col("k") - 1)["cosine"], F.lit(-2.0))
-    members = salted_lookup(places, graph.select("node", "embedding", "k", floor.alias("floor")), "node", F.col("pool"))
-    member = F.struct("node", "k", "floor", "embedding")
+    members = salted_lookup(places, graph.select("node", "embedding", floor.alias("floor")), "node", F.col("pool"))
+    member = F.struct("node", "floor", "embedding")
     pools = members.repartition("pool", "part").groupBy("pool", "part").agg(F.collect_list(member).alias("members"))
     pools = pools.where(F.size("members") > 1).select(F.sort_array("members").alias("members"))
     return pools.mapInArrow(compare, "node long, other long, cosine double")
@@ -144,11 +139,6 @@ def seeded(graph: DataFrame, descent: Descent, seed: int) -> DataFrame:
     return _updated(graph, _local_join(_bucketed(graph, descent, seed), graph, descent), descent)
 
 
-def bridges(crowded: DataFrame, descent: Descent, seed: int) -> DataFrame:
-    """Connected pairs (`node`, `other`) of saturated nodes: the lists of two dense crowds never reach across."""
-    return _local_join(_bucketed(crowded, descent, seed), crowded, descent, _spanning_links).drop("cosine")
-
-
 def refined(graph: DataFrame, descent: Descent) -> DataFrame:
     """Join neighbours with neighbours until a round adds under one link in a thousand and enlarges no list.
 

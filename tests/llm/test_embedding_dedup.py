@@ -57,6 +57,26 @@ def test_neighbours_of_neighbours_find_what_the_seeding_missed(spark):
         assert {row.node, *(entry.other for entry in row.neighbours)} == {row.node // 10 * 10 + at for at in range(10)}
 
 
+def all_links(vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return ((units @ units.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
+def grouped(spark, vectors):
+    return sorted(near_duplicate_vectors(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)).collect())
+
+
+@pytest.mark.parametrize("size", [10, 1100])
+def test_single_links_join_tight_groups(spark, size):
+    # Three groups on a circle, and a fourth apart. Only the outliers at 0.05 and 0.35, and at 0.45 and 0.75, link two.
+    angles = np.concatenate([[0.05, 0.35, 0.45, 0.75], np.repeat([0, 0.4, 0.8, 1.13], size)])
+    vectors = np.random.default_rng(3).normal(size=(len(angles), 16)) * 0.0005
+    vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    found, expected = grouped(spark, vectors), all_links(vectors)
+    assert collections.Counter(row.component_id for row in found) == {0: 3 * size + 4, 3 * size + 4: size}
+    assert [row.n_links for row in found] == expected
+
+
 def test_the_audit_reports_missed_links(spark):
     lone = np.random.default_rng(2).normal(size=(100, 16))
     embeddings = spark.createDataFrame(enumerate(np.vstack([lone, lone + 0.01]).tolist()), SCHEMA)

@@ -2,10 +2,11 @@
 Construction for Generic Similarity Measures", 2011).
 
 Vectors have a `node` id and an `embedding`. The graph has one row per node, with the size `k` of its list
-and up to that many `neighbours`, nearest first. All comparing happens in pools of bounded size: at first
+and up to that many `neighbours`, nearest first. All comparing happens in pools, a bounded part at a time: at first
 the buckets of random hyperplanes, then the neighbours of one node, who so meet their neighbours' neighbours.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -56,41 +57,80 @@ def _cosines(members: pa.StructArray, size: int) -> np.ndarray:
     return vectors @ vectors.transpose(0, 2, 1)
 
 
-def _proposals(members: pa.StructArray, size: int, descent: Descent) -> pa.RecordBatch:
-    """Within each run of `size` members, what would enter each one's list: its links, and its nearest others.
+def _nearest(others: np.ndarray, cosines: np.ndarray, descent: Descent) -> tuple[np.ndarray, np.ndarray]:
+    """Of each row of candidates, as many as a list can grow to, nearest first."""
+    order = np.argsort(-cosines, axis=1)[:, : descent.max_neighbours]
+    return np.take_along_axis(others, order, axis=1), np.take_along_axis(cosines, order, axis=1)
 
-    Links are offered up to the size that a list can grow to, as their ends may never share a pool again.
+
+def _proposals(members: pa.StructArray, others: np.ndarray, cosines: np.ndarray, descent: Descent) -> pa.RecordBatch:
+    """Of each member's nearest candidates, what would enter its list: its links, and its nearest others.
+
+    Links are offered beyond the present size of the list, as their ends may never share a pool again.
     """
-    nodes, floor = (members.field(name).to_numpy().reshape(-1, size) for name in ("node", "floor"))
-    cosines = np.where(nodes[:, :, None] == nodes[:, None, :], -np.inf, _cosines(members, size))
-    nearest = np.argsort(-cosines, axis=2)[:, :, : descent.max_neighbours]
-    cosines = np.take_along_axis(cosines, nearest, axis=2)
-    wanted = (cosines >= descent.threshold) | (np.arange(nearest.shape[2]) < _OTHERS_PER_POOL)
-    pool, member, rank = np.nonzero(wanted & (cosines > floor[:, :, None]))
-    other = nodes[pool, nearest[pool, member, rank]]
-    return pa.record_batch({"node": nodes[pool, member], "other": other, "cosine": cosines[pool, member, rank]})
+    nodes, floor = (members.field(name).to_numpy() for name in ("node", "floor"))
+    wanted = (cosines >= descent.threshold) | (np.arange(cosines.shape[1]) < _OTHERS_PER_POOL)
+    member, rank = np.nonzero(wanted & (cosines > floor[:, None]))
+    return pa.record_batch({"node": nodes[member], "other": others[member, rank], "cosine": cosines[member, rank]})
+
+
+def _within_pools(pools: pa.ListArray, descent: Descent) -> Iterator[pa.RecordBatch]:
+    """The proposals of whole pools; those of equal shape are compared together."""
+    members, sizes = pools.flatten(), pools.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    dimensions = members.field("embedding").value_lengths().to_numpy()[starts]
+    for shape, rows in groups(sizes << 32 | dimensions):
+        for block in slices(sizes[rows] * np.maximum(sizes, dimensions)[rows], _COMPARED_AT_ONCE):
+            alike, size = members.take(ranges(starts[rows[block]], sizes[rows[block]])), shape >> 32
+            nodes = alike.field("node").to_numpy()
+            others = np.repeat(nodes.reshape(-1, size), size, axis=0)
+            cosines = np.where(nodes[:, None] == others, -np.inf, _cosines(alike, size).reshape(-1, size))
+            yield _proposals(alike, *_nearest(others, cosines, descent), descent)
+
+
+def _across_parts(parts: Iterator[pa.StructArray], descent: Descent) -> pa.RecordBatch:
+    """The proposals for the first of a pool's parts, which meets itself and then the others, one at a time."""
+    hosts = next(parts)
+    nodes, vectors = hosts.field("node").to_numpy(), directions(hosts.field("embedding"))
+    others, cosines = np.empty((len(nodes), 0), np.int64), np.empty((len(nodes), 0))
+    for part in itertools.chain([hosts], parts):
+        guests = np.tile(part.field("node").to_numpy(), (len(nodes), 1))
+        met = np.where(nodes[:, None] == guests, -np.inf, vectors @ directions(part.field("embedding")).T)
+        others, cosines = _nearest(np.hstack([others, guests]), np.hstack([cosines, met]), descent)
+    return _proposals(hosts, others, cosines, descent)
 
 
 def _local_join(memberships: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
-    """The (`node`, `other`, `cosine`) that each pool proposes; one that is too large is dealt into parts."""
+    """The (`node`, `other`, `cosine`) proposed by comparing all pairs of each pool.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A pool that is too large is dealt into parts, each of which is the `host` of all parts in one task.
+    """
+
+    def by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int] | None, pa.Array]]:
         for batch in batches:
-            members, sizes = batch["members"].flatten(), batch["members"].value_lengths().to_numpy().astype(np.int64)
-            starts = np.cumsum(sizes) - sizes
-            dimensions = members.field("embedding").value_lengths().to_numpy()[starts]
-            for shape, pools in groups(sizes << 32 | dimensions):
-                for block in slices(sizes[pools] * np.maximum(sizes, dimensions)[pools], _COMPARED_AT_ONCE):
-                    alike = members.take(ranges(starts[pools[block]], sizes[pools[block]]))
-                    yield _proposals(alike, shape >> 32, descent)
+            whole = batch["parts"].to_numpy() == 1
+            if whole.any():
+                yield None, batch["members"].filter(whole)
+            dealt = batch.filter(~whole)
+            for pool, host, part in zip(dealt["pool"].to_pylist(), dealt["host"].to_pylist(), dealt["members"]):
+                yield (pool, host), part.values
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for host, run in itertools.groupby(by_host(batches), lambda keyed: keyed[0]):
+            if host is None:
+                for _, pools in run:
+                    yield from _within_pools(pools, descent)
+            else:
+                yield _across_parts((part for _, part in run), descent)
 
     places = in_parts(memberships, "pool", F.col("node"), descent.pool_nodes)
     floor = F.coalesce(F.get("neighbours", F.col("k") - 1)["cosine"], F.lit(-2.0))
     members = salted_lookup(places, graph.select("node", "embedding", floor.alias("floor")), "node", F.col("pool"))
-    member = F.struct("node", "floor", "embedding")
-    pools = members.repartition("pool", "part").groupBy("pool", "part").agg(F.collect_list(member).alias("members"))
-    pools = pools.where(F.size("members") > 1).select(F.sort_array("members").alias("members"))
-    return pools.mapInArrow(compare, "node long, other long, cosine double")
+    members = members.withColumn("host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    listed = F.sort_array(F.collect_list(F.struct("node", "floor", "embedding")))
+    parts = members.repartition("pool", "host").groupBy("parts", "pool", "host", "part").agg(listed.alias("members"))
+    parts = parts.sortWithinPartitions("parts", "pool", "host", F.col("part") != F.col("host"), "part")
+    return parts.mapInArrow(compare, "node long, other long, cosine double")
 
 
 def _updated(graph: DataFrame, proposals: DataFrame, descent: Descent) -> DataFrame:

@@ -77,7 +77,32 @@ def test_single_links_join_tight_groups(spark, size):
     assert [row.n_links for row in found] == expected
 
 
-def test_the_audit_reports_missed_links(spark):
+def test_pairs_inside_a_hot_cluster_equal_brute_force(spark):
+    draw = np.random.default_rng(4)
+    cluster = 1 + draw.normal(size=(4000, 256)) * 0.32
+    vectors = np.vstack([cluster, cluster[:300] + draw.normal(size=(300, 256)) * 0.03])
+    found, expected = [row.n_links for row in grouped(spark, vectors)], all_links(vectors)
+    assert sum(found) == sum(expected)
+    assert found == expected
+
+
+def test_the_size_of_parts_does_not_change_the_lists(spark):
+    vectors = np.random.default_rng(6).normal(size=(200, 4))
+    nodes, lists = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA).toDF("node", "embedding"), []
+    for descent in Descent(), Descent(pool_nodes=2):
+        graph = nn_descent.seeded(nn_descent.empty_graph(nodes, descent), descent, 0)
+        lists.append(dict(graph.select("node", "neighbours.other").collect()))
+    assert lists[0] == lists[1]
+
+
+def seed_only(monkeypatch, condition):
+    """Leave all other nodes out of the buckets, so that the audit has missed links to find."""
+    bucketed = nn_descent._bucketed
+    monkeypatch.setattr(nn_descent, "_bucketed", lambda graph, *rest: bucketed(graph.where(condition), *rest))
+
+
+def test_the_audit_reports_missed_links(spark, monkeypatch):
+    seed_only(monkeypatch, F.col("embedding")[0] > 0)
     lone = np.random.default_rng(2).normal(size=(100, 16))
     embeddings = spark.createDataFrame(enumerate(np.vstack([lone, lone + 0.01]).tolist()), SCHEMA)
     with pytest.warns(UserWarning, match="audited links"):

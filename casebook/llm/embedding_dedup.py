@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.arrow import to_matrix, to_vectors, unit_rows
 from casebook.llm import nn_descent
-from casebook.llm.arrays import groups
+from casebook.llm.arrays import as_lists, groups
 from casebook.llm.nn_descent import Descent, directions
 from casebook.operators.graph import connected_components
 from casebook.operators.skew import in_parts, salted_lookup
@@ -26,6 +26,7 @@ MIN_RECALL = 0.95
 
 _ATTEMPTS = 4
 _BLOCK_NODES = 1024
+_NODES_PER_AUDITED = 50
 # Well above the rounding error of an arc cosine near 1.
 _ANGLE_SLACK = 1e-5
 _LINKS = "node long, links long"
@@ -95,7 +96,7 @@ def _crowd_links(crowds: DataFrame, threshold: float) -> DataFrame:
 
 
 def _linked(graph: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
-    """Each `node` with its `root` and its `links`: the rows of other nodes that it is linked with."""
+    """Each `node` with its `root`, whether it is `crowded`, and its `links`: the rows of other nodes it links with."""
     edges, total = graph.select("node", F.explode(descent.links()["other"]).alias("other")), F.sum("links")
     nodes = graph.select("node", descent.saturated().alias("crowded")).join(vectors, "node")
     nodes = nodes.join(connected_components(edges), "node", "left")
@@ -104,7 +105,7 @@ def _linked(graph: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame
     edges = salted_lookup(edges.union(edges.select("other", "node")).distinct(), ends, "other", F.col("node"))
     sums = edges.groupBy("node", "to_crowd").agg(total.alias("links")).join(nodes.select("node", "crowded"), "node")
     links = sums.where(~(F.col("crowded") & F.col("to_crowd"))).select("node", "links")
-    crowds, nodes = nodes.where("crowded"), nodes.drop("embedding", "crowded")
+    crowds, nodes = nodes.where("crowded"), nodes.drop("embedding")
     if not crowds.isEmpty():
         counted = _crowd_links(crowds, descent.threshold)
         merged = connected_components(counted.select("root", "other").toDF("node", "other")).toDF("root", "merged")
@@ -114,23 +115,34 @@ def _linked(graph: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame
     return checkpoint(nodes.join(links.groupBy("node").agg(total.alias("links")), "node", "left").fillna({"links": 0}))
 
 
-def _by_length(vectors: pa.RecordBatch) -> dict[int, pa.RecordBatch]:
-    return {length: vectors.take(rows) for length, rows in groups(vectors["embedding"].value_lengths().to_numpy())}
+def _in_blocks(vectors: DataFrame, name: str) -> DataFrame:
+    """The rows where they lie, packed into one column of blocks, each of equally long vectors."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, rows in groups(batch["embedding"].value_lengths().to_numpy()):
+                for first in range(0, len(rows), _BLOCK_NODES):
+                    block = batch.take(rows[first : first + _BLOCK_NODES]).to_struct_array()
+                    yield pa.record_batch({name: as_lists([len(block)], block)})
+
+    return vectors.mapInArrow(pack, f"{name} array<{vectors.schema.simpleString()}>")
 
 
 def _true_links(vectors: DataFrame, threshold: float, audited_nodes: int) -> DataFrame:
-    """The `true_links` of those of `audited_nodes` nodes, drawn by hash, that have any; by brute force."""
-    vectors = vectors.select("node", "copies", "embedding")
-    drawn = vectors.orderBy(F.xxhash64("node")).limit(audited_nodes).toArrow().combine_chunks()
-    audited = _by_length(drawn.to_batches()[0]) if len(drawn) else {}
+    """By brute force, the `true_links`, if any, of one node in 50 and at least `audited_nodes`, drawn by hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for length, rows in _by_length(batch).items():
-                for first in range(0, len(rows), _BLOCK_NODES) if length in audited else ():
-                    yield _count_links(audited[length], rows[first : first + _BLOCK_NODES], threshold)
+        for own, others in _tiles(batches):
+            if len(own["embedding"][0]) == len(others["embedding"][0]):
+                yield _count_links(own, others, threshold)
 
-    return checkpoint(vectors.mapInArrow(count, _LINKS).groupBy("node").agg(F.sum("links").alias("true_links")))
+    vectors, lot = vectors.select("node", "copies", "embedding"), F.xxhash64("node")
+    lowest = vectors.select(lot.alias("lot")).orderBy("lot").limit(audited_nodes)
+    last = lowest.agg(F.greatest(F.max("lot"), F.lit(2**64 // _NODES_PER_AUDITED - 2**63))).first()[0]
+    n_blocks = math.ceil(max(audited_nodes, vectors.count() / _NODES_PER_AUDITED, 1) / _BLOCK_NODES)
+    audited = checkpoint(_in_blocks(vectors.where(lot <= last).repartition(n_blocks), "own"))
+    links = _in_blocks(vectors, "others").crossJoin(audited).mapInArrow(count, _LINKS)
+    return checkpoint(links.groupBy("node").agg(F.sum("links").alias("true_links")))
 
 
 def near_duplicate_vectors(
@@ -142,9 +154,10 @@ def near_duplicate_vectors(
     """Link the rows (`vec_id`, `embedding`) whose cosine, in double precision, reaches `descent.threshold`.
 
     Returns per input row `vec_id`, `n_links`, `component_id` (the smallest id reachable), `kept` (whether
-    that is its own) and `audited_recall`: the mean share of true links found, over those of `audited_nodes`
-    vectors that have any, and null if none has. Below `min_recall` the graph is seeded and refined again,
-    up to three times, after which a warning is given.
+    that is its own) and `audited_recall`. One vector in 50, and at least `audited_nodes`, is audited. The mean
+    share of true links found is taken over those that have any, within crowds and outside them separately;
+    `audited_recall` is the lower mean, and null if no audited vector has a link. Below `min_recall` the graph is
+    seeded and refined again, up to three times, after which a warning is given.
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, and so do rows
     with a null id, which are kept. Vectors of different length never link. Repeated rows are linked copies.
@@ -165,11 +178,12 @@ def near_duplicate_vectors(
     vectors = checkpoint(vectors.withColumn("node", F.xxhash64("first_id", "digest")))
 
     graph = nn_descent.empty_graph(vectors, descent)
-    truth = F.broadcast(_true_links(vectors, descent.threshold, audited_nodes))
+    truth = _true_links(vectors, descent.threshold, audited_nodes)
     for attempt in range(_ATTEMPTS):
         graph = nn_descent.refined(nn_descent.seeded(graph, descent, attempt), descent)
         nodes = _linked(graph, vectors, descent)
-        recall = nodes.join(truth, "node").agg(F.avg(F.col("links") / F.col("true_links"))).first()[0]
+        share = F.avg(F.col("links") / F.col("true_links")).alias("share")
+        recall = nodes.join(truth, "node").groupBy("crowded").agg(share).agg(F.min("share")).first()[0]
         if recall is None or recall >= min_recall:
             break
     else:

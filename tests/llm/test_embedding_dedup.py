@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casebook.llm import nn_descent
+from casebook.llm import embedding_dedup, nn_descent
 from casebook.llm.embedding_dedup import near_duplicate_vectors
 from casebook.llm.nn_descent import Descent
 from tests.llm.corpus import CLASHING, components, tally
@@ -110,6 +110,24 @@ def test_the_audit_reports_missed_links(spark, monkeypatch):
     assert 0 < found[0].audited_recall == pytest.approx(np.mean([row.n_links for row in found]))
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    lone, crowd = draw.normal(size=(3, 16)), 100 + draw.normal(size=(200, 16))
+    seed_only(monkeypatch, F.col("embedding")[0] > 50)
+    monkeypatch.setattr(embedding_dedup, "_ATTEMPTS", 1)
+    with pytest.warns(UserWarning, match="audited links"):
+        assert grouped(spark, np.vstack([lone, lone + 0.01, crowd]))[0].audited_recall == 0
+
+
+def test_the_audit_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_BLOCK_NODES", 32)
+    rows = [(node, 1, [1.0, node * 1e-6, 0.0][: 2 + node % 2]) for node in range(5000)]
+    vectors = spark.createDataFrame(rows, "node long, copies long, embedding array<double>")
+    audited = embedding_dedup._true_links(vectors, 0.95, 10).collect()
+    assert 70 < len(audited) < 130
+    assert {row.true_links for row in audited} == {2499}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [2.0])]])
 def test_tables_without_links(spark, rows):
     assert near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect() == [(1, 0, 1, True, None)] * len(rows)

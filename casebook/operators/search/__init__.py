@@ -10,7 +10,7 @@ dimension and finite. Inputs are read more than once, so checkpoint those that a
 - `overlap`: exact search by equi-joins, for the hashed vectors of very short texts.
 - `cells`: k-means cells.
 - `tree`: cells within cells, and bounds on how near a cell can come to a query.
-- `joins`: how blocks of the two sides meet in a task, by broadcast or by shuffle.
+- `joins`: how blocks of the two sides meet in a task, by broadcast, by shuffle or in a nested loop.
 - `tiles`: choosing the hits of two blocks that have met.
 - `metrics`: the distances, and their lower bounds.
 """

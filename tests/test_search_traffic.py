@@ -1,11 +1,13 @@
 """What large searches shuffle and what their tasks hold. The vectors are made up."""
 
+import functools
 import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pytest
 
+from casebook.operators import graph
 from casebook.operators.search import exact
 from casebook.operators.search.joins import Limits
 from casebook.operators.search.tiles import OTHER_ID
@@ -50,3 +52,13 @@ def test_a_query_is_not_shuffled_once_per_cell_that_it_visits(spark, shuffled):
     hits = exact.nearest(exact.as_queries(corpus), corpus, conditions=[OTHER_ID], limits=MANY_CELLS)
     assert_same_rows(hit_rows(hits), brute_force(squared_distances(points, points), OTHERS))
     assert_few_copies(shuffled())
+
+
+def test_votes_travel_with_the_blocks_of_the_corpus(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(exact, "nearest", functools.partial(exact.nearest, limits=MANY_CELLS))
+    points, fraud = scattered(), np.arange(N_ROWS) % 2
+    votes = fraud[[hit[1] for hit in brute_force(squared_distances(points, points), OTHERS)]].reshape(-1, 5).sum(axis=1)
+    quality = graph.vote_quality(vector_frame(spark, points, is_fraud=fraud).localCheckpoint())
+    expected = [(least, *np.bincount(fraud[votes >= least], minlength=2).tolist()) for least in range(1, 6)]
+    assert_same_rows(quality.select("min_votes", "false_positives", "true_positives"), expected)
+    assert_few_copies(shuffled())

@@ -131,11 +131,15 @@ def _nearest_by_grid(queries: DataFrame, corpus: DataFrame, k: int, match: Match
 
 
 def _small_side(queries: DataFrame, corpus: DataFrame, limits: Limits) -> DataFrame | None:
-    """The side to broadcast, if any. With only a few queries the corpus isn't even measured."""
-    n_queries = count_if_small(queries, limits.broadcast_rows)
+    """The side to broadcast, if any. With only a few queries the corpus isn't even measured.
+
+    Every Python worker holds that side several times over, so it must also fit one tile.
+    """
+    most_rows = min(limits.broadcast_rows, limits.tile_rows)
+    n_queries = count_if_small(queries, most_rows)
     if n_queries is not None and n_queries <= _FEW_QUERIES:
         return queries
-    if count_if_small(corpus, limits.broadcast_rows) is not None:
+    if count_if_small(corpus, most_rows) is not None:
         return corpus
     return None if n_queries is None else queries
 

@@ -29,7 +29,7 @@ _SPARSE = "dimension int, places array<int>, values array<float>"
 class Limits:
     """Sizes that shape a search. They change its cost, never its result.
 
-    broadcast_rows: a side with at most this many rows is sent to every task.
+    broadcast_rows: a side with at most this many rows is sent to every task; vectors only if they fit a tile.
     tile_rows: how many rows of each side a task holds at a time.
     cell_rows: the average number of corpus rows that an exact search puts in one cell. Smaller
         cells rule out more rows, but a query is shuffled once for each cell that it must visit.

@@ -62,3 +62,18 @@ def test_votes_travel_with_the_blocks_of_the_corpus(spark, shuffled, monkeypatch
     expected = [(least, *np.bincount(fraud[votes >= least], minlength=2).tolist()) for least in range(1, 6)]
     assert_same_rows(quality.select("min_votes", "false_positives", "true_positives"), expected)
     assert_few_copies(shuffled())
+
+
+def test_no_worker_is_sent_more_vectors_than_a_tile_holds(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recording(value):
+        sent.append(len(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    points = scattered()[:120]
+    points[60:] = points[:60] + 0.001
+    groups = graph.lookalike_groups(vector_frame(spark, points), limits=Limits(tile_rows=50))
+    assert_same_rows(groups, [(number, number % 60, 2) for number in range(120)])
+    assert max(sent, default=0) <= 50

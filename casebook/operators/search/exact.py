@@ -165,7 +165,7 @@ def nearest(
     are_counts, are_short = overlap.profile(corpus) if small_side is None and unrestricted else (False, False)
     settled = []
     if are_short:
-        *settled, queries = overlap.nearest(checkpoint(queries), corpus, k)
+        *settled, queries = overlap.nearest(queries, corpus, k)
         small_side = _small_side(queries, corpus, limits)
     if small_side is corpus:
         # Each query meets the whole corpus in one tile, so its ranks are final.

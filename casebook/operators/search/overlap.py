@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.functions.arrow import to_matrix
+from casebook.functions.arrow import to_matrix, to_vectors
+from casebook.operators.sizing import broadcast_if_small, count_if_small
 from casebook.operators.skew import salted_lookup
 from casebook.session import checkpoint
 
@@ -27,6 +28,8 @@ _QUERY_WORDS = 6
 _CORPUS_WORDS = _QUERY_WORDS + max(_REACHES)
 _SPARE_ROWS = 3
 _SENTENCE_WORDS = 64
+# So many hashes of subsets may be broadcast: 2 MiB.
+_MOST_SHORT_LISTS = 2**18
 # A candidate is shuffled as one number that sorts like a hit: its distance, `entry_no`, and `cut` as last bit.
 _DISTANCE_SHIFT = 58
 
@@ -48,6 +51,18 @@ def _words() -> Column:
     return signed_cells.asNondeterministic()("embedding")
 
 
+def _vector() -> Column:
+    """The vector of `dimension` cells that `words` stand for."""
+
+    @F.arrow_udf("array<float>")
+    def counts(words: pa.Array, dimension: pa.Array) -> pa.Array:
+        vectors, signed = np.zeros((len(words), dimension[0].as_py()), np.float32), words.flatten().to_numpy()
+        np.add.at(vectors, (words.value_parent_indices().to_numpy(), abs(signed) - 1), np.sign(signed))
+        return to_vectors(vectors)
+
+    return counts("words", "dimension")
+
+
 def _distance(first: str, second: str) -> Column:
     """The squared distance of the vectors that two arrays of words stand for."""
 
@@ -94,42 +109,67 @@ def _lists(entries: DataFrame, k: int) -> DataFrame:
     return placed.where(F.col("place") <= depth).withColumn("cut", (F.col("place") == depth).cast("int"))
 
 
+def _lookups(queries: DataFrame, lists: DataFrame, reach: int) -> DataFrame:
+    """The subsets of the queries under which an entry within `reach` may be listed.
+
+    One that drops more than half the reach can only find entries shorter than its query, which are usually rare.
+    """
+    lookups, half = _by_subset(queries, reach), reach // 2
+    fits = (F.col("dropped") < reach - half) & (F.size("words") - F.col("dropped") < _QUERY_WORDS - half)
+    short = checkpoint(lists.where(fits).select("subset", F.lit(True).alias("listed")).distinct())
+    if count_if_small(short, _MOST_SHORT_LISTS) is None:
+        return lookups
+    marked = lookups.join(F.broadcast(short), "subset", "left")
+    return marked.where((F.col("dropped") <= half) | F.col("listed")).drop("listed")
+
+
 def _settle(queries: DataFrame, lists: DataFrame, k: int, reach: int) -> DataFrame:
     """The `k` `best` candidates of each query for which they are certain and no farther than `reach`."""
-    lookups = _by_subset(queries, reach).withColumnsRenamed({"words": "query_words", "dropped": "query_dropped"})
+    lookups = _lookups(queries, lists, reach).withColumnsRenamed({"words": "query_words", "dropped": "query_dropped"})
     least, distance = F.col("query_dropped") + F.col("dropped"), F.col("distance")
     candidate = F.shiftleft(distance, _DISTANCE_SHIFT) + F.shiftleft("entry_no", 1) + F.col("cut")
     return (
-        salted_lookup(lookups, lists, "subset", F.col("query_id"))
+        salted_lookup(lookups, lists, "subset", F.col("query_no"))
         .where(least <= reach)
         .withColumn("distance", F.when(F.col("cut") == 1, least).otherwise(_distance("query_words", "words")))
         .where(distance <= reach)
-        .select("query_id", candidate.alias("candidate"))
+        .select("query_no", candidate.alias("candidate"))
         # A query has at most one list of candidates per subset, and its lists lie in different tasks.
-        .repartition("query_id")
-        .groupBy("query_id")
+        .repartition("query_no")
+        .groupBy("query_no")
         .agg(F.slice(F.sort_array(F.collect_set("candidate")), 1, k).alias("best"))
         .where((F.size("best") == k) & F.forall("best", lambda best: best % 2 == 0))
     )
 
 
+def _numbered(queries: DataFrame) -> DataFrame:
+    """The queries with a `query_no`, which is lighter to shuffle than an id. Few `words` replace their `embedding`."""
+    worded = queries.withColumns({"words": _words(), "dimension": F.array_size("embedding")})
+    needed = F.when(F.array_size("words") <= _QUERY_WORDS, None).otherwise(F.col("embedding"))
+    # Numbered from stored rows, so that a task that is run again gives the same numbers.
+    stored = checkpoint(worded.withColumn("embedding", needed))
+    return checkpoint(stored.withColumn("query_no", F.monotonically_increasing_id()))
+
+
 def nearest(queries: DataFrame, corpus: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """For counts of few words: the final hits of the queries that could be settled, and the other queries."""
     carried = corpus.drop("embedding").columns
     listed = checkpoint(corpus.select(*carried, _words().alias("words")).dropna(subset="words"))
     entries = checkpoint(listed.orderBy(*carried).withColumn("entry_no", F.monotonically_increasing_id()))
     lists = checkpoint(_lists(entries, k))
-    worded = queries.select("query_id", _words().alias("words"))
-    waiting, found = checkpoint(worded.where(F.array_size("words") <= _QUERY_WORDS)), []
+    asked, is_short = _numbered(queries), F.col("embedding").isNull()
+    waiting, found = asked.where(is_short).select("query_no", "words"), []
     for reach in _REACHES:
         found.append(checkpoint(_settle(waiting, lists, k, reach)))
-        waiting = waiting.join(found[-1], "query_id", "anti")
+        waiting = checkpoint(waiting.join(found[-1], "query_no", "anti"))
     settled = functools.reduce(DataFrame.union, found)
-    hits = settled.select("query_id", F.posexplode("best").alias("place", "candidate")).select(
-        "query_id",
+    hits = settled.select("query_no", F.posexplode("best").alias("place", "candidate")).select(
+        "query_no",
         F.shiftright(F.col("candidate") % 2**_DISTANCE_SHIFT, 1).alias("entry_no"),
         F.shiftright("candidate", _DISTANCE_SHIFT).cast("double").alias("distance"),
         (F.col("place") + 1).alias("hit_rank"),
     )
-    unsettled = checkpoint(queries.join(settled, "query_id", "anti"))
-    return hits.join(entries, "entry_no").select("query_id", *carried, "distance", "hit_rank"), unsettled
+    named = hits.join(entries, "entry_no").join(asked.select("query_no", "query_id").hint("shuffle_hash"), "query_no")
+    unsettled = asked.join(broadcast_if_small(waiting.select("query_no")), "query_no", "semi")
+    unsettled = unsettled.withColumn("embedding", _vector()).unionByName(asked.where(~is_short))
+    return named.select("query_id", *carried, "distance", "hit_rank"), checkpoint(unsettled.select(*queries.columns))

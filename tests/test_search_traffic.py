@@ -5,6 +5,7 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from casebook.operators import graph
@@ -13,7 +14,7 @@ from casebook.operators.search.joins import Limits
 from casebook.operators.search.tiles import OTHER_ID
 from casebook.schemas import DIMENSION
 from tests.helpers import assert_same_rows, squared_distances, vector_frame
-from tests.test_search import brute_force, hit_rows
+from tests.test_search import brute_force, hit_rows, word_counts
 
 N_ROWS = 600
 OTHERS = ~np.eye(N_ROWS, dtype=bool)
@@ -77,3 +78,15 @@ def test_no_worker_is_sent_more_vectors_than_a_tile_holds(spark, monkeypatch):
     groups = graph.lookalike_groups(vector_frame(spark, points), limits=Limits(tile_rows=50))
     assert_same_rows(groups, [(number, number % 60, 2) for number in range(120)])
     assert max(sent, default=0) <= 50
+
+
+def test_joins_on_shared_words_shuffle_each_query_id_once_and_find_shorter_texts(spark, shuffled):
+    cells, id_bytes = (2, 3, 3, 30, 60), 8000
+    queries, corpus = word_counts(300, 1, cells), word_counts(400, 2, cells)
+    corpus[300:350], corpus[350:] = word_counts(50, 3, cells[:3]), word_counts(50, 4, cells[:1])
+    ids = [np.random.default_rng(number).bytes(id_bytes) for number in range(300)]
+    asking = vector_frame(spark, queries, "position", query_id=pa.array(ids)).drop("position").localCheckpoint()
+    hits = exact.nearest(asking, vector_frame(spark, corpus), limits=Limits(broadcast_rows=200))
+    found = sorted((ids.index(query_id), *rest) for query_id, *rest in hit_rows(hits).collect())
+    assert found == sorted(brute_force(squared_distances(queries, corpus)))
+    assert shuffled() < 4 * 300 * id_bytes

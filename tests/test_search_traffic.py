@@ -1,5 +1,6 @@
 """What large searches shuffle and what their tasks hold. The vectors are made up."""
 
+import dataclasses
 import functools
 import itertools
 from collections.abc import Iterator
@@ -90,3 +91,11 @@ def test_joins_on_shared_words_shuffle_each_query_id_once_and_find_shorter_texts
     found = sorted((ids.index(query_id), *rest) for query_id, *rest in hit_rows(hits).collect())
     assert found == sorted(brute_force(squared_distances(queries, corpus)))
     assert shuffled() < 4 * 300 * id_bytes
+
+
+def test_other_queries_are_not_copied_on_any_level_of_cells(spark, shuffled):
+    queries, corpus = scattered(seed=1), scattered()
+    sides = vector_frame(spark, queries, "query_id").localCheckpoint(), vector_frame(spark, corpus).localCheckpoint()
+    hits = exact.nearest(*sides, conditions=[OTHER_ID], limits=dataclasses.replace(MANY_CELLS, fan_out=6))
+    assert_same_rows(hit_rows(hits), brute_force(squared_distances(queries, corpus), OTHERS))
+    assert_few_copies(shuffled())

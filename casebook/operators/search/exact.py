@@ -98,7 +98,7 @@ def hits_within_cells(queries: DataFrame, corpus: DataFrame, k: int, match: Matc
     """Hits that include each query's `k` nearest rows of the `cell`s it is listed under.
 
     Large cells are divided. A query searches its home among the parts, and then only those that could beat
-    its k-th hit there.
+    its k-th hit there. In a cell that is left whole, it is done at home.
     """
     queries, corpus = (side.withColumn("cell", F.col("cell").cast("long")) for side in (queries, corpus))
     divided = tree.divide(corpus, match.metric, limits.cell_rows, limits)
@@ -107,7 +107,8 @@ def hits_within_cells(queries: DataFrame, corpus: DataFrame, k: int, match: Matc
     at_home = divided.home_cells(queries.withColumn("outermost", F.col("cell")))
     home_hits = checkpoint(join_by_cell(at_home, divided.rows, match, limits.tile_rows))
     last_hits = home_hits.where(F.col("hit_rank") == k).groupBy("query_id").agg(F.min("distance").alias("reach"))
-    limited = at_home.join(last_hits.hint("shuffle_hash"), "query_id", "left").fillna({"reach": UNLIMITED})
+    leaving = at_home.where(F.col("cell") != F.col("outermost"))
+    limited = leaving.join(last_hits.hint("shuffle_hash"), "query_id", "left").fillna({"reach": UNLIMITED})
     if divided.is_small:
         abroad = divided.visits(with_home=False)
         return home_hits.unionByName(join_blocks(limited, divided.rows, abroad, match, limits.tile_rows))

@@ -12,7 +12,7 @@ import pytest
 from casebook.operators import graph
 from casebook.operators.search import exact
 from casebook.operators.search.joins import Limits
-from casebook.operators.search.tiles import OTHER_ID
+from casebook.operators.search.tiles import EARLIER, OTHER_ID
 from casebook.schemas import DIMENSION
 from tests.helpers import assert_same_rows, squared_distances, vector_frame
 from tests.test_search import brute_force, hit_rows, word_counts
@@ -99,3 +99,20 @@ def test_other_queries_are_not_copied_on_any_level_of_cells(spark, shuffled):
     hits = exact.nearest(*sides, conditions=[OTHER_ID], limits=dataclasses.replace(MANY_CELLS, fan_out=6))
     assert_same_rows(hit_rows(hits), brute_force(squared_distances(queries, corpus), OTHERS))
     assert_few_copies(shuffled())
+
+
+def test_only_the_queries_of_a_divided_history_leave_their_cell(spark, monkeypatch):
+    leaving, join = [], exact.join_blocks
+
+    def counting(queries, *others):
+        leaving.append(queries.count())
+        return join(queries, *others)
+
+    monkeypatch.setattr(exact, "join_blocks", counting)
+    points, times = scattered(), np.arange(N_ROWS)
+    users = np.where(times % 2, 1000, times % 200)
+    corpus = vector_frame(spark, points, txn_ts=times, scope=users).localCheckpoint()
+    hits = exact.nearest(exact.as_queries(corpus), corpus, conditions=[EARLIER], limits=MANY_CELLS)
+    allowed = (users[:, None] == users) & (times[:, None] > times)
+    assert_same_rows(hit_rows(hits), brute_force(squared_distances(points, points), allowed))
+    assert 300 <= sum(leaving) < 350

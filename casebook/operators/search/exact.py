@@ -35,6 +35,9 @@ NEIGHBOURS = 5
 _FEW_QUERIES = 1024
 _CROWD_SAMPLE_ROWS = 1024
 _SAMPLED_PER_CROWD = 3
+_REACH_SAMPLE_ROWS = 1024
+# Shuffling a few copies of each query is faster than reading the cells past blocks of queries.
+_MOST_COPIES = 8
 
 
 def as_queries(corpus: DataFrame) -> DataFrame:
@@ -179,6 +182,13 @@ def nearest(
     return functools.reduce(DataFrame.unionByName, settled, hits)
 
 
+def _reaches_many_cells(divided: tree.CellTree, limit: float) -> bool:
+    """Whether a radius reaches too many cells to copy a query to each, judged around a bounded sample of rows."""
+    sample = divided.rows.orderBy(F.xxhash64("transaction_id")).limit(_REACH_SAMPLE_ROWS)
+    asking = sample.withColumns({"outermost": F.lit(0).cast("long"), "reach": F.lit(float(limit))}).toArrow()
+    return len(divided.visits(with_home=True)(asking).flatten()) > _MOST_COPIES * len(asking)
+
+
 def _radius_join(queries: DataFrame, corpus: DataFrame, limit: float, match: Matcher, limits: Limits) -> DataFrame:
     queries = queries.withColumn("reach", F.lit(float(limit)))
     small_side = _small_side(queries, corpus, limits)
@@ -188,6 +198,9 @@ def _radius_join(queries: DataFrame, corpus: DataFrame, limit: float, match: Mat
         return broadcast_corpus(queries, corpus, match)
     # A radius reaches few cells however small they are, so finer ones pay off.
     divided = tree.divide(_in_one_cell(corpus), match.metric, limits.cell_rows / 4, limits)
+    if divided.is_small and _reaches_many_cells(divided, limit):
+        at_home = divided.home_cells(_in_one_cell(queries).withColumn("outermost", F.col("cell")))
+        return join_blocks(at_home, divided.rows, divided.visits(with_home=True), match, limits.tile_rows)
     return join_by_cell(divided.cells_in_reach(_in_one_cell(queries)), divided.rows, match, limits.tile_rows)
 
 

@@ -116,3 +116,11 @@ def test_only_the_queries_of_a_divided_history_leave_their_cell(spark, monkeypat
     allowed = (users[:, None] == users) & (times[:, None] > times)
     assert_same_rows(hit_rows(hits), brute_force(squared_distances(points, points), allowed))
     assert 300 <= sum(leaving) < 350
+
+
+def test_groups_are_linked_across_cells_without_a_copy_per_cell(spark, shuffled):
+    points = scattered()
+    points[300:] = points[:300] + scattered(seed=1)[:300] * 0.8
+    groups = graph.lookalike_groups(vector_frame(spark, points), limit=1, limits=MANY_CELLS)
+    assert_same_rows(groups, [(number, number % 300, 2) for number in range(N_ROWS)])
+    assert_few_copies(shuffled())

@@ -124,3 +124,14 @@ def test_groups_are_linked_across_cells_without_a_copy_per_cell(spark, shuffled)
     groups = graph.lookalike_groups(vector_frame(spark, points), limit=1, limits=MANY_CELLS)
     assert_same_rows(groups, [(number, number % 300, 2) for number in range(N_ROWS)])
     assert_few_copies(shuffled())
+
+
+@pytest.mark.parametrize("limit", [1.6, 0], ids=["wide", "zero"])
+def test_close_pairs_come_once_and_without_a_copy_per_cell(spark, shuffled, limit):
+    points = scattered()
+    points[:10] = points[10]
+    distances = squared_distances(points, points)
+    close = [(low, high, float(distances[low, high])) for low, high in np.argwhere(distances <= limit).tolist()]
+    pairs = exact.close_pairs(vector_frame(spark, points).localCheckpoint(), limit, MANY_CELLS)
+    assert_same_rows(pairs, [pair for pair in close if pair[0] < pair[1]])
+    assert_few_copies(shuffled())

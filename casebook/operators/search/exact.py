@@ -108,13 +108,15 @@ def hits_within_cells(queries: DataFrame, corpus: DataFrame, k: int, match: Matc
     if not divided.levels:
         return join_by_cell(queries, corpus, match, limits.tile_rows)
     at_home = divided.home_cells(queries.withColumn("outermost", F.col("cell")))
+    leaving = at_home.where(F.col("cell") != F.col("outermost"))
+    if divided.is_small:
+        find_reach = functools.partial(tiles.reach_among, k=k, metric=match.metric, tests=match.conditions)
+        hits = join_blocks(leaving, divided.rows, divided.visits(), match, limits.tile_rows, find_reach)
+        staying = at_home.where(F.col("cell") == F.col("outermost"))
+        return hits.unionByName(join_by_cell(staying, divided.rows, match, limits.tile_rows))
     home_hits = checkpoint(join_by_cell(at_home, divided.rows, match, limits.tile_rows))
     last_hits = home_hits.where(F.col("hit_rank") == k).groupBy("query_id").agg(F.min("distance").alias("reach"))
-    leaving = at_home.where(F.col("cell") != F.col("outermost"))
     limited = leaving.join(last_hits.hint("shuffle_hash"), "query_id", "left").fillna({"reach": UNLIMITED})
-    if divided.is_small:
-        abroad = divided.visits(with_home=False)
-        return home_hits.unionByName(join_blocks(limited, divided.rows, abroad, match, limits.tile_rows))
     visits = divided.cells_in_reach(limited.withColumns({"home": F.col("cell"), "cell": F.col("outermost")}))
     abroad = visits.where(F.col("cell") != F.col("home"))
     return home_hits.unionByName(join_by_cell(abroad, divided.rows, match, limits.tile_rows))
@@ -186,7 +188,7 @@ def _reaches_many_cells(divided: tree.CellTree, limit: float) -> bool:
     """Whether a radius reaches too many cells to copy a query to each, judged around a bounded sample of rows."""
     sample = divided.rows.orderBy(F.xxhash64("transaction_id")).limit(_REACH_SAMPLE_ROWS)
     asking = sample.withColumns({"outermost": F.lit(0).cast("long"), "reach": F.lit(float(limit))}).toArrow()
-    return len(divided.visits(with_home=True)(asking).flatten()) > _MOST_COPIES * len(asking)
+    return len(divided.visits()(asking).flatten()) > _MOST_COPIES * len(asking)
 
 
 def _radius_join(queries: DataFrame, corpus: DataFrame, limit: float, match: Matcher, limits: Limits) -> DataFrame:
@@ -200,7 +202,7 @@ def _radius_join(queries: DataFrame, corpus: DataFrame, limit: float, match: Mat
     divided = tree.divide(_in_one_cell(corpus), match.metric, limits.cell_rows / 4, limits)
     if divided.is_small and _reaches_many_cells(divided, limit):
         at_home = divided.home_cells(_in_one_cell(queries).withColumn("outermost", F.col("cell")))
-        return join_blocks(at_home, divided.rows, divided.visits(with_home=True), match, limits.tile_rows)
+        return join_blocks(at_home, divided.rows, divided.visits(), match, limits.tile_rows)
     return join_by_cell(divided.cells_in_reach(_in_one_cell(queries)), divided.rows, match, limits.tile_rows)
 
 

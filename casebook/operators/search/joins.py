@@ -21,9 +21,13 @@ MAX_CELLS = 2**20
 _TASKS_PER_FULL_TILE = 4
 _MAX_TASKS = 2**17
 _CORPUS_PARTS_PER_TASK = 4
+_HOME_ROWS_PER_QUERY = 2
 _VALUE_TYPES = {"array<float>": np.float32, "array<double>": np.float64}
 _SPARSE = "dimension int, places array<int>, values array<float>"
 
+# From some queries and corpus rows of their cell, a distance per query that none of its hits can exceed.
+FindReach = Callable[[pa.Table, pa.Table], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -76,15 +80,19 @@ def broadcast_corpus(queries: DataFrame, corpus: DataFrame, match: Matcher) -> D
     return queries.mapInArrow(lambda batches: match(map(pa.table, batches), shared.value), match.schema)
 
 
+def _cell_sizes(queries: DataFrame, corpus: DataFrame) -> DataFrame:
+    """The `query_rows` and `corpus_rows` of each `cell` that has queries: at most `MAX_CELLS` rows of three numbers."""
+    both = queries.select("cell", F.lit(True).alias("is_query")).union(corpus.select("cell", F.lit(False)))
+    counts = F.count_if("is_query").alias("query_rows"), F.count_if(~F.col("is_query")).alias("corpus_rows")
+    return both.groupBy("cell").agg(*counts).where("query_rows > 0")
+
+
 def _plan_tiles(queries: DataFrame, corpus: DataFrame, tile_rows: int) -> tuple[pa.Table, float]:
     """Per shared `cell`, the parts that each side is cut into and its `first_tile`; and the work in full tiles.
 
     Tiles are numbered from the largest down, so that dealing them out in turn fills tasks evenly.
     """
-    both = queries.select("cell", F.lit(True).alias("is_query")).union(corpus.select("cell", F.lit(False)))
-    counts = F.count_if("is_query").alias("query_rows"), F.count_if(~F.col("is_query")).alias("corpus_rows")
-    # At most MAX_CELLS rows of three numbers.
-    sizes = both.groupBy("cell").agg(*counts).where("query_rows > 0 AND corpus_rows > 0").toArrow()
+    sizes = _cell_sizes(queries, corpus).where("corpus_rows > 0").toArrow()
     fill = np.column_stack([sizes["query_rows"], sizes["corpus_rows"]]) / tile_rows
     order = np.argsort(-(fill / np.ceil(fill)).prod(axis=1))
     parts = np.ceil(fill[order]).astype(np.int64)
@@ -139,6 +147,47 @@ def _in_cell_order(side: DataFrame, tile_rows: int) -> DataFrame:
     return side.repartitionByRange(parts, "cell", F.xxhash64(*side.drop("embedding").columns))
 
 
+def _beside_home_rows(queries: DataFrame, corpus: DataFrame, tile_rows: int) -> DataFrame:
+    """Each query once, with `is_query`, in partitions of about `tile_rows` that also hold corpus rows of its cell.
+
+    Only a crowded cell is cut. Each part gets corpus rows in proportion to its queries, up to the whole cell.
+    """
+    spark, sizes = queries.sparkSession, _cell_sizes(queries, corpus).toArrow()
+    counts = sizes["query_rows"].to_numpy()
+    plan = F.broadcast(spark.createDataFrame(sizes.append_column("first_row", pa.array(counts.cumsum() - counts))))
+    n_queries = max(int(counts.sum()), 1)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_queries / tile_rows))
+    parts = F.ceil(F.col("query_rows") / tile_rows)
+    part_rows = F.col("query_rows") / parts
+    middle = F.col("first_row") + (F.col("part") + 0.5) * part_rows
+    task = (middle * tasks / n_queries).cast("int").alias("task")
+    query_draw, corpus_draw = (F.xxhash64(*side.drop("embedding").columns) for side in (queries, corpus))
+    asking = queries.join(plan, "cell").withColumn("part", F.pmod(query_draw, parts))
+    hosts = corpus.join(plan, "cell").where(F.pmod(corpus_draw, "corpus_rows") < _HOME_ROWS_PER_QUERY * part_rows)
+    hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = asking.select(*queries.columns, F.lit(True).alias("is_query"), task).unionByName(
+        hosts.select(*corpus.columns, F.lit(False).alias("is_query"), task), allowMissingColumns=True
+    )
+    return dealt.repartitionById(tasks, "task")
+
+
+def _with_reach(queries: DataFrame, corpus: DataFrame, find_reach: FindReach, tile_rows: int) -> DataFrame:
+    """`queries` in partitions with few cells, and the `reach` that `find_reach` gives them in their own cell."""
+    query_columns, corpus_columns = queries.columns, corpus.drop("cell").columns
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches)
+            numbers, is_query = rows["cell"].to_numpy(), rows["is_query"].to_numpy()
+            for number in np.unique(numbers[is_query]):
+                own = rows.select(query_columns).filter((numbers == number) & is_query)
+                hosts = rows.select(corpus_columns).filter((numbers == number) & ~is_query)
+                yield from own.append_column("reach", pa.array(find_reach(own, hosts))).to_batches()
+
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in queries.dtypes), "reach double"])
+    return _beside_home_rows(queries, corpus, tile_rows).mapInArrow(measure, schema)
+
+
 def _block_type(side: DataFrame) -> str:
     fields = [f"{name}: {kind}" for name, kind in side.drop("embedding").dtypes]
     return f"array<struct<{', '.join(fields)}, embedding: binary>>"
@@ -161,13 +210,19 @@ def _from_block(block: pa.ListScalar, vector_type: str) -> pa.Table:
 
 
 def join_blocks(
-    queries: DataFrame, corpus: DataFrame, visits: Callable[[pa.Table], pa.ListArray], match: Matcher, tile_rows: int
+    queries: DataFrame,
+    corpus: DataFrame,
+    visits: Callable[[pa.Table], pa.ListArray],
+    match: Matcher,
+    tile_rows: int,
+    find_reach: FindReach | None = None,
 ) -> DataFrame:
     """Match each query with the corpus rows of all cells that `visits` lists for it, without a copy per cell.
 
     Each side is shuffled once, by its own `cell`, into blocks of about `tile_rows` rows at most. A nested-loop
     join then reads the corpus blocks past each block of queries, so however many cells a query visits, only the
-    reading grows with the product of the sides, and not what is shuffled or stored.
+    reading grows with the product of the sides, and not what is shuffled or stored. Queries that have no `reach`
+    yet get it from `find_reach`, in the task that packs their block.
     """
     query_type, corpus_type = (dict(side.dtypes)["embedding"] for side in (queries, corpus))
 
@@ -191,9 +246,9 @@ def join_blocks(
             for visitors, entries in zip(*batch.columns):
                 yield from match([_from_block(visitors, query_type)], _from_block(entries, corpus_type))
 
-    routed_type = _block_type(queries.withColumn("cells", F.array("cell")))
-    asking = _in_cell_order(queries, tile_rows).mapInArrow(query_blocks, f"cells array<long>, queries {routed_type}")
-    asking = checkpoint(asking)
+    placed = _with_reach(queries, corpus, find_reach, tile_rows) if find_reach else _in_cell_order(queries, tile_rows)
+    routed_type = _block_type(placed.withColumn("cells", F.array("cell")))
+    asking = checkpoint(placed.mapInArrow(query_blocks, f"cells array<long>, queries {routed_type}"))
     asked_for = F.broadcast(checkpoint(asking.select(F.explode("cells").alias("cell")).distinct()))
     stored = _in_cell_order(corpus.join(asked_for, "cell", "semi"), tile_rows)
     stored = checkpoint(stored.mapInArrow(corpus_blocks, f"cell long, entries {_block_type(corpus.drop('cell'))}"))

@@ -181,10 +181,20 @@ def _rivals(tile: Tile, strip: Strip, limits: np.ndarray, k: int) -> np.ndarray:
     return strip.pairs(near)
 
 
-def nearest_in_tile(tile: Tile, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's `k` nearest entries, with `distance` and `hit_rank`; it may omit any beyond its reach."""
-    resolution = tile.corpus.metric.resolution
+def _strips_in_reach(tile: Tile) -> Iterator[Strip]:
+    """The tile's strips, less the queries that have no entry within their reach."""
     for strip in tile.strips():
+        hopeful = strip.bounds.min(axis=1) <= tile.reach[strip.rows]
+        if hopeful.all():
+            yield strip
+        elif hopeful.any():
+            yield Strip(strip.rows[hopeful], strip.span, strip.bounds[hopeful])
+
+
+def _nearest_pairs(tile: Tile, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A strip at a time: each query's `k` nearest pairs, their distances and their ranks."""
+    resolution = tile.corpus.metric.resolution
+    for strip in _strips_in_reach(tile):
         reach = tile.reach[strip.rows]
         pairs, distances = _take_lowest(strip, reach, k)
         loose = tile.are_loose(strip, pairs)
@@ -198,7 +208,22 @@ def nearest_in_tile(tile: Tile, k: int) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((pairs[:, 1], np.rint(distances / resolution) if resolution else distances, pairs[:, 0]))
         ranks = (np.arange(len(order)) - np.searchsorted(pairs[order, 0], pairs[order, 0]) + 1).astype(np.int32)
         kept = order[ranks <= k]
-        yield from tile.hits(pairs[kept], distance=distances[kept], hit_rank=ranks[ranks <= k])
+        yield pairs[kept], distances[kept], ranks[ranks <= k]
+
+
+def nearest_in_tile(tile: Tile, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's `k` nearest entries, with `distance` and `hit_rank`; it may omit any beyond its reach."""
+    for pairs, distances, ranks in _nearest_pairs(tile, k):
+        yield from tile.hits(pairs, distance=distances, hit_rank=ranks)
+
+
+def reach_among(queries: pa.Table, corpus: pa.Table, k: int, metric: Metric, tests: Sequence[Condition]) -> np.ndarray:
+    """Each query's distance to its `k`-th nearest of a few `corpus` rows, which more rows can only shorten."""
+    reach = np.full(len(queries), UNLIMITED)
+    if len(corpus) >= k:
+        for pairs, distances, ranks in _nearest_pairs(Tile(queries, Block(corpus, metric), tests), k):
+            reach[pairs[ranks == k, 0]] = distances[ranks == k]
+    return reach
 
 
 def within_reach_in_tile(tile: Tile) -> Iterator[pa.RecordBatch]:

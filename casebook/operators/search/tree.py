@@ -151,10 +151,10 @@ class CellTree:
         """Whether there are divisions, and few enough to send them all to every task."""
         return bool(self.levels) and all(level.is_small for level in self.levels)
 
-    def visits(self, with_home: bool) -> Callable[[pa.Table], pa.ListArray]:
+    def visits(self) -> Callable[[pa.Table], pa.ListArray]:
         """For the tasks of a small tree: lists what `cells_in_reach` finds, without copying the queries.
 
-        They have an `outermost` cell, their home as `cell`, and a `reach`.
+        They have an `outermost` cell and a `reach`.
         """
         levels, metric = [level.shared for level in self.levels], self.levels[0].metric
 
@@ -170,9 +170,8 @@ class CellTree:
                     below = to_matrix(division["below"])[0, children.flatten().to_numpy()]
                     found.append((own[children.value_parent_indices().to_numpy()], below))
                 rows, numbers = map(np.concatenate, zip(*found))
-            kept = np.flatnonzero(with_home | (numbers != queries["cell"].to_numpy()[rows]))
-            kept = kept[rows[kept].argsort(kind="stable")]
-            return pa.ListArray.from_arrays(np.searchsorted(rows[kept], np.arange(len(queries) + 1)), numbers[kept])
+            order = rows.argsort(kind="stable")
+            return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(len(queries) + 1)), numbers[order])
 
         return listed
 

@@ -12,6 +12,7 @@ import pytest
 from casebook.operators import graph
 from casebook.operators.search import exact
 from casebook.operators.search.joins import Limits
+from casebook.operators.search.metrics import EUCLIDEAN
 from casebook.operators.search.tiles import EARLIER, OTHER_ID
 from casebook.schemas import DIMENSION
 from tests.helpers import assert_same_rows, squared_distances, vector_frame
@@ -135,3 +136,22 @@ def test_close_pairs_come_once_and_without_a_copy_per_cell(spark, shuffled, limi
     pairs = exact.close_pairs(vector_frame(spark, points).localCheckpoint(), limit, MANY_CELLS)
     assert_same_rows(pairs, [pair for pair in close if pair[0] < pair[1]])
     assert_few_copies(shuffled())
+
+
+def test_a_search_in_divided_cells_shuffles_its_queries_once(spark, shuffled):
+    queries, corpus = scattered(seed=1), scattered()[:70]
+    asking = vector_frame(spark, queries, "query_id", cell=np.zeros(N_ROWS, int)).localCheckpoint()
+    stored = vector_frame(spark, corpus, cell=np.zeros(70, int)).localCheckpoint()
+    match, earlier = exact.nearest_matcher(asking, stored, 5, EUCLIDEAN, []), shuffled()
+    hits = exact.best_hits(exact.hits_within_cells(asking, stored, 5, match, MANY_CELLS), 5, EUCLIDEAN)
+    assert_same_rows(hit_rows(hits), brute_force(squared_distances(queries, corpus)))
+    assert shuffled() - earlier < 2 * N_ROWS * DIMENSION * 4
+
+
+@pytest.mark.parametrize("n_queries", [60, N_ROWS], ids=["few", "crowded"])
+def test_queries_find_all_hits_however_few_rows_their_own_cell_offers(spark, n_queries):
+    queries, corpus = scattered(seed=1)[:n_queries], scattered()
+    queries[::2] = corpus[0] + queries[::2] / 100
+    sides = vector_frame(spark, queries, "query_id").localCheckpoint(), vector_frame(spark, corpus).localCheckpoint()
+    hits = exact.nearest(*sides, limits=dataclasses.replace(MANY_CELLS, tile_rows=50))
+    assert_same_rows(hit_rows(hits), brute_force(squared_distances(queries, corpus)))

@@ -123,7 +123,7 @@ class _Level:
 
     def route(self, rows: DataFrame, choose: Callable[[pa.Table, Division, Metric], pa.Table]) -> DataFrame:
         """Add the `children` that `choose` picks for each row; null if its cell isn't divided."""
-        return checkpoint(self.apply(rows.withColumn("children", F.lit(None).cast("array<int>")), choose))
+        return self.apply(rows.withColumn("children", F.lit(None).cast("array<int>")), choose)
 
 
 def _descended(routed: DataFrame) -> DataFrame:
@@ -176,8 +176,10 @@ class CellTree:
         return listed
 
     def _follow(self, queries: DataFrame, choose: Callable) -> DataFrame:
+        """A small tree routes the queries where they lie, so they are stored once and not on every level."""
         for level in self.levels:
-            queries = _descended(level.route(queries, choose))
+            routed = level.route(queries, choose)
+            queries = _descended(routed if self.is_small and level is not self.levels[-1] else checkpoint(routed))
         return queries
 
 
@@ -198,8 +200,9 @@ def divide(corpus: DataFrame, metric: Metric, cell_rows: float, limits: Limits)
     """Divide the outermost `cell`s of `corpus` until they have about `cell_rows` rows, or `MAX_CELLS` are made.
 
     One level more than even cells would need is the last; a mass of copies can't be divided at all.
+    Below the first level, only the rows of the cells that are divided again are stored again.
     """
-    n_rows, rows, levels = corpus.count(), spread(corpus), []
+    n_rows, rows, levels, settled = corpus.count(), spread(corpus), [], []
     cell_rows = max(cell_rows, n_rows / MAX_CELLS)
     wanted = F.least(F.ceil(F.col("count") / cell_rows), F.lit(limits.fan_out))
     for _ in range(math.ceil(math.log(max(n_rows / cell_rows, 1), limits.fan_out)) + 1):
@@ -207,11 +210,14 @@ def divide(corpus: DataFrame, metric: Metric, cell_rows: float, limits: Limits)
         large = checkpoint(sizes.withColumn("wanted", wanted))
         if not (n_children := large.agg(F.sum("wanted")).first()[0]):
             break
+        if levels:
+            settled.append(rows.join(F.broadcast(large), "cell", "anti"))
+            rows = rows.join(F.broadcast(large), "cell", "semi").select(rows.columns)
         level = _Level(_fit_centres(rows, large, metric), n_children, metric, limits)
-        routed = level.route(rows, _home)
+        routed = checkpoint(level.route(rows, _home))
         partial = level.apply(routed, _margins, "cell long, margins array<double>")
         least = partial.select("cell", F.posexplode("margins")).groupBy("cell", "pos").agg(F.min("col").alias("col"))
         margins = least.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("pos", "col"))).col.alias("margins"))
         levels.append(_Level(checkpoint(level.divisions.join(margins, "cell")), n_children, metric, limits))
         rows = _descended(routed)
-    return CellTree(rows, levels)
+    return CellTree(functools.reduce(DataFrame.unionByName, settled, rows), levels)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from casebook.operators import graph
-from casebook.operators.search import exact
+from casebook.operators.search import exact, tree
 from casebook.operators.search.joins import Limits
 from casebook.operators.search.metrics import EUCLIDEAN
 from casebook.operators.search.tiles import EARLIER, OTHER_ID
@@ -155,3 +155,27 @@ def test_queries_find_all_hits_however_few_rows_their_own_cell_offers(spark, n_q
     sides = vector_frame(spark, queries, "query_id").localCheckpoint(), vector_frame(spark, corpus).localCheckpoint()
     hits = exact.nearest(*sides, limits=dataclasses.replace(MANY_CELLS, tile_rows=50))
     assert_same_rows(hit_rows(hits), brute_force(squared_distances(queries, corpus)))
+
+
+def test_dividing_one_cell_further_does_not_store_all_vectors_again(spark, monkeypatch):
+    stored, checkpoint = [], tree.checkpoint
+
+    def counting(frame):
+        frame = checkpoint(frame)
+        if "embedding" in frame.columns:
+            stored.append(("query_id" in frame.columns, frame.count()))
+        return frame
+
+    monkeypatch.setattr(tree, "checkpoint", counting)
+    queries, corpus = scattered(seed=1), scattered()
+    corpus[:, 0] += np.arange(N_ROWS)
+    queries[:, 0] += np.arange(N_ROWS)
+    corpus[:100] = corpus[0]
+    in_one_cell = {"cell": np.zeros(N_ROWS, int)}
+    asking = vector_frame(spark, queries, "query_id", **in_one_cell).localCheckpoint()
+    indexed = vector_frame(spark, corpus, **in_one_cell).localCheckpoint()
+    match = exact.nearest_matcher(asking, indexed, 5, EUCLIDEAN, [OTHER_ID])
+    hits = exact.best_hits(exact.hits_within_cells(asking, indexed, 5, match, MANY_CELLS), 5, EUCLIDEAN)
+    assert_same_rows(hit_rows(hits), brute_force(squared_distances(queries, corpus), OTHERS))
+    assert sum(n_rows for is_query, n_rows in stored if is_query) == N_ROWS
+    assert N_ROWS < sum(n_rows for is_query, n_rows in stored if not is_query) < 1.5 * N_ROWS

@@ -26,8 +26,8 @@ from casebook.operators.search.joins import (
     join_by_cell,
 )
 from casebook.operators.search.metrics import EUCLIDEAN, Metric
-from casebook.operators.search.tiles import EARLIER, HIGHER_ID, OTHER_ID, UNLIMITED, Condition
-from casebook.operators.sizing import count_if_small, spread
+from casebook.operators.search.tiles import EARLIER, FROM_LEAST_ID, OTHER_ID, UNLIMITED, Condition
+from casebook.operators.sizing import broadcast_if_small, count_if_small, spread
 from casebook.session import checkpoint
 
 NEIGHBOURS = 5
@@ -38,6 +38,8 @@ _SAMPLED_PER_CROWD = 3
 _REACH_SAMPLE_ROWS = 1024
 # Shuffling a few copies of each query is faster than reading the cells past blocks of queries.
 _MOST_COPIES = 8
+_MOST_FINE_CELLS = 64
+_LOWEST_ID = -(2**63)
 
 
 def as_queries(corpus: DataFrame) -> DataFrame:
@@ -184,26 +186,54 @@ def nearest(
     return functools.reduce(DataFrame.unionByName, settled, hits)
 
 
-def _reaches_many_cells(divided: tree.CellTree, limit: float) -> bool:
-    """Whether a radius reaches too many cells to copy a query to each, judged around a bounded sample of rows."""
+def _cells_reached(divided: tree.CellTree, limit: float) -> float:
+    """How many cells a radius reaches on average, judged around a bounded sample of rows."""
     sample = divided.rows.orderBy(F.xxhash64("transaction_id")).limit(_REACH_SAMPLE_ROWS)
     asking = sample.withColumns({"outermost": F.lit(0).cast("long"), "reach": F.lit(float(limit))}).toArrow()
-    return len(divided.visits()(asking).flatten()) > _MOST_COPIES * len(asking)
+    return len(divided.visits()(asking).flatten()) / len(asking)
 
 
-def _radius_join(queries: DataFrame, corpus: DataFrame, limit: float, match: Matcher, limits: Limits) -> DataFrame:
+def _one_way_visits(divided: tree.CellTree, limit: float, silent: DataFrame) -> DataFrame:
+    """As queries, the rows of `divided` whose ids aren't `silent`, once for each `cell` that they must search.
+
+    A cell is visited only from those with lower numbers, unless it holds silent rows. `least_id` is the lowest id
+    that a query must report: any in another cell, and in its own none below itself.
+    """
+    silent = broadcast_if_small(silent.select("transaction_id"))
+    asking = divided.rows.join(silent, "transaction_id", "anti").withColumnRenamed("transaction_id", "query_id")
+    asking = asking.withColumns({"home": F.col("cell"), "reach": F.lit(float(limit))})
+    passive = divided.rows.join(silent, "transaction_id", "semi").select("cell", F.lit(True).alias("passive"))
+    visits = divided.cells_in_reach(_in_one_cell(asking))
+    visits = visits.join(F.broadcast(checkpoint(passive.distinct())), "cell", "left")
+    least_id = F.when(F.col("cell") == F.col("home"), F.col("query_id")).otherwise(_LOWEST_ID)
+    needed = visits.where((F.col("cell") >= F.col("home")) | F.col("passive"))
+    return needed.withColumn("least_id", least_id).drop("home", "passive")
+
+
+def _radius_join(
+    queries: DataFrame, corpus: DataFrame, limit: float, match: Matcher, limits: Limits, silent: DataFrame | None = None
+) -> DataFrame:
+    """If `silent` is given, `queries` are the corpus without those ids, and a pair may be found from either end."""
     queries = queries.withColumn("reach", F.lit(float(limit)))
     small_side = _small_side(queries, corpus, limits)
     if small_side is queries:
         return broadcast_queries(queries, corpus, match)
     if small_side is corpus:
         return broadcast_corpus(queries, corpus, match)
-    # A radius reaches few cells however small they are, so finer ones pay off.
-    divided = tree.divide(_in_one_cell(corpus), match.metric, limits.cell_rows / 4, limits)
-    if divided.is_small and _reaches_many_cells(divided, limit):
-        at_home = divided.home_cells(_in_one_cell(queries).withColumn("outermost", F.col("cell")))
-        return join_blocks(at_home, divided.rows, divided.visits(), match, limits.tile_rows)
-    return join_by_cell(divided.cells_in_reach(_in_one_cell(queries)), divided.rows, match, limits.tile_rows)
+    # Finer cells save comparisons, but the more there are, the more of them a radius reaches.
+    cell_rows = min(max(corpus.count() / _MOST_FINE_CELLS, limits.cell_rows / 4), limits.cell_rows)
+    divided = tree.divide(_in_one_cell(corpus), match.metric, cell_rows, limits)
+    if divided.is_small:
+        reached = _cells_reached(divided, limit)
+        if (reached if silent is None else (reached + 1) / 2) > _MOST_COPIES:
+            at_home = divided.home_cells(_in_one_cell(queries).withColumn("outermost", F.col("cell")))
+            return join_blocks(at_home, divided.rows, divided.visits(), match, limits.tile_rows)
+    if silent is None:
+        visits = divided.cells_in_reach(_in_one_cell(queries))
+    else:
+        visits = _one_way_visits(divided, limit, silent)
+    # A cell has more visitors than rows, and its rows are copied for each tile that they fill.
+    return join_by_cell(visits, divided.rows, match, 2 * limits.tile_rows)
 
 
 def within_radius(queries: DataFrame, corpus: DataFrame, limit: float, limits: Limits = Limits()) -> DataFrame:
@@ -214,10 +244,12 @@ def within_radius(queries: DataFrame, corpus: DataFrame, limit: float, limits: L
 
 def close_pairs(corpus: DataFrame, limit: float, limits: Limits = Limits()) -> DataFrame:
     """Each (`low_id`, `high_id`) at a squared `distance` of at most `limit`, once."""
-    corpus = corpus.select("transaction_id", "embedding")
-    queries = as_queries(corpus)
-    match = Matcher(tiles.within_reach_in_tile, _hit_schema(queries, corpus), conditions=[HIGHER_ID])
-    return _radius_join(queries, corpus, limit, match, limits).toDF("low_id", "high_id", "distance")
+    corpus = corpus.select("transaction_id", "embedding").where(F.col("transaction_id").isNotNull())
+    queries = as_queries(corpus).withColumn("least_id", F.col("query_id"))
+    match = Matcher(tiles.within_reach_in_tile, _hit_schema(queries, corpus), conditions=[OTHER_ID, FROM_LEAST_ID])
+    hits = _radius_join(queries, corpus, limit, match, limits, silent=corpus.limit(0))
+    ends = "query_id", "transaction_id"
+    return hits.select(F.least(*ends).alias("low_id"), F.greatest(*ends).alias("high_id"), "distance")
 
 
 def _crowd_centres(corpus: DataFrame, n_rows: int, limit: float) -> DataFrame:
@@ -247,4 +279,4 @@ def close_links(corpus: DataFrame, limit: float, limits: Limits = Limits()) -> D
         return _radius_join(as_queries(corpus), corpus, limit, match, limits)
     crowd = checkpoint(within_radius(_crowd_centres(corpus, n_rows, limit), corpus, limit, limits).drop("distance"))
     others = checkpoint(corpus.join(crowd, "transaction_id", "anti"))
-    return _radius_join(as_queries(others), corpus, limit, match, limits).union(crowd)
+    return _radius_join(as_queries(others), corpus, limit, match, limits, silent=crowd).union(crowd)

@@ -87,8 +87,8 @@ def _cell_sizes(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     return both.groupBy("cell").agg(*counts).where("query_rows > 0")
 
 
-def _plan_tiles(queries: DataFrame, corpus: DataFrame, tile_rows: int) -> tuple[pa.Table, float]:
-    """Per shared `cell`, the parts that each side is cut into and its `first_tile`; and the work in full tiles.
+def _plan_tiles(queries: DataFrame, corpus: DataFrame, tile_rows: int) -> tuple[pa.Table, int]:
+    """Per shared `cell`, the parts that each side is cut into and its `first_tile`; and the tasks they need.
 
     Tiles are numbered from the largest down, so that dealing them out in turn fills tasks evenly.
     """
@@ -98,7 +98,8 @@ def _plan_tiles(queries: DataFrame, corpus: DataFrame, tile_rows: int) -> tuple[
     parts = np.ceil(fill[order]).astype(np.int64)
     first_tiles = parts.prod(axis=1).cumsum() - parts.prod(axis=1)
     names = ["cell", "query_parts", "corpus_parts", "first_tile"]
-    return pa.table([sizes["cell"].take(order), *parts.T, first_tiles], names), fill.prod(axis=1).sum()
+    by_pairs, by_rows = _TASKS_PER_FULL_TILE * fill.prod(axis=1).sum(), (fill[order] * parts[:, ::-1]).sum() / 2
+    return pa.table([sizes["cell"].take(order), *parts.T, first_tiles], names), int(max(by_pairs, by_rows))
 
 
 def join_by_cell(
@@ -108,13 +109,13 @@ def join_by_cell(
 
     A crowded cell is cut into a grid of tiles with about `tile_rows` rows of each side, so a task's
     memory and time are bounded whatever share of the rows one cell holds. The number of tasks
-    follows the pairs to compare, which the shuffled bytes say little about. `sparse` vectors are
-    shuffled without their zeros.
+    follows the pairs to compare or, for many small cells, the rows that a task must sort. `sparse`
+    vectors are shuffled without their zeros.
     """
     spark = queries.sparkSession
-    plan, full_tiles = _plan_tiles(queries, corpus, tile_rows)
+    plan, needed_tasks = _plan_tiles(queries, corpus, tile_rows)
     grid = F.broadcast(spark.createDataFrame(plan))
-    tasks = max(spark.sparkContext.defaultParallelism, min(int(_TASKS_PER_FULL_TILE * full_tiles), _MAX_TASKS))
+    tasks = max(spark.sparkContext.defaultParallelism, min(needed_tasks, _MAX_TASKS))
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         if sparse:

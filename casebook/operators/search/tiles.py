@@ -33,7 +33,7 @@ class Condition:
 
 
 OTHER_ID = Condition("query_id", np.not_equal, "transaction_id")
-HIGHER_ID = Condition("query_id", np.less, "transaction_id")
+FROM_LEAST_ID = Condition("least_id", np.less_equal, "transaction_id")
 EARLIER = Condition("txn_ts", np.greater, "txn_ts")
 
 

@@ -144,7 +144,17 @@ class CellTree:
 
     def cells_in_reach(self, queries: DataFrame) -> DataFrame:
         """Copy each query from its outermost `cell` to all innermost ones that may have a row within `reach`."""
-        return self._follow(queries, _in_reach)
+        if not self.is_small:
+            return self._follow(queries, _in_reach)
+        visits = self.visits()
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.append_column("cells", visits(pa.table(batch).append_column("outermost", batch["cell"])))
+
+        schema = queries.withColumn("cells", F.lit(None).cast("array<long>")).schema
+        routed = checkpoint(queries.mapInArrow(route, schema))
+        return routed.withColumn("cell", F.explode("cells")).drop("cells")
 
     @property
     def is_small(self) -> bool:

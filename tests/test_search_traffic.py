@@ -16,7 +16,7 @@ from casebook.operators.search.metrics import EUCLIDEAN
 from casebook.operators.search.tiles import EARLIER, OTHER_ID
 from casebook.schemas import DIMENSION
 from tests.helpers import assert_same_rows, squared_distances, vector_frame
-from tests.test_search import brute_force, hit_rows, word_counts
+from tests.test_search import brute_force, hit_rows, on_a_line, word_counts
 
 N_ROWS = 600
 OTHERS = ~np.eye(N_ROWS, dtype=bool)
@@ -179,3 +179,31 @@ def test_dividing_one_cell_further_does_not_store_all_vectors_again(spark, monke
     assert_same_rows(hit_rows(hits), brute_force(squared_distances(queries, corpus), OTHERS))
     assert sum(n_rows for is_query, n_rows in stored if is_query) == N_ROWS
     assert N_ROWS < sum(n_rows for is_query, n_rows in stored if not is_query) < 1.5 * N_ROWS
+
+
+@pytest.mark.parametrize("broadcast_rows", [500, 20], ids=["small tree", "large tree"])
+def test_close_pairs_cross_the_border_of_two_cells_in_one_direction(spark, monkeypatch, broadcast_rows):
+    crossings, join = set(), exact.join_by_cell
+
+    def recording(queries, corpus, *others):
+        homes = dict(corpus.select("transaction_id", "cell").collect())
+        crossings.update((homes[number], cell) for number, cell in queries.select("query_id", "cell").collect())
+        return join(queries, corpus, *others)
+
+    monkeypatch.setattr(exact, "join_by_cell", recording)
+    positions = np.random.default_rng(0).permutation(N_ROWS) // 2
+    distances = np.square(positions[:, None] - positions)
+    close = [(low, high, float(distances[low, high])) for low, high in np.argwhere(distances <= 9).tolist()]
+    corpus = vector_frame(spark, on_a_line(positions)).localCheckpoint()
+    pairs = exact.close_pairs(corpus, 9, dataclasses.replace(MANY_CELLS, broadcast_rows=broadcast_rows))
+    assert_same_rows(pairs, [pair for pair in close if pair[0] < pair[1]])
+    abroad = {(home, cell) for home, cell in crossings if home != cell}
+    assert abroad and not any((cell, home) in abroad for home, cell in abroad)
+
+
+def test_many_small_cells_are_not_all_sorted_by_a_few_tasks(spark):
+    corpus = vector_frame(spark, scattered(), cell=np.arange(N_ROWS) // 2).localCheckpoint()
+    queries = corpus.withColumnRenamed("transaction_id", "query_id")
+    hits = exact.join_by_cell(queries, corpus, exact.nearest_matcher(queries, corpus, 1, EUCLIDEAN, [OTHER_ID]), 50)
+    assert hits.rdd.getNumPartitions() > 10
+    assert_same_rows(hits.select("query_id", "transaction_id"), [(number, number ^ 1) for number in range(N_ROWS)])

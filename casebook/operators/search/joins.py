@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.arrow import from_sparse, row_bytes, to_matrix, to_sparse, to_vectors
@@ -160,14 +160,17 @@ def _beside_home_rows(queries: DataFrame, corpus: DataFrame, tile_rows: int) ->
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_queries / tile_rows))
     parts = F.ceil(F.col("query_rows") / tile_rows)
     part_rows = F.col("query_rows") / parts
-    middle = F.col("first_row") + (F.col("part") + 0.5) * part_rows
-    task = (middle * tasks / n_queries).cast("int").alias("task")
+
+    def task_of(part: Column) -> Column:
+        return ((F.col("first_row") + (part + 0.5) * part_rows) * tasks / n_queries).cast("int")
+
     query_draw, corpus_draw = (F.xxhash64(*side.drop("embedding").columns) for side in (queries, corpus))
-    asking = queries.join(plan, "cell").withColumn("part", F.pmod(query_draw, parts))
+    asking = queries.join(plan, "cell").withColumn("task", task_of(F.pmod(query_draw, parts)))
     hosts = corpus.join(plan, "cell").where(F.pmod(corpus_draw, "corpus_rows") < _HOME_ROWS_PER_QUERY * part_rows)
-    hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    dealt = asking.select(*queries.columns, F.lit(True).alias("is_query"), task).unionByName(
-        hosts.select(*corpus.columns, F.lit(False).alias("is_query"), task), allowMissingColumns=True
+    # Parts may share a task. A row that came twice would count as two hits and make the reach too short.
+    hosts = hosts.withColumn("task", F.explode(F.array_distinct(F.transform(F.sequence(F.lit(0), parts - 1), task_of))))
+    dealt = asking.select(*queries.columns, F.lit(True).alias("is_query"), "task").unionByName(
+        hosts.select(*corpus.columns, F.lit(False).alias("is_query"), "task"), allowMissingColumns=True
     )
     return dealt.repartitionById(tasks, "task")
 

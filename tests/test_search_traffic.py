@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from casebook.operators import graph
-from casebook.operators.search import exact, tree
+from casebook.operators.search import exact, joins, tree
 from casebook.operators.search.joins import Limits
 from casebook.operators.search.metrics import EUCLIDEAN
 from casebook.operators.search.tiles import EARLIER, OTHER_ID
@@ -207,3 +207,10 @@ def test_many_small_cells_are_not_all_sorted_by_a_few_tasks(spark):
     hits = exact.join_by_cell(queries, corpus, exact.nearest_matcher(queries, corpus, 1, EUCLIDEAN, [OTHER_ID]), 50)
     assert hits.rdd.getNumPartitions() > 10
     assert_same_rows(hits.select("query_id", "transaction_id"), [(number, number ^ 1) for number in range(N_ROWS)])
+
+
+def test_parts_of_a_cell_that_share_a_task_see_each_of_its_rows_once(spark):
+    corpus = vector_frame(spark, scattered(), cell=np.arange(N_ROWS) // 60).localCheckpoint()
+    queries = corpus.withColumnRenamed("transaction_id", "query_id")
+    seen = joins._with_reach(queries, corpus, lambda own, hosts: np.full(len(own), float(len(hosts))), 50)
+    assert_same_rows(seen.select("query_id", "reach"), [(number, 60.0) for number in range(N_ROWS)])

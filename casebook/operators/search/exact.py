nearest_for_staged_vectors: find surplus copies by their hashes

Symptom: A large exact search shuffled every indexed vector only to drop the surplus copies of a few.
Evidence: On 28 MB of input, the window over equal vectors wrote 56 of the 228 MB shuffled and dropped 1 of 49,950 rows.
Fix: Count 8-byte hashes first and send only frequent vectors through the window; the broadcast list of hashes is capped at 2**20 prefixes, and the other rows stay in their partitions unless those are uneven.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1357 -> 1053 s, shuffle 2.29 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 103 -> 68 MB; at 6 GB of input CPU 19580 -> 15177 s, shuffle 13.80 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 239 -> 172 MB; with hot keys, at 1 GB of input CPU 1226 -> 1287 s, shuffle 2.29 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 12 -> 24 s, peak JVM execution memory of a task 103 -> 68 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.arrow import to_matrix
+from casebook.operators.keyed import split_by_change
 from casebook.operators.search import cells, overlap, tiles, tree
 from casebook.operators.search.joins import (
     MAX_CELLS,
@@ -95,6 +96,15 @@ def _without_late_copies(corpus: DataFrame, k: int) -> DataFrame:
     return corpus.join(cutoffs, (vector == F.col("vector")) & behind, "anti")
 
 
+def _split_by_copies(corpus: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Rows whose vector is too rare for a copy to be surplus, and the others. Only hashes are shuffled to tell."""
+    compared = [name for name in ("embedding", "scope") if name in corpus.columns]
+    hashed = checkpoint(corpus.withColumn("vector_hash", F.xxhash64(*compared)))
+    frequent = checkpoint(hashed.groupBy("vector_hash").count().where(F.col("count") > k + 1))
+    rare, others = split_by_change(hashed, frequent, F.col("vector_hash"))
+    return rare.drop("vector_hash"), others.drop("vector_hash")
+
+
 def _in_one_cell(side: DataFrame) -> DataFrame:
     return side.withColumn("cell", F.lit(0).cast("long"))
 
@@ -127,7 +137,8 @@ def hits_within_cells(queries: DataFrame, corpus: DataFrame, k: int, match: Matc
 def _nearest_by_cell(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
     """Scopes are packed into the outermost cells, so small ones share a tile and every large one is divided."""
     thin_out = _without_late_copies if EARLIER in match.conditions else without_surplus_copies
-    corpus, outermost = checkpoint(thin_out(corpus, k)), F.lit(0)
+    rare, copied = _split_by_copies(corpus, k)
+    corpus, outermost = rare.unionByName(checkpoint(thin_out(copied, k))), F.lit(0)
     if "scope" in corpus.columns:
         outermost = F.pmod(F.xxhash64("scope"), F.lit(min(math.ceil(corpus.count() / limits.cell_rows), MAX_CELLS)))
     return hits_within_cells(*(side.withColumn("cell", outermost) for side in (queries, corpus)), k, match, limits)

@@ -21,7 +21,7 @@ from casebook.operators.search import cells
 from casebook.operators.search.cells import ROUNDING
 from casebook.operators.search.joins import MAX_CELLS, Limits
 from casebook.operators.search.metrics import Metric
-from casebook.operators.sizing import spread
+from casebook.operators.sizing import spread_if_uneven
 from casebook.operators.skew import in_parts
 from casebook.session import checkpoint
 
@@ -212,7 +212,7 @@ def divide(corpus: DataFrame, metric: Metric, cell_rows: float, limits: Limits)
     One level more than even cells would need is the last; a mass of copies can't be divided at all.
     Below the first level, only the rows of the cells that are divided again are stored again.
     """
-    n_rows, rows, levels, settled = corpus.count(), spread(corpus), [], []
+    n_rows, rows, levels, settled = corpus.count(), corpus, [], []
     cell_rows = max(cell_rows, n_rows / MAX_CELLS)
     wanted = F.least(F.ceil(F.col("count") / cell_rows), F.lit(limits.fan_out))
     for _ in range(math.ceil(math.log(max(n_rows / cell_rows, 1), limits.fan_out)) + 1):
@@ -224,7 +224,7 @@ def divide(corpus: DataFrame, metric: Metric, cell_rows: float, limits: Limits)
             settled.append(rows.join(F.broadcast(large), "cell", "anti"))
             rows = rows.join(F.broadcast(large), "cell", "semi").select(rows.columns)
         level = _Level(_fit_centres(rows, large, metric), n_children, metric, limits)
-        routed = checkpoint(level.route(rows, _home))
+        routed = checkpoint(level.route(rows if levels else spread_if_uneven(rows), _home))
         partial = level.apply(routed, _margins, "cell long, margins array<double>")
         least = partial.select("cell", F.posexplode("margins")).groupBy("cell", "pos").agg(F.min("col").alias("col"))
         margins = least.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("pos", "col"))).col.alias("margins"))

@@ -18,6 +18,13 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame if frame.rdd.getNumPartitions() > cores else frame.repartition(cores)
 
 
+def spread_if_uneven(frame: DataFrame) -> DataFrame:
+    """Like `spread`, for rows that are costly to shuffle: only if a partition holds over twice a core's share."""
+    sizes, cores = frame.groupBy(F.spark_partition_id()).count(), frame.sparkSession.sparkContext.defaultParallelism
+    (is_uneven,) = sizes.agg(F.max("count") > 2 * F.sum("count") / cores).first()
+    return spread(frame) if is_uneven else frame
+
+
 def count_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> int | None:
     """The row count of `frame` if it may be broadcast, else None. Reading stops after `max_rows` rows.
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from casebook.operators import graph
+from casebook.operators import graph, keyed
 from casebook.operators.search import exact, joins, tree
 from casebook.operators.search.joins import Limits
 from casebook.operators.search.metrics import EUCLIDEAN
@@ -214,3 +214,35 @@ def test_parts_of_a_cell_that_share_a_task_see_each_of_its_rows_once(spark):
     queries = corpus.withColumnRenamed("transaction_id", "query_id")
     seen = joins._with_reach(queries, corpus, lambda own, hosts: np.full(len(own), float(len(hosts))), 50)
     assert_same_rows(seen.select("query_id", "reach"), [(number, 60.0) for number in range(N_ROWS)])
+
+
+@pytest.mark.parametrize("most_hashes", [100, 1], ids=["listed", "too many to list"])
+def test_only_vectors_with_many_copies_are_shuffled_to_drop_the_surplus(spark, shuffled, monkeypatch, most_hashes):
+    monkeypatch.setattr(keyed, "_MOST_BLOCKS", most_hashes)
+    monkeypatch.setattr(exact, "hits_within_cells", lambda queries, corpus, *others: corpus)
+    points = scattered()
+    points[:120], points[200:206], points[300:307] = points[0], points[200], points[300]
+    corpus, earlier = vector_frame(spark, points).localCheckpoint(), shuffled()
+    queries = corpus.withColumnRenamed("transaction_id", "query_id")
+    match = exact.nearest_matcher(queries, corpus, 5, EUCLIDEAN, [OTHER_ID])
+    searched = exact._nearest_by_cell(queries, corpus, 5, match, MANY_CELLS).select("transaction_id")
+    assert_same_rows(searched, [(number,) for number in range(N_ROWS) if number not in (*range(6, 120), 306)])
+    assert shuffled() - earlier < 0.2 * N_ROWS * DIMENSION * 4
+
+
+@pytest.mark.parametrize(("partitions", "most_copies"), [(4, 0.5), (1, 1.5)], ids=["even", "in one task"])
+def test_vectors_are_spread_at_most_once_to_be_given_their_cells(spark, shuffled, partitions, most_copies):
+    corpus = vector_frame(spark, scattered(), cell=np.zeros(N_ROWS, int)).repartition(partitions).localCheckpoint()
+    earlier, divided = shuffled(), tree.divide(corpus, EUCLIDEAN, 190, MANY_CELLS)
+    assert divided.rows.count() == N_ROWS and divided.rows.rdd.getNumPartitions() == 4
+    assert shuffled() - earlier < most_copies * N_ROWS * DIMENSION * 4
+
+
+def test_a_row_that_is_indexed_twice_is_hit_twice(spark):
+    queries, points = scattered(seed=1), scattered()[:300]
+    points[:40] = points[0]
+    texts = pa.array([None if number % 3 else "" for number in range(300)])
+    once = vector_frame(spark, points, text=texts)
+    hits = exact.nearest(vector_frame(spark, queries, "query_id"), once.union(once), limits=MANY_CELLS)
+    expected = brute_force(squared_distances(queries, points.repeat(2, axis=0)))
+    assert_same_rows(hit_rows(hits), [(query, entry // 2, *rest) for query, entry, *rest in expected])

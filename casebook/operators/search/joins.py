@@ -20,7 +20,7 @@ MAX_CELLS = 2**20
 
 _TASKS_PER_FULL_TILE = 4
 _MAX_TASKS = 2**17
-_CORPUS_PARTS_PER_TASK = 4
+_PARTS_PER_TASK = 4
 _HOME_ROWS_PER_QUERY = 2
 _VALUE_TYPES = {"array<float>": np.float32, "array<double>": np.float64}
 _SPARSE = "dimension int, places array<int>, values array<float>"
@@ -157,7 +157,8 @@ def _beside_home_rows(queries: DataFrame, corpus: DataFrame, tile_rows: int) ->
     counts = sizes["query_rows"].to_numpy()
     plan = F.broadcast(spark.createDataFrame(sizes.append_column("first_row", pa.array(counts.cumsum() - counts))))
     n_queries = max(int(counts.sum()), 1)
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_queries / tile_rows))
+    n_parts = int(np.ceil(counts / tile_rows).sum())
+    tasks = max(min(spark.sparkContext.defaultParallelism, n_parts), math.ceil(n_queries / tile_rows))
     parts = F.ceil(F.col("query_rows") / tile_rows)
     part_rows = F.col("query_rows") / parts
 
@@ -199,6 +200,8 @@ def _block_type(side: DataFrame) -> str:
 
 def _to_block(rows: pa.Table) -> pa.ListArray:
     """All `rows` as one array. Vectors become bytes, which Spark copies at once instead of value by value."""
+    if not len(rows):
+        return pa.array([[]], pa.list_(pa.struct([*rows.drop_columns("embedding").schema, ("embedding", pa.binary())])))
     vectors = row_bytes(to_matrix(rows["embedding"])).cast(pa.binary())
     structs = rows.drop_columns("embedding").append_column("embedding", vectors).combine_chunks().to_struct_array()
     return pa.ListArray.from_arrays([0, len(rows)], structs.chunk(0))
@@ -206,6 +209,8 @@ def _to_block(rows: pa.Table) -> pa.ListArray:
 
 def _from_block(block: pa.ListScalar, vector_type: str) -> pa.Table:
     rows = pa.Table.from_struct_array(block.values)
+    if not len(rows):
+        return rows
     vectors = rows["embedding"].chunk(0)
     _, offsets, content = vectors.buffers()
     start, end = np.frombuffer(offsets, np.int32)[[vectors.offset, vectors.offset + len(rows)]].tolist()
@@ -213,6 +218,81 @@ def _from_block(block: pa.ListScalar, vector_type: str) -> pa.Table:
     return rows.drop_columns("embedding").append_column("embedding", to_vectors(matrix))
 
 
+def _gathered(tables: Iterable[pa.Table], enough_rows: int) -> Iterator[pa.Table]:
+    """Consecutive `tables` put together until they have `enough_rows`, and then any rows that are left."""
+    waiting = []
+    for table in filter(len, tables):
+        waiting.append(table)
+        if sum(map(len, waiting)) >= enough_rows:
+            yield pa.concat_tables(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_tables(waiting)
+
+
+def _home_blocks(queries: DataFrame, corpus: DataFrame, homes: DataFrame, tile_rows: int) -> DataFrame:
+    """The cells listed in `homes` as blocks of `entries`, each beside the queries that are its `guests`.
+
+    Only a cell with more than `tile_rows` corpus rows is cut, so most guests lie beside their whole cell.
+    """
+    query_columns, corpus_columns = queries.columns, corpus.drop("cell").columns
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches)
+            numbers, parts, is_query = (rows[name].to_numpy() for name in ("cell", "part", "is_query"))
+            for number, part in np.unique(np.column_stack([numbers, parts]), axis=0):
+                own = (numbers == number) & (parts == part)
+                entries = _to_block(rows.select(corpus_columns).filter(own & ~is_query))
+                guests = _to_block(rows.select(query_columns).filter(own & is_query))
+                yield pa.record_batch({"cell": pa.array([number]), "entries": entries, "guests": guests})
+
+    def deal(side: DataFrame, is_query: bool) -> DataFrame:
+        part = F.pmod(F.xxhash64(*side.drop("embedding").columns), F.ceil(F.col("corpus_rows") / tile_rows))
+        placed = side.join(F.broadcast(homes), "cell")
+        return placed.select(*side.columns, F.lit(is_query).alias("is_query"), part.alias("part"))
+
+    dealt = deal(queries, True).unionByName(deal(corpus, False), allowMissingColumns=True)
+    dealt = dealt.repartitionByRange(_tasks_for(homes, "corpus_rows", tile_rows), "cell", "part")
+    schema = f"cell long, entries {_block_type(corpus.drop('cell'))}, guests {_block_type(queries)}"
+    return checkpoint(dealt.mapInArrow(pack, schema))
+
+
+def _tasks_for(sizes: DataFrame, counted: str, tile_rows: int) -> int:
+    """One task per `tile_rows` of the rows `counted` in the cell `sizes`, and at least one per core."""
+    n_rows = sizes.agg(F.sum(counted)).first()[0] or 0
+    return max(sizes.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / tile_rows))
+
+
+def _visited_blocks(asking: DataFrame, corpus: DataFrame, tile_rows: int) -> DataFrame:
+    """The cells of `corpus` that the blocks `asking` visit, as blocks of `entries`."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches)
+            for cell in rows["cell"].unique():
+                own = rows.filter(pc.equal(rows["cell"], cell)).drop_columns("cell")
+                yield pa.record_batch({"cell": pa.array([cell]), "entries": _to_block(own)})
+
+    asked_for = F.broadcast(checkpoint(asking.select(F.explode("cells").alias("cell")).distinct()))
+    stored = _in_cell_order(corpus.join(asked_for, "cell", "semi"), tile_rows)
+    return checkpoint(stored.mapInArrow(pack, f"cell long, entries {_block_type(corpus.drop('cell'))}"))
+
+
+def _nested_loop(streamed: DataFrame, held: DataFrame, parts_per_task: int) -> DataFrame:
+    """For blocks of queries and of the corpus, in either order: the `entries` of a block with their `visitors`.
+
+    A task holds one partition of `held` and reads about `parts_per_task` of `streamed` past it; fewer if cores
+    would be left idle.
+    """
+    cores = held.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = math.ceil(cores / max(held.rdd.getNumPartitions(), 1))
+    streamed = streamed.coalesce(max(streamed.rdd.getNumPartitions() // parts_per_task, for_all_cores))
+    met = streamed.join(held.hint("shuffle_replicate_nl"), F.array_contains("cells", F.col("cell")))
+    visiting = F.filter("queries", lambda query: F.array_contains(query["cells"], F.col("cell")))
+    return met.select(visiting.alias("visitors"), "entries")
+
+
 def join_blocks(
     queries: DataFrame,
     corpus: DataFrame,
@@ -224,40 +304,47 @@ def join_blocks(
     """Match each query with the corpus rows of all cells that `visits` lists for it, without a copy per cell.
 
     Each side is shuffled once, by its own `cell`, into blocks of about `tile_rows` rows at most. A nested-loop
-    join then reads the corpus blocks past each block of queries, so however many cells a query visits, only the
-    reading grows with the product of the sides, and not what is shuffled or stored. Queries that have no `reach`
-    yet get it from `find_reach`, in the task that packs their block.
+    join then reads the blocks of one side past those of the other, so however many cells a query visits, only the
+    reading grows with the product of the sides, and not what is shuffled or stored.
+
+    Queries that have no `reach` yet get it from `find_reach`, as the guests of a block of their own cell. Only a
+    cell with more queries than corpus rows has its rows copied to the queries instead.
     """
     query_type, corpus_type = (dict(side.dtypes)["embedding"] for side in (queries, corpus))
 
-    def query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def guests_with_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            for guests, entries in zip(batch["guests"], batch["entries"]):
+                if len(guests):
+                    own, hosts = _from_block(guests, query_type), _from_block(entries, corpus_type)
+                    yield own.append_column("reach", pa.array(find_reach(own, hosts)))
+
+    def query_blocks(batches: Iterator[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch]:
         routed = (rows.append_column("cells", visits(rows)) for rows in map(pa.table, batches))
-        leaving = [rows.filter(pc.list_value_length(rows["cells"]).to_numpy() > 0) for rows in routed]
-        if any(map(len, leaving)):
-            rows = pa.concat_tables(leaving)
+        leaving = (rows.filter(pc.list_value_length(rows["cells"]).to_numpy() > 0) for rows in routed)
+        for rows in _gathered(leaving, tile_rows):
             visited = pc.list_flatten(rows["cells"]).unique().to_numpy()
             yield pa.record_batch({"cells": to_vectors(visited[None]), "queries": _to_block(rows)})
 
-    def corpus_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            rows = pa.Table.from_batches(batches)
-            for cell in rows["cell"].unique():
-                own = rows.filter(pc.equal(rows["cell"], cell)).drop_columns("cell")
-                yield pa.record_batch({"cell": pa.array([cell]), "entries": _to_block(own)})
-
     def match_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for visitors, entries in zip(*batch.columns):
                 yield from match([_from_block(visitors, query_type)], _from_block(entries, corpus_type))
 
-    placed = _with_reach(queries, corpus, find_reach, tile_rows) if find_reach else _in_cell_order(queries, tile_rows)
-    routed_type = _block_type(placed.withColumn("cells", F.array("cell")))
-    asking = checkpoint(placed.mapInArrow(query_blocks, f"cells array<long>, queries {routed_type}"))
-    asked_for = F.broadcast(checkpoint(asking.select(F.explode("cells").alias("cell")).distinct()))
-    stored = _in_cell_order(corpus.join(asked_for, "cell", "semi"), tile_rows)
-    stored = checkpoint(stored.mapInArrow(corpus_blocks, f"cell long, entries {_block_type(corpus.drop('cell'))}"))
-    stored = stored.coalesce(max(stored.rdd.getNumPartitions() // _CORPUS_PARTS_PER_TASK, 1))
-    # Spark streams a partition of the left side, and holds one of the right: a single block.
-    met = stored.join(asking.hint("shuffle_replicate_nl"), F.array_contains("cells", F.col("cell")))
-    visiting = F.filter("queries", lambda query: F.array_contains(query["cells"], F.col("cell")))
-    return met.select(visiting.alias("visitors"), "entries").mapInArrow(match_tiles, match.schema)
+    routed_type = _block_type(queries.withColumns({"reach": F.lit(0.0), "cells": F.array("cell")}))
+    schema = f"cells array<long>, queries {routed_type}"
+    if find_reach is None:
+        asking = checkpoint(_in_cell_order(queries, tile_rows).mapInArrow(query_blocks, schema))
+        met = _nested_loop(_visited_blocks(asking, corpus, tile_rows), asking, _PARTS_PER_TASK)
+        return met.mapInArrow(match_tiles, match.schema)
+    homes = checkpoint(_cell_sizes(queries, corpus).where("query_rows <= corpus_rows"))
+    hosting = _home_blocks(queries, corpus, homes, tile_rows)
+    crowds, others = (side.join(F.broadcast(homes), "cell", "anti").select(side.columns) for side in (queries, corpus))
+    crowds = _with_reach(crowds, corpus, find_reach, tile_rows).mapInArrow(query_blocks, schema)
+    guests = hosting.coalesce(_tasks_for(homes, "query_rows", tile_rows))
+    guests = guests.mapInArrow(lambda batches: query_blocks(guests_with_reach(batches)), schema)
+    asking = checkpoint(guests.union(crowds))
+    met = _nested_loop(_visited_blocks(asking, others, tile_rows), asking, _PARTS_PER_TASK)
+    # With its guests a block is up to twice as long to read, so it is held and serves twice as many parts.
+    met = met.union(_nested_loop(asking, hosting.drop("guests"), 2 * _PARTS_PER_TASK))
+    return met.mapInArrow(match_tiles, match.schema)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from casebook.operators import graph, keyed
-from casebook.operators.search import exact, joins, tree
+from casebook.operators.search import exact, joins, tiles, tree
 from casebook.operators.search.joins import Limits
 from casebook.operators.search.metrics import EUCLIDEAN
 from casebook.operators.search.tiles import EARLIER, OTHER_ID
@@ -246,3 +246,31 @@ def test_a_row_that_is_indexed_twice_is_hit_twice(spark):
     hits = exact.nearest(vector_frame(spark, queries, "query_id"), once.union(once), limits=MANY_CELLS)
     expected = brute_force(squared_distances(queries, points.repeat(2, axis=0)))
     assert_same_rows(hit_rows(hits), [(query, entry // 2, *rest) for query, entry, *rest in expected])
+
+
+def test_a_search_in_divided_cells_shuffles_its_corpus_once(spark, shuffled, monkeypatch):
+    queries, corpus = scattered()[::2] + scattered(seed=1)[::2] / 100, scattered()
+    asking = vector_frame(spark, queries, "query_id", cell=np.zeros(len(queries), int)).localCheckpoint()
+    stored = vector_frame(spark, corpus, cell=np.zeros(N_ROWS, int)).localCheckpoint()
+    divided = tree.divide(stored, EUCLIDEAN, 60, MANY_CELLS)
+    monkeypatch.setattr(tree, "divide", lambda *_: divided)
+    match, earlier = exact.nearest_matcher(asking, stored, 5, EUCLIDEAN, []), shuffled()
+    hits = exact.best_hits(exact.hits_within_cells(asking, stored, 5, match, MANY_CELLS), 5, EUCLIDEAN)
+    assert_same_rows(hit_rows(hits), brute_force(squared_distances(queries, corpus)))
+    assert shuffled() - earlier < 1.3 * (len(queries) + N_ROWS) * DIMENSION * 4
+
+
+@pytest.mark.parametrize("tile_rows", [2, 50])
+def test_blocks_meet_whatever_share_of_a_cell_is_queries(spark, tile_rows):
+    query_cells, corpus_cells = np.repeat([0, 1, 2, 3], [1, 12, 9, 3]), np.repeat([0, 1, 2, 4], [9, 12, 2, 3])
+    queries, corpus = scattered(seed=1)[: len(query_cells)], scattered()[: len(corpus_cells)]
+    asking = vector_frame(spark, queries, "query_id", cell=query_cells).localCheckpoint()
+    stored = vector_frame(spark, corpus, cell=corpus_cells).localCheckpoint()
+    match = exact.nearest_matcher(asking, stored, 5, EUCLIDEAN, [])
+    find_reach = functools.partial(tiles.reach_among, k=5, metric=EUCLIDEAN, tests=[])
+
+    def all_cells(rows):
+        return pa.array([[*range(5)]] * len(rows))
+
+    hits = joins.join_blocks(asking, stored, all_cells, match, tile_rows, find_reach)
+    assert_same_rows(hit_rows(exact.best_hits(hits, 5, EUCLIDEAN)), brute_force(squared_distances(queries, corpus)))

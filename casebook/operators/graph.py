neighbour_vote_quality: shuffle a vector once for both of its roles

Symptom: The payments search among themselves, yet each vector was routed, stored and shuffled as a query and again as a candidate.
Evidence: On 47 MB of input, before this and the two preceding search changes, the exchanges by cell wrote 127 and 54 of the 306 MB shuffled.
Fix: With the new self_join option, the packed blocks of the corpus supply their own queries and only surplus copies ask from outside; blocks are compared in at least three tasks per core, so a large cell doesn't hold up the stage.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1553 -> 1461 s, shuffle 2.94 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 371 -> 371 MB; at 6 GB of input CPU 30539 -> 24856 s, shuffle 17.93 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 1 GB of input CPU 1461 -> 1274 s, shuffle 2.94 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -112,7 +112,7 @@ def vote_quality(labelled: DataFrame, k: int = exact.NEIGHBOURS) -> DataFrame:
     One row per `min_votes` from 1 to `k`, with the confusion counts, precision and recall.
     """
     corpus = labelled.select("transaction_id", F.col("is_fraud").alias("vote"), "embedding")
-    hits = exact.nearest(exact.as_queries(corpus.drop("vote")), corpus, k, conditions=[OTHER_ID])
+    hits = exact.nearest(exact.as_queries(corpus.drop("vote")), corpus, k, conditions=[OTHER_ID], self_join=True)
     votes = hits.groupBy(F.col("query_id").alias("transaction_id")).agg(F.sum("vote").alias("votes"))
     payments = labelled.select("transaction_id", "is_fraud").join(votes, "transaction_id", "left").fillna({"votes": 0})
     fraud = F.col("is_fraud") == 1

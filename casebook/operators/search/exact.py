@@ -11,6 +11,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,21 +110,31 @@ def _in_one_cell(side: DataFrame) -> DataFrame:
     return side.withColumn("cell", F.lit(0).cast("long"))
 
 
-def hits_within_cells(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
+def _own_queries(rows: pa.Table) -> pa.Table:
+    return rows.rename_columns({"transaction_id": "query_id"}).append_column("outermost", pa.repeat(0, len(rows)))
+
+
+def hits_within_cells(
+    queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits, corpus_asks: bool = False
+) -> DataFrame:
     """Hits that include each query's `k` nearest rows of the `cell`s it is listed under.
 
     Large cells are divided. A query searches its home among the parts, and then only those that could beat
-    its k-th hit there. In a cell that is left whole, it is done at home.
+    its k-th hit there. In a cell that is left whole, it is done at home. If `corpus_asks`, the corpus rows are
+    further queries, and all must be listed under cell 0.
     """
     queries, corpus = (side.withColumn("cell", F.col("cell").cast("long")) for side in (queries, corpus))
     divided = tree.divide(corpus, match.metric, limits.cell_rows, limits)
+    if corpus_asks and not divided.is_small:
+        queries = queries.union(corpus.withColumnRenamed("transaction_id", "query_id").select(queries.columns))
     if not divided.levels:
         return join_by_cell(queries, corpus, match, limits.tile_rows)
     at_home = divided.home_cells(queries.withColumn("outermost", F.col("cell")))
     leaving = at_home.where(F.col("cell") != F.col("outermost"))
     if divided.is_small:
         find_reach = functools.partial(tiles.reach_among, k=k, metric=match.metric, tests=match.conditions)
-        hits = join_blocks(leaving, divided.rows, divided.visits(), match, limits.tile_rows, find_reach)
+        own_queries = _own_queries if corpus_asks else None
+        hits = join_blocks(leaving, divided.rows, divided.visits(), match, limits.tile_rows, find_reach, own_queries)
         staying = at_home.where(F.col("cell") == F.col("outermost"))
         return hits.unionByName(join_by_cell(staying, divided.rows, match, limits.tile_rows))
     home_hits = checkpoint(join_by_cell(at_home, divided.rows, match, limits.tile_rows))
@@ -134,14 +145,23 @@ def hits_within_cells(queries: DataFrame, corpus: DataFrame, k: int, match: Matc
     return home_hits.unionByName(join_by_cell(abroad, divided.rows, match, limits.tile_rows))
 
 
-def _nearest_by_cell(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
+def _nearest_by_cell(
+    queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits, self_join: bool = False
+) -> DataFrame:
     """Scopes are packed into the outermost cells, so small ones share a tile and every large one is divided."""
     thin_out = _without_late_copies if EARLIER in match.conditions else without_surplus_copies
     rare, copied = _split_by_copies(corpus, k)
-    corpus, outermost = rare.unionByName(checkpoint(thin_out(copied, k))), F.lit(0)
+    kept = checkpoint(thin_out(copied, k))
+    corpus, outermost = rare.unionByName(kept), F.lit(0)
     if "scope" in corpus.columns:
         outermost = F.pmod(F.xxhash64("scope"), F.lit(min(math.ceil(corpus.count() / limits.cell_rows), MAX_CELLS)))
-    return hits_within_cells(*(side.withColumn("cell", outermost) for side in (queries, corpus)), k, match, limits)
+    corpus_asks = self_join and "scope" not in corpus.columns
+    if corpus_asks:
+        # Surplus copies have left the corpus, so they alone must ask from outside it.
+        queries = copied.exceptAll(kept).withColumnRenamed("transaction_id", "query_id").select(queries.columns)
+        queries = checkpoint(queries)
+    sides = (side.withColumn("cell", outermost) for side in (queries, corpus))
+    return hits_within_cells(*sides, k, match, limits, corpus_asks)
 
 
 def _nearest_by_grid(queries: DataFrame, corpus: DataFrame, k: int, match: Matcher, limits: Limits) -> DataFrame:
@@ -170,13 +190,15 @@ def nearest(
     metric: Metric = EUCLIDEAN,
     conditions: Sequence[Condition] = (),
     limits: Limits = Limits(),
+    self_join: bool = False,
 ) -> DataFrame:
     """Each query's `k` nearest corpus rows, or all if there are fewer.
 
     Returns `query_id`, the corpus columns except `embedding`, `distance` and `hit_rank` from 1.
     Ties go to the row that is lower in the corpus columns, in their order. If both sides have a
     column `scope`, which must not be null, a query sees only rows of its own scope. `conditions`
-    may hold `OTHER_ID` and `EARLIER` to narrow its choice further.
+    may hold `OTHER_ID` and `EARLIER` to narrow its choice further. `self_join` promises that `queries`
+    are all rows of `corpus`, as from `as_queries`; a large search then shuffles each vector only once.
     """
     match = nearest_matcher(queries, corpus, k, metric, conditions)
     small_side = _small_side(queries, corpus, limits)
@@ -191,9 +213,10 @@ def nearest(
         hits = broadcast_corpus(queries, corpus, match)
     elif small_side is queries:
         hits = best_hits(broadcast_queries(queries, corpus, match), k, metric)
+    elif are_counts:
+        hits = best_hits(_nearest_by_grid(queries, corpus, k, match, limits), k, metric)
     else:
-        shuffled = _nearest_by_grid if are_counts else _nearest_by_cell
-        hits = best_hits(shuffled(queries, corpus, k, match, limits), k, metric)
+        hits = best_hits(_nearest_by_cell(queries, corpus, k, match, limits, self_join), k, metric)
     return functools.reduce(DataFrame.unionByName, settled, hits)
 
 

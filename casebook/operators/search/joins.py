@@ -21,6 +21,8 @@ MAX_CELLS = 2**20
 _TASKS_PER_FULL_TILE = 4
 _MAX_TASKS = 2**17
 _PARTS_PER_TASK = 4
+# Cells are uneven, so with one task each most cores would wait for the largest.
+_TASKS_PER_CORE = 3
 _HOME_ROWS_PER_QUERY = 2
 _VALUE_TYPES = {"array<float>": np.float32, "array<double>": np.float64}
 _SPARSE = "dimension int, places array<int>, values array<float>"
@@ -286,7 +288,7 @@ def _nested_loop(streamed: DataFrame, held: DataFrame, parts_per_task: int) -> D
     would be left idle.
     """
     cores = held.sparkSession.sparkContext.defaultParallelism
-    for_all_cores = math.ceil(cores / max(held.rdd.getNumPartitions(), 1))
+    for_all_cores = math.ceil(_TASKS_PER_CORE * cores / max(held.rdd.getNumPartitions(), 1))
     streamed = streamed.coalesce(max(streamed.rdd.getNumPartitions() // parts_per_task, for_all_cores))
     met = streamed.join(held.hint("shuffle_replicate_nl"), F.array_contains("cells", F.col("cell")))
     visiting = F.filter("queries", lambda query: F.array_contains(query["cells"], F.col("cell")))
@@ -300,6 +302,7 @@ def join_blocks(
     match: Matcher,
     tile_rows: int,
     find_reach: FindReach | None = None,
+    own_queries: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
     """Match each query with the corpus rows of all cells that `visits` lists for it, without a copy per cell.
 
@@ -309,14 +312,20 @@ def join_blocks(
 
     Queries that have no `reach` yet get it from `find_reach`, as the guests of a block of their own cell. Only a
     cell with more queries than corpus rows has its rows copied to the queries instead.
+
+    With `find_reach`, the corpus rows can ask as well as `queries`: `own_queries` makes queries of a block's rows,
+    so their vectors are shuffled once for both roles.
     """
     query_type, corpus_type = (dict(side.dtypes)["embedding"] for side in (queries, corpus))
+    query_columns = queries.columns
 
     def guests_with_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
-            for guests, entries in zip(batch["guests"], batch["entries"]):
-                if len(guests):
-                    own, hosts = _from_block(guests, query_type), _from_block(entries, corpus_type)
+            for cell, entries, guests in zip(*batch.columns):
+                own, hosts = _from_block(guests, query_type), _from_block(entries, corpus_type)
+                if own_queries:
+                    own = own_queries(hosts).append_column("cell", pa.repeat(cell, len(hosts))).select(query_columns)
+                if len(own):
                     yield own.append_column("reach", pa.array(find_reach(own, hosts)))
 
     def query_blocks(batches: Iterator[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -337,9 +346,12 @@ def join_blocks(
         asking = checkpoint(_in_cell_order(queries, tile_rows).mapInArrow(query_blocks, schema))
         met = _nested_loop(_visited_blocks(asking, corpus, tile_rows), asking, _PARTS_PER_TASK)
         return met.mapInArrow(match_tiles, match.schema)
-    homes = checkpoint(_cell_sizes(queries, corpus).where("query_rows <= corpus_rows"))
-    hosting = _home_blocks(queries, corpus, homes, tile_rows)
+    homes = checkpoint(_cell_sizes(corpus if own_queries else queries, corpus).where("query_rows <= corpus_rows"))
     crowds, others = (side.join(F.broadcast(homes), "cell", "anti").select(side.columns) for side in (queries, corpus))
+    if own_queries:
+        # Every block has as many queries as rows already, and no room for guests.
+        queries, crowds = queries.limit(0), queries
+    hosting = _home_blocks(queries, corpus, homes, tile_rows)
     crowds = _with_reach(crowds, corpus, find_reach, tile_rows).mapInArrow(query_blocks, schema)
     guests = hosting.coalesce(_tasks_for(homes, "query_rows", tile_rows))
     guests = guests.mapInArrow(lambda batches: query_blocks(guests_with_reach(batches)), schema)

@@ -274,3 +274,27 @@ def test_blocks_meet_whatever_share_of_a_cell_is_queries(spark, tile_rows):
 
     hits = joins.join_blocks(asking, stored, all_cells, match, tile_rows, find_reach)
     assert_same_rows(hit_rows(exact.best_hits(hits, 5, EUCLIDEAN)), brute_force(squared_distances(queries, corpus)))
+
+
+def test_votes_shuffle_a_vector_once_for_both_of_its_roles(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(tree, "_SAMPLE_ROWS_PER_CHILD", 2)
+    monkeypatch.setattr(exact, "nearest", functools.partial(exact.nearest, limits=MANY_CELLS))
+    points, fraud = scattered(), np.arange(N_ROWS) % 2
+    votes = fraud[[hit[1] for hit in brute_force(squared_distances(points, points), OTHERS)]].reshape(-1, 5).sum(axis=1)
+    labelled, earlier = vector_frame(spark, points, is_fraud=fraud).localCheckpoint(), shuffled()
+    expected = [(least, *np.bincount(fraud[votes >= least], minlength=2).tolist()) for least in range(1, 6)]
+    assert_same_rows(graph.vote_quality(labelled).select("min_votes", "false_positives", "true_positives"), expected)
+    assert shuffled() - earlier < 2 * N_ROWS * DIMENSION * 4
+
+
+@pytest.mark.parametrize(
+    "changes", [{}, {"broadcast_rows": 20}, {"cell_rows": 500}], ids=["small tree", "large tree", "one cell"]
+)
+def test_a_self_join_answers_surplus_copies_and_repeated_rows(spark, changes):
+    points = scattered()[:200]
+    points[:60] = points[0]
+    once = vector_frame(spark, points, text=pa.array([None if number % 3 else "" for number in range(200)]))
+    corpus = once.union(once.where("transaction_id % 5 = 1")).localCheckpoint()
+    limits = dataclasses.replace(MANY_CELLS, **changes)
+    hits = exact.nearest(exact.as_queries(corpus), corpus, 1, conditions=[OTHER_ID], limits=limits, self_join=True)
+    assert_same_rows(hit_rows(hits), brute_force(squared_distances(points, points), OTHERS[:200, :200])[::5])

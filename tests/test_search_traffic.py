@@ -2,8 +2,6 @@
 
 import dataclasses
 import functools
-import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +26,6 @@ def scattered(seed: int = 0) -> np.ndarray:
     return np.random.default_rng(seed).normal(size=(N_ROWS, DIMENSION)) / np.sqrt(DIMENSION)
 
 
-@pytest.fixture
-def shuffled(spark, request) -> Iterator:
-    """Tells the bytes that the test has shuffled so far."""
-    context = spark.sparkContext
-
-    def total() -> int:
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.name))
-        stages = filter(tracker.getStageInfo, set(itertools.chain.from_iterable(job.stageIds for job in jobs)))
-        return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
-
-    context.setLocalProperty("spark.jobGroup.id", request.node.name)
-    yield total
-    context.setLocalProperty("spark.jobGroup.id", None)
-
-
 def assert_few_copies(n_bytes: int) -> None:
     assert 1 < n_bytes / (N_ROWS * DIMENSION * 4) < 12
 

@@ -123,22 +123,29 @@ def _lookups(queries: DataFrame, lists: DataFrame, reach: int) -> DataFrame:
     return marked.where((F.col("dropped") <= half) | F.col("listed")).drop("listed")
 
 
-def _settle(queries: DataFrame, lists: DataFrame, k: int, reach: int) -> DataFrame:
-    """The `k` `best` candidates of each query for which they are certain and no farther than `reach`."""
-    lookups = _lookups(queries, lists, reach).withColumnsRenamed({"words": "query_words", "dropped": "query_dropped"})
+def _settle(queries: DataFrame, lists: DataFrame, k: int, reach: int, known: DataFrame, done: int) -> DataFrame:
+    """The `k` `best` candidates of each query; it is `settled` if they are certain and no farther than `reach`.
+
+    The best under the subsets that drop up to `done` words are `known`, so those aren't looked up again.
+    """
+    lookups = _lookups(queries, lists, reach).where(F.col("dropped") > done)
+    lookups = lookups.withColumnsRenamed({"words": "query_words", "dropped": "query_dropped"})
+    limit = F.when(F.col("query_dropped") <= reach // 2, max(_REACHES)).otherwise(reach)
     least, distance = F.col("query_dropped") + F.col("dropped"), F.col("distance")
     candidate = F.shiftleft(distance, _DISTANCE_SHIFT) + F.shiftleft("entry_no", 1) + F.col("cut")
+    certain = F.forall("best", lambda best: (best % 2 == 0) & (F.shiftright(best, _DISTANCE_SHIFT) <= reach))
     return (
         salted_lookup(lookups, lists, "subset", F.col("query_no"))
-        .where(least <= reach)
+        .where(least <= limit)
         .withColumn("distance", F.when(F.col("cut") == 1, least).otherwise(_distance("query_words", "words")))
-        .where(distance <= reach)
+        .where(distance <= limit)
         .select("query_no", candidate.alias("candidate"))
+        .union(known.select("query_no", F.explode("best")))
         # A query has at most one list of candidates per subset, and its lists lie in different tasks.
         .repartition("query_no")
         .groupBy("query_no")
         .agg(F.slice(F.sort_array(F.collect_set("candidate")), 1, k).alias("best"))
-        .where((F.size("best") == k) & F.forall("best", lambda best: best % 2 == 0))
+        .withColumn("settled", (F.size("best") == k) & certain)
     )
 
 
@@ -159,8 +166,11 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int) -> tuple[DataFrame, D
     lists = checkpoint(_lists(entries, k))
     asked, is_short = _numbered(queries), F.col("embedding").isNull()
     waiting, found = asked.where(is_short).select("query_no", "words"), []
+    known, done = waiting.limit(0).withColumn("best", F.array().cast("array<long>")), -1
     for reach in _REACHES:
-        found.append(checkpoint(_settle(waiting, lists, k, reach)))
+        ranked = checkpoint(_settle(waiting, lists, k, reach, known, done))
+        found.append(ranked.where("settled"))
+        known, done = ranked.where("NOT settled"), reach // 2
         waiting = checkpoint(waiting.join(found[-1], "query_no", "anti"))
     settled = functools.reduce(DataFrame.union, found)
     hits = settled.select("query_no", F.posexplode("best").alias("place", "candidate")).select(

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from casebook.operators import graph, keyed
-from casebook.operators.search import exact, joins, tiles, tree
+from casebook.operators.search import exact, joins, overlap, tiles, tree
 from casebook.operators.search.joins import Limits
 from casebook.operators.search.metrics import EUCLIDEAN
 from casebook.operators.search.tiles import EARLIER, OTHER_ID
@@ -279,3 +279,20 @@ def test_a_self_join_answers_surplus_copies_and_repeated_rows(spark, changes):
     limits = dataclasses.replace(MANY_CELLS, **changes)
     hits = exact.nearest(exact.as_queries(corpus), corpus, 1, conditions=[OTHER_ID], limits=limits, self_join=True)
     assert_same_rows(hit_rows(hits), brute_force(squared_distances(points, points), OTHERS[:200, :200])[::5])
+
+
+def test_a_wider_reach_does_not_look_up_the_nearest_subsets_again(spark, monkeypatch):
+    looked_up, lookup = [], overlap.salted_lookup
+
+    def recording(rows, *others):
+        looked_up.append({row.query_dropped for row in rows.select("query_dropped").distinct().collect()})
+        return lookup(rows, *others)
+
+    monkeypatch.setattr(overlap, "salted_lookup", recording)
+    queries, corpus = word_counts(200, 1, (2, 3, 3, 30, 60)), word_counts(400, 2, (2, 3, 3, 30, 60))
+    corpus[10:60] = queries[10:60] + word_counts(50, 3, (DIMENSION,) * 3)
+    hits, rest = overlap.nearest(vector_frame(spark, queries, "query_id"), vector_frame(spark, corpus), 5)
+    unsettled = {row.query_id for row in rest.collect()}
+    expected = [hit for hit in brute_force(squared_distances(queries, corpus)) if hit[0] not in unsettled]
+    assert_same_rows(hit_rows(hits), expected)
+    assert len(unsettled) < 100 and {0, 1} <= looked_up[0] - looked_up[1]
